@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
+from operator import and_
 
 import pandas as pd
 from pyspark.sql import Column
@@ -20,9 +22,10 @@ def is_present(column: str) -> Column:
     return F.col(column).isNotNull() & (F.col(column) != MISSING_TEXT)
 
 
-def is_meaningful(column: str) -> Column:
-    """A stricter test that refuses every spelling of a missing value."""
-    return F.col(column).isNotNull() & ~F.col(column).isin(PLACEHOLDER_TEXTS)
+def is_meaningful(*columns: str) -> Column:
+    """A stricter test: none of the columns is null or any spelling of a missing value."""
+    tests = (F.col(name).isNotNull() & ~F.col(name).isin(PLACEHOLDER_TEXTS) for name in columns)
+    return reduce(and_, tests)
 
 
 def has_driver_name() -> Column:

@@ -38,25 +38,16 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _counting(position: Column) -> Measure:
+def row_number() -> Measure:
+    """Position in the group, from 1."""
     return Measure(
-        within=lambda window: position.over(window).cast("bigint"),
+        within=lambda window: F.row_number().over(window).cast("bigint"),
         hand_over=F.row_number().over,
         gather=lambda counts, pieces: F.sum(counts).over(_before(pieces)),
-        resume=lambda window, earlier: position.over(window) + or_zero(earlier),
+        resume=lambda window, earlier: F.row_number().over(window) + or_zero(earlier),
     )
 
 
-def row_number() -> Measure:
-    """Position in the group, from 1."""
-    return _counting(F.row_number())
-
-
-def rank() -> Measure:
-    """Position in the group, where ties share a rank and leave a gap after it."""
-    return _counting(F.rank())
-
-
 def running_total(value: Column | str, data_type: str = "bigint") -> Measure:
     """Sum up to this row and those tied with it. Nulls add nothing."""
     total = F.sum(value)

@@ -16,7 +16,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lapledger.operators.measures import Measure
+from lapledger.operators.measures import Measure, previous, running_total
 from lapledger.runtime.scratch import materialize
 from lapledger.runtime.sizing import is_small, max_task_rows
 
@@ -110,6 +110,37 @@ def scan_sequence(
     return scanned.select(*rows.columns, *measures)
 
 
+def with_rank(
+    rows: DataFrame, key: Sequence[str], scores: Sequence[str], name: str, /, **measures: Measure
+) -> DataFrame:
+    """Rank rows by non-null scores, highest first; ties share a rank and leave a gap after it.
+
+    Ties are counted before anything is sorted, so a crowd with one score is a single row. Any
+    further ``measures`` may therefore only read the scores.
+    """
+    order = [-F.col(score) for score in scores]
+    if is_small(rows):
+        ranked = rows.withColumn(name, F.rank().over(_window(key, order, False)).cast("bigint"))
+        return _scan_whole(ranked, key, order, measures)
+    rows = materialize(rows)
+    ties = rows.groupBy(*key, *scores).agg(F.count("*").alias("_tied"))
+    counted = scan(ties, key, order, _up_to=running_total("_tied"), **measures)
+    ranks = counted.withColumn(name, F.col("_up_to") - F.col("_tied") + 1)
+    return rows.join(ranks, [*key, *scores]).select(*rows.columns, name, *measures)
+
+
+def with_runs(rows: DataFrame, key: Sequence[str], order: Order, column: str, name: str) -> DataFrame:
+    """Number, from 1 in each group, the runs of consecutive rows with one non-null value."""
+    starts_run = ~F.col("_before").eqNullSafe(F.col(column))
+    return (
+        ordered_groups(rows, key, order)
+        .scan(_before=previous(column))
+        .scan(**{name: running_total(starts_run.cast("int"))})
+        .rows()
+        .drop("_before")
+    )
+
+
 def list_position(column: str, values: Sequence) -> Column:
     """A sort key that follows a given list and puts unlisted values after it."""
     place = F.array_position(F.lit(list(values)), F.col(column)) if values else F.lit(0)

@@ -91,3 +91,19 @@ def linear_trend(x: str, y: str) -> Column:
         (F.regr_avgy(y, x) - slope * F.regr_avgx(y, x)).alias("intercept"),
         F.when(x_varies, fit).alias("r_squared"),
     )
+
+
+def integer_correlation(x: str, y: str, among: Column) -> Column:
+    """Aggregate: Pearson's correlation of two integer columns; null if either is constant.
+
+    The sums are exact, so the result doesn't depend on the order of the rows.
+    """
+    counted = among & F.col(x).isNotNull() & F.col(y).isNotNull()
+    first, second = (F.when(counted, F.col(column).cast("bigint")) for column in (x, y))
+
+    def co_moment(a: Column, b: Column) -> Column:
+        total_a, total_b, products = (F.sum(term).cast("decimal(19,0)") for term in (a, b, a * b))
+        return (F.count(a) * products - total_a * total_b).cast("double")
+
+    spread = F.sqrt(co_moment(first, first) * co_moment(second, second))
+    return F.try_divide(co_moment(first, second), spread)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.domain import FORM_RACES, WEEKEND_KEY
@@ -100,18 +100,13 @@ def driver_recent_form(tables: Tables) -> DataFrame:
     return recent_form(race_results(tables), tables["drivers"])
 
 
-def constructor_race_measures() -> list[Column]:
-    """Aggregates over the cars that one constructor ran in one race."""
-    return [
+def constructor_races(results: DataFrame, *names: str) -> DataFrame:
+    """Race results combined per constructor and round, keeping the ``names`` of the constructor."""
+    return results.groupBy("constructor_id", *names, *WEEKEND_KEY, "weekend_name").agg(
         F.sum("points_scored").alias("constructor_race_points"),
         F.min("finish_position").alias("best_finish"),
         F.count_if(retired()).alias("drivers_dnf"),
-    ]
-
-
-def constructor_races(results: DataFrame) -> DataFrame:
-    """Race results combined per constructor and round. Works on streams as well."""
-    return results.groupBy(*CONSTRUCTOR_RACE, "weekend_name").agg(*constructor_race_measures())
+    )
 
 
 def with_constructor_names(races: DataFrame, constructors: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ DEFAULT_TASK_ROWS = 2_000_000
 
 # A result takes about five bytes in Parquet, and one key may hold a third of all results.
 _FILE_BYTES_PER_HOT_ROW = 15
+_FILE_BYTES_PER_TASK = 32 * 1024**2
+_MAX_TASKS = 200_000
 
 
 def max_task_rows(spark: SparkSession) -> int:
@@ -31,3 +33,9 @@ def is_small(rows: DataFrame) -> bool:
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Hint a broadcast of a narrow table of known length; a longer one is left to shuffle."""
     return F.broadcast(rows) if row_count <= max_task_rows(rows.sparkSession) else rows
+
+
+def task_count(rows: DataFrame) -> int:
+    """How many tasks should share CPU-heavy work on rows that were read from files."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, min(source_bytes(rows) // _FILE_BYTES_PER_TASK, _MAX_TASKS))
