@@ -4,10 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapledger.analytics import careers, conditions, prices, rollups, standings, teammates, weekends
+from lapledger.analytics import (
+    careers,
+    conditions,
+    consistency,
+    prices,
+    rollups,
+    standings,
+    teammates,
+    weekends,
+)
 from lapledger.plans import star
 from lapledger.plans.extract import RAW_TABLE
 from lapledger.plans.results import race_results, scoring_results
+from lapledger.plans.views import constructor_performance
 from lapledger.sources.store import open_store
 from lapledger.sources.tables import SourceFolder
 
@@ -103,6 +113,13 @@ def race_calendar_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekends.race_calendar_flags(source["race_weekends"], source["race_sessions"])
 
 
+def race_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date dimension, with its race weekend flag filled in from the stored weekends."""
+    days = star.dim_date(spark)
+    flags = race_calendar_flags(spark, data_dir)
+    return days.drop("is_race_weekend").join(flags, "date_key").select(days.columns)
+
+
 def star_points_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points and retirements by year, host country and nationality, with subtotals."""
     source = SourceFolder(spark, data_dir)
@@ -128,3 +145,25 @@ def approx_distinct_drivers(
 def approx_constructor_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated all-time box plot per constructor."""
     return rollups.constructor_quartiles(race_results(SourceFolder(spark, data_dir)))
+
+
+def driver_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A box plot of points per race for each driver and season."""
+    return consistency.driver_consistency(race_results(SourceFolder(spark, data_dir)))
+
+
+def constructor_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running season points and five-race averages of constructors."""
+    performance = constructor_performance(SourceFolder(spark, data_dir))
+    return consistency.constructor_recent_form(performance)
+
+
+def constructor_all_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Constructors ranked by their points over all seasons."""
+    performance = constructor_performance(SourceFolder(spark, data_dir))
+    return consistency.constructor_all_time_table(performance)
+
+
+def grid_finish_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much a grid slot is worth at each circuit, season by season."""
+    return consistency.grid_finish_trend(race_results(SourceFolder(spark, data_dir)))

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from lapledger.domain import DRIVER_NAME, SCORING_CODES, SESSION_KEY, SESSION_TYPES, WEEKEND_KEY
 from lapledger.functions.dates import utc_date
 from lapledger.functions.numbers import or_zero
-from lapledger.functions.racing import session_type
+from lapledger.functions.racing import StatusRules, session_type
 from lapledger.functions.text import is_present, label, short_name
 from lapledger.operators.keyed import absent_rows, first_per_key, join_null_safe, resolve_id
 from lapledger.plans.results import dated_sessions
+from lapledger.plans.staging import typed_feed
 from lapledger.sources.lookups import country_lookup, country_names, event_lookup
 from lapledger.sources.tables import Tables
 
@@ -52,6 +53,11 @@ class Feed:
     entrants: DataFrame
     sessions: DataFrame
 
+    @classmethod
+    def of(cls, raw: DataFrame, lookups: DataFrame, rules: StatusRules = StatusRules()) -> Feed:
+        typed = typed_feed(raw, rules)
+        return cls(raw, typed, lookups, summarize_entrants(typed), summarize_sessions(typed))
+
 
 def summarize_entrants(typed: DataFrame) -> DataFrame:
     """The first sighting of each combination of driver, country and team."""

@@ -7,6 +7,7 @@ repeat. What cannot be loaded is kept with a reason in the same commit.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,6 @@ from lapledger.functions.racing import StatusRules
 from lapledger.operators.keyed import absent_rows, assign_ids, union_all
 from lapledger.plans import entities
 from lapledger.plans.entities import RESULT_KEY, Feed
-from lapledger.plans.staging import typed_feed
 from lapledger.runtime.scratch import materialize, scratch_scope
 from lapledger.runtime.session import run_together
 from lapledger.sources.schemas import FOREIGN_KEYS, ID_COLUMNS, RAW_RESULTS, SCHEMAS, conform
@@ -120,14 +120,10 @@ def write_load(
         raw = raw.unionByName(draft[QUARANTINE].drop("reason"))
 
     with scratch_scope(spark):
-        typed = typed_feed(raw, rules)
-        summaries = {
-            "entrants": entities.summarize_entrants(typed),
-            "sessions": entities.summarize_sessions(typed),
-        }
+        feed = Feed.of(raw, lookups, rules)
         needed = {name for table in waiting for name in STEPS[table].summaries}
-        summaries |= run_together(spark, lambda name: materialize(summaries[name]), needed)
-        feed = Feed(raw, typed, lookups, **summaries)
+        written = run_together(spark, lambda name: materialize(getattr(feed, name)), needed)
+        feed = replace(feed, **written)
         used_ids = highest_ids(draft, waiting)
         while waiting:
             ready = [table for table in waiting if not set(STEPS[table].parents) & set(waiting)]

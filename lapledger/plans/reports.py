@@ -63,20 +63,25 @@ def price_points_trend(driver_value: DataFrame) -> DataFrame:
     )
 
 
-def constructor_consistency(
-    performance: DataFrame, seasons: SeasonRange = REPORT_SEASONS
-) -> DataFrame:
-    """A box plot of points per race for each constructor, ranked by total points."""
-    races = in_seasons(performance, seasons)
-    boxes = box_stats(races, ["constructor_name"], "constructor_race_points").select(
-        "constructor_name",
+def points_box_plots(races: DataFrame, key: Sequence[str], points: str) -> DataFrame:
+    """Races, total points and the exact box plot of points per race, for each key."""
+    return box_stats(races, key, points).select(
+        *key,
         F.col("size").alias("races"),
         F.col("total").cast("decimal(15,2)").alias("total_points"),
-        "lower_whisker",
+        F.col("lower_whisker").cast("decimal(15,2)"),
         *(F.col(line).cast("decimal(16,3)") for line in ("lower_hinge", "median", "upper_hinge")),
-        "upper_whisker",
+        F.col("upper_whisker").cast("decimal(15,2)"),
         "outliers",
     )
+
+
+def constructor_consistency(
+    performance: DataFrame, seasons: SeasonRange = REPORT_SEASONS
+) -> DataFrame:
+    """A box plot of points per race for each constructor, ranked by total points."""
+    races = in_seasons(performance, seasons)
+    boxes = points_box_plots(races, ["constructor_name"], "constructor_race_points")
     return scan(boxes, [], [-F.col("total_points"), "constructor_name"], sort_rank=row_number())
 
 

@@ -66,21 +66,30 @@ def driver_value(tables: Tables, tiers: ValueTiers = ValueTiers()) -> DataFrame:
     )
 
 
-def recent_form(results: DataFrame, drivers: DataFrame, races: int = FORM_RACES) -> DataFrame:
-    """The season total so far and the mean of the last few races, after each race of ``drivers``.
+def with_form(
+    races: DataFrame, season: list[str], points: str, mean_type: str, length: int = FORM_RACES
+) -> DataFrame:
+    """Add the season total so far and the mean of the last few races to one row per round.
 
     Each season starts afresh, missed rounds are skipped, and a short window still gives a mean.
     """
     scanned = scan_sequence(
-        results.join(_names(drivers), "driver_id"),
-        DRIVER_SEASON,
+        races,
+        season,
         "round_number",
         races_so_far=row_number(),
-        cumulative_season_points=running_total("points_scored", "decimal(15,2)"),
-        recent_points=trailing_total("points_scored", races, "decimal(15,2)"),
+        cumulative_season_points=running_total(points, "decimal(15,2)"),
+        recent_points=trailing_total(points, length, "decimal(15,2)"),
     )
-    recent_races = F.least("races_so_far", F.lit(races))
+    mean = rounded_ratio(F.col("recent_points"), F.least("races_so_far", F.lit(length)), mean_type)
     return scanned.select(
+        *races.columns, "cumulative_season_points", mean.alias(f"rolling_{length}_race_avg")
+    )
+
+
+def recent_form(results: DataFrame, drivers: DataFrame, length: int = FORM_RACES) -> DataFrame:
+    """The form of these drivers after each of their races."""
+    races = results.join(_names(drivers), "driver_id").select(
         "driver_id",
         "driver_name",
         *WEEKEND_KEY,
@@ -88,11 +97,8 @@ def recent_form(results: DataFrame, drivers: DataFrame, races: int = FORM_RACES)
         "start_date",
         "points_scored",
         "finish_position",
-        "cumulative_season_points",
-        rounded_ratio(F.col("recent_points"), recent_races, "decimal(5,2)").alias(
-            f"rolling_{races}_race_avg"
-        ),
     )
+    return with_form(races, DRIVER_SEASON, "points_scored", "decimal(5,2)", length)
 
 
 def driver_recent_form(tables: Tables) -> DataFrame:
