@@ -8,19 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lapledger.domain import DRIVER_NAME, WEEKEND_KEY
 from lapledger.functions.racing import StatusRules
 from lapledger.operators.keyed import absent_rows, assign_ids, union_all
 from lapledger.plans import entities
 from lapledger.plans.entities import RESULT_KEY, Feed
+from lapledger.plans.extract import RAW_TABLE
 from lapledger.runtime.scratch import materialize, scratch_scope
 from lapledger.runtime.session import run_together
-from lapledger.sources.schemas import FOREIGN_KEYS, ID_COLUMNS, RAW_RESULTS, SCHEMAS, conform
+from lapledger.sources.schemas import FOREIGN_KEYS, ID_COLUMNS, SCHEMAS, conform
 from lapledger.sources.store import Draft, Snapshot, Store
 from lapledger.sources.tables import Tables
 
@@ -114,24 +115,25 @@ def write_load(
     or driver is known. Steps that don't depend on each other run side by side.
     """
     spark = draft.store.spark
-    waiting = with_parents(tables)
-    raw = raw.select(*RAW_RESULTS)
-    if QUARANTINE in waiting and QUARANTINE in draft:
+    tables = with_parents(tables)
+    raw = conform(raw, RAW_TABLE)
+    if QUARANTINE in tables and QUARANTINE in draft:
         raw = raw.unionByName(draft[QUARANTINE].drop("reason"))
+    feed = Feed.of(raw, lookups, rules)
 
     with scratch_scope(spark):
-        feed = Feed.of(raw, lookups, rules)
-        needed = {name for table in waiting for name in STEPS[table].summaries}
-        written = run_together(spark, lambda name: materialize(getattr(feed, name)), needed)
-        feed = replace(feed, **written)
-        used_ids = highest_ids(draft, waiting)
-        while waiting:
-            ready = [table for table in waiting if not set(STEPS[table].parents) & set(waiting)]
-            run_together(spark, lambda table: _write_step(draft, feed, table, used_ids), ready)
-            waiting = [table for table in waiting if table not in ready]
-
-
-def _write_step(draft: Draft, feed: Feed, table: str, used_ids: dict[str, int]) -> None:
+        groundwork = {
+            summary: partial(materialize, getattr(feed, summary))
+            for table in tables
+            for summary in STEPS[table].summaries
+        }
+        groundwork["used_ids"] = partial(highest_ids, draft, tables)
+        prepared = run_together(spark, lambda name: groundwork[name](), groundwork)
+        write = partial(_write_step, draft, prepared.pop("used_ids"), replace(feed, **prepared))
+        run_together(spark, write, tables, after=lambda table: STEPS[table].parents)
+
+
+def _write_step(draft: Draft, used_ids: dict[str, int], feed: Feed, table: str) -> None:
     step = STEPS[table]
     rows = step.offered(feed, draft)
     if step.key is None:
@@ -149,16 +151,14 @@ def highest_ids(stored: Snapshot, tables: Collection[str]) -> dict[str, int]:
 
     Foreign keys count too: a new driver must not inherit the results of a deleted one.
     """
-    uses = [(table, column, table) for table, column in ID_COLUMNS.items()] + [
-        (child, column, parent)
-        for child, keys in FOREIGN_KEYS.items()
-        for column, parent in keys.items()
-    ]
-    ids = [
-        stored[holder].select(F.lit(owner).alias("owner"), F.col(column).alias("id"))
-        for holder, column, owner in uses
-        if owner in tables and holder in stored
-    ]
+    ids = []
+    for holder in stored.tables:
+        owners = dict(FOREIGN_KEYS.get(holder, {}))
+        if holder in ID_COLUMNS:
+            owners[ID_COLUMNS[holder]] = holder
+        uses = [f"'{owner}', {column}" for column, owner in owners.items() if owner in tables]
+        if uses:
+            ids.append(stored[holder].selectExpr(f"stack({len(uses)}, {', '.join(uses)}) AS (owner, id)"))
     if not ids:
         return {}
-    return dict(union_all(ids).where(F.col("id") > 0).groupBy("owner").max("id").collect())
+    return dict(union_all(ids).where("id > 0").groupBy("owner").max("id").collect())

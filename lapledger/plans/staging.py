@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.domain import DRIVER_NAME, SESSION_KEY
@@ -21,13 +23,9 @@ STAGING_VIEW = "stage_session_results"
 FEED_RESULT_KEY = [*SESSION_KEY, *DRIVER_NAME]
 
 
-def typed_feed(raw: DataFrame, rules: StatusRules = StatusRules()) -> DataFrame:
-    """The staged columns, with the session key still typed as in the raw table.
-
-    A value that doesn't fit its type becomes null, so that one bad cell cannot stop a load;
-    ``lapledger.quality.feed`` finds those cells. Works on streams as well.
-    """
-    return raw.select(
+@cache
+def _typed_columns(rules: StatusRules) -> tuple[Column | str, ...]:
+    return (
         "ingest_seq",
         *SESSION_KEY,
         "event_name",
@@ -52,6 +50,15 @@ def typed_feed(raw: DataFrame, rules: StatusRules = StatusRules()) -> DataFrame:
     )
 
 
+def typed_feed(raw: DataFrame, rules: StatusRules = StatusRules()) -> DataFrame:
+    """The staged columns, with the session key still typed as in the raw table.
+
+    A value that doesn't fit its type becomes null, so that one bad cell cannot stop a load;
+    ``lapledger.quality.feed`` finds those cells. Works on streams as well.
+    """
+    return raw.select(*_typed_columns(rules))
+
+
 def stage_session_results(raw: DataFrame, rules: StatusRules = StatusRules()) -> DataFrame:
     """The staging model: one typed row per raw row, with nothing filtered or merged."""
     return typed_feed(raw, rules).withColumn("season_year", F.col("season_year").try_cast("int"))

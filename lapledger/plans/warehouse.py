@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +14,9 @@ from lapledger.plans.staging import STAGING_VIEW, stage_session_results
 from lapledger.plans.star import STAR_TABLES, build_star, read_model
 from lapledger.runtime.scratch import scratch_scope
 from lapledger.runtime.session import run_together
+from lapledger.sources.schemas import LAYERS
 from lapledger.sources.store import Snapshot, Store
-from lapledger.sources.tables import Tables, publish
+from lapledger.sources.tables import SourceFolder, Tables, empty_table, publish
 
 
 def publish_models(raw: DataFrame, normalized: Tables, star: Snapshot) -> dict[str, DataFrame]:
@@ -57,6 +59,32 @@ class Warehouse:
         self.olap = Store(spark, f"{root}/olap")
         self.reports = Store(spark, f"{root}/reports")
 
+    def import_tables(self, source: SourceFolder) -> None:
+        """Take over the declared tables that a folder holds, such as hand-kept prices or lookups.
+
+        A table that neither the folder nor the warehouse has is created empty.
+        """
+        for layer, store in (("raw", self.raw), ("oltp", self.oltp)):
+            stored = store.snapshot()
+            tables = {t: empty_table(self.spark, t) for t in LAYERS[layer] if t not in stored}
+            tables |= {table: source.checked(table) for table in LAYERS[layer] if table in source}
+            store.copy_from(tables, tables)
+
+    def rebuild(
+        self, seasons: SeasonRange = REPORT_SEASONS, driver_names: Sequence[str] | None = None
+    ) -> None:
+        """Rewrite the star and the report datasets from one snapshot of the normalized tables."""
+        normalized = self.oltp.snapshot()
+        stages = [
+            partial(build_star, self.olap, normalized),
+            partial(write_reports, self.reports, normalized, seasons, driver_names),
+        ]
+        run_together(self.spark, lambda stage: stage(), stages)
+
+    def publish(self, raw: DataFrame) -> dict[str, DataFrame]:
+        """Make all models readable from SQL, with the staging view over ``raw``."""
+        return publish_models(raw, self.oltp.snapshot(), self.olap.snapshot())
+
     def refresh(
         self,
         raw: DataFrame,
@@ -65,10 +93,6 @@ class Warehouse:
         driver_names: Sequence[str] | None = None,
     ) -> dict[str, DataFrame]:
         """Stage and load raw rows, rebuild the star and the reports, and publish every model."""
-        normalized = load(self.oltp, raw, lookups)
-        stages = {
-            "star": lambda: build_star(self.olap, normalized),
-            "reports": lambda: write_reports(self.reports, normalized, seasons, driver_names),
-        }
-        built = run_together(self.spark, lambda stage: stages[stage](), stages)
-        return publish_models(raw, normalized, built["star"])
+        load(self.oltp, raw, lookups)
+        self.rebuild(seasons, driver_names)
+        return self.publish(raw)

@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.runtime.files import SharedFolder
+from lapledger.runtime.sizing import unshuffled_if_tiny
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -19,14 +20,12 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the session. Only a local session may go without one."""
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="lapledger-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
-    return root
+    if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="lapledger-"))
+    return context.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
@@ -57,4 +56,4 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_dir(spark, "rows")
     rows.write.parquet(path, mode="append", partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return unshuffled_if_tiny(spark.read.schema(rows.schema).parquet(path))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
@@ -15,23 +15,27 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+DEFAULT_SETTINGS = {
+    # Let adaptive execution size every shuffle and split a skewed join wherever it finds one.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.session.timeZone": "UTC",
+    # A load runs hundreds of small stages, and a stream runs them again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(
     app_name: str = "lapledger",
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """A session in which adaptive execution sizes shuffles and splits skewed joins."""
-    defaults = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
+    """A session tuned for the library's jobs. Their results are the same on any other session."""
+    builder = SparkSession.builder.appName(app_name)
+    builder = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -52,18 +56,28 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
 
 
 def run_together(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    after: Callable[[Item], Iterable[Item]] = lambda item: (),
 ) -> dict[Item, Result]:
-    """Submit one independent action per item at once, so that small jobs share the cluster."""
+    """Submit one action per item from threads of their own, so that small jobs share the cluster.
+
+    ``after`` names the earlier items that an item has to wait for.
+    """
     items = list(items)
-    if len(items) <= 1:
-        return {item: action(item) for item in items}
-    with ThreadPoolExecutor(len(items)) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
-            for item in items
-        ]
-        return {item: future.result() for item, future in zip(items, running)}
+    running: dict[Item, Future] = {}
+
+    def when_ready(item: Item) -> Result:
+        for earlier in after(item):
+            running[earlier].result()
+        return action(item)
+
+    with ThreadPoolExecutor(len(items) or 1) as pool:
+        for item in items:
+            in_job_group = inheritable_thread_target(spark)(when_ready)
+            running[item] = pool.submit(copy_context().run, in_job_group, item)
+    return {item: future.result() for item, future in running.items()}
 
 
 def ship_with_tasks(module_name: str) -> None:

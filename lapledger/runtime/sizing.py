@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 TASK_ROWS_SETTING = "spark.lapledger.maxTaskRows"
 DEFAULT_TASK_ROWS = 2_000_000
@@ -15,7 +14,7 @@ _MAX_TASKS = 200_000
 
 
 def max_task_rows(spark: SparkSession) -> int:
-    """The most rows that one group, one in-memory step or one broadcast may hold."""
+    """The most rows that one group or one in-memory step may bring into a task."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
@@ -30,9 +29,9 @@ def is_small(rows: DataFrame) -> bool:
     return source_bytes(rows) <= _FILE_BYTES_PER_HOT_ROW * max_task_rows(rows.sparkSession)
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Hint a broadcast of a narrow table of known length; a longer one is left to shuffle."""
-    return F.broadcast(rows) if row_count <= max_task_rows(rows.sparkSession) else rows
+def unshuffled_if_tiny(scan: DataFrame) -> DataFrame:
+    """Spare a table of under a megabyte its shuffles, each of which would end in one task anyway."""
+    return scan.coalesce(1) if source_bytes(scan) < 1024**2 else scan
 
 
 def task_count(rows: DataFrame) -> int:

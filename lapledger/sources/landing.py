@@ -30,6 +30,8 @@ FORMAT_OPTIONS: Mapping[str, Mapping[str, str]] = {
     },
 }
 
+_TO_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 # What the timing feed's own exports call the raw columns.
 TIMING_EXPORT_NAMES: Mapping[str, str] = {
     "driver_ref": "DriverId",
@@ -56,7 +58,7 @@ TIMING_EXPORT_NAMES: Mapping[str, str] = {
 
 def land_results(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Add result rows to a landing folder, with one subfolder per season."""
-    writer = rows.write.options(**FORMAT_OPTIONS[file_format])
+    writer = rows.write.options(timestampNTZFormat=_TO_MICROSECONDS, **FORMAT_OPTIONS[file_format])
     writer.save(path, file_format, mode="append", partitionBy="season_year")
 
 

@@ -6,7 +6,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapledger.sources.schemas import LAYERS, SCHEMAS, check_schema, ddl
+from lapledger.runtime.files import SharedFolder
+from lapledger.sources.schemas import LAYERS, SCHEMAS, check_schema, conform, ddl
 
 
 class Tables(Protocol):
@@ -22,6 +23,9 @@ class SourceFolder:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
+    def __contains__(self, table: str) -> bool:
+        return SharedFolder(self.spark, self.location(table)).exists()
+
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.read.schema(ddl(SCHEMAS[table])).parquet(self.location(table))
 
@@ -39,6 +43,11 @@ class SourceFolder:
         return f"{self.path}/{table}.parquet"
 
 
+def empty_table(spark: SparkSession, table: str) -> DataFrame:
+    """A declared table without rows."""
+    return conform(spark.range(0), table)
+
+
 def publish(rows: DataFrame, name: str) -> DataFrame:
     """Make rows readable from SQL under a name, evaluated on each read, and return that view."""
     rows.createOrReplaceTempView(name)

@@ -17,6 +17,11 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "4g",
+        # Tiny tables gain nothing from large memory pages or the optimizing compiler.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
     }
     session = build_session("lapledger-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
