@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from lapledger.domain import FORM_RACES, WEEKEND_KEY
-from lapledger.functions.numbers import or_zero, rounded_ratio, to_hundredths
+from lapledger.functions.numbers import (
+    from_units,
+    or_zero,
+    rounded_quotient,
+    rounded_ratio,
+    to_hundredths,
+)
 from lapledger.operators.measures import row_number
-from lapledger.operators.ordered import scan_sequence, with_runs
+from lapledger.operators.ordered import OrderedGroups, ordered_groups, scan_sequence, with_runs
+from lapledger.plans.results import race_results, result_drivers
+from lapledger.sources.tables import Tables
+
 
+def _careers(tables: Tables, *columns: Column | str) -> OrderedGroups:
+    races = race_results(tables).select("driver_id", *WEEKEND_KEY, *columns)
+    return ordered_groups(races, ["driver_id"], WEEKEND_KEY, result_drivers(tables))
 
-def driver_seat_stints(results: DataFrame) -> DataFrame:
+
+def driver_seat_stints(tables: Tables) -> DataFrame:
     """Who drove for which constructor, from which race to which. A return is a new stint."""
-    races = results.select("driver_id", *WEEKEND_KEY, "constructor_id", "points_scored")
-    stints = with_runs(races, ["driver_id"], WEEKEND_KEY, "constructor_id", "stint_number")
+    careers = _careers(tables, "constructor_id", "points_scored")
+    stints = with_runs(careers, "constructor_id", "stint_number")
     first, last = F.min(F.struct(*WEEKEND_KEY)), F.max(F.struct(*WEEKEND_KEY))
     return stints.groupBy("driver_id", "stint_number", "constructor_id").agg(
         first["season_year"].alias("first_season"),
@@ -28,11 +40,11 @@ def driver_seat_stints(results: DataFrame) -> DataFrame:
     )
 
 
-def scoring_streaks(results: DataFrame) -> DataFrame:
+def scoring_streaks(tables: Tables) -> DataFrame:
     """Each driver's longest and current run of races in the points, and longest run without."""
-    races = results.select("driver_id", *WEEKEND_KEY, (F.col("points_scored") > 0).alias("scored"))
+    careers = _careers(tables, (F.col("points_scored") > 0).alias("scored"))
     runs = (
-        with_runs(races, ["driver_id"], WEEKEND_KEY, "scored", "run")
+        with_runs(careers, "scored", "run")
         .groupBy("driver_id", "run", "scored")
         .agg(F.count("*").alias("length"), F.min(F.struct(*WEEKEND_KEY)).alias("start"))
     )
@@ -48,16 +60,18 @@ def scoring_streaks(results: DataFrame) -> DataFrame:
     )
 
 
-def form_movers(results: DataFrame, races: int = FORM_RACES) -> DataFrame:
+def form_movers(tables: Tables, races: int = FORM_RACES) -> DataFrame:
     """The last few races of a driver's season against as many before them, and the season's slope.
 
     Seasons that are too short for the comparison are left out.
     """
     season = ["driver_id", "season_year"]
-    newest_first = results.select(
+    newest_first = race_results(tables).select(
         *season, "points_scored", F.bitwise_not("round_number").alias("reversed_round")
     )
-    numbered = scan_sequence(newest_first, season, "reversed_round", races_ago=row_number())
+    numbered = scan_sequence(
+        newest_first, season, "reversed_round", result_drivers(tables), races_ago=row_number()
+    )
     races_ago, points = F.col("races_ago"), F.col("points_scored")
     recent = F.sum(F.when(races_ago <= races, points))
     earlier = F.sum(F.when(races_ago.between(races + 1, 2 * races), points))
@@ -66,8 +80,8 @@ def form_movers(results: DataFrame, races: int = FORM_RACES) -> DataFrame:
         numbered.groupBy(*season)
         .agg(
             F.count("*").alias("races"),
-            rounded_ratio(recent, F.lit(races), "decimal(7,3)").alias("recent_avg"),
-            rounded_ratio(earlier, F.lit(races), "decimal(7,3)").alias("earlier_avg"),
+            rounded_ratio(recent, F.lit(races), DecimalType(7, 3)).alias("recent_avg"),
+            rounded_ratio(earlier, F.lit(races), DecimalType(7, 3)).alias("earlier_avg"),
             trend.alias("trend"),
             _points_slope(points, races_ago).alias("points_slope"),
         )
@@ -84,7 +98,4 @@ def _points_slope(points: Column, races_ago: Column) -> Column:
     hundredths = to_hundredths(points)
     weighted = F.sum((races_ago * hundredths).cast("decimal(18,0)"))
     rise = 600 * ((count + 1) * F.sum(hundredths) - 2 * weighted)
-    run = F.nullif(count * count * count - count, F.lit(0))
-    half_away_from_zero = 2 * rise + F.when(rise < 0, -run).otherwise(run)
-    ten_thousandths = F.call_function("div", half_away_from_zero, 2 * run)
-    return (ten_thousandths * F.lit(Decimal("0.0001"))).cast("decimal(9,4)")
+    return from_units(rounded_quotient(rise, count * count * count - count), DecimalType(9, 4))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import or_zero, share, unrounded_mean
 from lapledger.functions.racing import finished, retired
+from lapledger.operators.keyed import join_summary
 from lapledger.operators.statistics import integer_correlation
 
 
@@ -55,7 +56,7 @@ def with_engine(rows: DataFrame, constructor_seasons: DataFrame) -> DataFrame:
     """Add the ``engine_name`` of each row's constructor in its season; the greatest, if several."""
     car = ["constructor_id", "season_year"]
     engines = constructor_seasons.groupBy(*car).agg(F.max("engine_name").alias("engine_name"))
-    return rows.join(engines, car, "left")
+    return join_summary(rows, engines, car, "left")
 
 
 def engine_reliability(results: DataFrame, constructor_seasons: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def constructor_recent_form(performance: DataFrame) -> DataFrame:
     """Each constructor's season total so far and five-race average, after every race."""
     season = ["constructor_id", "season_year"]
     races = performance.select(*season, "round_number", "constructor_race_points")
-    return with_form(races, season, "constructor_race_points", "decimal(15,2)")
+    return with_form(races, season, "constructor_race_points")
 
 
 def constructor_all_time_table(performance: DataFrame) -> DataFrame:

@@ -6,12 +6,15 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from lapledger.functions.numbers import unrounded_mean
 from lapledger.functions.racing import points_per_million
 from lapledger.operators.asof import as_of_join
 from lapledger.operators.measures import following, previous, row_number
 from lapledger.operators.ordered import ordered_groups
+from lapledger.plans.results import race_results, result_drivers
+from lapledger.sources.tables import Tables
 
 
 def effective_prices(price_changes: DataFrame) -> DataFrame:
@@ -20,17 +23,18 @@ def effective_prices(price_changes: DataFrame) -> DataFrame:
     return complete.groupBy("driver_id", "effective_from").agg(F.max("price").alias("price"))
 
 
-def with_price_at(rows: DataFrame, price_changes: DataFrame, time: Column, name: str) -> DataFrame:
-    """Add the ``price`` and ``effective_from`` in force for each row's driver, as a struct."""
-    prices = effective_prices(price_changes)
-    return as_of_join(rows, prices, ["driver_id"], time, "effective_from", name)
+def with_price_at(results: DataFrame, tables: Tables, time: Column, name: str) -> DataFrame:
+    """Give stored results the ``price`` and ``effective_from`` in force at a time, as a struct."""
+    prices, bound = effective_prices(tables["driver_price_changes"]), result_drivers(tables)
+    return as_of_join(results, prices, ["driver_id"], time, "effective_from", name, bound)
 
 
 def driver_price_history(price_changes: DataFrame) -> DataFrame:
     """The change log as back-to-back validity periods; a repeated price opens no new period."""
     price, before = F.col("price"), F.col("price_before")
+    bound = price_changes.select("driver_id")
     periods = (
-        ordered_groups(effective_prices(price_changes), ["driver_id"], ["effective_from"])
+        ordered_groups(effective_prices(price_changes), ["driver_id"], ["effective_from"], bound)
         .scan(price_before=previous("price"))
         .transform(lambda changes: changes.where(~before.eqNullSafe(price)))
         .scan(version=row_number(), valid_to=following("effective_from"))
@@ -47,12 +51,12 @@ def driver_price_history(price_changes: DataFrame) -> DataFrame:
     )
 
 
-def value_at_race_time(results: DataFrame, price_changes: DataFrame) -> DataFrame:
+def value_at_race_time(tables: Tables) -> DataFrame:
     """Every race result, valued at the price that was in force when the race started."""
     shown = ["session_id", "driver_id", "season_year", "points_scored"]
-    races = results.select(*shown, "start_datetime")
-    value = points_per_million(F.col("points_scored"), F.col("quote.price"), "decimal(12,4)")
-    return with_price_at(races, price_changes, F.col("start_datetime"), "quote").select(
+    races = race_results(tables).select(*shown, "start_datetime")
+    value = points_per_million(F.col("points_scored"), F.col("quote.price"), DecimalType(12, 4))
+    return with_price_at(races, tables, F.col("start_datetime"), "quote").select(
         *shown,
         "quote.price",
         F.col("quote.effective_from").alias("price_since"),
@@ -60,16 +64,14 @@ def value_at_race_time(results: DataFrame, price_changes: DataFrame) -> DataFram
     )
 
 
-def price_reaction_to_results(
-    results: DataFrame, price_changes: DataFrame, delay: timedelta = timedelta(hours=168)
-) -> DataFrame:
+def price_reaction_to_results(tables: Tables, delay: timedelta = timedelta(days=7)) -> DataFrame:
     """How prices move between a race's start and ``delay`` later, by season and finish."""
     start = F.col("start_datetime")
-    races = results.where(start.isNotNull()).select(
+    races = race_results(tables).where(start.isNotNull()).select(
         "driver_id", "season_year", "finish_position", start
     )
-    at_start = with_price_at(races, price_changes, start, "before").where("before.price > 0")
-    both = with_price_at(at_start, price_changes, start + F.lit(delay), "after")
+    at_start = with_price_at(races, tables, start, "before").where("before.price > 0")
+    both = with_price_at(at_start, tables, start + F.lit(delay), "after")
     move = F.col("after.price") - F.col("before.price")
     return (
         both.where("after.price > 0")

@@ -34,17 +34,17 @@ def constructor_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_seat_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who drove for which constructor, and when."""
-    return careers.driver_seat_stints(race_results(SourceFolder(spark, data_dir)))
+    return careers.driver_seat_stints(SourceFolder(spark, data_dir))
 
 
 def scoring_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of races in and out of the points."""
-    return careers.scoring_streaks(race_results(SourceFolder(spark, data_dir)))
+    return careers.scoring_streaks(SourceFolder(spark, data_dir))
 
 
 def form_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is trending up or down."""
-    return careers.form_movers(race_results(SourceFolder(spark, data_dir)))
+    return careers.form_movers(SourceFolder(spark, data_dir))
 
 
 def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,14 +67,12 @@ def driver_price_history(
 
 def value_at_race_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every race result at the price of its day."""
-    source = SourceFolder(spark, data_dir)
-    return prices.value_at_race_time(race_results(source), source["driver_price_changes"])
+    return prices.value_at_race_time(SourceFolder(spark, data_dir))
 
 
 def price_reaction_to_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """How prices move in the week after a race."""
-    source = SourceFolder(spark, data_dir)
-    return prices.price_reaction_to_results(race_results(source), source["driver_price_changes"])
+    return prices.price_reaction_to_results(SourceFolder(spark, data_dir))
 
 
 def grid_to_finish_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +134,7 @@ def star_points_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_drivers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write a driver sketch per season and event, and estimate every level from what was written."""
+    """Write a driver sketch per season and event, and estimate every level from those."""
     sketches = rollups.driver_sketches(SourceFolder(spark, data_dir)[RAW_TABLE])
     written = open_store(spark, output_dir).write(rollups.SKETCH_TABLE, sketches)
     return rollups.distinct_drivers(written)

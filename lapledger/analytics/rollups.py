@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.domain import DRIVER_NAME
@@ -25,7 +25,8 @@ def _depth(levels: list[str]) -> Column:
 def points_rollup(star: Tables) -> DataFrame:
     """Results, drivers, points and retirements by year, host country and nationality.
 
-    Facts are first summed per driver, so the rollup multiplies far fewer rows.
+    Facts are summed per driver, year and host, and each driver's first row of a year and of all
+    time is marked. That makes the distinct counts additive, so only a small table is rolled up.
     """
     years = star["dim_date"].select("date_key", "year")
     hosts = star["dim_circuit"].select("circuit_id_natural", "country")
@@ -43,10 +44,26 @@ def points_rollup(star: Tables) -> DataFrame:
         .join(nationalities.toDF("driver_key", "nationality"), "driver_key")
     )
     levels = ["year", "host_country", "nationality"]
-    totals = per_driver.rollup(*levels).agg(
+    year_before = F.lag("year").over(Window.partitionBy("driver_key").orderBy(*levels))
+    cells = (
+        per_driver.withColumn("year_before", year_before)
+        .groupBy(*levels)
+        .agg(
+            *(F.sum(measure).alias(measure) for measure in ("results", "points", "dnfs")),
+            F.count("*").alias("drivers"),
+            F.count_if(~F.col("year_before").eqNullSafe(F.col("year"))).alias("new_this_year"),
+            F.count_if(F.col("year_before").isNull()).alias("newcomers"),
+        )
+    )
+    drivers = (
+        F.when(F.grouping("year") == 1, F.sum("newcomers"))
+        .when(F.grouping("host_country") == 1, F.sum("new_this_year"))
+        .otherwise(F.sum("drivers"))
+    )
+    totals = cells.rollup(*levels).agg(
         _depth(levels),
         F.sum("results").alias("results"),
-        F.count_distinct("driver_key").alias("drivers"),
+        drivers.alias("drivers"),
         F.sum("points").cast("decimal(18,2)").alias("total_points"),
         F.sum("dnfs").alias("dnfs"),
     )

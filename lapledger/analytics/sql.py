@@ -28,7 +28,8 @@ WITH totals AS (
 )
 SELECT *,
        rank() OVER (season ORDER BY (total_points, wins, seconds, thirds) DESC) AS standing,
-       rank() OVER (season ORDER BY (race_points, wins, seconds, thirds) DESC) AS race_only_standing,
+       rank() OVER (season ORDER BY (race_points, wins, seconds, thirds) DESC)
+           AS race_only_standing,
        (max(total_points) OVER season - total_points)::decimal(15,2) AS points_behind
 FROM totals WINDOW season AS (PARTITION BY season_year)
 """

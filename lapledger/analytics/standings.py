@@ -9,6 +9,7 @@ from lapledger.domain import RACE
 from lapledger.functions.numbers import or_zero
 from lapledger.operators.measures import running_max
 from lapledger.operators.ordered import with_rank
+from lapledger.runtime.scratch import materialize
 
 # Ties on points are broken by the number of race finishes in these places, in this order.
 COUNTBACK = {"wins": 1, "seconds": 2, "thirds": 3}
@@ -42,7 +43,7 @@ def constructor_standings(results: DataFrame) -> DataFrame:
     windows over one constructor's season, like the lists of months, are bounded by the calendar.
     """
     team_season = ["season_year", "constructor_id"]
-    monthly = (
+    monthly = materialize(
         results.where(F.col("start_date").isNotNull())
         .groupBy(*team_season, F.trunc("start_date", "month").alias("month_start"))
         .agg(F.sum("points_scored").alias("points"))

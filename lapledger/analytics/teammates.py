@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import or_zero
 from lapledger.operators.components import with_component
+from lapledger.operators.keyed import join_summary
 from lapledger.runtime.scratch import materialize
 from lapledger.runtime.sizing import max_task_rows
 
@@ -70,14 +71,14 @@ def teammate_networks(session_results: DataFrame) -> DataFrame:
         F.min("driver_id").alias("network_id"), F.count("*").alias("network_size")
     )
     return (
-        members.join(_teammate_counts(seats), "driver_id")
-        .join(networks, "component")
+        join_summary(members, networks, ["component"])
+        .join(_teammate_counts(seats), "driver_id")
         .select("driver_id", "teammates", "network_id", "network_size")
     )
 
 
 def _distinct_seats(session_results: DataFrame) -> DataFrame:
-    """``crew``, ``driver_id`` and ``crew_size``; two drivers who always race together are one crew."""
+    """``crew``, ``driver_id`` and ``crew_size``. All outings of the same pair are one crew."""
     crews = materialize(
         session_results.groupBy(*CREW)
         .agg(
@@ -95,7 +96,8 @@ def _distinct_seats(session_results: DataFrame) -> DataFrame:
     larger = crews.where(F.col("crew_size") > 2)
     if larger.isEmpty():
         return up_to_two
-    return up_to_two.union(session_results.join(larger, CREW).select(crew, "driver_id", "crew_size"))
+    in_larger = session_results.join(larger, CREW).select(crew, "driver_id", "crew_size")
+    return up_to_two.union(in_larger)
 
 
 def _teammate_counts(seats: DataFrame) -> DataFrame:

@@ -18,8 +18,9 @@ from lapledger.domain import (
 )
 from lapledger.functions.dates import date_key, utc_date
 from lapledger.functions.numbers import nanos_to_seconds, or_zero, share
+from lapledger.functions.racing import outcome_name, outcome_number
 from lapledger.functions.text import has_driver_name
-from lapledger.operators.keyed import first_per_key
+from lapledger.operators.keyed import first_per_key, join_summary
 from lapledger.plans.staging import named_results
 from lapledger.plans.star import FIRST_DAY, LAST_DAY, date_spine
 
@@ -34,13 +35,13 @@ def qualifying_gap_to_pole(raw: DataFrame) -> DataFrame:
     ).select(
         *DRIVER_WEEKEND,
         "ingest_seq",
-        F.greatest(F.lit(0), *(F.when(lap > 0, n) for n, lap in laps.items())).alias("last_segment"),
+        or_zero(F.greatest(*(F.when(lap > 0, n) for n, lap in laps.items()))).alias("last_segment"),
         F.least(*(F.when(lap > 0, lap) for lap in laps.values())).alias("best"),
     )
     drivers = first_per_key(deliveries, DRIVER_WEEKEND, "ingest_seq")
     poles = drivers.groupBy(*WEEKEND_KEY).agg(F.min("best").alias("pole"))
     gap = F.col("best") - F.col("pole")
-    return drivers.join(poles, WEEKEND_KEY).select(
+    return join_summary(drivers, poles, WEEKEND_KEY).select(
         *DRIVER_WEEKEND,
         "last_segment",
         nanos_to_seconds(F.col("best")).alias("best_seconds"),
@@ -60,6 +61,7 @@ def weekend_scorecard(raw: DataFrame) -> DataFrame:
     points = [or_zero(first_delivered("points_scored", kind.feed_code)) for kind in (SPRINT, RACE)]
     return (
         named_results(raw)
+        .withColumn("outcome", outcome_number(F.col("outcome_status")))
         .groupBy(*DRIVER_WEEKEND)
         .agg(
             sum(attended).alias("practice_sessions"),
@@ -67,7 +69,7 @@ def weekend_scorecard(raw: DataFrame) -> DataFrame:
             first_delivered("finish_position", SHOOTOUT_CODE).alias("shootout_position"),
             first_delivered("finish_position", SPRINT.feed_code).alias("sprint_position"),
             first_delivered("finish_position", RACE.feed_code).alias("race_position"),
-            first_delivered("outcome_status", RACE.feed_code).alias("race_outcome"),
+            outcome_name(first_delivered("outcome", RACE.feed_code)).alias("race_outcome"),
             sum(points).cast("decimal(7,2)").alias("weekend_points"),
         )
     )

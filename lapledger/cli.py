@@ -15,7 +15,6 @@ from lapledger.models import queries as models
 from lapledger.plans import queries as plans
 from lapledger.plans.corrections import apply_corrections
 from lapledger.plans.extract import RAW_TABLE, extract_round, extract_seasons
-from lapledger.plans.load import load
 from lapledger.plans.reports import REPORT_SEASONS
 from lapledger.plans.warehouse import Warehouse
 from lapledger.quality import queries as quality
@@ -56,8 +55,7 @@ def _extract(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 def _load(warehouse: Warehouse, options: Namespace) -> None:
     """Add what is new in the raw table to the normalized tables."""
-    raw = warehouse.raw.snapshot()
-    load(warehouse.oltp, raw[RAW_TABLE], raw["feed_lookups"], run_name=options.run_name)
+    warehouse.load_raw_table(options.only_new, options.run_name)
 
 
 def _follow(warehouse: Warehouse, options: Namespace) -> None:
@@ -89,6 +87,16 @@ def _sql(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return warehouse.spark.sql(options.statement)
 
 
+def _tidy(warehouse: Warehouse, options: Namespace) -> None:
+    """Compact scattered tables, and list the folders that no table uses any more."""
+    for store in (warehouse.raw, warehouse.oltp, warehouse.olap, warehouse.reports):
+        tables = store.snapshot().tables
+        if scattered := [name for name in tables if len(tables[name].folders) > options.folders]:
+            store.compact(scattered)
+        for folder in store.unused_folders():
+            print(folder)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="lapledger", description="A motor-racing results warehouse.")
     parser.add_argument("--output", help="write the result to this new Parquet folder")
@@ -112,6 +120,7 @@ def _parser() -> ArgumentParser:
     loading, rebuilding, refresh = command(_load), command(_rebuild), command(_refresh)
     for subparser in (loading, refresh):
         subparser.add_argument("--run-name", help="resume a stopped load of the same name")
+        subparser.add_argument("--only-new", action="store_true", help="skip loaded extracts")
     for subparser in (rebuilding, refresh):
         subparser.add_argument("--report-seasons", type=int, nargs=2, default=REPORT_SEASONS)
         subparser.add_argument("--drivers", nargs="+", help="the names on the form chart")
@@ -123,6 +132,7 @@ def _parser() -> ArgumentParser:
 
     command(_correct)
     command(_sql).add_argument("statement")
+    command(_tidy).add_argument("--folders", type=int, default=200, help="compact above this many")
 
     query = commands.add_parser("query", help="Run a ready-made query on a source folder.")
     query.add_argument("name", choices=QUERIES, metavar="name")

@@ -23,6 +23,8 @@ PRACTICE_CODES = ["FP1", "FP2", "FP3"]
 SHOOTOUT_CODE = "SS"
 SCORING_CODES = [SPRINT.feed_code, RACE.feed_code]
 
+OUTCOMES = ["finished", "dnf", "dsq", "dns"]
+
 # Natural keys, as the feed spells them.
 WEEKEND_KEY = ["season_year", "round_number"]
 SESSION_KEY = [*WEEKEND_KEY, "session_type_code"]

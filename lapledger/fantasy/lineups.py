@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from lapledger.analytics.prices import with_price_at
 from lapledger.domain import FORM_RACES, WEEKEND_KEY
@@ -14,7 +15,9 @@ from lapledger.functions.numbers import rounded_ratio
 from lapledger.operators.knapsack import best_subsets
 from lapledger.operators.measures import row_number, trailing_total
 from lapledger.operators.ordered import scan_sequence
+from lapledger.plans.results import race_results, result_drivers
 from lapledger.plans.views import DRIVER_SEASON
+from lapledger.sources.tables import Tables
 
 LINEUP_SIZE = 5
 BUDGET = Decimal("60.00")
@@ -42,35 +45,32 @@ def best_lineup_per_season(
     )
 
 
-def form_before_race(results: DataFrame, races: int = FORM_RACES) -> DataFrame:
-    """The results that follow another of their season, with the ``form`` the driver came in with."""
+def form_before_race(tables: Tables, races: int = FORM_RACES) -> DataFrame:
+    """The results after a driver's first of the season, with the ``form`` they came in with."""
+    results = (
+        race_results(tables)
+        .join(tables["drivers"], "driver_id", "left_semi")
+        .select(*WEEKEND_KEY, "driver_id", "start_datetime", "points_scored")
+    )
     scanned = scan_sequence(
         results,
         DRIVER_SEASON,
         "round_number",
+        result_drivers(tables),
         race_number=row_number(),
         points_with_this=trailing_total("points_scored", races + 1, "decimal(15,2)"),
     )
     form = rounded_ratio(
         F.col("points_with_this") - F.col("points_scored"),
         F.least(F.col("race_number") - 1, F.lit(races)),
-        "decimal(5,2)",
+        DecimalType(5, 2),
     )
     return scanned.where(F.col("race_number") > 1).select(*results.columns, form.alias("form"))
 
 
-def lineup_backtest(
-    results: DataFrame,
-    drivers: DataFrame,
-    price_changes: DataFrame,
-    size: int = LINEUP_SIZE,
-    budget: Decimal = BUDGET,
-) -> DataFrame:
+def lineup_backtest(tables: Tables, size: int = LINEUP_SIZE, budget: Decimal = BUDGET) -> DataFrame:
     """For every race, the lineup in best form at that day's prices, and what it really scored."""
-    entries = results.join(drivers, "driver_id", "left_semi").select(
-        *WEEKEND_KEY, "driver_id", "start_datetime", "points_scored"
-    )
-    priced = with_price_at(form_before_race(entries), price_changes, F.col("start_datetime"), "quote")
+    priced = with_price_at(form_before_race(tables), tables, F.col("start_datetime"), "quote")
     candidates = priced.where("quote.price > 0").select(
         *WEEKEND_KEY, "driver_id", "form", "quote.price", "points_scored"
     )

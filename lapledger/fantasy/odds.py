@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapledger.analytics.prices import with_price_at
 from lapledger.functions.numbers import share, unrounded_mean
 from lapledger.functions.text import driver_name
-from lapledger.operators.keyed import latest_per_key
+from lapledger.operators.keyed import join_summary, latest_per_key
 from lapledger.plans.results import race_results
 from lapledger.plans.views import DRIVER_SEASON
 from lapledger.runtime.scratch import materialize
@@ -33,7 +33,7 @@ def closing_chances(results: DataFrame, quotes: DataFrame) -> DataFrame:
     closing = materialize(latest_per_key(in_time, entry, "quoted_at", "win_price"))
     books = closing.groupBy("session_id").agg(F.sum(price).alias("book"))
     chance = share(price, F.greatest("book", F.lit(1)))
-    return closing.join(books, "session_id").select(*entry, chance.alias("chance"))
+    return join_summary(closing, books, ["session_id"]).select(*entry, chance.alias("chance"))
 
 
 def market_odds_vs_results(tables: Tables, quotes: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def market_odds_vs_results(tables: Tables, quotes: DataFrame) -> DataFrame:
     ``underrated``, ``overrated`` or ``as expected`` by it.
     """
     chances = closing_chances(race_results(tables), quotes)
-    priced = with_price_at(chances, tables["driver_price_changes"], F.col("start_datetime"), "quote")
+    priced = with_price_at(chances, tables, F.col("start_datetime"), "quote")
     chance = F.col("chance")
     won = F.col("finish_position").eqNullSafe(1).cast("int")
     surprise = F.try_divide(F.sum(won - chance), F.sqrt(F.sum(chance * (1 - chance))))

@@ -22,7 +22,8 @@ def on_sale(driver_value: DataFrame) -> DataFrame:
 def top_value_picks(driver_value: DataFrame, picks: int = 10, band_width: int = 5) -> DataFrame:
     """The drivers with the most points per million in each season and price band."""
     points, price = F.col("total_points"), F.col("current_price")
-    banded = on_sale(driver_value).withColumn("price_band", (price - price % band_width).cast("int"))
+    band = (price - price % band_width).cast("int")
+    banded = on_sale(driver_value).withColumn("price_band", band)
     order = [exact_ratio(points, price).desc(), points.desc(), "driver_id"]
     return top_per_key(banded, ["season_year", "price_band"], order, picks, "pick_rank").select(
         "season_year",
@@ -44,7 +45,8 @@ def value_frontier(driver_value: DataFrame) -> DataFrame:
     points, price = F.col("total_points"), F.col("current_price")
     drivers = on_sale(driver_value).select("season_year", "driver_id", price, points)
     appeal = F.struct(points, -price, F.bitwise_not("driver_id"), price, "driver_id")
-    compared = scan(drivers, ["season_year"], [price, -points, "driver_id"], best=running_max(appeal))
+    by_price = [price, -points, "driver_id"]
+    compared = scan(drivers, ["season_year"], by_price, best=running_max(appeal))
     forgone = (F.col("best.total_points") - points).cast("decimal(15,2)")
     return compared.select(
         *drivers.columns,

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lapledger.fantasy import lineups, picks, transfers
 from lapledger.fantasy.lineups import BUDGET, LINEUP_SIZE
 from lapledger.fantasy.transfers import GameRules
-from lapledger.plans.results import race_results
 from lapledger.plans.views import driver_value
 from lapledger.sources.tables import SourceFolder
 
@@ -40,10 +39,7 @@ def lineup_backtest(
     spark: SparkSession, data_dir: str, size: int = LINEUP_SIZE, budget: Decimal = BUDGET
 ) -> DataFrame:
     """What picking by recent form would have scored in every race."""
-    source = SourceFolder(spark, data_dir)
-    return lineups.lineup_backtest(
-        race_results(source), source["drivers"], source["driver_price_changes"], size, budget
-    )
+    return lineups.lineup_backtest(SourceFolder(spark, data_dir), size, budget)
 
 
 def season_transfer_plan(

@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from lapledger.analytics.prices import with_price_at
 from lapledger.functions.numbers import or_zero, rounded_mean, rounded_ratio, to_hundredths
@@ -61,13 +62,14 @@ def monthly_market(tables: Tables) -> DataFrame:
         .select(*month, "session_id", "driver_id", "constructor_id", "points_scored")
     )
     opening = F.col("month_start").cast("timestamp_ntz")
-    priced = materialize(with_price_at(entries, tables["driver_price_changes"], opening, "quote"))
+    priced = materialize(with_price_at(entries, tables, opening, "quote"))
     price = F.when(F.col("quote.price") > 0, F.col("quote.price"))
-    per_race = rounded_ratio(F.sum("points_scored"), F.count_distinct("session_id"), "decimal(15,2)")
+    races = F.count_distinct("session_id")
+    per_race = rounded_ratio(F.sum("points_scored"), races, DecimalType(15, 2))
     assets = union_all(
         priced.join(tables[f"{kind}s"], f"{kind}_id", "left_semi")
         .groupBy(*month, F.col(f"{kind}_id").alias("asset_id"))
-        .agg(rounded_mean(price, "decimal(5,2)").alias("price"), per_race.alias("actual_points"))
+        .agg(rounded_mean(price, DecimalType(5, 2)).alias("price"), per_race.alias("actual_points"))
         .withColumn("asset_kind", F.lit(kind))
         for kind in ("driver", "constructor")
     )

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 # The feed writes the smallest 64-bit integer where a duration is missing.
 MISSING_DURATION = -9223372036854775808
@@ -46,19 +47,30 @@ def or_zero(number: Column) -> Column:
 def exact_ratio(numerator: Column, denominator: Column) -> Column:
     """A quotient with 18 decimal places; null where the denominator is null or zero.
 
-    That is enough places for comparing or rounding it to act as on the true fraction.
+    That is enough places for comparisons to act as on the true fraction.
     """
     return F.try_divide(numerator.cast("decimal(20,2)"), denominator.cast("decimal(17,2)"))
 
 
-def rounded_ratio(numerator: Column, denominator: Column, decimal_type: str) -> Column:
-    """A quotient rounded half away from zero; null if it is undefined or overflows the type."""
-    return exact_ratio(numerator, denominator).try_cast(decimal_type)
+def rounded_quotient(numerator: Column, denominator: Column) -> Column:
+    """Whole numbers divided and rounded half away from zero; null for a zero denominator."""
+    halves = F.call_function("div", 2 * numerator, F.nullif(denominator, F.lit(0)))
+    return halves - F.call_function("div", halves, F.lit(2))
 
 
-def rounded_mean(value: Column, decimal_type: str) -> Column:
+def rounded_ratio(numerator: Column, denominator: Column, result: DecimalType) -> Column:
+    """A quotient of amounts, rounded half away from zero; null if it is undefined or overflows.
+
+    Working in whole numbers is exact, and several times faster than dividing decimals.
+    """
+    scaled = to_hundredths(numerator) * 10**result.scale
+    units = rounded_quotient(scaled, to_hundredths(denominator))
+    return from_units(units, result)
+
+
+def rounded_mean(value: Column, result: DecimalType) -> Column:
     """Aggregate: the mean of the non-null values, rounded once from its exact value."""
-    return rounded_ratio(F.sum(value), F.count(value), decimal_type)
+    return rounded_ratio(F.sum(value), F.count(value), result)
 
 
 def share(part: Column, whole: Column) -> Column:
@@ -74,3 +86,8 @@ def unrounded_mean(value: Column) -> Column:
 def to_hundredths(amount: Column) -> Column:
     """An amount with two decimal places as a whole number of hundredths."""
     return (amount * 100).cast("bigint")
+
+
+def from_units(units: Column, result: DecimalType) -> Column:
+    """A whole number of a decimal type's smallest steps as that type; null if it overflows."""
+    return (units * F.lit(Decimal(1).scaleb(-result.scale))).try_cast(result)

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from lapledger.domain import SESSION_TYPES
+from lapledger.domain import OUTCOMES, SESSION_TYPES
 from lapledger.functions.numbers import exact_ratio, rounded_ratio
 
 
@@ -39,6 +40,16 @@ def classify_status(status: Column, rules: StatusRules = StatusRules()) -> Colum
     )
 
 
+def outcome_number(outcome: Column) -> Column:
+    """An outcome as a small number. Spark hashes aggregates of numbers but sorts those of text."""
+    return F.array_position(F.lit(OUTCOMES), outcome).cast("int")
+
+
+def outcome_name(number: Column) -> Column:
+    """The inverse of ``outcome_number``."""
+    return F.try_element_at(F.lit(OUTCOMES), number)
+
+
 def finished() -> Column:
     """Whether a result reached the flag; null without a status."""
     return F.col("outcome_status") == "finished"
@@ -70,9 +81,11 @@ def position_delta() -> Column:
     return places_between("finish_position", "start_position")
 
 
-def points_per_million(points: Column, price: Column, decimal_type: str = "decimal(6,2)") -> Column:
+def points_per_million(
+    points: Column, price: Column, result: DecimalType = DecimalType(6, 2)
+) -> Column:
     """Points for each million of price; null without a non-zero price."""
-    return rounded_ratio(points, price, decimal_type)
+    return rounded_ratio(points, price, result)
 
 
 def value_tier(points: Column, price: Column, tiers: ValueTiers = ValueTiers()) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lapledger.functions.racing import finished
 from lapledger.models.artifacts import PARAMETER_PLACES, ModelRun
 from lapledger.models.forecasts import FIRST_FORECAST_SEASON
+from lapledger.operators.keyed import join_summary
 from lapledger.plans.views import DRIVER_SEASON
 from lapledger.runtime.scratch import materialize
 from lapledger.runtime.session import ship_with_tasks
@@ -52,7 +53,7 @@ def driver_circuit_affinity(
         .agg(F.count("*").alias("races"), F.sum("gain").cast("double").alias("gain"))
         .groupBy("driver_id")
         .agg(F.collect_list(F.struct("circuit_id", "races", "gain")).alias("visits"))
-        .select("driver_id", *(F.col(f"visits.{c}").alias(c) for c in ("circuit_id", "races", "gain")))
+        .select("driver_id", "visits.circuit_id", "visits.races", "visits.gain")
     )
     traits = _circuit_traits(records, circuit_ids)
     run.save("circuit_traits", dict(zip(circuit_ids, traits.tolist())))
@@ -77,7 +78,8 @@ def _gains(results: DataFrame) -> DataFrame:
     finishes = results.where(finished() & F.col("finish_position").isNotNull())
     levels = finishes.groupBy(*DRIVER_SEASON).agg(F.avg("finish_position").alias("level"))
     gain = (F.col("level") - F.col("finish_position")).cast("decimal(8,3)")
-    return finishes.join(levels, DRIVER_SEASON).select(*DRIVER_SEASON, "circuit_id", gain.alias("gain"))
+    compared = join_summary(finishes, levels, DRIVER_SEASON)
+    return compared.select(*DRIVER_SEASON, "circuit_id", gain.alias("gain"))
 
 
 def _as_matrices(records: pd.DataFrame, circuit_ids: list[int]) -> np.ndarray:

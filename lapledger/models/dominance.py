@@ -21,6 +21,7 @@ from lapledger.operators.components import solve_by_component
 from lapledger.operators.fixed_point import solve_fixed_point
 from lapledger.runtime.scratch import materialize
 from lapledger.runtime.session import ship_with_tasks
+from lapledger.runtime.sizing import groups_fit
 
 ship_with_tasks(__name__)
 
@@ -77,19 +78,18 @@ def _score_with_joins(finishers: DataFrame) -> DataFrame:
         .groupBy("driver_id")
         .agg(F.sum("beat").alias("times_ahead"), F.sum("lost_to").alias("times_behind"))
     )
+    races_fit = groups_fit(finishers.select("session_id"))
 
     def inflow(scores: DataFrame) -> DataFrame:
-        shares = scores.join(drivers, "driver_id").select(
-            "driver_id", F.try_divide("value", "times_behind").alias("share")
-        )
-        places = (
-            finishers.join(shares, "driver_id")
-            .groupBy(*PLACE)
-            .agg(F.sum("share").alias("share"))
-            .select(*PLACE, total_behind("share").alias("received"))
-        )
-        received = finishers.join(places, PLACE).groupBy("driver_id")
-        return received.agg((DAMPING * F.sum("received")).alias("value"))
+        share = F.try_divide("value", "times_behind").alias("share")
+        shares = materialize(scores.join(drivers, "driver_id").select("driver_id", share))
+        entries = finishers.join(shares, "driver_id")
+        if races_fit:
+            received = entries.withColumn("received", total_behind("share"))
+        else:
+            places = entries.groupBy(*PLACE).agg(F.sum("share").alias("share"))
+            received = finishers.join(places.withColumn("received", total_behind("share")), PLACE)
+        return received.groupBy("driver_id").agg((DAMPING * F.sum("received")).alias("value"))
 
     constants = drivers.select("driver_id", F.lit(1 - DAMPING).alias("constant"))
     scores = solve_fixed_point(constants, "driver_id", inflow)

@@ -60,7 +60,12 @@ def _rate_league(placed: pd.DataFrame) -> pd.DataFrame:
         np.add.at(rating, driver[rows], K_FACTOR * surprise / (field[rows] - 1))
         np.maximum(peak, rating, out=peak)
     return pd.DataFrame(
-        {"driver_id": driver_ids, "races": np.bincount(driver), "rating": rating, "peak_rating": peak}
+        {
+            "driver_id": driver_ids,
+            "races": np.bincount(driver),
+            "rating": rating,
+            "peak_rating": peak,
+        }
     )
 
 

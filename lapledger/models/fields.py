@@ -11,16 +11,16 @@ PLACE = ["session_id", "finish_position"]
 
 
 def total_behind(amount: str) -> Column:
-    """On a table with one row per ``PLACE``: an amount summed over the race's worse places.
-
-    Positions are small integers, so the window is bounded however many drivers share them.
-    """
-    worst_first = Window.partitionBy("session_id").orderBy(F.desc("finish_position"))
-    return or_zero(F.sum(amount).over(worst_first.rowsBetween(Window.unboundedPreceding, -1)))
+    """An amount summed over the rows of the same race that finished strictly behind."""
+    worst_first = Window.partitionBy("session_id").orderBy(-F.col("finish_position").cast("int"))
+    return or_zero(F.sum(amount).over(worst_first.rangeBetween(Window.unboundedPreceding, -1)))
 
 
 def with_field_counts(entries: DataFrame) -> DataFrame:
-    """Add the ``field`` size and how many drivers each entry ``beat`` and ``lost_to``."""
+    """Add the ``field`` size and how many drivers each entry ``beat`` and ``lost_to``.
+
+    The windows see one row per position, a small integer, however many drivers share it.
+    """
     field = F.sum("count").over(Window.partitionBy("session_id"))
     places = entries.groupBy(*PLACE).count().select(
         *PLACE,

@@ -21,8 +21,10 @@ from lapledger.functions.racing import retired
 from lapledger.models.artifacts import PARAMETER_PLACES, ModelRun
 from lapledger.operators.measures import row_number, running_total
 from lapledger.operators.ordered import scan, scan_sequence
+from lapledger.plans.results import race_results
 from lapledger.plans.views import DRIVER_SEASON
 from lapledger.runtime.scratch import materialize
+from lapledger.sources.tables import Tables
 
 FIRST_FORECAST_SEASON = 2025
 
@@ -61,7 +63,11 @@ def _saved_and_reloaded(model: LinearModel, run: ModelRun) -> LinearModel:
 
 
 def with_past_means(
-    rows: DataFrame, entities: Sequence[str], usual: float, evidence: int, seasons: int | None = None
+    rows: DataFrame,
+    entities: Sequence[str],
+    usual: float,
+    evidence: int,
+    seasons: int | None = None,
 ) -> DataFrame:
     """Add ``past_<entity>``: the entity's mean ``label`` in its last, or all, earlier seasons.
 
@@ -84,7 +90,7 @@ def with_past_means(
 
 
 def predict_race_points(
-    results: DataFrame, run: ModelRun, first_season: int = FIRST_FORECAST_SEASON
+    tables: Tables, run: ModelRun, first_season: int = FIRST_FORECAST_SEASON
 ) -> DataFrame:
     """Forecast the points of every race result from ``first_season`` on.
 
@@ -92,11 +98,13 @@ def predict_race_points(
     last season; the past fades as the season goes on.
     """
     label = F.col("points_scored").alias("label")
-    races = results.select("session_id", *DRIVER_SEASON, "round_number", "constructor_id", label)
+    columns = ["session_id", *DRIVER_SEASON, "round_number", "constructor_id", label]
+    races = materialize(race_results(tables).select(columns))
     history = scan_sequence(
         with_past_means(races, ["constructor_id", "driver_id"], _USUAL_POINTS, _POINTS_EVIDENCE, 1),
         DRIVER_SEASON,
         "round_number",
+        races.select("driver_id"),
         race_number=row_number(),
         points_with_this=running_total("label", "decimal(15,2)"),
     )
@@ -135,18 +143,16 @@ def predict_race_points(
 
 
 def predict_dnf_risk(
-    results: DataFrame,
-    constructor_seasons: DataFrame,
-    run: ModelRun,
-    first_season: int = FIRST_FORECAST_SEASON,
+    tables: Tables, run: ModelRun, first_season: int = FIRST_FORECAST_SEASON
 ) -> DataFrame:
     """Estimate the chance of a retirement for every race result from ``first_season`` on.
 
     A logistic model weighs the earlier retirement rates of driver, constructor, engine and circuit.
     """
     entities = ["circuit_id", "engine_name", "constructor_id", "driver_id"]
+    results = race_results(tables).where(retired().isNotNull())
     starts = materialize(
-        with_engine(results.where(retired().isNotNull()), constructor_seasons).select(
+        with_engine(results, tables["constructor_seasons"]).select(
             "session_id", "season_year", *entities, retired().cast("int").alias("label")
         )
     )
@@ -157,7 +163,8 @@ def predict_dnf_risk(
     )
     training = examples.where(F.col("season_year") < first_season)
     rate = (or_zero(F.sum("label")) + _USUAL_DNF_RATE) / (F.count("*") + 1)
-    both_outcomes, base_odds = training.agg(F.min("label") < F.max("label"), _log_odds(rate)).first()
+    has_both = F.min("label") < F.max("label")
+    both_outcomes, base_odds = training.agg(has_both, _log_odds(rate)).first()
     if both_outcomes:
         model = LinearModel.fit(LogisticRegression(regParam=_RIDGE, tol=1e-4), training, features)
     else:

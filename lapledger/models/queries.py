@@ -33,18 +33,14 @@ def predict_race_points(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """A points forecast for every race result of the held-out seasons."""
-    results = race_results(SourceFolder(spark, data_dir))
-    return forecasts.predict_race_points(results, ModelRun(spark, output_dir))
+    return forecasts.predict_race_points(SourceFolder(spark, data_dir), ModelRun(spark, output_dir))
 
 
 def predict_dnf_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The risk of retiring for every race result of the held-out seasons."""
-    source = SourceFolder(spark, data_dir)
-    return forecasts.predict_dnf_risk(
-        race_results(source), source["constructor_seasons"], ModelRun(spark, output_dir)
-    )
+    return forecasts.predict_dnf_risk(SourceFolder(spark, data_dir), ModelRun(spark, output_dir))
 
 
 def fair_price_model(

@@ -18,12 +18,14 @@ def as_of_join(
     event_time: Column,
     change_time: str,
     name: str,
+    event_bound: DataFrame | None = None,
 ) -> DataFrame:
     """Give each event the latest change of its key at or before its time, as the struct ``name``.
 
     Both sides are merged into one timeline per key, so the work is a sort and no event is ever
     paired with more than one change. The struct is null if there is no such change or the event
-    has no time. Of several changes at one instant, the greatest counts.
+    has no time. Of several changes at one instant, the greatest counts. ``event_bound`` holds each
+    key at least as often as the events do, and is cheaper to count.
     """
     values = [column for column in changes.columns if column not in (*key, change_time)]
     dated = changes.dropna(subset=[*key, change_time]).select(
@@ -40,6 +42,7 @@ def as_of_join(
         probes.unionByName(dated, allowMissingColumns=True),
         key,
         ["_time", "_is_event", "_spread"],
+        None if event_bound is None else event_bound.union(changes.select(*key)),
         **{name: running_max("_change")},
     )
     return timeline.where("_is_event").select(*events.columns, name)

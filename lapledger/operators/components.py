@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.operators.keyed import join_summary
 from lapledger.runtime.scratch import materialize
 from lapledger.runtime.session import ship_with_tasks
 from lapledger.runtime.sizing import is_small, max_task_rows, task_count
@@ -28,7 +29,7 @@ def with_component(rows: DataFrame, group: Sequence[str], member: str) -> DataFr
     if not small:
         rows = materialize(rows)
     hubs = rows.groupBy(*group).agg(F.min(member).alias("_hub"))
-    links = _distinct_links(rows.join(hubs, list(group)), member, "_hub")
+    links = _distinct_links(join_summary(rows, hubs, group), member, "_hub")
     labels = _label_in_one_task(links) if small else _label(links)
     labelled = rows.join(labels.toDF(member, "component"), member, "left")
     return labelled.withColumn("component", F.coalesce("component", member))
@@ -89,7 +90,8 @@ def _label(links: DataFrame, step: int = 0) -> DataFrame:
         .groupBy("node")
         .agg(F.min("ticket")["node"].alias("leader"))
     )
-    merged = links.join(leaders.toDF("low", "one"), "low").join(leaders.toDF("high", "other"), "high")
+    merged = links.join(leaders.toDF("low", "one"), "low")
+    merged = merged.join(leaders.toDF("high", "other"), "high")
     coarse = _label(_distinct_links(merged, "one", "other"), step + 1).toDF("leader", "label")
     labels = leaders.join(coarse, "leader", "left")
     return materialize(labels.select("node", F.coalesce("label", "leader").alias("label")))
@@ -97,7 +99,8 @@ def _label(links: DataFrame, step: int = 0) -> DataFrame:
 
 def _label_in_one_task(links: DataFrame) -> DataFrame:
     node_type = links.dtypes[0][1]
-    return links.repartition(1).mapInPandas(_least_reachable, f"node {node_type}, label {node_type}")
+    schema = f"node {node_type}, label {node_type}"
+    return links.repartition(1).mapInPandas(_least_reachable, schema)
 
 
 def _least_reachable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

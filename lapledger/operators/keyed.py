@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapledger.runtime.sizing import is_small, unshuffled_if_tiny
+
 # New ids are dealt out in this many independent lanes.
 ID_LANES = 16384
 
@@ -72,6 +74,17 @@ def top_per_key(
     return rows.withColumn(rank, place).where(F.col(rank) <= count)
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows that may have a hot key with an aggregate by that key.
+
+    Adaptive execution only splits a skewed join if both sides come straight from a shuffle, and
+    an aggregate by the join key doesn't. So a large join reshuffles the summary first.
+    """
+    return rows.join(summary if is_small(rows) else summary.hint("rebalance"), list(key), how)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join on a key in which null equals null, keeping the left side's key columns."""
     renamed = {column: f"_right_{column}" for column in key}
@@ -96,13 +109,12 @@ def assign_ids(rows: DataFrame, key: Sequence[str], id_column: str, above: int)
     return rows.withColumn(id_column, turn * ID_LANES + lane + (above + 1))
 
 
-def ids_by_key(parent: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
-    """One id per natural key: the lowest, where hand edits left several."""
-    return parent.groupBy(*key).agg(F.min(id_column).alias(id_column))
-
-
 def resolve_id(
     rows: DataFrame, parent: DataFrame, key: Sequence[str], id_column: str, required: bool = True
 ) -> DataFrame:
-    """Add a parent's id by natural key. A miss drops the row if required, else gives null."""
-    return rows.join(ids_by_key(parent, key, id_column), list(key), "inner" if required else "left")
+    """Add a parent's id by natural key; the lowest, where hand edits left several.
+
+    A miss drops the row if the parent is required, and otherwise gives a null id.
+    """
+    ids = unshuffled_if_tiny(parent).groupBy(*key).agg(F.min(id_column).alias(id_column))
+    return join_summary(rows, ids, key, "inner" if required else "left")

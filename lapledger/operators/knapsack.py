@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import heapq
+import math
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -47,7 +49,8 @@ class SubsetTable:
         chosen: list[int] = []
         for item, cost in enumerate(self._costs):
             still_open, rest = self._size - len(chosen), total_cost - cost
-            if still_open and rest >= 0 and self._takes[item][still_open - 1, rest // 8] >> rest % 8 & 1:
+            byte, bit = divmod(rest, 8)
+            if still_open and rest >= 0 and (self._takes[item][still_open - 1, byte] >> bit) & 1:
                 chosen.append(item)
                 total_cost = rest
         return chosen
@@ -55,12 +58,26 @@ class SubsetTable:
 
 def best_subset(values: np.ndarray, costs: np.ndarray, size: int, budget: int) -> list[int] | None:
     """Positions of the best subset: most value, then least cost, then earliest items."""
-    if len(costs) < size:
+    kept = _not_outclassed(values, costs, size)
+    if len(kept) < size or budget < 0:
         return None
-    unit = int(np.gcd.reduce(costs)) or 1
-    table = SubsetTable(values.tolist(), (costs // unit).tolist(), size, budget // unit)
+    unit = int(np.gcd.reduce(costs[kept])) or 1
+    table = SubsetTable(values[kept].tolist(), (costs[kept] // unit).tolist(), size, budget // unit)
     cheapest_best = int(table.best.argmax())
-    return table.members(cheapest_best) if np.isfinite(table.best[cheapest_best]) else None
+    if not np.isfinite(table.best[cheapest_best]):
+        return None
+    return [kept[position] for position in table.members(cheapest_best)]
+
+
+def _not_outclassed(values: np.ndarray, costs: np.ndarray, size: int) -> list[int]:
+    """Positions of the items for which fewer than ``size`` others are as cheap and as valuable."""
+    kept, best_so_far = [], [-math.inf] * size
+    order = np.lexsort((-values, costs))
+    for position, value in zip(order.tolist(), values[order].tolist()):
+        if value > best_so_far[0]:
+            heapq.heapreplace(best_so_far, value)
+            kept.append(position)
+    return sorted(kept)
 
 
 def best_subsets(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.keyed import top_per_key
 from lapledger.runtime.scratch import materialize
+from lapledger.runtime.sizing import task_count
 
 # A cell of level n is 2**n finest cells wide. The last level is one cell that holds everything.
 _EVERYTHING = 10
@@ -38,33 +39,34 @@ def nearest_cheaper(
     3. The point then meets only the stand-ins in the few cells that this radius reaches.
     """
     grid = _Grid(coordinates, tolerance / math.sqrt(len(coordinates)))
-    points = materialize(_with_cost_tiers(points.select(*key, item, cost, *coordinates), key, cost))
+    points = _with_cost_tiers(materialize(points.select(*key, item, cost, *coordinates)), key, cost)
+    tasks = task_count(points)
+
+    def join_cells(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
+        """Spark's size estimate overlooks the rows per level and would broadcast them."""
+        return left.join(right.select(*key, *on, "match").hint("shuffle_hash"), [*key, *on])
 
     def cheapest_per_cell(rows: DataFrame) -> DataFrame:
         order = [f"match.{cost}", f"match.{item}"]
         return top_per_key(rows, [*key, "cell"], order, count, "place").drop("place")
 
     offers = points.withColumn("match", F.struct(item, cost, *coordinates))
-    stand_ins = cheapest_per_cell(grid.own_cells(offers, [0])).drop("cell")
+    stand_ins = cheapest_per_cell(grid.own_cells(offers, [0])).drop("cell").repartition(tasks, item)
     distance = F.sqrt(sum((F.col(axis) - F.col(f"match.{axis}")) ** 2 for axis in coordinates))
     is_cheaper = F.col(f"match.{cost}") < F.col(cost)
 
     bargains = cheapest_per_cell(grid.own_cells(stand_ins, _PROBED_LEVELS))
     found = F.sort_array(F.collect_set(F.struct(distance.alias("distance"), f"match.{item}")))
     searches = (
-        grid.own_cells(points, _PROBED_LEVELS)
-        .join(bargains.select(*key, "cell", "match"), [*key, "cell"])
+        join_cells(grid.own_cells(points, _PROBED_LEVELS), bargains, "cell")
         .where(is_cheaper)
         .groupBy(*key, item, cost, *coordinates, F.col("search_tier").alias("tier"))
         .agg(F.array_max(F.slice(found, 1, count))["distance"].alias("radius"))
     )
 
-    listings = grid.own_cells(stand_ins, _ALL_LEVELS).select(
-        *key, "cell", "match", F.explode("offer_tiers").alias("tier")
-    )
+    listings = grid.own_cells(stand_ins, _ALL_LEVELS).withColumn("tier", F.explode("offer_tiers"))
     matches = (
-        grid.cells_within(searches, F.col("radius"))
-        .join(listings, [*key, "tier", "cell"])
+        join_cells(grid.cells_within(searches, F.col("radius")), listings, "tier", "cell")
         .where(is_cheaper & (distance <= F.col("radius")))
         .select(
             *key,
@@ -86,7 +88,6 @@ def _with_cost_tiers(points: DataFrame, key: Sequence[str], cost: str) -> DataFr
     smallest tier that holds all cheaper points, so a cheap point, whose radius is wide, doesn't
     have to wade through all the dear ones.
     """
-    points = materialize(points)
     whole = Window.partitionBy(*key)
     up_to = F.sum("count").over(whole.orderBy(cost))
 

@@ -4,6 +4,10 @@ A plain window sorts each group in one task. ``OrderedGroups`` does that only fo
 fit. It cuts larger ones into consecutive pieces, evaluates the window inside each piece, and
 completes the values with what the earlier pieces hand over: a count, a total or their last few
 values. The results are the same either way.
+
+Finding out whether any group is large takes a pass over the rows. Where they come from a costly
+join, a caller can name a ``bound`` instead: a cheap table of key columns in which every key occurs
+at least as often.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.measures import Measure, previous, running_total
 from lapledger.runtime.scratch import materialize
-from lapledger.runtime.sizing import is_small, max_task_rows
+from lapledger.runtime.sizing import MAX_TASKS, groups_fit, is_small, max_task_rows
 
 Order = Sequence[Column | str]
 
@@ -56,18 +60,20 @@ class OrderedGroups:
         return rows.drop(_WHOLE_TABLE)
 
 
-def ordered_groups(rows: DataFrame, key: Sequence[str], order: Order) -> OrderedGroups:
+def ordered_groups(
+    rows: DataFrame, key: Sequence[str], order: Order, bound: DataFrame | None = None
+) -> OrderedGroups:
     """Prepare rows for ordered scans; an empty key makes the whole table one group.
 
-    ``order`` ascends with nulls first; negate a number to descend. Unless the sources are small,
-    this writes the rows to scratch space and counts the groups. Those above the task limit are
+    ``order`` ascends with nulls first; negate a number to descend. Unless the groups are known to
+    fit, this writes the rows to scratch space and counts them. Those above the task limit are
     range-partitioned into pieces, which each scan writes down first so that a retried task
     cannot move a row to another piece.
     """
     key = list(key)
     if not key:
         rows, key = rows.withColumn(_WHOLE_TABLE, F.lit(0)), [_WHOLE_TABLE]
-    if is_small(rows):
+    if is_small(rows) if bound is None else groups_fit(bound):
         return OrderedGroups(key, order, rows)
 
     limit = max_task_rows(rows.sparkSession)
@@ -81,28 +87,40 @@ def ordered_groups(rows: DataFrame, key: Sequence[str], order: Order) -> Ordered
     piece_count = max(2 * large_rows // limit, rows.sparkSession.sparkContext.defaultParallelism)
     pieces = (
         rows.join(large, key, "left_semi")
-        .repartitionByRange(piece_count, *key, *order)
+        .repartitionByRange(min(piece_count, MAX_TASKS), *key, *order)
         .withColumn(_PIECE, F.spark_partition_id())
     )
     whole = rows.join(large, key, "left_anti").select(rows.columns)
     return OrderedGroups(key, order, whole, pieces)
 
 
-def scan(rows: DataFrame, key: Sequence[str], order: Order, /, **measures: Measure) -> DataFrame:
+def scan(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Order,
+    bound: DataFrame | None = None,
+    /,
+    **measures: Measure,
+) -> DataFrame:
     """Add window measures over ordered groups in one step."""
-    return ordered_groups(rows, key, order).scan(**measures).rows()
+    return ordered_groups(rows, key, order, bound).scan(**measures).rows()
 
 
 def scan_sequence(
-    rows: DataFrame, key: Sequence[str], number: str, /, **measures: Measure
+    rows: DataFrame,
+    key: Sequence[str],
+    number: str,
+    bound: DataFrame | None = None,
+    /,
+    **measures: Measure,
 ) -> DataFrame:
     """Like ``scan``, for groups ordered by a whole number that doesn't repeat within a group.
 
-    A range of such numbers holds a bounded number of rows, so the pieces are known without
-    looking at the data. Nothing runs until the result is read, which makes this fit for views,
-    and filters on the key still reach the sources.
+    A range of such numbers holds a bounded number of rows, so the pieces follow from the numbers
+    and nothing is written. That makes the result fit for a view: it is evaluated on read, and
+    filters on the key still reach the sources.
     """
-    if is_small(rows):
+    if groups_fit(rows.select(*key) if bound is None else bound):
         return _scan_whole(rows, key, [number], measures)
     has_key = reduce(and_, (F.col(column).isNotNull() for column in key))
     piece = F.when(has_key, F.expr(f"{number} div {max_task_rows(rows.sparkSession)}"))
@@ -129,16 +147,12 @@ def with_rank(
     return rows.join(ranks, [*key, *scores]).select(*rows.columns, name, *measures)
 
 
-def with_runs(rows: DataFrame, key: Sequence[str], order: Order, column: str, name: str) -> DataFrame:
+def with_runs(groups: OrderedGroups, column: str, name: str) -> DataFrame:
     """Number, from 1 in each group, the runs of consecutive rows with one non-null value."""
     starts_run = ~F.col("_before").eqNullSafe(F.col(column))
-    return (
-        ordered_groups(rows, key, order)
-        .scan(_before=previous(column))
-        .scan(**{name: running_total(starts_run.cast("int"))})
-        .rows()
-        .drop("_before")
-    )
+    compared = groups.scan(_before=previous(column))
+    numbered = compared.scan(_run=running_total(starts_run.cast("int")))
+    return numbered.rows().drop("_before").withColumnRenamed("_run", name)
 
 
 def list_position(column: str, values: Sequence) -> Column:

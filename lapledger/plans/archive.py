@@ -40,7 +40,12 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def as_raw_rows(archive: DataFrame) -> DataFrame:
     """One raw row per archived result. Its ``ingest_seq`` follows from its content alone."""
-    numbers = {"result_position": "position", "grid_position": "grid", "laps": "laps", "points": "points"}
+    numbers = {
+        "result_position": "position",
+        "grid_position": "grid",
+        "laps": "laps",
+        "points": "points",
+    }
     rows = archive.select("*", F.inline("results")).select(
         F.col("season").alias("season_year"),
         F.col("round").alias("round_number"),

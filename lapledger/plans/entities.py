@@ -6,21 +6,23 @@ it gets, is decided in ``lapledger.plans.load``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.domain import DRIVER_NAME, SCORING_CODES, SESSION_KEY, SESSION_TYPES, WEEKEND_KEY
 from lapledger.functions.dates import utc_date
 from lapledger.functions.numbers import or_zero
-from lapledger.functions.racing import StatusRules, session_type
-from lapledger.functions.text import is_present, label, short_name
+from lapledger.functions.racing import StatusRules, outcome_name, outcome_number, session_type
+from lapledger.functions.text import has_driver_name, is_present, label, short_name
 from lapledger.operators.keyed import absent_rows, first_per_key, join_null_safe, resolve_id
 from lapledger.plans.results import dated_sessions
 from lapledger.plans.staging import typed_feed
-from lapledger.sources.lookups import country_lookup, country_names, event_lookup
+from lapledger.runtime.sizing import unshuffled_if_tiny
+from lapledger.sources.lookups import country_lookup, event_lookup
 from lapledger.sources.tables import Tables
 
 # What the store holds until someone enters the real facts.
@@ -32,6 +34,8 @@ CIRCUIT_PLACEHOLDERS = {
 }
 
 RESULT_KEY = ["session_id", "driver_id"]
+# The same key before its ids are looked up.
+DELIVERY_KEY = [*WEEKEND_KEY, "session_type_id", *DRIVER_NAME]
 # The columns of a stored result that come from the feed; the rest are kept by hand.
 RESULT_VALUES = [
     "constructor_id",
@@ -56,7 +60,8 @@ class Feed:
     @classmethod
     def of(cls, raw: DataFrame, lookups: DataFrame, rules: StatusRules = StatusRules()) -> Feed:
         typed = typed_feed(raw, rules)
-        return cls(raw, typed, lookups, summarize_entrants(typed), summarize_sessions(typed))
+        summaries = summarize_entrants(typed), summarize_sessions(typed)
+        return cls(raw, typed, unshuffled_if_tiny(lookups), *summaries)
 
 
 def summarize_entrants(typed: DataFrame) -> DataFrame:
@@ -74,12 +79,16 @@ def summarize_sessions(typed: DataFrame) -> DataFrame:
 
 def countries(feed: Feed, stored: Tables) -> DataFrame:
     """The countries of observed drivers and of all mapped events, named by code if need be."""
-    of_drivers = country_lookup(feed.lookups).join(
-        feed.entrants.select("country_code").distinct(), "country_code", "left_semi"
+    observed = feed.entrants.where(is_present("country_code")).select("country_code").distinct()
+    is_country = F.col("kind") == "country"
+    name = F.coalesce(F.min(F.when(is_country, F.col("mapped_name"))), "iso_code")
+    is_wanted = F.bool_or((F.col("kind") == "event") | F.col("country_code").isNotNull())
+    return (
+        feed.lookups.join(observed, [is_country, F.expr("feed_value = country_code")], "left")
+        .groupBy("iso_code")
+        .agg(name.alias("country_name"), is_wanted.alias("is_wanted"))
+        .where("is_wanted")
     )
-    codes = of_drivers.select("iso_code").union(event_lookup(feed.lookups).select("iso_code"))
-    named = codes.distinct().join(country_names(feed.lookups), "iso_code", "left")
-    return named.withColumn("country_name", F.coalesce("country_name", "iso_code"))
 
 
 def constructors(feed: Feed, stored: Tables) -> DataFrame:
@@ -150,32 +159,54 @@ def race_sessions(feed: Feed, stored: Tables) -> DataFrame:
 
 def session_results(feed: Feed, stored: Tables) -> DataFrame:
     """The first delivery of each sprint and race result whose three parents are known."""
-    return first_per_key(resolved_versions(feed.typed, stored), RESULT_KEY, "ingest_seq")
-
-
-def matched_versions(typed: DataFrame, stored: Tables) -> DataFrame:
-    """Every delivery of a sprint or race result that has a stored session and driver."""
-    versions = typed.where(
-        F.col("session_type_code").isin(SCORING_CODES) & is_present("first_name")
-    ).withColumns(
-        {
-            "session_type_id": _session_type_id(),
-            "constructor_name": F.col("team_name"),
-            "start_position": F.col("grid_position"),
-            "total_laps_completed": F.col("laps_completed"),
-            "points_scored": or_zero(F.col("points_scored")),
-        }
+    return chosen_results(feed.typed, stored, first_per_key)
+
+
+def result_deliveries(typed: DataFrame) -> DataFrame:
+    """The feed's sprint and race rows that name a driver, under the store's column names."""
+    return typed.where(F.col("session_type_code").isin(SCORING_CODES) & has_driver_name()).select(
+        *WEEKEND_KEY,
+        _session_type_id().alias("session_type_id"),
+        *DRIVER_NAME,
+        "ingest_seq",
+        F.col("team_name").alias("constructor_name"),
+        F.col("grid_position").alias("start_position"),
+        "finish_position",
+        "outcome_status",
+        F.col("laps_completed").alias("total_laps_completed"),
+        or_zero(F.col("points_scored")).alias("points_scored"),
     )
+
+
+def with_result_key(deliveries: DataFrame, stored: Tables) -> DataFrame:
+    """The deliveries that have a stored session and driver, with the ids of both."""
     session_key = [*WEEKEND_KEY, "session_type_id"]
-    in_session = resolve_id(versions, dated_sessions(stored), session_key, "session_id")
+    in_session = resolve_id(deliveries, dated_sessions(stored), session_key, "session_id")
     return resolve_id(in_session, stored["drivers"], DRIVER_NAME, "driver_id")
 
 
-def resolved_versions(typed: DataFrame, stored: Tables) -> DataFrame:
-    """The matched deliveries that also have a stored constructor, in the store's columns."""
-    versions = matched_versions(typed, stored)
-    resolved = resolve_id(versions, stored["constructors"], ["constructor_name"], "constructor_id")
-    return resolved.select(*RESULT_KEY, *RESULT_VALUES, "ingest_seq")
+def with_constructor_id(deliveries: DataFrame, stored: Tables) -> DataFrame:
+    """The deliveries that have a stored constructor, with its id in place of its name."""
+    name = "constructor_name"
+    return resolve_id(deliveries, stored["constructors"], [name], "constructor_id").drop(name)
+
+
+def one_per_result(deliveries: DataFrame, choose: Callable[..., DataFrame]) -> DataFrame:
+    """The delivery of each result that ``first_per_key`` or ``last_per_key`` picks."""
+    outcome = F.col("outcome_status")
+    numbered = deliveries.withColumn("outcome_status", outcome_number(outcome))
+    chosen = choose(numbered, DELIVERY_KEY, "ingest_seq")
+    return chosen.withColumn("outcome_status", outcome_name(outcome))
+
+
+def chosen_results(typed: DataFrame, stored: Tables, choose: Callable[..., DataFrame]) -> DataFrame:
+    """One loadable delivery per result, as a row of the stored table.
+
+    The choice is made by natural key, so repeated deliveries are gone before the large joins.
+    """
+    deliveries = with_constructor_id(result_deliveries(typed), stored)
+    results = with_result_key(one_per_result(deliveries, choose), stored)
+    return results.select(*RESULT_KEY, *RESULT_VALUES)
 
 
 def skipped_drivers(feed: Feed, stored: Tables) -> DataFrame:
@@ -233,5 +264,5 @@ def _with_country_id(lookup: DataFrame, stored: Tables) -> DataFrame:
     return resolve_id(lookup, stored["countries"], ["iso_code"], "country_id")
 
 
-def _session_type_id():
+def _session_type_id() -> Column:
     return session_type("session_type_code", "feed_code", "id").cast("bigint")

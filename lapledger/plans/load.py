@@ -158,7 +158,8 @@ def highest_ids(stored: Snapshot, tables: Collection[str]) -> dict[str, int]:
             owners[ID_COLUMNS[holder]] = holder
         uses = [f"'{owner}', {column}" for column, owner in owners.items() if owner in tables]
         if uses:
-            ids.append(stored[holder].selectExpr(f"stack({len(uses)}, {', '.join(uses)}) AS (owner, id)"))
+            stacked = f"stack({len(uses)}, {', '.join(uses)}) AS (owner, id)"
+            ids.append(stored[holder].selectExpr(stacked))
     if not ids:
         return {}
     return dict(union_all(ids).where("id > 0").groupBy("owner").max("id").collect())

@@ -231,7 +231,7 @@ def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_result_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the feed's newest results, and return the whole table with what happened to each row."""
+    """Merge the feed's newest results, and return every row with what happened to it."""
     source, store = SourceFolder(spark, data_dir), open_store(spark, output_dir)
     store.copy_from(source, set(NORMALIZED_TABLES) - {"countries", "circuits"})
     changes = corrections.apply_corrections(store, source[RAW_TABLE])

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from lapledger.domain import WEEKEND_KEY
 from lapledger.functions.numbers import unrounded_mean
 from lapledger.functions.text import driver_name
+from lapledger.operators.keyed import join_summary
 from lapledger.operators.measures import row_number
 from lapledger.operators.ordered import list_position, scan
 from lapledger.operators.statistics import box_stats, is_outlier, linear_trend
 from lapledger.plans.results import race_results
-from lapledger.plans.views import recent_form
+from lapledger.plans.views import driver_recent_form
 from lapledger.sources.tables import Tables
 
 SeasonRange = tuple[int, int]
@@ -93,7 +94,8 @@ def constructor_round_marks(
     """The single races behind each box plot, with outliers flagged, in the chart's order."""
     points = "constructor_race_points"
     races = in_seasons(performance, seasons).select("constructor_name", *WEEKEND_KEY, points)
-    marks = races.join(box_stats(races, ["constructor_name"], points), "constructor_name").select(
+    boxes = box_stats(races, ["constructor_name"], points)
+    marks = join_summary(races, boxes, ["constructor_name"]).select(
         *races.columns, is_outlier(points).alias("is_outlier")
     )
     order = [list_position("round_number", round_order), "round_number", "season_year"]
@@ -120,10 +122,15 @@ def form_trajectory(
 ) -> DataFrame:
     """The five-race form of chosen drivers by round, averaged over seasons and namesakes.
 
-    The drivers are picked before their form is worked out, so only their results are sorted.
+    The drivers are picked before their form is worked out, so only their results are shuffled.
     """
-    chosen = tables["drivers"].where(driver_name().isin(*driver_names))
-    form = recent_form(in_seasons(race_results(tables), seasons), chosen)
+    chosen = {
+        "drivers": tables["drivers"].where(driver_name().isin(*driver_names)),
+        "race_weekends": in_seasons(tables["race_weekends"], seasons),
+        "race_sessions": tables["race_sessions"],
+    }
+    results = tables["session_results"].join(chosen["drivers"], "driver_id", "left_semi")
+    form = driver_recent_form(chosen | {"session_results": results})
     return form.groupBy("driver_name", "round_number").agg(
         F.count("*").alias("races"),
         unrounded_mean(F.col("rolling_5_race_avg")).alias("avg_rolling_points"),

@@ -31,6 +31,11 @@ def scoring_results(tables: Tables) -> DataFrame:
     return tables["session_results"].join(dated_sessions(tables, SPRINT, RACE), "session_id")
 
 
+def result_drivers(tables: Tables) -> DataFrame:
+    """The driver of every stored result: a cheap bound on any group of one driver's results."""
+    return tables["session_results"].select("driver_id")
+
+
 def by_natural_key(results: DataFrame, tables: Tables) -> DataFrame:
     """Result rows with their session, driver and constructor spelled out instead of their ids."""
     return (

@@ -10,7 +10,8 @@ def rounded_ratio_sql(numerator: str, denominator: str, precision: int, scale: i
     """A quotient rounded half away from zero. DuckDB divides in doubles, so this uses integers."""
     top = f"(({numerator}) * {100 * 10**scale}::hugeint)::hugeint"
     bottom = f"nullif((({denominator}) * 100)::hugeint, 0)"
-    units = f"sign({top}) * sign({bottom}) * ((2 * abs({top}) + abs({bottom})) // (2 * abs({bottom})))"
+    magnitude = f"(2 * abs({top}) + abs({bottom})) // (2 * abs({bottom}))"
+    units = f"sign({top}) * sign({bottom}) * ({magnitude})"
     unit = f"{10**-scale:.{scale}f}"
     return f"try_cast(({units})::decimal(30,0) * {unit} AS decimal({precision},{scale}))"
 
@@ -329,7 +330,8 @@ SELECT constructor_id AS constructor_id_natural, constructor_name, short_name,
        (SELECT h.country_name FROM countries h WHERE h.country_id = headquarters_country_id)
            AS headquarters_country,
        (SELECT engine_name FROM constructor_seasons s WHERE s.constructor_id = team.constructor_id
-        ORDER BY season_year DESC NULLS FIRST, engine_name DESC NULLS LAST LIMIT 1) AS current_engine
+        ORDER BY season_year DESC NULLS FIRST, engine_name DESC NULLS LAST LIMIT 1)
+           AS current_engine
 FROM constructors team JOIN countries ON country_id = licensed_country_id
 """
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from lapledger.domain import FORM_RACES, WEEKEND_KEY
 from lapledger.functions.numbers import rounded_mean, rounded_ratio
@@ -18,7 +19,7 @@ from lapledger.functions.text import driver_name
 from lapledger.operators.keyed import latest_per_key
 from lapledger.operators.measures import row_number, running_total, trailing_total
 from lapledger.operators.ordered import scan_sequence
-from lapledger.plans.results import race_results
+from lapledger.plans.results import race_results, result_drivers
 from lapledger.sources.tables import Tables
 
 DRIVER_SEASON = ["driver_id", "season_year"]
@@ -35,11 +36,11 @@ def driver_seasons(results: DataFrame) -> DataFrame:
     return results.groupBy(*DRIVER_SEASON).agg(
         F.count("*").alias("races_run"),
         F.sum(points).alias("total_points"),
-        rounded_mean(points, "decimal(6,2)").alias("avg_points_per_race"),
+        rounded_mean(points, DecimalType(6, 2)).alias("avg_points_per_race"),
         F.count_if(finish == 1).alias("wins"),
         F.count_if(finish <= 3).alias("podiums"),
         F.count_if(retired()).alias("dnfs"),
-        rounded_mean(position_delta(), "decimal(4,2)").alias("avg_position_change"),
+        rounded_mean(position_delta(), DecimalType(4, 2)).alias("avg_position_change"),
     )
 
 
@@ -67,7 +68,11 @@ def driver_value(tables: Tables, tiers: ValueTiers = ValueTiers()) -> DataFrame:
 
 
 def with_form(
-    races: DataFrame, season: list[str], points: str, mean_type: str, length: int = FORM_RACES
+    races: DataFrame,
+    season: list[str],
+    points: str,
+    length: int = FORM_RACES,
+    bound: DataFrame | None = None,
 ) -> DataFrame:
     """Add the season total so far and the mean of the last few races to one row per round.
 
@@ -77,19 +82,21 @@ def with_form(
         races,
         season,
         "round_number",
+        bound,
         races_so_far=row_number(),
         cumulative_season_points=running_total(points, "decimal(15,2)"),
         recent_points=trailing_total(points, length, "decimal(15,2)"),
     )
-    mean = rounded_ratio(F.col("recent_points"), F.least("races_so_far", F.lit(length)), mean_type)
+    recent_races = F.least("races_so_far", F.lit(length))
+    mean = rounded_ratio(F.col("recent_points"), recent_races, races.schema[points].dataType)
     return scanned.select(
         *races.columns, "cumulative_season_points", mean.alias(f"rolling_{length}_race_avg")
     )
 
 
-def recent_form(results: DataFrame, drivers: DataFrame, length: int = FORM_RACES) -> DataFrame:
-    """The form of these drivers after each of their races."""
-    races = results.join(_names(drivers), "driver_id").select(
+def driver_recent_form(tables: Tables, length: int = FORM_RACES) -> DataFrame:
+    """Every driver's season total and recent form after each of their races."""
+    races = race_results(tables).join(_names(tables["drivers"]), "driver_id").select(
         "driver_id",
         "driver_name",
         *WEEKEND_KEY,
@@ -98,12 +105,7 @@ def recent_form(results: DataFrame, drivers: DataFrame, length: int = FORM_RACES
         "points_scored",
         "finish_position",
     )
-    return with_form(races, DRIVER_SEASON, "points_scored", "decimal(5,2)", length)
-
-
-def driver_recent_form(tables: Tables) -> DataFrame:
-    """The five-race ``recent_form`` of all drivers."""
-    return recent_form(race_results(tables), tables["drivers"])
+    return with_form(races, DRIVER_SEASON, "points_scored", length, result_drivers(tables))
 
 
 def constructor_races(results: DataFrame, *names: str) -> DataFrame:

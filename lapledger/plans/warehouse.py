@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapledger.plans import reports, views
-from lapledger.plans.load import load
+from lapledger.plans.extract import RAW_TABLE
+from lapledger.plans.load import load, write_load
 from lapledger.plans.reports import REPORT_SEASONS, SeasonRange
 from lapledger.plans.staging import STAGING_VIEW, stage_session_results
 from lapledger.plans.star import STAR_TABLES, build_star, read_model
@@ -18,6 +20,8 @@ from lapledger.sources.schemas import LAYERS
 from lapledger.sources.store import Snapshot, Store
 from lapledger.sources.tables import SourceFolder, Tables, empty_table, publish
 
+_LOADED_UP_TO = "loaded_raw_version"
+
 
 def publish_models(raw: DataFrame, normalized: Tables, star: Snapshot) -> dict[str, DataFrame]:
     """Make the star tables, the staging view and the analytic views readable from SQL."""
@@ -68,7 +72,20 @@ class Warehouse:
             stored = store.snapshot()
             tables = {t: empty_table(self.spark, t) for t in LAYERS[layer] if t not in stored}
             tables |= {table: source.checked(table) for table in LAYERS[layer] if table in source}
-            store.copy_from(tables, tables)
+            store.copy_from(tables, tables, {RAW_TABLE: "season_year"})
+
+    def load_raw_table(self, only_new: bool = False, run_name: str | None = None) -> Snapshot:
+        """Load the warehouse's own raw table into the normalized tables.
+
+        With ``only_new``, extracts that an earlier load has seen are not read again. A full load
+        is still needed after the lookups change, to pick up what they used to skip.
+        """
+        feed, draft = self.raw.snapshot(), self.oltp.begin(run_name)
+        seen = draft.notes.get(_LOADED_UP_TO, 0) if only_new else 0
+        raw = feed.with_version(RAW_TABLE).where(F.col("version") > seen)
+        write_load(draft, raw, feed["feed_lookups"])
+        draft.notes[_LOADED_UP_TO] = feed.version
+        return draft.commit()
 
     def rebuild(
         self, seasons: SeasonRange = REPORT_SEASONS, driver_names: Sequence[str] | None = None

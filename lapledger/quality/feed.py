@@ -56,11 +56,8 @@ def session_load_audit(raw: DataFrame, schedule: DataFrame) -> DataFrame:
     )
 
 
-def cast_problems() -> Column:
-    """The cells of a raw row that staging turns to null although they hold a value.
-
-    An array of ``column_name`` and ``problem``, which is ``malformed`` or ``out_of_range``.
-    """
+def cast_problems() -> dict[str, Column]:
+    """Per raw column, why staging turns its value to null: ``malformed`` or ``out_of_range``."""
     number = F.col("driver_number")
     problems = {
         "driver_number": F.when(~is_integer_text(number), "malformed").when(
@@ -72,20 +69,21 @@ def cast_problems() -> Column:
         value = F.col(column)
         is_lost = value.isNotNull() & ~F.isnan(value) & cast(value).isNull()
         problems[column] = F.when(is_lost, "out_of_range")
-    cells = [
-        F.struct(F.lit(column).alias("column_name"), problem.alias("problem"))
-        for column, problem in problems.items()
-    ]
-    return F.filter(F.array(*cells), lambda cell: cell["problem"].isNotNull())
+    return problems
+
+
+def uncastable_cells(raw: DataFrame) -> DataFrame:
+    """One row per delivery and column whose value is lost in staging."""
+    problems, row = cast_problems(), ["ingest_seq", *SESSION_KEY]
+    cells = raw.withColumns(problems).unpivot(row, list(problems), "column_name", "problem")
+    offending = cells.where(F.col("problem").isNotNull())
+    return offending.select("ingest_seq", "column_name", "problem", *SESSION_KEY).distinct()
 
 
 def quarantine_uncastable(store: Store, raw: DataFrame) -> Snapshot:
-    """Split the raw rows, in one commit, into a clean table and one with their ``problems``."""
-    checked = raw.withColumn("problems", cast_problems())
-    tables = {
-        CLEAN_TABLE: checked.where(F.size("problems") == 0).drop("problems"),
-        UNCASTABLE_TABLE: checked.where(F.size("problems") > 0),
-    }
+    """Split the raw rows, in one commit, into those with uncastable cells and all others."""
+    is_clean = F.coalesce(*cast_problems().values()).isNull()
+    tables = {CLEAN_TABLE: raw.where(is_clean), UNCASTABLE_TABLE: raw.where(~is_clean)}
     return store.copy_from(tables, tables)
 
 

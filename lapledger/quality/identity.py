@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from lapledger.domain import DRIVER_NAME, WEEKEND_KEY
 from lapledger.functions.text import driver_name, is_meaningful, match_name
 from lapledger.operators.components import with_component
-from lapledger.operators.keyed import resolve_id
+from lapledger.operators.keyed import join_summary, resolve_id
 from lapledger.operators.measures import previous, row_number
 from lapledger.operators.ordered import scan
 from lapledger.runtime.scratch import materialize
+from lapledger.runtime.sizing import task_count
 
 
 def _one_edit_patterns(name: Column) -> Column:
@@ -25,7 +26,8 @@ def _one_edit_patterns(name: Column) -> Column:
         return lambda at: F.xxhash64(at, F.left(name, at), F.substr(name, at + 1 + skipped))
 
     gaps = F.sequence(F.lit(0), length)
-    return F.concat(F.transform(gaps, pattern(0)), F.transform(F.slice(gaps, 1, length), pattern(1)))
+    letters = F.slice(gaps, 1, length)
+    return F.concat(F.transform(gaps, pattern(0)), F.transform(letters, pattern(1)))
 
 
 def duplicate_driver_candidates(drivers: DataFrame) -> DataFrame:
@@ -41,11 +43,15 @@ def duplicate_driver_candidates(drivers: DataFrame) -> DataFrame:
         )
     )
     names = named.select("name").distinct()
-    patterns = names.select(F.explode(_one_edit_patterns(F.col("name"))), "name")
+    patterns = names.repartition(task_count(named), "name").select(
+        F.explode(_one_edit_patterns(F.col("name"))), "name"
+    )
+    # Spark's size estimate overlooks the explode and would broadcast the patterns.
     one_edit_apart = (
         patterns.toDF("pattern", "name")
-        .join(patterns.toDF("pattern", "other_name"), "pattern")
-        .where((F.col("name") != F.col("other_name")) & (F.levenshtein("name", "other_name", 1) == 1))
+        .join(patterns.toDF("pattern", "other_name").hint("merge"), "pattern")
+        .where(F.col("name") != F.col("other_name"))
+        .where(F.levenshtein("name", "other_name", 1) == 1)
         .select("name", "other_name", F.lit(1).alias("edit_distance"))
         .distinct()
     )
@@ -85,7 +91,7 @@ def driver_identity_clusters(raw: DataFrame) -> DataFrame:
         F.count("*").alias("aliases"),
         *(preferred[part].alias(f"preferred_{part}") for part in DRIVER_NAME),
     )
-    return linked.join(identities, "component").drop("component", "first_seen")
+    return join_summary(linked, identities, ["component"]).drop("component", "first_seen")
 
 
 def team_name_lineage(raw: DataFrame, constructors: DataFrame) -> DataFrame:

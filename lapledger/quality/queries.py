@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lapledger.domain import SESSION_KEY
 from lapledger.plans.extract import RAW_TABLE
 from lapledger.quality import feed, identity, integrity
 from lapledger.runtime.session import run_together
@@ -26,8 +24,7 @@ def staging_quarantine(
     """Set aside the raw rows that a strict cast would refuse, and list each offending cell."""
     raw = SourceFolder(spark, data_dir)[RAW_TABLE]
     quarantined = feed.quarantine_uncastable(open_store(spark, output_dir), raw)
-    cells = quarantined[feed.UNCASTABLE_TABLE].select("ingest_seq", F.inline("problems"), *SESSION_KEY)
-    return cells.distinct()
+    return feed.uncastable_cells(quarantined[feed.UNCASTABLE_TABLE])
 
 
 def unmapped_feed_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,9 @@ def first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolved_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's sprint and race rows whose parents are all stored, with their ids."""
     source = SourceFolder(spark, data_dir)
-    return entities.resolved_versions(typed_feed(source[RAW_TABLE]), source)
+    deliveries = entities.result_deliveries(typed_feed(source[RAW_TABLE]))
+    resolved = entities.with_result_key(entities.with_constructor_id(deliveries, source), source)
+    return resolved.select(*RESULT_KEY, *RESULT_VALUES, "ingest_seq")
 
 
 def race_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch space used in a ``with`` block at its end, so a long job can't pile it up."""
+    """Free the scratch space of a ``with`` block at its end, so a long job can't pile it up."""
     with SharedFolder(spark, checkpoint_root(spark)).temporary_subfolder("lapledger-scope") as path:
         token = _scope.set(path)
         try:

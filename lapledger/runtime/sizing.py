@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS_SETTING = "spark.lapledger.maxTaskRows"
-DEFAULT_TASK_ROWS = 2_000_000
+DEFAULT_TASK_ROWS = 500_000
+MAX_TASKS = 100_000
 
 # A result takes about five bytes in Parquet, and one key may hold a third of all results.
 _FILE_BYTES_PER_HOT_ROW = 15
 _FILE_BYTES_PER_TASK = 32 * 1024**2
-_MAX_TASKS = 200_000
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def max_task_rows(spark: SparkSession) -> int:
@@ -29,12 +30,22 @@ def is_small(rows: DataFrame) -> bool:
     return source_bytes(rows) <= _FILE_BYTES_PER_HOT_ROW * max_task_rows(rows.sparkSession)
 
 
+def groups_fit(keys: DataFrame) -> bool:
+    """Whether no row of ``keys`` repeats more often than a task may hold. May run a count."""
+    if is_small(keys):
+        return True
+    largest = keys.groupBy(*keys.columns).count().groupBy().max("count").first()[0]
+    return (largest or 0) <= max_task_rows(keys.sparkSession)
+
+
 def unshuffled_if_tiny(scan: DataFrame) -> DataFrame:
-    """Spare a table of under a megabyte its shuffles, each of which would end in one task anyway."""
+    """Spare a table of under a megabyte its shuffles, which would each end in a single task."""
     return scan.coalesce(1) if source_bytes(scan) < 1024**2 else scan
 
 
 def task_count(rows: DataFrame) -> int:
-    """How many tasks should share CPU-heavy work on rows that were read from files."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(cores, min(source_bytes(rows) // _FILE_BYTES_PER_TASK, _MAX_TASKS))
+    """How many tasks should share CPU-heavy work on rows: one per core, or more for large files."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, source_bytes(rows)
+    if size >= _UNKNOWN_SIZE:
+        return cores
+    return max(cores, min(size // _FILE_BYTES_PER_TASK, MAX_TASKS))

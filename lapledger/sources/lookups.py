@@ -19,15 +19,6 @@ def country_lookup(lookups: DataFrame) -> DataFrame:
     )
 
 
-def country_names(lookups: DataFrame) -> DataFrame:
-    """One ``country_name`` per ``iso_code``: the least, where several feed codes share it."""
-    return (
-        lookups.where(F.col("kind") == "country")
-        .groupBy("iso_code")
-        .agg(F.min("mapped_name").alias("country_name"))
-    )
-
-
 def event_lookup(lookups: DataFrame) -> DataFrame:
     """The ``circuit_name``, ``city`` and ``iso_code`` of each known ``event_name``."""
     return lookups.where(F.col("kind") == "event").select(

@@ -73,12 +73,20 @@ class Store:
         """Replace one table in a commit of its own, and return it as written."""
         return self.copy_from({table: rows}, [table])[table]
 
-    def copy_from(self, source: Tables, tables: Iterable[str]) -> Snapshot:
+    def copy_from(
+        self, source: Tables, tables: Iterable[str], partition_by: Mapping[str, str] | None = None
+    ) -> Snapshot:
         """Write these tables of ``source`` in one commit, replacing any earlier versions."""
-        draft = self.begin()
-        run_together(self.spark, lambda table: draft.replace(table, source[table]), tables)
+        draft, columns = self.begin(), partition_by or {}
+        run_together(self.spark, lambda t: draft.replace(t, source[t], columns.get(t)), tables)
         return draft.commit()
 
+    def compact(self, tables: Iterable[str]) -> Snapshot:
+        """Rewrite tables that many appends have scattered. All their rows get the new version."""
+        stored = self.snapshot()
+        columns = {table: stored.tables[table].partition_by for table in tables}
+        return self.copy_from({t: stored[t].hint("rebalance") for t in columns}, columns, columns)
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and stopped runs, for the owner's retention policy."""
         used = {
@@ -108,6 +116,8 @@ class Snapshot:
         return table in self.tables
 
     def __getitem__(self, table: str) -> DataFrame:
+        if table not in self:
+            raise KeyError(f"{self.store.root} holds no table {table}")
         return self._read(table, self.tables[table])
 
     def with_version(self, table: str) -> DataFrame:
@@ -160,10 +170,6 @@ class Draft(Snapshot):
         kept = [folder for folder in stored.folders if not folder.endswith(replaced)]
         return self._extend(table, rows, kept)
 
-    def compact(self, table: str) -> DataFrame:
-        """Rewrite a table that many small appends have scattered."""
-        return self._extend(table, self[table].hint("rebalance"), [])
-
     def commit(self) -> Snapshot:
         """Show all changes to readers at once."""
         tables = {name: table._asdict() for name, table in sorted(self.tables.items())}

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from lapledger.analytics.weekends import DRIVER_WEEKEND, first_delivered
 from lapledger.domain import DRIVER_NAME, FORM_RACES, QUALIFYING, RACE, SCORING_CODES
 from lapledger.functions.numbers import or_zero, rounded_mean
 from lapledger.functions.racing import places_between
-from lapledger.operators.keyed import last_per_key, top_per_key
+from lapledger.operators.keyed import join_summary, last_per_key, top_per_key
 from lapledger.operators.measures import previous
 from lapledger.operators.ordered import scan
 from lapledger.plans.corrections import OUTCOME_COLUMNS, side_by_side
@@ -72,7 +73,7 @@ def season_form(race_points: DataFrame) -> DataFrame:
     recent = (
         top_per_key(rounds, season, [F.desc("round_number")], FORM_RACES, "races_ago")
         .groupBy(*season)
-        .agg(rounded_mean(F.col("points"), "decimal(5,2)").alias("rolling_5_race_avg"))
+        .agg(rounded_mean(F.col("points"), DecimalType(5, 2)).alias("rolling_5_race_avg"))
     )
     return totals.join(recent, season)
 
@@ -83,7 +84,7 @@ def driver_form(raw: DataFrame) -> StreamJob:
     def write(draft: Draft, batch: DataFrame) -> None:
         arrived = draft.append(_RACE_POINTS, batch)
         touched = arrived.select(DRIVER_FORM.key).distinct()
-        history = draft[_RACE_POINTS].join(touched, DRIVER_FORM.key, "left_semi")
+        history = join_summary(draft[_RACE_POINTS], touched, DRIVER_FORM.key, "left_semi")
         DRIVER_FORM.upsert(draft, season_form(history))
 
     points = or_zero(F.col("points_scored")).alias("points")
@@ -100,8 +101,7 @@ def correction_alerts(raw: DataFrame) -> StreamJob:
     def write(draft: Draft, batch: DataFrame) -> None:
         touched = draft.append(_OUTCOMES, batch).select(FEED_RESULT_KEY).distinct()
         deliveries = (
-            draft.with_version(_OUTCOMES)
-            .join(touched, FEED_RESULT_KEY, "left_semi")
+            join_summary(draft.with_version(_OUTCOMES), touched, FEED_RESULT_KEY, "left_semi")
             .groupBy(*batch.columns)
             .agg((F.min("version") == draft.version).alias("just_arrived"))
             .withColumn("new", F.struct(*OUTCOME_COLUMNS))

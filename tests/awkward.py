@@ -17,11 +17,16 @@ _FIRST_NAMES = ["Ana", "ana", "Ana ", "Åna", "Åna", "Bo", "Boe", "Cy", "", "N
 _LAST_NAMES = ["Velo", "Vélo", "Vello", "Ruß", "ﬁn", "Fin", "Z🏁", "", "nan", None]
 _TEAMS = ["Comet", "comet", "Zephyr", "Öst", "🏎" * 51, "", "None", "nan", None]
 _EVENTS = ["Harbour Prize", "Night Prize", "Désert Cup", "Désert Cup", "Mystery Run", "nan"]
-_STATUSES = ["Finished", "+1 Lap", "+\n2 Laps", "Lapped", 'Gear, "3"\n', "DSQ", "DNS", "nan", "", None]
-_NUMBERS = ["7", " 7 ", "007", "+8", "-32768", "32768", "9" * 30, "4.0", "7\n", "\t7", "٧", "", None]
+_STATUSES = [
+    "Finished", "+1 Lap", "+\n2 Laps", "Lapped", 'Gear, "3"\n', "DSQ", "DNS", "nan", "", None
+]
+_NUMBERS = [
+    "7", " 7 ", "007", "+8", "-32768", "32768", "9" * 30, "4.0", "7\n", "\t7", "٧", "", None
+]
 _DOUBLES = [0.0, 1.0, 2.5, 3.5, -32768.5, 32767.5, 1e300, math.inf, -math.inf, math.nan, None]
 _POINTS = [0.0, 25.0, 12.5, 0.125, -0.125, 999.994, 999.996, -1000.0, math.inf, math.nan, None]
 _NANOS = [80_000_000_001, 79_500_000_000, 0, -5, 2**63 - 1, -(2**63), None]
+_PRICES = ["0", "-2", "0.01", "4", "4", "9.95", "10", "12", "30"]
 _CODES = ["FP1", "FP2", "FP3", "Q", "Q", "SS", "S", "R", "R", "R", "r", "TEST"]
 _SEASONS = [2023, 2024, 2025, 2026]
 _ROUNDS = [*range(1, 15), 25, -3, 10**12]
@@ -30,7 +35,8 @@ _HOT_ID = 1
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     random = Random(seed)
-    rows = _store(random) | {"event_schedule": _schedule(random), "raw_session_results": _feed(random)}
+    rows = _store(random)
+    rows |= {"event_schedule": _schedule(random), "raw_session_results": _feed(random)}
     named = {table: [dict(zip(SCHEMAS[table], row)) for row in rows[table]] for table in rows}
     return named | {"feed_lookups": LOOKUPS}
 
@@ -75,7 +81,7 @@ def _store(random: Random) -> dict[str, list[tuple]]:
         (
             session,
             driver,
-            pick([_HOT_ID, _HOT_ID, _HOT_ID, 2, 3, 4, 5, 900]) if driver < 30 else 1000 + driver // 2,
+            pick([_HOT_ID] * 3 + [2, 3, 4, 5, 900]) if driver < 30 else 1000 + driver // 2,
             pick(positions),
             pick(positions),
             pick(["finished"] * 6 + ["dnf", "dnf", "dsq", "dns", "DNF", None]),
@@ -90,7 +96,7 @@ def _store(random: Random) -> dict[str, list[tuple]]:
     prices = [
         (
             driver,
-            _or_null(random, Decimal(pick(["0", "-2", "0.01", "4", "4", "9.95", "10", "12", "30"]))),
+            _or_null(random, Decimal(pick(_PRICES))),
             _moment(random, pick([1969, 2022, *_SEASONS])) if random.random() < 0.97 else None,
         )
         for driver in [*range(1, 33), 40_000] * 6 + [_HOT_ID] * 100
@@ -112,7 +118,7 @@ def _store(random: Random) -> dict[str, list[tuple]]:
             for _ in range(30)
         ],
         "drivers": [
-            (number, pick(_FIRST_NAMES), pick(_LAST_NAMES), pick([1, 2, 5, 60, None]), None, None, None)
+            (number, pick(_FIRST_NAMES), pick(_LAST_NAMES), pick([1, 2, 5, 60, None]))
             for number in range(3, 35)
         ]
         + [(_HOT_ID, "Ana", "Velo", 1, 7, date(2000, 2, 29), None), (2, "Ana", "Velo", 1)],

@@ -1,46 +1,75 @@
 """The command line, from landed files to SQL on a new warehouse."""
 
+import pytest
+
 from lapledger.cli import main
 from lapledger.plans.extract import RAW_TABLE
 from lapledger.plans.warehouse import Warehouse
 from lapledger.sources.landing import STAMPS, land_results
-from lapledger.sources.tables import SourceFolder
-from tests.support import LOOKUPS, arrow_table, assert_rows, feed_row, write_tables
-
-
-def test_a_new_warehouse_from_landed_files_to_sql(spark, tmp_path):
-    root, hand_kept, landing, refetched, answer = (
-        str(tmp_path / name) for name in ("warehouse", "hand-kept", "landing", "refetched", "answer")
-    )
-    schedule = [{"season_year": 2026, "round_number": 1, "event_name": "Night Prize", "is_testing": False}]
-    source = SourceFolder(spark, write_tables(tmp_path / "all", event_schedule=schedule, feed_lookups=LOOKUPS))
-    for table in ("event_schedule", "feed_lookups"):
-        source[table].write.parquet(f"{hand_kept}/{table}.parquet")
-    first, penalty = (
-        spark.createDataFrame(arrow_table(RAW_TABLE, rows))
-        for rows in ([feed_row(1), feed_row(2, first_name="Bo", points=18.0)], [feed_row(3, points=1.0)])
-    )
-    land_results(first.drop(*STAMPS), landing, "json")
-    land_results(penalty, refetched)
-
-    main(["import", root, hand_kept])
-    main(["extract", root, landing, "2026", "--format", "json"])
-    main(["extract", root, refetched, "2026", "--round", "1"])
-    main(["refresh", root, "--report-seasons", "2026", "2026"])
-    main(["correct", root])
+from tests.support import LOOKUPS, arrow_table, assert_rows, feed_row
+
+SCHEDULE = [
+    {"season_year": 2026, "round_number": 1, "event_name": "Night Prize", "is_testing": False}
+]
+
+
+@pytest.fixture
+def feed(spark):
+    return lambda *rows: spark.createDataFrame(arrow_table(RAW_TABLE, list(rows)))
+
+
+@pytest.fixture
+def root(spark, tmp_path) -> str:
+    """A warehouse that holds nothing but a schedule and the lookups."""
+    for table, rows in {"event_schedule": SCHEDULE, "feed_lookups": LOOKUPS}.items():
+        path = f"{tmp_path}/hand-kept/{table}.parquet"
+        spark.createDataFrame(arrow_table(table, rows)).write.parquet(path)
+    main(["import", f"{tmp_path}/warehouse", f"{tmp_path}/hand-kept"])
+    return f"{tmp_path}/warehouse"
+
+
+def test_from_landed_files_to_sql(spark, root, feed, tmp_path):
+    first = feed(feed_row(1), feed_row(2, first_name="Bo", points=18.0))
+    land_results(first.drop(*STAMPS), f"{tmp_path}/landing", "json")
+    land_results(feed(feed_row(3, points=1.0)), f"{tmp_path}/penalty")
     statement = """
         SELECT full_name, nationality, total_points
         FROM driver_value JOIN dim_driver ON driver_id = driver_id_natural
     """
-    main(["--output", answer, "sql", root, statement])
 
-    assert_rows(spark.read.parquet(answer), [("Ana Velo", "Galbrenia", 1), ("Bo Velo", "Galbrenia", 18)])
+    main(["extract", root, f"{tmp_path}/landing", "2026", "--format", "json"])
+    main(["extract", root, f"{tmp_path}/penalty", "2026", "--round", "1"])
+    main(["refresh", root, "--report-seasons", "2026", "2026"])
+    main(["correct", root])
+    main(["--output", f"{tmp_path}/answer", "sql", root, statement])
+
+    corrected = [("Ana Velo", "Galbrenia", 1), ("Bo Velo", "Galbrenia", 18)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/answer"), corrected)
     reports = Warehouse(spark, root).reports
-    assert_rows(reports["constructor_consistency"].select("constructor_name", "median"), [("Comet", 43)])
+    assert_rows(reports["constructor_consistency"].select("median"), [(43,)])
     assert_rows(reports["form_trajectory"].select("avg_rolling_points"), [(25.0,), (18.0,)])
     assert reports["price_vs_points"].isEmpty()
 
 
+def test_loading_only_what_is_new_and_tidying_up(spark, root, feed, tmp_path, capsys):
+    warehouse = Warehouse(spark, root)
+    land_results(feed(feed_row(1), feed_row(2, round_number=2, points=9.0)), f"{tmp_path}/landing")
+    main(["extract", root, f"{tmp_path}/landing", "2026", "--round", "1"])
+    main(["load", root])
+    # The first result is taken out by hand, so it would return if its extract were read again.
+    warehouse.oltp.write("session_results", warehouse.oltp["session_results"].limit(0))
+
+    main(["extract", root, f"{tmp_path}/landing", "2026", "--round", "2"])
+    main(["load", root, "--only-new"])
+    feed(feed_row(3, round_number=3, points=4.0)).write.parquet(f"{tmp_path}/arrivals")
+    main(["follow", root, f"{tmp_path}/arrivals", f"{tmp_path}/checkpoint"])
+    main(["tidy", root, "--folders", "2"])
+
+    assert_rows(warehouse.oltp["session_results"].select("points_scored"), [(9,), (4,)])
+    assert len(warehouse.oltp["session_results"].inputFiles()) == 1
+    assert "session_results" in capsys.readouterr().out
+
+
 def test_queries_can_be_listed_and_run_by_name(spark, small_dir, capsys):
     main(["list"])
     assert "price_points_trend" in capsys.readouterr().out

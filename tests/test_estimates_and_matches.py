@@ -14,7 +14,8 @@ from tests.support import assert_rows, run_sql, tuples
 
 
 def test_distinct_driver_estimates_are_close(spark, data_dir):
-    estimates = {row[:4]: row[4] for row in analytics.approx_distinct_drivers(spark, data_dir).collect()}
+    rows = analytics.approx_distinct_drivers(spark, data_dir).collect()
+    estimates = {row[:-1]: row.approx_drivers for row in rows}
     exact = run_sql(data_dir, sql.EXACT_DISTINCT_DRIVERS).to_pylist()
     assert len(estimates) == len(exact)
     for *group, drivers in (row.values() for row in exact):

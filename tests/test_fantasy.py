@@ -45,7 +45,8 @@ def test_the_best_lineup_of_a_season_is_the_true_optimum(spark, data_dir, size,
     for (season,), pool in grouped(drivers, "season_year").items():
         if best := try_every_lineup(pool, "total_points", "current_price", size, budget):
             ids = [row["driver_id"] for row in best]
-            expected.append((season, len(pool), *totals(best, "total_points", "current_price"), ids))
+            sums = totals(best, "total_points", "current_price")
+            expected.append((season, len(pool), *sums, ids))
     assert expected
     assert_rows(queries.best_lineup_per_season(spark, data_dir, size, budget), expected)
 
@@ -56,7 +57,8 @@ def test_the_backtest_picks_the_true_optimum_of_every_race(spark, data_dir):
     for race, pool in grouped(candidates, "season_year", "round_number").items():
         if best := try_every_lineup(pool, "form", "price", 5, 60):
             ids = [row["driver_id"] for row in best]
-            expected.append((*race, len(pool), ids, *totals(best, "form", "price", "points_scored")))
+            sums = totals(best, "form", "price", "points_scored")
+            expected.append((*race, len(pool), ids, *sums))
     assert expected
     assert_rows(queries.lineup_backtest(spark, data_dir), expected)
 
@@ -143,4 +145,5 @@ def test_chances_come_from_the_last_valid_quote_before_the_start(spark):
         [(7, driver, datetime(2026, 3, 1, hour), price) for driver, hour, price in prices],
         "session_id long, driver_id long, quoted_at timestamp_ntz, win_price double",
     )
-    assert_rows(closing_chances(results, quotes).select("driver_id", "chance"), [(1, 0.75), (2, 0.25)])
+    chances = closing_chances(results, quotes).select("driver_id", "chance")
+    assert_rows(chances, [(1, 0.75), (2, 0.25)])

@@ -67,7 +67,8 @@ def test_statuses_fall_into_four_outcomes(check):
 
 def test_status_rules_can_be_extended(check):
     rules = racing.StatusRules(finished=("Finished", "Lapped"))
-    check(lambda status: racing.classify_status(status, rules), ["string"], [("Lapped", "finished")])
+    cases = [("Lapped", "finished")]
+    check(lambda status: racing.classify_status(status, rules), ["string"], cases)
 
 
 def test_tiers_use_the_unrounded_ratio(check):
@@ -107,7 +108,11 @@ def test_periods_are_aligned_to_the_epoch_on_both_sides(check):
         ("1970-01-29 00:00:00", "1970-01-29 00:00:00"),
         ("1969-12-31 23:59:59", "1969-12-04 00:00:00"),
     ]
-    check(lambda t: dates.period_start(t.cast("timestamp_ntz"), 28).cast("string"), ["string"], cases)
+
+    def start(time):
+        return dates.period_start(time.cast("timestamp_ntz"), 28).cast("string")
+
+    check(start, ["string"], cases)
 
 
 def test_match_names_ignore_case_accents_and_spacing(check):

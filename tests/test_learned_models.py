@@ -102,8 +102,10 @@ def test_forecasts_ignore_the_race_itself_and_all_later_ones(spark, small_dir):
     until_then = results.where(weekend <= 2025_010)
 
     def estimates(rows) -> list:
-        points = forecasts.predict_race_points(rows, ModelRun(spark))
-        risks = forecasts.predict_dnf_risk(rows, source["constructor_seasons"], ModelRun(spark))
+        stored = rows.select(source["session_results"].columns)
+        tables = source.layer("oltp") | {"session_results": stored}
+        points = forecasts.predict_race_points(tables, ModelRun(spark))
+        risks = forecasts.predict_dnf_risk(tables, ModelRun(spark))
         kept = (frame.join(until_then, "session_id", "left_semi") for frame in (points, risks))
         return [tuples(frame, "session_id", "driver_id", frame.columns[-1]) for frame in kept]
 
@@ -111,7 +113,8 @@ def test_forecasts_ignore_the_race_itself_and_all_later_ones(spark, small_dir):
 
 
 def test_fair_prices_explain_the_market(spark, medium_dir, tmp_path):
-    rows = queries.fair_price_model(spark, medium_dir, tmp_path).where("current_price > 0").toPandas()
+    estimates = queries.fair_price_model(spark, medium_dir, tmp_path)
+    rows = estimates.where("current_price > 0").toPandas()
     prices = rows["current_price"].astype(float)
     error = rmse(prices - rows["fair_price"])
     assert error <= 0.75 * prices.std(ddof=0)

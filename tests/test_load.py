@@ -5,7 +5,6 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from lapledger.plans import load as loading
 from lapledger.plans import queries, sql
 from lapledger.plans.archive import ARCHIVE_SCHEMA, load_with_archive
 from lapledger.plans.backfill import REGISTRY, backfill_drivers
@@ -106,7 +105,7 @@ def test_a_crashed_load_is_invisible_and_its_restart_keeps_finished_tables(
         raise OSError("the job was stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setitem(loading.STEPS, "race_sessions", STEPS["race_sessions"]._replace(offered=crash))
+        patch.setitem(STEPS, "race_sessions", STEPS["race_sessions"]._replace(offered=crash))
         load(store, feed(feed_row(1)), lookups, run_name="nightly")
     assert store.snapshot().tables == {}
     assert any("race_weekends" in folder for folder in store.unused_folders())

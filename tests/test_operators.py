@@ -103,10 +103,12 @@ def test_ranks_leave_gaps_after_a_crowd_of_ties(table, either_plan):
 
 
 def test_as_of_join_takes_a_change_at_the_same_instant_but_none_after(table, either_plan):
-    changes = table([(1, 10, "a"), (1, 20, "b"), (1, 20, "c"), (1, None, "x")], "k int, t int, v string")
+    log = [(1, 10, "a"), (1, 20, "b"), (1, 20, "c"), (1, None, "x")]
+    changes = table(log, "k int, t int, v string")
     times = {None: None, 9: None, 10: "a", 19: "a", 20: "c", 99: "c"}
     events = [(1, at, n) for at in times for n in range(5)] + [(2, 50, 0), (None, 50, 0)]
-    joined = as_of_join(table(events, "k int, at int, n int"), changes, ["k"], F.col("at"), "t", "c")
+    probes = table(events, "k int, at int, n int")
+    joined = as_of_join(probes, changes, ["k"], F.col("at"), "t", "c")
     expected = [(k, at, times[at] if k == 1 else None) for k, at, _ in events]
     assert_rows(joined.select("k", "at", "c.v"), expected)
 
@@ -128,7 +130,11 @@ def test_trend_lines_including_flat_and_vertical_ones(table):
     lines = table(rows, "k string, x double, y double").groupBy("k").agg(linear_trend("x", "y"))
     assert_rows(
         lines.toDF("k", "line").select("k", "line.*"),
-        [("sloped", 3, 12.0, -10.0, 48 / 49), ("flat", 3, 0.0, 0.1, 1.0), ("vertical", 3, *[None] * 3)],
+        [
+            ("sloped", 3, 12.0, -10.0, 48 / 49),
+            ("flat", 3, 0.0, 0.1, 1.0),
+            ("vertical", 3, None, None, None),
+        ],
     )
 
 
@@ -150,7 +156,9 @@ def test_fixed_point_of_a_cycle(table):
 
 
 @given(
-    items=st.lists(st.tuples(st.integers(-3, 6), st.sampled_from([0, 2, 4, 5, 10, 40])), max_size=9),
+    items=st.lists(
+        st.tuples(st.integers(-3, 6), st.sampled_from([0, 2, 4, 5, 10, 40])), max_size=9
+    ),
     size=st.integers(1, 4),
     budget=st.integers(0, 30),
 )

@@ -61,7 +61,8 @@ def test_dominance_scores(results):
     beaten_by = np.zeros((len(index), len(index)), dtype=int)
     for race in by_race(rows):
         for a, b in permutations(race, 2):
-            beaten_by[index[a.driver_id], index[b.driver_id]] += b.finish_position < a.finish_position
+            if b.finish_position < a.finish_position:
+                beaten_by[index[a.driver_id], index[b.driver_id]] += 1
 
     behind = beaten_by.sum(axis=1, keepdims=True)
     passes = np.where(behind > 0, beaten_by / behind.clip(min=1), 1 / len(index))
@@ -72,7 +73,10 @@ def test_dominance_scores(results):
 
 def test_driver_and_car_effects(results):
     rows = finishers(results)
-    parts = [[("driver", r.driver_id, None), ("car", r.constructor_id, r.season_year)] for r in rows]
+    parts = [
+        [("driver", row.driver_id, None), ("car", row.constructor_id, row.season_year)]
+        for row in rows
+    ]
     counts = Counter(entity for pair in parts for entity in pair)
     design = np.array([[entity in pair for entity in counts] for pair in parts], dtype=float)
     positions = np.array([row.finish_position for row in rows], dtype=float)

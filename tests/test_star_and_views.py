@@ -43,7 +43,8 @@ def season(spark, tmp_path_factory) -> SourceFolder:
         session = 10 * weekend + kind
         tables["race_weekends"].add((weekend, f"{year} Harbour Prize", year, round_number))
         tables["race_sessions"].add((session, weekend, kind))
-        tables["session_results"].add((session, driver, 1, start, finish, outcome, 50, Decimal(points)))
+        result = (session, driver, 1, start, finish, outcome, 50, Decimal(points))
+        tables["session_results"].add(result)
     named = {name: [dict(zip(SCHEMAS[name], row)) for row in rows] for name, rows in tables.items()}
     return SourceFolder(spark, write_tables(tmp_path_factory.mktemp("season"), **named))
 
@@ -82,7 +83,8 @@ def test_constructor_performance_by_hand(season):
 def test_reports_follow_their_parameters(season):
     pooled = reports.form_trajectory(season, ["Ana Velo"]).where("round_number = 1")
     assert_rows(pooled, [("Ana Velo", 1, 2, 25.0)])
-    assert_rows(reports.form_trajectory(season, ["Ana Velo"], (2025, 2026)), [("Ana Velo", 1, 1, 25.0)])
+    recent = reports.form_trajectory(season, ["Ana Velo"], (2025, 2026))
+    assert_rows(recent, [("Ana Velo", 1, 1, 25.0)])
     assert reports.form_trajectory(season, []).isEmpty()
 
     one_price = reports.price_vs_points(views.driver_value(season), (2024, 2025))

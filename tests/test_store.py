@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from lapledger.runtime.scratch import checkpoint_root, scratch_dir, scratch_scope
 from lapledger.runtime.files import SharedFolder
+from lapledger.runtime.scratch import checkpoint_root, scratch_dir, scratch_scope
 from lapledger.sources.schemas import SchemaMismatch
 from lapledger.sources.tables import SourceFolder
 from tests.support import assert_rows
@@ -61,9 +61,7 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, store):
         draft = store.begin()
         draft.append("a", spark.range(number, number + 1))
         draft.commit()
-    draft = store.begin()
-    draft.compact("a")
-    draft.commit()
+    store.compact(["a"])
     assert_rows(store["a"], [(0,), (1,), (2,)])
     assert len(store["a"].inputFiles()) == 1
 

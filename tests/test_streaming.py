@@ -68,7 +68,9 @@ def test_form_keeps_a_correction_that_arrives_before_the_original(deliver, store
     ],
     ids=["alerts", "pairs"],
 )
-def test_redelivered_rows_are_not_reported_again(deliver, store, awkward_dir, job, table, statement):
+def test_redelivered_rows_are_not_reported_again(
+    deliver, store, awkward_dir, job, table, statement
+):
     for condition in ("ingest_seq < 2000", "ingest_seq > 1000"):
         deliver(job, RAW_TABLE, condition)
     assert_matches_sql(store[table], awkward_dir, statement)
