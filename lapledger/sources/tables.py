@@ -49,6 +49,6 @@ def empty_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def publish(rows: DataFrame, name: str) -> DataFrame:
-    """Make rows readable from SQL under a name, evaluated on each read, and return that view."""
+    """Make rows readable from SQL as a view, which is evaluated on each read, and return them."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows

@@ -7,7 +7,7 @@ from lapledger.runtime.session import build_session, session_settings
 from lapledger.runtime.sizing import TASK_ROWS_SETTING
 from lapledger.sources.store import Store
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import frame, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +17,11 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "4g",
-        # Tiny tables gain nothing from large memory pages or the optimizing compiler.
+        # On tiny tables, the time goes into compiling, describing and setting up stages.
+        "spark.default.parallelism": "3",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.buffer.pageSize": "1m",
         "spark.driver.extraJavaOptions": (
             "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -64,6 +68,12 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def feed(spark):
+    """Build a raw table from rows."""
+    return lambda *rows: frame(spark, "raw_session_results", list(rows))
+
+
 @pytest.fixture
 def tiny_tasks(spark):
     """Treat a few rows as too many for one task, which selects the plans meant for huge tables."""

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,11 @@ def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(ddl(SCHEMAS[table]))))
 
 
+def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
+    """The same rows as a DataFrame."""
+    return spark.createDataFrame(arrow_table(table, rows), ddl(SCHEMAS[table]))
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write a source folder. Tables that aren't given are empty."""
     folder.mkdir(exist_ok=True)

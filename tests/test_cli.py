@@ -3,27 +3,20 @@
 import pytest
 
 from lapledger.cli import main
-from lapledger.plans.extract import RAW_TABLE
 from lapledger.plans.warehouse import Warehouse
 from lapledger.sources.landing import STAMPS, land_results
-from tests.support import LOOKUPS, arrow_table, assert_rows, feed_row
+from tests.support import LOOKUPS, assert_rows, feed_row, frame
 
 SCHEDULE = [
     {"season_year": 2026, "round_number": 1, "event_name": "Night Prize", "is_testing": False}
 ]
 
 
-@pytest.fixture
-def feed(spark):
-    return lambda *rows: spark.createDataFrame(arrow_table(RAW_TABLE, list(rows)))
-
-
 @pytest.fixture
 def root(spark, tmp_path) -> str:
     """A warehouse that holds nothing but a schedule and the lookups."""
     for table, rows in {"event_schedule": SCHEDULE, "feed_lookups": LOOKUPS}.items():
-        path = f"{tmp_path}/hand-kept/{table}.parquet"
-        spark.createDataFrame(arrow_table(table, rows)).write.parquet(path)
+        frame(spark, table, rows).write.parquet(f"{tmp_path}/hand-kept/{table}.parquet")
     main(["import", f"{tmp_path}/warehouse", f"{tmp_path}/hand-kept"])
     return f"{tmp_path}/warehouse"
 

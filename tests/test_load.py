@@ -17,25 +17,12 @@ from lapledger.quality.integrity import foreign_key_audit
 from lapledger.quality.tracing import load_audit
 from lapledger.sources.schemas import LAYERS
 from lapledger.sources.tables import SourceFolder
-from tests.support import (
-    LOOKUPS,
-    arrow_table,
-    assert_matches_sql,
-    assert_rows,
-    feed_row,
-    run_sql,
-    tuples,
-)
-
-
-@pytest.fixture
-def feed(spark):
-    return lambda *rows: spark.createDataFrame(arrow_table(RAW_TABLE, list(rows)))
+from tests.support import LOOKUPS, assert_matches_sql, assert_rows, feed_row, frame, run_sql, tuples
 
 
 @pytest.fixture
 def lookups(spark):
-    return spark.createDataFrame(arrow_table("feed_lookups", LOOKUPS))
+    return frame(spark, "feed_lookups", LOOKUPS)
 
 
 def results_of(stored):
