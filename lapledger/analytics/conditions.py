@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import or_zero, share, unrounded_mean
 from lapledger.functions.racing import finished, retired
-from lapledger.operators.keyed import join_summary
+from lapledger.operators.joins import join_summary
 from lapledger.operators.statistics import integer_correlation
 
 

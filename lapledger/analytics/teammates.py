@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import or_zero
 from lapledger.operators.components import with_component
-from lapledger.operators.keyed import join_summary
+from lapledger.operators.joins import join_summary
 from lapledger.runtime.scratch import materialize
 from lapledger.runtime.sizing import max_task_rows
 

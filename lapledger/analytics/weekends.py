@@ -20,7 +20,8 @@ from lapledger.functions.dates import date_key, utc_date
 from lapledger.functions.numbers import nanos_to_seconds, or_zero, share
 from lapledger.functions.racing import outcome_name, outcome_number
 from lapledger.functions.text import has_driver_name
-from lapledger.operators.keyed import first_per_key, join_summary
+from lapledger.operators.joins import join_summary
+from lapledger.operators.keyed import first_per_key
 from lapledger.plans.staging import named_results
 from lapledger.plans.star import FIRST_DAY, LAST_DAY, date_spine
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lapledger.analytics.prices import with_price_at
 from lapledger.functions.numbers import share, unrounded_mean
 from lapledger.functions.text import driver_name
-from lapledger.operators.keyed import join_summary, latest_per_key
+from lapledger.operators.joins import join_summary
+from lapledger.operators.keyed import latest_per_key
 from lapledger.plans.results import race_results
 from lapledger.plans.views import DRIVER_SEASON
 from lapledger.runtime.scratch import materialize

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lapledger.functions.racing import finished
 from lapledger.models.artifacts import PARAMETER_PLACES, ModelRun
 from lapledger.models.forecasts import FIRST_FORECAST_SEASON
-from lapledger.operators.keyed import join_summary
+from lapledger.operators.joins import join_summary
 from lapledger.plans.views import DRIVER_SEASON
 from lapledger.runtime.scratch import materialize
 from lapledger.runtime.session import ship_with_tasks

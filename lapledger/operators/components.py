@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.keyed import join_summary
+from lapledger.operators.joins import join_summary
 from lapledger.runtime.scratch import materialize
 from lapledger.runtime.session import ship_with_tasks
 from lapledger.runtime.sizing import is_small, max_task_rows, task_count

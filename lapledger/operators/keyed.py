@@ -1,15 +1,13 @@
-"""Choosing, matching and numbering rows by key."""
+"""Choosing, counting and numbering rows by key."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.runtime.sizing import is_small, unshuffled_if_tiny
-
 # New ids are dealt out in this many independent lanes.
 ID_LANES = 16384
 
@@ -44,7 +42,7 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> Da
     return _one_per_key(rows, key, lambda column: F.max_by(column, order))
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], pick) -> DataFrame:
+def _one_per_key(rows: DataFrame, key: Sequence[str], pick: Callable[[str], Column]) -> DataFrame:
     picked = [pick(column).alias(column) for column in rows.columns if column not in key]
     return rows.groupBy(*key).agg(*picked)
 
@@ -74,29 +72,6 @@ def top_per_key(
     return rows.withColumn(rank, place).where(F.col(rank) <= count)
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows that may have a hot key with an aggregate by that key.
-
-    Adaptive execution only splits a skewed join if both sides come straight from a shuffle, and
-    an aggregate by the join key doesn't. So a large join reshuffles the summary first.
-    """
-    return rows.join(summary if is_small(rows) else summary.hint("rebalance"), list(key), how)
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join on a key in which null equals null, keeping the left side's key columns."""
-    renamed = {column: f"_right_{column}" for column in key}
-    same = [F.col(column).eqNullSafe(F.col(other)) for column, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
-
-
-def absent_rows(rows: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key the target lacks; appending them is an insert-if-absent."""
-    return join_null_safe(rows, target.select(*key), key, "left_anti")
-
-
 def assign_ids(rows: DataFrame, key: Sequence[str], id_column: str, above: int) -> DataFrame:
     """Give rows with distinct keys unique ids greater than ``above``.
 
@@ -107,14 +82,3 @@ def assign_ids(rows: DataFrame, key: Sequence[str], id_column: str, above: int)
     lane = F.pmod(F.xxhash64(*key), F.lit(ID_LANES))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*key)).cast("bigint") - 1
     return rows.withColumn(id_column, turn * ID_LANES + lane + (above + 1))
-
-
-def resolve_id(
-    rows: DataFrame, parent: DataFrame, key: Sequence[str], id_column: str, required: bool = True
-) -> DataFrame:
-    """Add a parent's id by natural key; the lowest, where hand edits left several.
-
-    A miss drops the row if the parent is required, and otherwise gives a null id.
-    """
-    ids = unshuffled_if_tiny(parent).groupBy(*key).agg(F.min(id_column).alias(id_column))
-    return join_summary(rows, ids, key, "inner" if required else "left")

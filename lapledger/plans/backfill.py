@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import DRIVER_NAME
 from lapledger.functions.text import is_present
-from lapledger.operators.keyed import absent_rows, assign_ids
+from lapledger.operators.joins import absent_rows
+from lapledger.operators.keyed import assign_ids
 from lapledger.runtime.scratch import materialize, scratch_scope
 from lapledger.sources.lookups import country_lookup
 from lapledger.sources.store import Store

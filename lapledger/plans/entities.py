@@ -18,7 +18,8 @@ from lapledger.functions.dates import utc_date
 from lapledger.functions.numbers import or_zero
 from lapledger.functions.racing import StatusRules, outcome_name, outcome_number, session_type
 from lapledger.functions.text import has_driver_name, is_present, label, short_name
-from lapledger.operators.keyed import absent_rows, first_per_key, join_null_safe, resolve_id
+from lapledger.operators.joins import absent_rows, join_null_safe, resolve_id
+from lapledger.operators.keyed import first_per_key
 from lapledger.plans.results import dated_sessions
 from lapledger.plans.staging import typed_feed
 from lapledger.runtime.sizing import unshuffled_if_tiny

@@ -6,7 +6,8 @@ repeat. What cannot be loaded is kept with a reason in the same commit.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections import ChainMap
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -15,12 +16,14 @@ from pyspark.sql import DataFrame
 
 from lapledger.domain import DRIVER_NAME, WEEKEND_KEY
 from lapledger.functions.racing import StatusRules
-from lapledger.operators.keyed import absent_rows, assign_ids, union_all
+from lapledger.operators.joins import absent_rows, narrowed
+from lapledger.operators.keyed import assign_ids, union_all
 from lapledger.plans import entities
 from lapledger.plans.entities import RESULT_KEY, Feed
 from lapledger.plans.extract import RAW_TABLE
 from lapledger.runtime.scratch import materialize, scratch_scope
 from lapledger.runtime.session import run_together
+from lapledger.runtime.sizing import is_small
 from lapledger.sources.schemas import FOREIGN_KEYS, ID_COLUMNS, SCHEMAS, conform
 from lapledger.sources.store import Draft, Snapshot, Store
 from lapledger.sources.tables import Tables
@@ -74,6 +77,16 @@ STEPS = {
 
 NORMALIZED_TABLES = [table for table in STEPS if table in SCHEMAS]
 
+# For the tables that grow: which summary or table leads from the feed to their rows, by which key.
+_REACHED_THROUGH = {
+    "constructors": ("entrants", ["constructor_name"]),
+    "drivers": ("entrants", DRIVER_NAME),
+    "race_weekends": ("sessions", WEEKEND_KEY),
+    "race_sessions": ("race_weekends", ["race_weekend_id"]),
+    "session_results": ("race_sessions", ["session_id"]),
+}
+_HIGHEST_IDS = "highest_ids"
+
 
 def with_parents(tables: Collection[str]) -> list[str]:
     """These tables and all they depend on, in load order."""
@@ -127,39 +140,68 @@ def write_load(
             for table in tables
             for summary in STEPS[table].summaries
         }
-        groundwork["used_ids"] = partial(highest_ids, draft, tables)
+        groundwork["used_ids"] = partial(note_highest_ids, draft)
         prepared = run_together(spark, lambda name: groundwork[name](), groundwork)
-        write = partial(_write_step, draft, prepared.pop("used_ids"), replace(feed, **prepared))
-        run_together(spark, write, tables, after=lambda table: STEPS[table].parents)
+        used_ids = prepared.pop("used_ids")
+        feed = replace(feed, **prepared)
+        excerpts = _excerpts(feed, draft, tables)
+        stored = ChainMap(excerpts, draft)
 
+        def load_table(table: str) -> None:
+            if STEPS[table].key is None:
+                draft.replace(table, STEPS[table].offered(feed, stored))
+                return
+            added = draft.append(table, _new_rows(table, feed, stored, used_ids.get(table, 0)))
+            if table in excerpts:
+                excerpts[table] = excerpts[table].unionByName(added)
 
-def _write_step(draft: Draft, used_ids: dict[str, int], feed: Feed, table: str) -> None:
-    step = STEPS[table]
-    rows = step.offered(feed, draft)
-    if step.key is None:
-        draft.replace(table, rows)
-        return
-    if table in draft:
-        rows = absent_rows(rows, draft[table], step.key)
-    if table in ID_COLUMNS:
-        rows = assign_ids(rows, step.key, ID_COLUMNS[table], used_ids.get(table, 0))
-    draft.append(table, conform(rows, table) if table in SCHEMAS else rows)
+        run_together(spark, load_table, tables, after=lambda table: STEPS[table].parents)
 
 
-def highest_ids(stored: Snapshot, tables: Collection[str]) -> dict[str, int]:
-    """The highest positive id in use for each table.
-
-    Foreign keys count too: a new driver must not inherit the results of a deleted one.
+def _new_rows(table: str, feed: Feed, stored: Mapping[str, DataFrame], used_id: int) -> DataFrame:
+    step = STEPS[table]
+    rows = step.offered(feed, stored)
+    if table in stored:
+        rows = absent_rows(rows, stored[table], step.key)
+    if table in ID_COLUMNS:
+        rows = assign_ids(rows, step.key, ID_COLUMNS[table], used_id)
+    return conform(rows, table) if table in SCHEMAS else rows
+
+
+def _excerpts(feed: Feed, stored: Snapshot, tables: Collection[str]) -> dict[str, DataFrame]:
+    """The parts of large tables that the feed can touch, so that a small batch shuffles little."""
+    excerpts: dict[str, DataFrame] = {}
+    reached = {
+        "entrants": feed.entrants.withColumnRenamed("team_name", "constructor_name"),
+        "sessions": feed.sessions,
+    }
+    for table, (via, key) in _REACHED_THROUGH.items():
+        if table in tables and table in stored and via in reached:
+            rows = stored[table]
+            if not is_small(rows):
+                rows = excerpts[table] = narrowed(rows, reached[via], key)
+            reached[table] = rows.join(reached[via], key, "left_semi")
+    return excerpts
+
+
+def note_highest_ids(draft: Draft) -> dict[str, int]:
+    """The highest id ever used for each table, which is also noted for the next load.
+
+    Foreign keys count too: a new driver must not inherit the results of a deleted one. Only rows
+    written since the last note are read.
     """
-    ids = []
-    for holder in stored.tables:
+    note = draft.notes.get(_HIGHEST_IDS, {"version": 0, "ids": {}})
+    highest, uses = dict(note["ids"]), []
+    for holder in draft.tables:
         owners = dict(FOREIGN_KEYS.get(holder, {}))
         if holder in ID_COLUMNS:
             owners[ID_COLUMNS[holder]] = holder
-        uses = [f"'{owner}', {column}" for column, owner in owners.items() if owner in tables]
-        if uses:
-            stacked = f"stack({len(uses)}, {', '.join(uses)}) AS (owner, id)"
-            ids.append(stored[holder].selectExpr(stacked))
-    if not ids:
-        return {}
-    return dict(union_all(ids).where("id > 0").groupBy("owner").max("id").collect())
+        if owners:
+            pairs = ", ".join(f"'{owner}', {column}" for column, owner in owners.items())
+            unseen = draft.with_version(holder).where(f"version > {note['version']}")
+            uses.append(unseen.selectExpr(f"stack({len(owners)}, {pairs}) AS (owner, id)"))
+    if uses:
+        for owner, used in union_all(uses).where("id > 0").groupBy("owner").max("id").collect():
+            highest[owner] = max(used, highest.get(owner, 0))
+    draft.notes[_HIGHEST_IDS] = {"version": draft.version - 1, "ids": highest}
+    return highest

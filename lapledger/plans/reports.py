@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lapledger.domain import WEEKEND_KEY
 from lapledger.functions.numbers import unrounded_mean
 from lapledger.functions.text import driver_name
-from lapledger.operators.keyed import join_summary
+from lapledger.operators.joins import join_summary
 from lapledger.operators.measures import row_number
 from lapledger.operators.ordered import list_position, scan
 from lapledger.operators.statistics import box_stats, is_outlier, linear_trend

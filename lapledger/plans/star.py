@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from lapledger.functions.dates import calendar_names, calendar_parts, date_key, is_weekend, utc_time
 from lapledger.functions.racing import disqualified, position_delta, retired, session_type
 from lapledger.functions.text import driver_name
+from lapledger.operators.joins import narrowed
 from lapledger.operators.keyed import latest_per_key
 from lapledger.plans.results import dated_sessions
+from lapledger.runtime.scratch import materialize
 from lapledger.runtime.session import run_together
 from lapledger.sources.store import Snapshot, Store
 from lapledger.sources.tables import Tables
@@ -208,9 +210,10 @@ def refresh_fact(store: Store, tables: Tables, since: datetime) -> list[int]:
     returned; an empty list means that nothing was committed.
     """
     draft = store.begin()
-    sessions = dated_sessions(tables).where(F.col("start_datetime") >= utc_time(since))
+    sessions = materialize(dated_sessions(tables).where(F.col("start_datetime") >= utc_time(since)))
     session_keys = sessions.select(F.col("session_id").alias("session_key"))
-    fresh = _fact_rows(tables, sessions)
+    results = narrowed(tables["session_results"], sessions, ["session_id"])
+    fresh = _fact_rows({"session_results": results, "circuits": tables["circuits"]}, sessions)
 
     def in_seasons(rows: DataFrame, seasons: list[int]) -> DataFrame:
         return rows.where(F.col("season_year").isin(seasons))

@@ -36,6 +36,10 @@ class StoredTable(NamedTuple):
     partition_by: str | None
 
 
+def _folder_prefix(version: int) -> str:
+    return f"{_WRITTEN_IN}=v{version:0{_VERSION_DIGITS}}-"
+
+
 def open_store(spark: SparkSession, root: str | None = None) -> Store:
     """The store under ``root``, or a new one in scratch space."""
     return Store(spark, root or scratch_dir(spark, "store"))
@@ -170,6 +174,12 @@ class Draft(Snapshot):
         kept = [folder for folder in stored.folders if not folder.endswith(replaced)]
         return self._extend(table, rows, kept)
 
+    def replace_versions(self, table: str, rows: DataFrame, versions: Iterable[int]) -> DataFrame:
+        """Swap what the listed commits wrote for ``rows``; all other files stay as they are."""
+        replaced = tuple(map(_folder_prefix, versions))
+        kept = [folder for folder in self.tables[table].folders if not folder.startswith(replaced)]
+        return self._extend(table, rows, kept)
+
     def commit(self) -> Snapshot:
         """Show all changes to readers at once."""
         tables = {name: table._asdict() for name, table in sorted(self.tables.items())}
@@ -188,7 +198,7 @@ class Draft(Snapshot):
         if table in self._written:
             raise ValueError(f"{table} was already written in this commit")
         self._written.add(table)
-        prefix = f"{_WRITTEN_IN}=v{self.version:0{_VERSION_DIGITS}}-{self._run_name or ''}-"
+        prefix = f"{_folder_prefix(self.version)}{self._run_name or ''}-"
         folder = self._finished_folder(table, prefix)
         if folder is None:
             folder = prefix + uuid4().hex[:12]

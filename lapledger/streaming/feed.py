@@ -15,7 +15,8 @@ from lapledger.analytics.weekends import DRIVER_WEEKEND, first_delivered
 from lapledger.domain import DRIVER_NAME, FORM_RACES, QUALIFYING, RACE, SCORING_CODES
 from lapledger.functions.numbers import or_zero, rounded_mean
 from lapledger.functions.racing import places_between
-from lapledger.operators.keyed import join_summary, last_per_key, top_per_key
+from lapledger.operators.joins import join_summary, narrowed
+from lapledger.operators.keyed import last_per_key, top_per_key
 from lapledger.operators.measures import previous
 from lapledger.operators.ordered import scan
 from lapledger.plans.corrections import OUTCOME_COLUMNS, side_by_side
@@ -34,20 +35,24 @@ _RACE_POINTS = "race_point_versions"
 _OUTCOMES = "outcome_versions"
 
 
-def stage_results(raw: DataFrame) -> StreamJob:
-    """Append staged rows to ``STAGED_TABLE``, each ``ingest_seq`` once.
+def _append_unseen(draft: Draft, table: str, rows: DataFrame, key: list[str]) -> None:
+    if table in draft:
+        rows = rows.join(narrowed(draft[table].select(key), rows, key), key, "left_anti")
+    draft.append(table, rows)
 
-    Only the stored numbers within a batch's range are checked, so Parquet's statistics skip the
-    files of earlier batches as long as the feed arrives roughly in order.
-    """
+
+def _append_to_history(draft: Draft, table: str, batch: DataFrame, key: list[str]) -> DataFrame:
+    """Append a batch, and return all rows so far of the keys it touches, with their version."""
+    touched = draft.append(table, batch).select(key).distinct()
+    history = narrowed(draft.with_version(table), touched, key)
+    return join_summary(history, touched, key, "left_semi")
+
+
+def stage_results(raw: DataFrame) -> StreamJob:
+    """Append staged rows to ``STAGED_TABLE``, each ``ingest_seq`` once."""
 
     def write(draft: Draft, batch: DataFrame) -> None:
-        fresh = batch.distinct()
-        if STAGED_TABLE in draft:
-            lowest, highest = batch.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
-            nearby = draft[STAGED_TABLE].where(F.col("ingest_seq").between(lowest, highest))
-            fresh = fresh.join(nearby, "ingest_seq", "left_anti")
-        draft.append(STAGED_TABLE, stage_session_results(fresh))
+        _append_unseen(draft, STAGED_TABLE, stage_session_results(batch.distinct()), ["ingest_seq"])
 
     return StreamJob(raw, write)
 
@@ -82,9 +87,7 @@ def driver_form(raw: DataFrame) -> StreamJob:
     """Keep ``DRIVER_FORM`` current, reworking only the driver seasons that a batch touches."""
 
     def write(draft: Draft, batch: DataFrame) -> None:
-        arrived = draft.append(_RACE_POINTS, batch)
-        touched = arrived.select(DRIVER_FORM.key).distinct()
-        history = join_summary(draft[_RACE_POINTS], touched, DRIVER_FORM.key, "left_semi")
+        history = _append_to_history(draft, _RACE_POINTS, batch, DRIVER_FORM.key)
         DRIVER_FORM.upsert(draft, season_form(history))
 
     points = or_zero(F.col("points_scored")).alias("points")
@@ -99,9 +102,8 @@ def correction_alerts(raw: DataFrame) -> StreamJob:
     """
 
     def write(draft: Draft, batch: DataFrame) -> None:
-        touched = draft.append(_OUTCOMES, batch).select(FEED_RESULT_KEY).distinct()
         deliveries = (
-            join_summary(draft.with_version(_OUTCOMES), touched, FEED_RESULT_KEY, "left_semi")
+            _append_to_history(draft, _OUTCOMES, batch, FEED_RESULT_KEY)
             .groupBy(*batch.columns)
             .agg((F.min("version") == draft.version).alias("just_arrived"))
             .withColumn("new", F.struct(*OUTCOME_COLUMNS))
@@ -143,8 +145,6 @@ def qualifying_race_pairs(raw: DataFrame) -> StreamJob:
     )
 
     def write(draft: Draft, batch: DataFrame) -> None:
-        if PAIRS_TABLE in draft:
-            batch = batch.join(draft[PAIRS_TABLE], DRIVER_WEEKEND, "left_anti")
-        draft.append(PAIRS_TABLE, batch)
+        _append_unseen(draft, PAIRS_TABLE, batch, DRIVER_WEEKEND)
 
     return StreamJob(pairs, write, "update")

@@ -93,8 +93,10 @@ STATEMENTS = {
     streaming.stream_price_bars: streaming_sql.PRICE_BARS,
 }
 
-# The queries whose plan changes when a group outgrows a task.
-SPLITTING_QUERIES = [
+# The queries whose plan changes when tables are large or a group outgrows a task.
+SIZE_AWARE_QUERIES = [
+    plans.load_restart_after_stop,
+    plans.refresh_fact_incremental,
     plans.driver_recent_form,
     plans.constructor_consistency,
     plans.constructor_round_marks,
@@ -111,6 +113,7 @@ SPLITTING_QUERIES = [
     analytics.price_reaction_to_results,
     fantasy.value_frontier,
     streaming.stream_correction_alerts,
+    streaming.stream_qualifying_race_pairs,
 ]
 
 ENTITY_LOADS = {
@@ -128,8 +131,8 @@ def test_query_equals_its_statement(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
 
 
-@pytest.mark.parametrize("query", SPLITTING_QUERIES)
-def test_splitting_hot_groups_changes_nothing(spark, awkward_dir, tiny_tasks, query):
+@pytest.mark.parametrize("query", SIZE_AWARE_QUERIES)
+def test_the_plan_for_huge_tables_gives_the_same_rows(spark, awkward_dir, tiny_tasks, query):
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, STATEMENTS[query])
 
 

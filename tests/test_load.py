@@ -85,6 +85,16 @@ def test_loads_keep_stored_rows_adopt_no_orphans_and_repeat_without_effect(
     assert tuples(foreign_key_audit(twice), *orphans) == tuples(foreign_key_audit(before), *orphans)
 
 
+def test_a_small_batch_against_a_large_store_loads_the_same_rows(spark, awkward_dir, monkeypatch):
+    def only_scratch_is_small(rows) -> bool:
+        return not any("written_in=" in path for path in rows.inputFiles())
+
+    for module in ("lapledger.plans.load", "lapledger.operators.joins"):
+        monkeypatch.setattr(f"{module}.is_small", only_scratch_is_small)
+    counts = queries.load_normalized_store(spark, awkward_dir)
+    assert_matches_sql(counts, awkward_dir, sql.LOAD_COUNTS)
+
+
 def test_a_crashed_load_is_invisible_and_its_restart_keeps_finished_tables(
     store, feed, lookups, monkeypatch
 ):
@@ -102,6 +112,14 @@ def test_a_crashed_load_is_invisible_and_its_restart_keeps_finished_tables(
     assert store.unused_folders() == []
 
 
+def test_the_id_of_a_deleted_driver_is_not_given_again(store, feed, lookups):
+    first = load(store, feed(feed_row(1)), lookups, ["drivers"])["drivers"]
+    load(store, feed(), lookups, ["drivers"])
+    store.write("drivers", first.limit(0))
+    again = load(store, feed(feed_row(1)), lookups, ["drivers"])["drivers"]
+    assert again.first().driver_id > first.first().driver_id
+
+
 def test_a_second_merge_of_corrections_changes_nothing(spark, store, awkward_dir):
     source = SourceFolder(spark, awkward_dir)
     store.copy_from(source, NORMALIZED_TABLES)

@@ -16,6 +16,7 @@ from lapledger.operators import keyed, measures, ordered
 from lapledger.operators.asof import as_of_join
 from lapledger.operators.components import with_component
 from lapledger.operators.fixed_point import solve_fixed_point
+from lapledger.operators.joins import narrowed
 from lapledger.operators.knapsack import best_subset
 from lapledger.operators.neighbours import nearest_cheaper
 from lapledger.operators.statistics import box_stats, linear_trend
@@ -40,6 +41,13 @@ def test_the_first_row_of_a_key_keeps_its_nulls(table):
     assert_rows(keyed.first_per_key(rows, ["k"], "seq"), [(None, 1, None), (7, 3, "c")])
 
 
+def test_narrowing_keeps_the_rows_of_a_batch_including_null_keys(spark, table):
+    stored = spark.createDataFrame([(n, "a") for n in [*range(50), None]], "n int, s string")
+    batch = table([(3, "a"), (3, "a"), (9, "a"), (20, "b"), (None, "a")], "n int, s string")
+    assert_rows(narrowed(stored, batch, ["n", "s"]), [(3, "a"), (9, "a"), (None, "a")])
+    assert narrowed(stored, batch.limit(0), ["n"]).isEmpty()
+
+
 def test_ids_are_unique_and_independent_of_partitioning(spark):
     keys = spark.range(3 * keyed.ID_LANES).toDF("k")
     one, other = (keyed.assign_ids(keys.repartition(n), ["k"], "id", 100) for n in (2, 7))

@@ -56,6 +56,16 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, store):
     assert kept < set(store["a"].inputFiles())
 
 
+def test_replacing_one_commit_keeps_the_rows_of_the_others(spark, store):
+    for number in (1, 2):
+        draft = store.begin()
+        draft.append("a", spark.range(number, number + 1))
+        draft.commit()
+    draft = store.begin()
+    draft.replace_versions("a", spark.range(9, 10), [2])
+    assert_rows(draft.commit().with_version("a"), [(1, 1), (9, 3)])
+
+
 def test_compaction_keeps_the_rows_in_fewer_files(spark, store):
     for number in range(3):
         draft = store.begin()
