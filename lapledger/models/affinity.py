@@ -33,6 +33,8 @@ MAX_CIRCUITS = 2000
 _RACE_NOISE = 8.0
 # A covariance is pulled towards zero as if by this many more pairs of results.
 _EVIDENCE = 50
+# However often one driver has raced at a circuit, they weigh less than this many races there.
+_MOST_WEIGHT = 20
 
 
 def driver_circuit_affinity(
@@ -100,6 +102,7 @@ def _circuit_traits(records: DataFrame, circuit_ids: list[int]) -> np.ndarray:
         totals = np.zeros((2, size, size))
         for batch in batches:
             matrices = _as_matrices(batch, circuit_ids)
+            matrices /= 1 + matrices[0] / _MOST_WEIGHT
             totals += matrices.transpose(0, 2, 1) @ matrices
         pairs, product = totals.reshape(2, size * size)
         yield pd.DataFrame({"cell": np.arange(size * size), "pairs": pairs, "product": product})

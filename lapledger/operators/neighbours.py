@@ -44,7 +44,7 @@ def nearest_cheaper(
 
     def join_cells(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
         """Spark's size estimate overlooks the rows per level and would broadcast them."""
-        return left.join(right.select(*key, *on, "match").hint("shuffle_hash"), [*key, *on])
+        return left.join(right.select(*key, *on, "match").hint("merge"), [*key, *on])
 
     def cheapest_per_cell(rows: DataFrame) -> DataFrame:
         order = [f"match.{cost}", f"match.{item}"]

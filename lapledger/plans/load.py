@@ -132,18 +132,9 @@ def write_load(
     raw = conform(raw, RAW_TABLE)
     if QUARANTINE in tables and QUARANTINE in draft:
         raw = raw.unionByName(draft[QUARANTINE].drop("reason"))
-    feed = Feed.of(raw, lookups, rules)
 
     with scratch_scope(spark):
-        groundwork = {
-            summary: partial(materialize, getattr(feed, summary))
-            for table in tables
-            for summary in STEPS[table].summaries
-        }
-        groundwork["used_ids"] = partial(note_highest_ids, draft)
-        prepared = run_together(spark, lambda name: groundwork[name](), groundwork)
-        used_ids = prepared.pop("used_ids")
-        feed = replace(feed, **prepared)
+        feed, used_ids = _prepare(draft, Feed.of(raw, lookups, rules), tables)
         excerpts = _excerpts(feed, draft, tables)
         stored = ChainMap(excerpts, draft)
 
@@ -158,6 +149,19 @@ def write_load(
         run_together(spark, load_table, tables, after=lambda table: STEPS[table].parents)
 
 
+def _prepare(draft: Draft, feed: Feed, tables: Collection[str]) -> tuple[Feed, dict[str, int]]:
+    """Write down the summaries that these tables need, and meanwhile find the ids in use."""
+    jobs = {
+        summary: partial(materialize, getattr(feed, summary))
+        for table in tables
+        for summary in STEPS[table].summaries
+    }
+    jobs["used_ids"] = partial(_note_highest_ids, draft)
+    done = run_together(draft.store.spark, lambda name: jobs[name](), jobs)
+    used_ids = done.pop("used_ids")
+    return replace(feed, **done), used_ids
+
+
 def _new_rows(table: str, feed: Feed, stored: Mapping[str, DataFrame], used_id: int) -> DataFrame:
     step = STEPS[table]
     rows = step.offered(feed, stored)
@@ -184,7 +188,7 @@ def _excerpts(feed: Feed, stored: Snapshot, tables: Collection[str]) -> dict[str
     return excerpts
 
 
-def note_highest_ids(draft: Draft) -> dict[str, int]:
+def _note_highest_ids(draft: Draft) -> dict[str, int]:
     """The highest id ever used for each table, which is also noted for the next load.
 
     Foreign keys count too: a new driver must not inherit the results of a deleted one. Only rows

@@ -108,9 +108,9 @@ def driver_recent_form(tables: Tables, length: int = FORM_RACES) -> DataFrame:
     return with_form(races, DRIVER_SEASON, "points_scored", length, result_drivers(tables))
 
 
-def constructor_races(results: DataFrame, *names: str) -> DataFrame:
-    """Race results combined per constructor and round, keeping the ``names`` of the constructor."""
-    return results.groupBy("constructor_id", *names, *WEEKEND_KEY, "weekend_name").agg(
+def constructor_races(results: DataFrame) -> DataFrame:
+    """Race results combined per constructor and round. Works on streams as well."""
+    return results.groupBy(*CONSTRUCTOR_RACE, "weekend_name").agg(
         F.sum("points_scored").alias("constructor_race_points"),
         F.min("finish_position").alias("best_finish"),
         F.count_if(retired()).alias("drivers_dnf"),

@@ -15,21 +15,24 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-DEFAULT_SETTINGS = {
-    # Let adaptive execution size every shuffle and split a skewed join wherever it finds one.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+_STARTUP_SETTINGS = {
+    # A load runs many small stages, and a stream runs them again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+# These apply unless the cluster or the caller has chosen otherwise.
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Split a skewed join even where that costs the next operator a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state has no watermark, so it has to be able to outgrow the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A load runs hundreds of small stages, and a stream runs them again for every batch.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -40,8 +43,12 @@ def build_session(
 ) -> SparkSession:
     """A session tuned for the library's jobs. Their results are the same on any other session."""
     builder = SparkSession.builder.appName(app_name)
-    builder = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager

@@ -13,6 +13,8 @@ from lapledger.functions.dates import period_start
 from lapledger.operators.keyed import newest
 from lapledger.plans.results import race_results
 from lapledger.plans.views import CONSTRUCTOR_RACE, constructor_races, with_constructor_names
+from lapledger.runtime.scratch import materialize
+from lapledger.sources.store import Draft
 from lapledger.sources.tables import Tables
 from lapledger.streaming.job import StreamJob
 from lapledger.streaming.upserts import KeyedTable
@@ -59,6 +61,10 @@ def constructor_performance(session_results: DataFrame, tables: Tables) -> Strea
     """Keep ``CONSTRUCTOR_PERFORMANCE`` equal to the batch view, in whatever order cars arrive."""
     calendar = {name: tables[name] for name in ("race_sessions", "race_weekends")}
     results = race_results({**calendar, "session_results": session_results})
-    named = with_constructor_names(results, tables["constructors"])
-    races = constructor_races(named, "constructor_name", "short_name")
-    return StreamJob(races, CONSTRUCTOR_PERFORMANCE.upsert, "update")
+
+    def write(draft: Draft, batch: DataFrame) -> None:
+        # Writing the batch down updates all of the state, whatever the join then skips.
+        named = with_constructor_names(materialize(batch), tables["constructors"])
+        CONSTRUCTOR_PERFORMANCE.upsert(draft, named)
+
+    return StreamJob(constructor_races(results), write, "update")

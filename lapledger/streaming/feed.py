@@ -87,7 +87,8 @@ def driver_form(raw: DataFrame) -> StreamJob:
     """Keep ``DRIVER_FORM`` current, reworking only the driver seasons that a batch touches."""
 
     def write(draft: Draft, batch: DataFrame) -> None:
-        history = _append_to_history(draft, _RACE_POINTS, batch, DRIVER_FORM.key)
+        newest = last_per_key(batch, DRIVER_WEEKEND, "ingest_seq")
+        history = _append_to_history(draft, _RACE_POINTS, newest, DRIVER_FORM.key)
         DRIVER_FORM.upsert(draft, season_form(history))
 
     points = or_zero(F.col("points_scored")).alias("points")

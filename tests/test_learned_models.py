@@ -7,49 +7,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lapledger.models import forecasts, pricing, profiles, queries
+from lapledger.models import forecasts, pricing, profiles, queries, sql
 from lapledger.models.artifacts import ModelRun
 from lapledger.plans.results import race_results
-from lapledger.plans.sql import DRIVER_VALUE, RACE_RESULTS
 from lapledger.plans.views import driver_value
 from lapledger.sources.tables import SourceFolder
 from tests.support import assert_matches_sql, run_sql, tuples
 
-FINISHES = f"""
-SELECT *, avg(finish_position) OVER (PARTITION BY driver_id, season_year) - finish_position AS gain
-FROM ({RACE_RESULTS}) SEMI JOIN circuits USING (circuit_id)
-WHERE outcome_status = 'finished' AND finish_position IS NOT NULL
-"""
-
 # Each model's rows without its estimate, and the range that the estimate must lie in.
 FRAMES = {
-    queries.predict_race_points: (
-        f"""SELECT session_id, driver_id, points_scored AS actual_points
-        FROM ({RACE_RESULTS}) WHERE season_year >= 2025""",
-        lambda points: 0 <= points < math.inf,
-    ),
-    queries.predict_dnf_risk: (
-        f"""SELECT session_id, driver_id, outcome_status = 'dnf' AS is_dnf
-        FROM ({RACE_RESULTS}) WHERE season_year >= 2025 AND outcome_status IS NOT NULL""",
-        lambda chance: 0 < chance < 1,
-    ),
-    queries.fair_price_model: (
-        f"""SELECT driver_id, max(season_year) AS last_season, current_price
-        FROM ({DRIVER_VALUE}) GROUP BY ALL""",
-        lambda price: 0 < price < math.inf,
-    ),
-    queries.driver_profile_clusters: (
-        f"""SELECT driver_id, season_year, avg_points_per_race, avg_position_change,
-                   dnfs / races_run AS dnf_rate
-        FROM ({DRIVER_VALUE}) WHERE races_run >= 5 AND avg_position_change IS NOT NULL""",
-        lambda cluster: cluster in range(4),
-    ),
-    queries.driver_circuit_affinity: (
-        f"""SELECT driver_id, c.circuit_id,
-                   count(*) FILTER (f.circuit_id = c.circuit_id) AS training_races
-        FROM ({FINISHES}) f, circuits c WHERE season_year < 2025 GROUP BY ALL""",
-        math.isfinite,
-    ),
+    queries.predict_race_points: (sql.FORECAST_RESULTS, lambda points: 0 <= points < math.inf),
+    queries.predict_dnf_risk: (sql.FORECAST_OUTCOMES, lambda chance: 0 < chance < 1),
+    queries.fair_price_model: (sql.DRIVERS_TO_PRICE, lambda price: 0 < price < math.inf),
+    queries.driver_profile_clusters: (sql.SEASON_PROFILES, lambda cluster: cluster in range(4)),
+    queries.driver_circuit_affinity: (sql.TRAINING_VISITS, math.isfinite),
 }
 
 
@@ -72,7 +43,7 @@ def test_every_row_gets_a_usable_estimate_on_odd_tables(spark, awkward_dir, quer
 def test_points_forecasts_beat_the_training_mean(spark, medium_dir, tmp_path):
     rows = queries.predict_race_points(spark, medium_dir, tmp_path).toPandas()
     actual = rows["actual_points"].astype(float)
-    past = run_sql(medium_dir, f"{RACE_RESULTS} AND season_year < 2025").to_pandas()
+    past = run_sql(medium_dir, sql.TRAINING_POINTS).to_pandas()
     error = rmse(actual - rows["predicted_points"])
     baseline = rmse(actual - past["points_scored"].astype(float).mean())
     assert error <= 0.88 * baseline
@@ -157,7 +128,8 @@ def test_profile_clusters_are_tight_ordered_and_repeatable(spark, medium_dir, tm
 
 def test_affinities_carry_over_to_later_seasons_and_new_circuits(spark, medium_dir, tmp_path):
     affinities = queries.driver_circuit_affinity(spark, medium_dir, tmp_path).toPandas()
-    later = run_sql(medium_dir, FINISHES).to_pandas().query("season_year >= 2025").merge(affinities)
+    gains = run_sql(medium_dir, sql.FINISH_GAINS).to_pandas()
+    later = gains.query("season_year >= 2025").merge(affinities)
     unvisited = later[later["training_races"] == 0]
     correlation = later["gain"].corr(later["expected_gain"])
     assert correlation >= 0.25
