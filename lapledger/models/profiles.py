@@ -28,22 +28,7 @@ def driver_profile_clusters(seasons: DataFrame, run: ModelRun, clusters: int = 4
         .withColumn("dnf_rate", share(F.col("dnfs"), F.col("races_run")))
         .select("driver_id", "season_year", *FEATURES)
     )
-    scale = profiles.agg(
-        F.count("*").alias("rows"),
-        *(F.array(F.avg(name).cast("double"), F.stddev_pop(name)).alias(name) for name in FEATURES),
-    ).first()
-    if not scale.rows:
-        run.save("centres", [])
-        return profiles.withColumn("cluster_id", F.lit(0))
-
-    point = [_standardized(name, *scale[name]) for name in FEATURES]
-    distances = F.array(
-        *(
-            sum((axis - at) ** 2 for axis, at in zip(point, centre))
-            for centre in _fit_centres(profiles, point, scale.rows, clusters)
-        )
-    )
-    grouped = profiles.withColumn("nearest", F.array_position(distances, F.array_min(distances)))
+    grouped = profiles.withColumn("nearest", _nearest_centre(profiles, clusters))
     centres = (
         grouped.groupBy("nearest")
         .agg(F.count("*").alias("rows"), *(F.avg(f).cast("double").alias(f) for f in FEATURES))
@@ -57,13 +42,29 @@ def driver_profile_clusters(seasons: DataFrame, run: ModelRun, clusters: int = 4
             for number, centre in enumerate(centres)
         ],
     )
-    number = F.array_position(F.lit([centre.nearest for centre in centres]), F.col("nearest")) - 1
+    ranking = F.lit([centre.nearest for centre in centres]).cast("array<bigint>")
+    number = F.array_position(ranking, F.col("nearest")) - 1
     return grouped.select(*profiles.columns, number.cast("int").alias("cluster_id"))
 
 
-def _standardized(feature: str, mean: float, deviation: float) -> Column:
-    mean, deviation = round(mean, PARAMETER_PLACES), round(deviation, PARAMETER_PLACES)
-    return (F.col(feature).cast("double") - mean) / deviation if deviation else F.lit(0.0)
+def _nearest_centre(profiles: DataFrame, clusters: int) -> Column:
+    """Fit the centres, and return the position of the one that is closest to a row."""
+    moments = (F.array(F.avg(name).cast("double"), F.stddev_pop(name)) for name in FEATURES)
+    rows, *scales = profiles.agg(F.count("*"), *moments).first()
+    point = [
+        (F.col(name).cast("double") - round(mean, PARAMETER_PLACES)) / spread
+        for name, (mean, deviation) in zip(FEATURES, scales)
+        if (spread := round(deviation or 0, PARAMETER_PLACES))
+    ]
+    if not point:
+        return F.lit(1)
+    distances = F.array(
+        *(
+            sum((axis - at) ** 2 for axis, at in zip(point, centre))
+            for centre in _fit_centres(profiles, point, rows, clusters)
+        )
+    )
+    return F.array_position(distances, F.array_min(distances))
 
 
 def _fit_centres(profiles: DataFrame, point: list[Column], rows: int, clusters: int) -> list[list]:

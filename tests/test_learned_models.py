@@ -12,7 +12,7 @@ from lapledger.models.artifacts import ModelRun
 from lapledger.plans.results import race_results
 from lapledger.plans.views import driver_value
 from lapledger.sources.tables import SourceFolder
-from tests.support import assert_matches_sql, run_sql, tuples
+from tests.support import assert_matches_sql, assert_rows, run_sql, tuples
 
 # Each model's rows without its estimate, and the range that the estimate must lie in.
 FRAMES = {
@@ -126,6 +126,21 @@ def test_profile_clusters_are_tight_ordered_and_repeatable(spark, medium_dir, tm
     assert tuples(profiles.driver_profile_clusters(shuffled, ModelRun(spark))) == tuples(clustered)
 
 
+@pytest.mark.parametrize("kinds", [0, 1, 2, 3])
+def test_fewer_distinct_profiles_than_clusters(spark, kinds):
+    seasons = spark.range(2 * kinds).selectExpr(
+        "id AS driver_id",
+        "2025 AS season_year",
+        "5 AS races_run",
+        "10 - id div 2 AS avg_points_per_race",
+        "0.1 AS avg_position_change",
+        "1 AS dnfs",
+    )
+    clustered = profiles.driver_profile_clusters(seasons, ModelRun(spark))
+    expected = [(driver, driver // 2) for driver in range(2 * kinds)]
+    assert_rows(clustered.select("driver_id", "cluster_id"), expected)
+
+
 def test_affinities_carry_over_to_later_seasons_and_new_circuits(spark, medium_dir, tmp_path):
     affinities = queries.driver_circuit_affinity(spark, medium_dir, tmp_path).toPandas()
     gains = run_sql(medium_dir, sql.FINISH_GAINS).to_pandas()
