@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapledger.domain import RACE
 from lapledger.functions.numbers import or_zero
 from lapledger.operators.measures import running_max
-from lapledger.operators.ordered import with_rank
+from lapledger.operators.ordered import score_ranks
 from lapledger.runtime.scratch import materialize
 
 # Ties on points are broken by the number of race finishes in these places, in this order.
@@ -27,13 +27,16 @@ def driver_standings(results: DataFrame) -> DataFrame:
             for name, place in COUNTBACK.items()
         ),
     )
-    season = ["season_year"]
-    ranked = with_rank(
-        totals, season, ["total_points", *COUNTBACK], "standing", lead=running_max("total_points")
-    )
-    ranked = with_rank(ranked, season, ["race_points", *COUNTBACK], "race_only_standing")
+    totals, season = materialize(totals), ["season_year"]
+    overall, races_only = ["total_points", *COUNTBACK], ["race_points", *COUNTBACK]
+    standings = score_ranks(totals, season, overall, "standing", lead=running_max("total_points"))
+    race_standings = score_ranks(totals, season, races_only, "race_only_standing")
     behind = (F.col("lead") - F.col("total_points")).cast("decimal(15,2)")
-    return ranked.withColumn("points_behind", behind).drop("lead")
+    return (
+        totals.join(standings, season + overall)
+        .join(race_standings, season + races_only)
+        .select(*totals.columns, "standing", "race_only_standing", behind.alias("points_behind"))
+    )
 
 
 def constructor_standings(results: DataFrame) -> DataFrame:
@@ -69,6 +72,9 @@ def constructor_standings(results: DataFrame) -> DataFrame:
             "season_points", F.sum("month_points").over(through_season).cast("decimal(15,2)")
         )
     )
-    ranked = with_rank(snapshots, ["season_year", "month_start"], ["season_points"], "standing")
+    month = ["season_year", "month_start"]
+    standings = score_ranks(snapshots, month, ["season_points"], "standing")
     gained = F.lag("standing").over(through_season) - F.col("standing")
-    return ranked.withColumn("places_gained", gained)
+    return snapshots.join(standings, [*month, "season_points"]).select(
+        *snapshots.columns, "standing", gained.alias("places_gained")
+    )

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import exact_ratio, share
 from lapledger.operators.keyed import top_per_key
-from lapledger.operators.measures import running_max
 from lapledger.operators.neighbours import nearest_cheaper
-from lapledger.operators.ordered import scan
+from lapledger.runtime.scratch import materialize
 
 POINTS_FOR_A_WIN = 25
 
@@ -40,13 +39,19 @@ def top_value_picks(driver_value: DataFrame, picks: int = 10, band_width: int =
 def value_frontier(driver_value: DataFrame) -> DataFrame:
     """Each driver against the best season that the same money or less could have bought.
 
-    In order of price, that best alternative is a running maximum, so no pairs are formed.
+    That best alternative is a running maximum over the best driver at each price. So no pairs are
+    formed, and the window is bounded by the number of possible prices.
     """
     points, price = F.col("total_points"), F.col("current_price")
-    drivers = on_sale(driver_value).select("season_year", "driver_id", price, points)
+    drivers = materialize(on_sale(driver_value).select("season_year", "driver_id", price, points))
     appeal = F.struct(points, -price, F.bitwise_not("driver_id"), price, "driver_id")
-    by_price = [price, -points, "driver_id"]
-    compared = scan(drivers, ["season_year"], by_price, best=running_max(appeal))
+    offer = ["season_year", "current_price"]
+    best_offers = (
+        drivers.groupBy(*offer)
+        .agg(F.max(appeal).alias("best"))
+        .withColumn("best", F.max("best").over(Window.partitionBy("season_year").orderBy(price)))
+    )
+    compared = drivers.join(best_offers, offer)
     forgone = (F.col("best.total_points") - points).cast("decimal(15,2)")
     return compared.select(
         *drivers.columns,

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.measures import Measure, previous, running_total
 from lapledger.runtime.scratch import materialize
-from lapledger.runtime.sizing import MAX_TASKS, groups_fit, is_small, max_task_rows
+from lapledger.runtime.sizing import MAX_TASKS, groups_fit, is_small, max_task_rows, task_count
 
 Order = Sequence[Column | str]
 
@@ -44,6 +44,7 @@ class OrderedGroups:
         whole = _scan_whole(self.whole, self.key, self.order, measures)
         if self.pieces is None:
             return replace(self, whole=whole)
+        # The cuts come from a sample. Writing the pieces down keeps a retry from moving them.
         pieces = _scan_pieces(materialize(self.pieces), self.key, self.order, measures)
         return replace(self, whole=whole, pieces=pieces)
 
@@ -65,14 +66,15 @@ def ordered_groups(
 ) -> OrderedGroups:
     """Prepare rows for ordered scans; an empty key makes the whole table one group.
 
-    ``order`` ascends with nulls first; negate a number to descend. Unless the groups are known to
-    fit, this writes the rows to scratch space and counts them. Those above the task limit are
-    range-partitioned into pieces, which each scan writes down first so that a retried task
-    cannot move a row to another piece.
+    ``order`` ascends with nulls first; negate a number to descend. A whole table is always cut
+    into pieces. Otherwise, unless the groups are known to fit, this writes the rows to scratch
+    space, counts them and cuts the groups above the task limit.
     """
     key = list(key)
     if not key:
-        rows, key = rows.withColumn(_WHOLE_TABLE, F.lit(0)), [_WHOLE_TABLE]
+        rows = rows.withColumn(_WHOLE_TABLE, F.lit(0))
+        pieces = _as_pieces(rows.repartitionByRange(*order))
+        return OrderedGroups([_WHOLE_TABLE], order, rows.limit(0), pieces)
     if is_small(rows) if bound is None else groups_fit(bound):
         return OrderedGroups(key, order, rows)
 
@@ -84,12 +86,8 @@ def ordered_groups(
     if not large_rows:
         return OrderedGroups(key, order, rows)
 
-    piece_count = max(2 * large_rows // limit, rows.sparkSession.sparkContext.defaultParallelism)
-    pieces = (
-        rows.join(large, key, "left_semi")
-        .repartitionByRange(min(piece_count, MAX_TASKS), *key, *order)
-        .withColumn(_PIECE, F.spark_partition_id())
-    )
+    count = min(max(2 * large_rows // limit, task_count(large)), MAX_TASKS)
+    pieces = _as_pieces(rows.join(large, key, "left_semi").repartitionByRange(count, *key, *order))
     whole = rows.join(large, key, "left_anti").select(rows.columns)
     return OrderedGroups(key, order, whole, pieces)
 
@@ -128,23 +126,20 @@ def scan_sequence(
     return scanned.select(*rows.columns, *measures)
 
 
-def with_rank(
+def score_ranks(
     rows: DataFrame, key: Sequence[str], scores: Sequence[str], name: str, /, **measures: Measure
 ) -> DataFrame:
-    """Rank rows by non-null scores, highest first; ties share a rank and leave a gap after it.
+    """The rank of each distinct combination of non-null scores, to be joined back to the rows.
 
-    Ties are counted before anything is sorted, so a crowd with one score is a single row. Any
-    further ``measures`` may therefore only read the scores.
+    The highest comes first, and ties share a rank and leave a gap after it. They are counted
+    before anything is sorted, so a crowd with one score is a single row. Further ``measures``
+    may read the scores.
     """
-    order = [-F.col(score) for score in scores]
-    if is_small(rows):
-        ranked = rows.withColumn(name, F.rank().over(_window(key, order, False)).cast("bigint"))
-        return _scan_whole(ranked, key, order, measures)
-    rows = materialize(rows)
     ties = rows.groupBy(*key, *scores).agg(F.count("*").alias("_tied"))
+    order = [-F.col(score) for score in scores]
     counted = scan(ties, key, order, _up_to=running_total("_tied"), **measures)
-    ranks = counted.withColumn(name, F.col("_up_to") - F.col("_tied") + 1)
-    return rows.join(ranks, [*key, *scores]).select(*rows.columns, name, *measures)
+    rank = F.col("_up_to") - F.col("_tied") + 1
+    return counted.select(*key, *scores, rank.alias(name), *measures)
 
 
 def with_runs(groups: OrderedGroups, column: str, name: str) -> DataFrame:
@@ -161,6 +156,10 @@ def list_position(column: str, values: Sequence) -> Column:
     return F.when(place > 0, place).otherwise(len(values) + 1)
 
 
+def _as_pieces(ranges: DataFrame) -> DataFrame:
+    return ranges.withColumn(_PIECE, F.spark_partition_id())
+
+
 def _window(key: Sequence[str], order: Order, backwards: bool) -> WindowSpec:
     columns = [F.col(column) if isinstance(column, str) else column for column in order]
     return Window.partitionBy(*key).orderBy(*(c.desc() if backwards else c for c in columns))

@@ -111,7 +111,6 @@ SIZE_AWARE_QUERIES = [
     analytics.driver_price_history,
     analytics.value_at_race_time,
     analytics.price_reaction_to_results,
-    fantasy.value_frontier,
     streaming.stream_correction_alerts,
     streaming.stream_qualifying_race_pairs,
 ]

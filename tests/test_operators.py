@@ -104,9 +104,16 @@ def test_a_hot_group_is_spread_over_many_pieces(spark, tiny_tasks):
     assert groups.pieces.groupBy("_piece").count().agg(F.max("count")).first()[0] <= 9
 
 
+def test_a_whole_table_is_numbered_across_pieces(table):
+    rows = table([(n,) for n in range(100)], "n int")
+    numbered = ordered.scan(rows, [], [-F.col("n")], place=measures.row_number())
+    assert_rows(numbered, [(n, 100 - n) for n in range(100)])
+
+
 def test_ranks_leave_gaps_after_a_crowd_of_ties(table, either_plan):
     scores = [9, 7, 7, *[0] * 40, -1, *range(20, 35)]
-    ranked = ordered.with_rank(table([(1, s) for s in scores], "k int, s int"), ["k"], ["s"], "r")
+    rows = table([(1, s) for s in scores], "k int, s int")
+    ranked = rows.join(ordered.score_ranks(rows, ["k"], ["s"], "r"), ["k", "s"])
     assert_rows(ranked, [(1, s, 1 + sum(other > s for other in scores)) for s in scores])
 
 
