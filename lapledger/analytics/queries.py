@@ -49,7 +49,7 @@ def form_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teammates compared over each season."""
-    return teammates.teammate_head_to_head(race_results(SourceFolder(spark, data_dir)))
+    return teammates.teammate_head_to_head(SourceFolder(spark, data_dir))
 
 
 def teammate_networks(spark: SparkSession, data_dir: str) -> DataFrame:

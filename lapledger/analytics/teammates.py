@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from math import isqrt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import or_zero
 from lapledger.operators.components import with_component
-from lapledger.operators.joins import join_summary
+from lapledger.operators.joins import join_summary, member_pairs
+from lapledger.plans.results import race_results
 from lapledger.runtime.scratch import materialize
-from lapledger.runtime.sizing import max_task_rows
+from lapledger.runtime.sizing import max_paired_rows
+from lapledger.sources.tables import Tables
 
 CREW = ["session_id", "constructor_id"]
 
@@ -19,7 +19,7 @@ CREW = ["session_id", "constructor_id"]
 _BEHIND_THE_GRID = 2**15
 
 
-def teammate_head_to_head(results: DataFrame) -> DataFrame:
+def teammate_head_to_head(tables: Tables) -> DataFrame:
     """For each season's pair of teammates: who started ahead, finished ahead and scored more.
 
     The pairs are the report itself. They are formed per race and constructor, never per
@@ -32,17 +32,15 @@ def teammate_head_to_head(results: DataFrame) -> DataFrame:
         F.col("finish_position").alias("finished"),
         F.when(start == 0, _BEHIND_THE_GRID).otherwise(start).alias("started"),
     )
-    crew = ["season_year", *CREW]
-    cars = results.select(*crew, car)
+    cars = race_results(tables).withColumn("car", car)
+    fields = tables["session_results"].select("session_id")
 
     def ahead(event: str, one: str, other: str) -> Column:
         is_ahead = F.col(f"{one}.{event}") < F.col(f"{other}.{event}")
         return F.count_if(is_ahead).alias(f"{one}_{event}_ahead")
 
     return (
-        cars.toDF(*crew, "a")
-        .join(cars.toDF(*crew, "b"), crew)
-        .where(F.col("a.driver_id") < F.col("b.driver_id"))
+        member_pairs(cars, ["season_year", *CREW], "car", bound=fields)
         .groupBy(
             "season_year",
             "constructor_id",
@@ -106,7 +104,7 @@ def _teammate_counts(seats: DataFrame) -> DataFrame:
     A crowd is a crew whose pairs would overload a task. Drivers who sit in the same crowds meet
     the same people there, so those people are counted once for the whole set of drivers.
     """
-    is_crowd = F.col("crew_size") > max(isqrt(max_task_rows(seats.sparkSession)), 2)
+    is_crowd = F.col("crew_size") > max_paired_rows(seats.sparkSession)
     ordinary = seats.where(~is_crowd).select("crew", "driver_id")
     met = ordinary.join(ordinary.toDF("crew", "other_id"), "crew").drop("crew").distinct()
     if seats.where(is_crowd).isEmpty():

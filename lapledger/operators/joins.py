@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from lapledger.runtime.scratch import materialize
-from lapledger.runtime.sizing import is_small, unshuffled_if_tiny
+from lapledger.runtime.sizing import (
+    is_small,
+    largest_group,
+    max_paired_rows,
+    task_count,
+    unshuffled_if_tiny,
+)
 
 
 def join_summary(
@@ -62,3 +68,26 @@ def narrowed(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFram
             lowest, highest = keys.agg(F.min(value), F.max(value)).first()
             table = table.where(value.between(lowest, highest) | value.isNull())
     return materialize(join_null_safe(table, keys, key, "left_semi")) if is_small(keys) else table
+
+
+def member_pairs(rows: DataFrame, key: Sequence[str], member: str, bound: DataFrame) -> DataFrame:
+    """The key with members ``a`` below ``b``, for a report whose rows are the pairs themselves.
+
+    A crowded group is salted: each slice of it meets the whole group in a task of its own.
+    ``bound`` is a cheap table of keys whose groups are at least as large as those of ``rows``.
+    """
+    key, slice_size = list(key), max_paired_rows(rows.sparkSession)
+    left = right = rows.select(*key, member)
+    on = key
+    if largest_group(bound) > slice_size:
+        sizes = rows.groupBy(*key).agg(F.ceil(F.count("*") / slice_size).alias("_slices"))
+        sized, slices = join_summary(left, sizes, key), F.col("_slices")
+        own, every = F.pmod(F.hash(member), slices), F.explode(F.sequence(F.lit(0), slices - 1))
+        on = [*key, "_slice"]
+        left, right = (
+            sized.select(*key, member, salt.alias("_slice")).repartition(task_count(rows), *on)
+            for salt in (own, every)
+        )
+        right = right.hint("merge")
+    pairs = left.withColumnRenamed(member, "a").join(right.withColumnRenamed(member, "b"), on)
+    return pairs.where(F.col("a") < F.col("b")).select(*key, "a", "b")

@@ -52,21 +52,20 @@ def duplicate_driver_candidates(drivers: DataFrame) -> DataFrame:
         .join(patterns.toDF("pattern", "other_name").hint("merge"), "pattern")
         .where(F.col("name") != F.col("other_name"))
         .where(F.levenshtein("name", "other_name", 1) == 1)
-        .select("name", "other_name", F.lit(1).alias("edit_distance"))
+        .select("name", "other_name")
         .distinct()
+        .join(named.toDF("name", "a"), "name")
+        .join(named.toDF("other_name", "b"), "other_name")
+        .where(F.col("a") < F.col("b"))
+        .select("a", "b", F.lit(1).alias("edit_distance"))
     )
-    close = one_edit_apart.union(names.select("name", "name", F.lit(0)))
+    namesakes = member_pairs(named, ["name"], "driver", bound=named.select("name"))
     same_nationality = F.col("a.nationality_country_id") == F.col("b.nationality_country_id")
-    return (
-        close.join(named.toDF("name", "a"), "name")
-        .join(named.toDF("other_name", "b"), "other_name")
-        .where(F.col("a.driver_id") < F.col("b.driver_id"))
-        .select(
-            F.col("a.driver_id").alias("driver_id_a"),
-            F.col("b.driver_id").alias("driver_id_b"),
-            "edit_distance",
-            F.coalesce(same_nationality, F.lit(False)).alias("same_nationality"),
-        )
+    return one_edit_apart.union(namesakes.select("a", "b", F.lit(0))).select(
+        F.col("a.driver_id").alias("driver_id_a"),
+        F.col("b.driver_id").alias("driver_id_b"),
+        "edit_distance",
+        F.coalesce(same_nationality, F.lit(False)).alias("same_nationality"),
     )
 
 

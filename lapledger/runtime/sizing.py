@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS_SETTING = "spark.lapledger.maxTaskRows"
@@ -19,6 +21,11 @@ def max_task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def max_paired_rows(spark: SparkSession) -> int:
+    """The size of the largest group whose pairs still fit into a task."""
+    return max(isqrt(max_task_rows(spark)), 2)
+
+
 def source_bytes(rows: DataFrame) -> int:
     """Total size of what ``rows`` reads, without running a job. An unknown size counts as huge."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -30,12 +37,14 @@ def is_small(rows: DataFrame) -> bool:
     return source_bytes(rows) <= _FILE_BYTES_PER_HOT_ROW * max_task_rows(rows.sparkSession)
 
 
+def largest_group(keys: DataFrame) -> int:
+    """How often the most frequent row of ``keys`` occurs. Runs a job."""
+    return keys.groupBy(*keys.columns).count().groupBy().max("count").first()[0] or 0
+
+
 def groups_fit(keys: DataFrame) -> bool:
-    """Whether no row of ``keys`` repeats more often than a task may hold. May run a count."""
-    if is_small(keys):
-        return True
-    largest = keys.groupBy(*keys.columns).count().groupBy().max("count").first()[0]
-    return (largest or 0) <= max_task_rows(keys.sparkSession)
+    """Whether no row of ``keys`` repeats more often than a task may hold."""
+    return is_small(keys) or largest_group(keys) <= max_task_rows(keys.sparkSession)
 
 
 def unshuffled_if_tiny(scan: DataFrame) -> DataFrame:

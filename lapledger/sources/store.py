@@ -120,14 +120,12 @@ class Snapshot:
         return table in self.tables
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table not in self:
-            raise KeyError(f"{self.store.root} holds no table {table}")
-        return self._read(table, self.tables[table])
+        return self._read(table, self._stored(table))
 
     def with_version(self, table: str) -> DataFrame:
         """The table with the ``version`` of the commit that wrote each row."""
         version = f"CAST(substr({_WRITTEN_IN}, 2, {_VERSION_DIGITS}) AS BIGINT) AS version"
-        return self._read(table, self.tables[table], version)
+        return self._read(table, self._stored(table), version)
 
     def with_new_flag(self, earlier: Snapshot, table: str) -> DataFrame:
         """The table with ``is_new`` set on the rows written after an earlier snapshot."""
@@ -138,6 +136,11 @@ class Snapshot:
         """The rows written after an earlier snapshot. Older folders are not opened."""
         return self.with_new_flag(earlier, table).where("is_new").drop("is_new")
 
+    def _stored(self, table: str) -> StoredTable:
+        if table not in self:
+            raise KeyError(f"{self.store.root} holds no table {table}")
+        return self.tables[table]
+
     def _read(self, table: str, stored: StoredTable, *extra: str) -> DataFrame:
         base = f"{self.store.root}/{table}"
         schema = StructType.fromJson(stored.schema)

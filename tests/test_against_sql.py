@@ -107,6 +107,7 @@ SIZE_AWARE_QUERIES = [
     analytics.driver_seat_stints,
     analytics.scoring_streaks,
     analytics.form_movers,
+    analytics.teammate_head_to_head,
     analytics.teammate_networks,
     analytics.driver_price_history,
     analytics.value_at_race_time,

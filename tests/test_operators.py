@@ -16,7 +16,7 @@ from lapledger.operators import keyed, measures, ordered
 from lapledger.operators.asof import as_of_join
 from lapledger.operators.components import with_component
 from lapledger.operators.fixed_point import solve_fixed_point
-from lapledger.operators.joins import narrowed
+from lapledger.operators.joins import member_pairs, narrowed
 from lapledger.operators.knapsack import best_subset
 from lapledger.operators.neighbours import nearest_cheaper
 from lapledger.operators.statistics import box_stats, linear_trend
@@ -48,6 +48,13 @@ def test_narrowing_keeps_the_rows_of_a_batch_including_null_keys(spark, table):
     assert narrowed(stored, batch.limit(0), ["n"]).isEmpty()
 
 
+def test_pairs_of_a_crowded_group_come_once_each(table, either_plan):
+    groups = {"crowd": range(30), "duo": range(2), "single": range(1)}
+    rows = table([(k, m) for k, members in groups.items() for m in members], "k string, m int")
+    expected = [(k, *pair) for k, members in groups.items() for pair in combinations(members, 2)]
+    assert_rows(member_pairs(rows, ["k"], "m", rows.select("k")), expected)
+
+
 def test_ids_are_unique_and_independent_of_partitioning(spark):
     keys = spark.range(3 * keyed.ID_LANES).toDF("k")
     one, other = (keyed.assign_ids(keys.repartition(n), ["k"], "id", 100) for n in (2, 7))
