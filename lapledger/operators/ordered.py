@@ -75,7 +75,8 @@ def ordered_groups(
         rows = rows.withColumn(_WHOLE_TABLE, F.lit(0))
         pieces = _as_pieces(rows.repartitionByRange(*order))
         return OrderedGroups([_WHOLE_TABLE], order, rows.limit(0), pieces)
-    if is_small(rows) if bound is None else groups_fit(bound):
+    known_to_fit = is_small(rows) if bound is None else groups_fit(bound)
+    if known_to_fit:
         return OrderedGroups(key, order, rows)
 
     limit = max_task_rows(rows.sparkSession)

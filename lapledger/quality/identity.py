@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapledger.domain import DRIVER_NAME, WEEKEND_KEY
 from lapledger.functions.text import driver_name, is_meaningful, match_name
 from lapledger.operators.components import with_component
-from lapledger.operators.joins import join_summary, resolve_id
+from lapledger.operators.joins import join_summary, member_pairs, resolve_id
 from lapledger.operators.measures import previous, row_number
 from lapledger.operators.ordered import scan
 from lapledger.runtime.scratch import materialize
