@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.models.fields import with_field_counts
@@ -75,7 +75,7 @@ def _expected_beaten(race: np.ndarray, rating: np.ndarray) -> np.ndarray:
     is_new = np.r_[True, (np.diff(race[order]) != 0) | (np.diff(rating[order]) != 0)]
     level = np.empty_like(order)
     level[order] = is_new.cumsum() - 1
-    race, strength = race[order][is_new], 10 ** (rating[order][is_new] / RATING_SCALE)
+    race, rating = race[order][is_new], rating[order][is_new]
     drivers = np.bincount(level)
 
     expected = (drivers - 1) / 2
@@ -83,7 +83,8 @@ def _expected_beaten(race: np.ndarray, rating: np.ndarray) -> np.ndarray:
         meet = race[gap:] == race[:-gap]
         if not meet.any():
             break
-        stronger_wins = meet * strength[gap:] / (strength[gap:] + strength[:-gap])
+        lead = meet * (rating[gap:] - rating[:-gap])
+        stronger_wins = meet / (1 + 10 ** (-lead / RATING_SCALE))
         expected[gap:] += stronger_wins * drivers[:-gap]
         expected[:-gap] += (meet - stronger_wins) * drivers[gap:]
     return expected[level]
@@ -117,12 +118,14 @@ def _gains(rated: DataFrame) -> DataFrame:
     Both the score and its expectation include a tie of the driver with themselves.
     """
     field, block_count = F.col("field"), F.ceil(F.col("field") / _BLOCK_SIZE)
-    rated = rated.withColumn("strength", F.pow(10, F.col("rating") / RATING_SCALE))
     blocks = rated.groupBy("session_id", F.pmod(F.hash("driver_id"), block_count)).agg(
-        F.collect_list("strength").alias("rivals")
+        F.collect_list("rating").alias("rivals")
     )
-    own = F.col("strength")
-    expected = F.aggregate("rivals", F.lit(0.0), lambda total, rival: total + own / (own + rival))
+
+    def add_chance_against(total: Column, rival: Column) -> Column:
+        return total + 1 / (1 + F.pow(10, (rival - F.col("rating")) / RATING_SCALE))
+
+    expected = F.aggregate("rivals", F.lit(0.0), add_chance_against)
     score = (field + F.col("beat") - F.col("lost_to")) / 2
     gain = K_FACTOR * (score * F.size("rivals") / field - expected) / (field - 1)
     return rated.join(blocks, "session_id").select("driver_id", gain.alias("rating"))

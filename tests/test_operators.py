@@ -8,7 +8,7 @@ from random import Random
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -177,6 +177,7 @@ def test_fixed_point_of_a_cycle(table):
     assert_rows(solve_fixed_point(constants, "k", rotate), [(0, 8.0), (1, 4.0), (2, 2.0)])
 
 
+@settings(deadline=None, max_examples=500)
 @given(
     items=st.lists(
         st.tuples(st.integers(-3, 6), st.sampled_from([0, 2, 4, 5, 10, 40])), max_size=9

@@ -55,6 +55,19 @@ def test_elo_ratings(results):
     assert_rows(driver_elo_ratings(results), expected)
 
 
+def test_elo_survives_the_extreme_ratings_of_very_busy_drivers(spark, either_plan):
+    duels = 20_000
+    results = spark.range(2 * duels + 2).selectExpr(
+        "id div 2 AS session_id",
+        "id % 2 AS driver_id",
+        "id % 2 AS finish_position",
+        f"make_timestamp_ntz(2026, if(id < {2 * duels}, 1, 2), 1, 0, 0, 0) AS start_datetime",
+    )
+    high, low = 1500.0 + 16 * duels, 1500.0 - 16 * duels
+    expected = [(0, duels + 1, high, high), (1, duels + 1, low, 1500.0)]
+    assert_rows(driver_elo_ratings(results), expected)
+
+
 def test_dominance_scores(results):
     rows = finishers(results)
     index = {driver: i for i, driver in enumerate({row.driver_id for row in rows})}
