@@ -18,72 +18,72 @@ from lapledger.plans import star
 from lapledger.plans.extract import RAW_TABLE
 from lapledger.plans.results import race_results, scoring_results
 from lapledger.plans.views import constructor_performance
+from lapledger.sources.catalog import open_source
 from lapledger.sources.store import open_store
-from lapledger.sources.tables import SourceFolder
 
 
 def driver_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every season's drivers' table, with and without sprints."""
-    return standings.driver_standings(scoring_results(SourceFolder(spark, data_dir)))
+    return standings.driver_standings(scoring_results(open_source(spark, data_dir)))
 
 
 def constructor_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The constructors' table after every month."""
-    return standings.constructor_standings(scoring_results(SourceFolder(spark, data_dir)))
+    return standings.constructor_standings(scoring_results(open_source(spark, data_dir)))
 
 
 def driver_seat_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who drove for which constructor, and when."""
-    return careers.driver_seat_stints(SourceFolder(spark, data_dir))
+    return careers.driver_seat_stints(open_source(spark, data_dir))
 
 
 def scoring_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of races in and out of the points."""
-    return careers.scoring_streaks(SourceFolder(spark, data_dir))
+    return careers.scoring_streaks(open_source(spark, data_dir))
 
 
 def form_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is trending up or down."""
-    return careers.form_movers(SourceFolder(spark, data_dir))
+    return careers.form_movers(open_source(spark, data_dir))
 
 
 def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teammates compared over each season."""
-    return teammates.teammate_head_to_head(SourceFolder(spark, data_dir))
+    return teammates.teammate_head_to_head(open_source(spark, data_dir))
 
 
 def teammate_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers who can be compared through a chain of teammates."""
-    return teammates.teammate_networks(SourceFolder(spark, data_dir)["session_results"])
+    return teammates.teammate_networks(open_source(spark, data_dir)["session_results"])
 
 
 def driver_price_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rewrite the table of price validity periods."""
-    history = prices.driver_price_history(SourceFolder(spark, data_dir)["driver_price_changes"])
+    history = prices.driver_price_history(open_source(spark, data_dir)["driver_price_changes"])
     return open_store(spark, output_dir).write("driver_price_history", history)
 
 
 def value_at_race_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every race result at the price of its day."""
-    return prices.value_at_race_time(SourceFolder(spark, data_dir))
+    return prices.value_at_race_time(open_source(spark, data_dir))
 
 
 def price_reaction_to_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """How prices move in the week after a race."""
-    return prices.price_reaction_to_results(SourceFolder(spark, data_dir))
+    return prices.price_reaction_to_results(open_source(spark, data_dir))
 
 
 def grid_to_finish_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of each finish from each grid slot."""
-    source = SourceFolder(spark, data_dir)
+    source = open_source(spark, data_dir)
     return conditions.grid_to_finish_matrix(race_results(source), source["circuits"])
 
 
 def circuit_race_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What racing at each circuit is like."""
-    source = SourceFolder(spark, data_dir)
+    source = open_source(spark, data_dir)
     return conditions.circuit_race_profile(
         race_results(source), source["circuits"], source["drivers"]
     )
@@ -91,23 +91,23 @@ def circuit_race_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engine_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retirements by season and engine."""
-    source = SourceFolder(spark, data_dir)
+    source = open_source(spark, data_dir)
     return conditions.engine_reliability(race_results(source), source["constructor_seasons"])
 
 
 def qualifying_gap_to_pole(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best qualifying laps and their gaps to pole."""
-    return weekends.qualifying_gap_to_pole(SourceFolder(spark, data_dir)[RAW_TABLE])
+    return weekends.qualifying_gap_to_pole(open_source(spark, data_dir)[RAW_TABLE])
 
 
 def weekend_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's weekend on one row."""
-    return weekends.weekend_scorecard(SourceFolder(spark, data_dir)[RAW_TABLE])
+    return weekends.weekend_scorecard(open_source(spark, data_dir)[RAW_TABLE])
 
 
 def race_calendar_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which calendar days belong to a race weekend."""
-    source = SourceFolder(spark, data_dir)
+    source = open_source(spark, data_dir)
     return weekends.race_calendar_flags(source["race_weekends"], source["race_sessions"])
 
 
@@ -120,7 +120,7 @@ def race_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_points_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points and retirements by year, host country and nationality, with subtotals."""
-    source = SourceFolder(spark, data_dir)
+    source = open_source(spark, data_dir)
     return rollups.points_rollup(
         {
             "dim_date": star.dim_date(spark),
@@ -135,33 +135,33 @@ def approx_distinct_drivers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write a driver sketch per season and event, and estimate every level from those."""
-    sketches = rollups.driver_sketches(SourceFolder(spark, data_dir)[RAW_TABLE])
+    sketches = rollups.driver_sketches(open_source(spark, data_dir)[RAW_TABLE])
     written = open_store(spark, output_dir).write(rollups.SKETCH_TABLE, sketches)
     return rollups.distinct_drivers(written)
 
 
 def approx_constructor_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated all-time box plot per constructor."""
-    return rollups.constructor_quartiles(race_results(SourceFolder(spark, data_dir)))
+    return rollups.constructor_quartiles(open_source(spark, data_dir))
 
 
 def driver_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """A box plot of points per race for each driver and season."""
-    return consistency.driver_consistency(race_results(SourceFolder(spark, data_dir)))
+    return consistency.driver_consistency(race_results(open_source(spark, data_dir)))
 
 
 def constructor_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running season points and five-race averages of constructors."""
-    performance = constructor_performance(SourceFolder(spark, data_dir))
+    performance = constructor_performance(open_source(spark, data_dir))
     return consistency.constructor_recent_form(performance)
 
 
 def constructor_all_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Constructors ranked by their points over all seasons."""
-    performance = constructor_performance(SourceFolder(spark, data_dir))
+    performance = constructor_performance(open_source(spark, data_dir))
     return consistency.constructor_all_time_table(performance)
 
 
 def grid_finish_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much a grid slot is worth at each circuit, season by season."""
-    return consistency.grid_finish_trend(race_results(SourceFolder(spark, data_dir)))
+    return consistency.grid_finish_trend(race_results(open_source(spark, data_dir)))

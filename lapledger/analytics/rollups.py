@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.domain import DRIVER_NAME
+from lapledger.domain import DRIVER_NAME, RACE
 from lapledger.functions.text import has_driver_name
+from lapledger.plans.results import dated_sessions
 from lapledger.sources.tables import Tables
 
 SKETCH_TABLE = "driver_sketches"
@@ -94,10 +95,13 @@ def distinct_drivers(sketches: DataFrame) -> DataFrame:
     return estimates.select("depth", *levels, "raw_rows", "approx_drivers")
 
 
-def constructor_quartiles(results: DataFrame) -> DataFrame:
+def constructor_quartiles(tables: Tables) -> DataFrame:
     """Each constructor's all-time box plot of points per race, from a quantile sketch."""
-    races = results.groupBy("constructor_id", "session_id").agg(
-        F.sum("points_scored").alias("points")
+    races = (
+        tables["session_results"]
+        .groupBy("constructor_id", "session_id")
+        .agg(F.sum("points_scored").alias("points"))
+        .join(dated_sessions(tables, RACE), "session_id", "left_semi")
     )
     quartiles = F.percentile_approx("points", [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
     return races.groupBy("constructor_id").agg(

@@ -6,6 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,7 +36,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def _import(warehouse: Warehouse, options: Namespace) -> None:
-    """Take over the tables of a source folder; create missing ones empty."""
+    """Take over the tables of a source folder, and create the missing ones."""
     warehouse.import_tables(SourceFolder(warehouse.spark, options.source))
 
 
@@ -72,7 +73,7 @@ def _correct(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 def _rebuild(warehouse: Warehouse, options: Namespace) -> None:
     """Rewrite the star and the report datasets."""
-    warehouse.rebuild(tuple(options.report_seasons), options.drivers)
+    warehouse.rebuild(tuple(options.report_seasons), options.drivers, options.since)
 
 
 def _refresh(warehouse: Warehouse, options: Namespace) -> None:
@@ -124,6 +125,9 @@ def _parser() -> ArgumentParser:
     for subparser in (rebuilding, refresh):
         subparser.add_argument("--report-seasons", type=int, nargs=2, default=REPORT_SEASONS)
         subparser.add_argument("--drivers", nargs="+", help="the names on the form chart")
+        subparser.add_argument(
+            "--since", type=datetime.fromisoformat, help="keep the facts of earlier sessions (UTC)"
+        )
 
     follow = command(_follow)
     follow.add_argument("arrivals")
@@ -134,9 +138,9 @@ def _parser() -> ArgumentParser:
     command(_sql).add_argument("statement")
     command(_tidy).add_argument("--folders", type=int, default=200, help="compact above this many")
 
-    query = commands.add_parser("query", help="Run a ready-made query on a source folder.")
+    query = commands.add_parser("query", help="Run a ready-made query.")
     query.add_argument("name", choices=QUERIES, metavar="name")
-    query.add_argument("source", help="a folder of <table>.parquet")
+    query.add_argument("source", help="a warehouse's root, or a folder of <table>.parquet")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
 

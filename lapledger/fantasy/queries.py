@@ -10,41 +10,41 @@ from lapledger.fantasy import lineups, picks, transfers
 from lapledger.fantasy.lineups import BUDGET, LINEUP_SIZE
 from lapledger.fantasy.transfers import GameRules
 from lapledger.plans.views import driver_value
-from lapledger.sources.tables import SourceFolder
+from lapledger.sources.catalog import open_source
 
 
 def top_value_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best buys of each season and price band."""
-    return picks.top_value_picks(driver_value(SourceFolder(spark, data_dir)))
+    return picks.top_value_picks(driver_value(open_source(spark, data_dir)))
 
 
 def value_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each priced driver against the best that the same money could buy."""
-    return picks.value_frontier(driver_value(SourceFolder(spark, data_dir)))
+    return picks.value_frontier(driver_value(open_source(spark, data_dir)))
 
 
 def similar_cheaper_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three cheaper look-alikes for each driver's season."""
-    return picks.similar_cheaper_drivers(driver_value(SourceFolder(spark, data_dir)))
+    return picks.similar_cheaper_drivers(driver_value(open_source(spark, data_dir)))
 
 
 def best_lineup_per_season(
     spark: SparkSession, data_dir: str, size: int = LINEUP_SIZE, budget: Decimal = BUDGET
 ) -> DataFrame:
     """The lineup that would have scored most in each season."""
-    return lineups.best_lineup_per_season(driver_value(SourceFolder(spark, data_dir)), size, budget)
+    return lineups.best_lineup_per_season(driver_value(open_source(spark, data_dir)), size, budget)
 
 
 def lineup_backtest(
     spark: SparkSession, data_dir: str, size: int = LINEUP_SIZE, budget: Decimal = BUDGET
 ) -> DataFrame:
     """What picking by recent form would have scored in every race."""
-    return lineups.lineup_backtest(SourceFolder(spark, data_dir), size, budget)
+    return lineups.lineup_backtest(open_source(spark, data_dir), size, budget)
 
 
 def season_transfer_plan(
     spark: SparkSession, data_dir: str, rules: GameRules = GameRules()
 ) -> DataFrame:
     """A team of drivers and constructors for every month of every season."""
-    market = transfers.monthly_market(SourceFolder(spark, data_dir))
+    market = transfers.monthly_market(open_source(spark, data_dir))
     return transfers.season_transfer_plan(market, rules)

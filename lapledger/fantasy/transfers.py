@@ -18,8 +18,8 @@ from pyspark.sql.types import DecimalType
 
 from lapledger.analytics.prices import with_price_at
 from lapledger.functions.numbers import or_zero, rounded_mean, rounded_ratio, to_hundredths
-from lapledger.operators.keyed import top_per_key, union_all
-from lapledger.operators.knapsack import SubsetTable
+from lapledger.operators.keyed import union_all
+from lapledger.operators.knapsack import SubsetTable, contenders
 from lapledger.plans.results import race_results
 from lapledger.runtime.scratch import materialize
 from lapledger.runtime.session import ship_with_tasks
@@ -67,9 +67,9 @@ def monthly_market(tables: Tables) -> DataFrame:
     races = F.count_distinct("session_id")
     per_race = rounded_ratio(F.sum("points_scored"), races, DecimalType(15, 2))
     assets = union_all(
-        priced.join(tables[f"{kind}s"], f"{kind}_id", "left_semi")
-        .groupBy(*month, F.col(f"{kind}_id").alias("asset_id"))
+        priced.groupBy(*month, F.col(f"{kind}_id").alias("asset_id"))
         .agg(rounded_mean(price, DecimalType(5, 2)).alias("price"), per_race.alias("actual_points"))
+        .join(tables[f"{kind}s"].select(f"{kind}_id").toDF("asset_id"), "asset_id", "left_semi")
         .withColumn("asset_kind", F.lit(kind))
         for kind in ("driver", "constructor")
     )
@@ -83,20 +83,21 @@ def season_transfer_plan(market: DataFrame, rules: GameRules = GameRules()) -> D
 
     The opening team is the best one by expected points; it is bought in the first month that
     offers a whole team within the budget. Each later month makes the most rewarding affordable
-    swaps, one by one. At any one price only the best few assets can ever be bought, so Spark
-    passes just those on, and a season's search is bounded by the price list and the calendar.
+    swaps, one by one. An asset is never bought if more than a team's worth of others are as cheap
+    and as good, so Spark passes on only the rest: at most a few per price, and usually a few dozen.
     """
     market = materialize(market.withColumns({c: to_hundredths(F.col(c)) for c in _AMOUNTS}))
-    worth_buying = top_per_key(
-        market.where(F.col("price").isNotNull()),
-        ["season_year", "month_start", "asset_kind", "price"],
-        [F.desc("expected_points"), "asset_id"],
-        max(rules.drivers, rules.constructors) + 1,
-        "place",
+    worth_buying = contenders(
+        market.where(F.col("price") > 0),
+        key=["season_year", "month_start", "asset_kind"],
+        item="asset_id",
+        value="expected_points",
+        cost="price",
+        size=max(rules.drivers, rules.constructors) + 1,
     )
-    contenders = market.join(worth_buying, ["season_year", *_ASSET], "left_semi").fillna(0, "price")
+    followed = market.join(worth_buying, ["season_year", *_ASSET], "left_semi").fillna(0, "price")
     plan = (
-        contenders.repartition(task_count(market), "season_year")
+        followed.repartition(task_count(market), "season_year")
         .groupBy("season_year")
         .applyInPandas(lambda season: _plan_season(season, rules), _PLAN_SCHEMA)
     )
@@ -146,7 +147,7 @@ class _Team:
                     self._buy(asset, price)
 
     def _make_best_swap(self, offers: pd.DataFrame) -> None:
-        others = offers.drop(list(self.held), errors="ignore")
+        others = offers.drop(list(self.held), errors="ignore").sort_values("price", kind="stable")
         kinds = others.index.get_level_values("asset_kind")
         swaps = []
         for sold, proceeds in self.held.items():

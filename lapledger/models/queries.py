@@ -11,50 +11,50 @@ from lapledger.models import affinity, dominance, effects, elo, forecasts, prici
 from lapledger.models.artifacts import ModelRun
 from lapledger.plans.results import race_results
 from lapledger.plans.views import driver_seasons
-from lapledger.sources.tables import SourceFolder
+from lapledger.sources.catalog import open_source
 
 
 def driver_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers rated by whom they beat over time."""
-    return elo.driver_elo_ratings(race_results(SourceFolder(spark, data_dir)))
+    return elo.driver_elo_ratings(race_results(open_source(spark, data_dir)))
 
 
 def driver_dominance_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers scored on the network of who finished ahead of whom."""
-    return dominance.driver_dominance_scores(race_results(SourceFolder(spark, data_dir)))
+    return dominance.driver_dominance_scores(race_results(open_source(spark, data_dir)))
 
 
 def driver_car_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driver skill separated from car strength."""
-    return effects.driver_car_effects(race_results(SourceFolder(spark, data_dir)))
+    return effects.driver_car_effects(race_results(open_source(spark, data_dir)))
 
 
 def predict_race_points(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """A points forecast for every race result of the held-out seasons."""
-    return forecasts.predict_race_points(SourceFolder(spark, data_dir), ModelRun(spark, output_dir))
+    return forecasts.predict_race_points(open_source(spark, data_dir), ModelRun(spark, output_dir))
 
 
 def predict_dnf_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The risk of retiring for every race result of the held-out seasons."""
-    return forecasts.predict_dnf_risk(SourceFolder(spark, data_dir), ModelRun(spark, output_dir))
+    return forecasts.predict_dnf_risk(open_source(spark, data_dir), ModelRun(spark, output_dir))
 
 
 def fair_price_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """A fair price for every driver, priced or not."""
-    return pricing.fair_price_model(SourceFolder(spark, data_dir), ModelRun(spark, output_dir))
+    return pricing.fair_price_model(open_source(spark, data_dir), ModelRun(spark, output_dir))
 
 
 def driver_profile_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Driver seasons grouped into four types."""
-    source = SourceFolder(spark, data_dir)
+    source = open_source(spark, data_dir)
     seasons = driver_seasons(race_results(source)).join(source["drivers"], "driver_id", "left_semi")
     return profiles.driver_profile_clusters(seasons, ModelRun(spark, output_dir))
 
@@ -63,7 +63,7 @@ def driver_circuit_affinity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The places that each driver can expect to gain at each circuit."""
-    source = SourceFolder(spark, data_dir)
+    source = open_source(spark, data_dir)
     return affinity.driver_circuit_affinity(
         race_results(source), source["circuits"], ModelRun(spark, output_dir)
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lapledger.operators.joins import join_summary
 from lapledger.runtime.scratch import materialize
 from lapledger.runtime.session import ship_with_tasks
-from lapledger.runtime.sizing import is_small, max_task_rows, task_count
+from lapledger.runtime.sizing import max_task_rows, task_count
 
 ship_with_tasks(__name__)
 
@@ -23,15 +23,12 @@ def with_component(rows: DataFrame, group: Sequence[str], member: str) -> DataFr
     Each member is linked to the least member of its group only, so a large group yields no
     pairs. The links are then contracted at random (Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020), which takes a logarithmic number of steps however long
-    the chains are, until what is left fits into one task. Keys must not be null.
+    the chains are, until a count shows that what is left fits into one task. Keys must not be null,
+    and ``rows`` should be cheap to read again.
     """
-    small = is_small(rows)
-    if not small:
-        rows = materialize(rows)
     hubs = rows.groupBy(*group).agg(F.min(member).alias("_hub"))
     links = _distinct_links(join_summary(rows, hubs, group), member, "_hub")
-    labels = _label_in_one_task(links) if small else _label(links)
-    labelled = rows.join(labels.toDF(member, "component"), member, "left")
+    labelled = rows.join(_label(links).toDF(member, "component"), member, "left")
     return labelled.withColumn("component", F.coalesce("component", member))
 
 
@@ -54,12 +51,13 @@ def solve_by_component(
         spread = components.repartition(task_count(components), "component")
         return spread.groupBy("component").applyInPandas(in_task, schema)
 
+    limit = max_task_rows(rows.sparkSession)
+    rows = materialize(rows)
     labelled = with_component(rows, group, member)
-    if is_small(rows):
+    if rows.count() <= limit:
         return solve_each(labelled)
     labelled = materialize(labelled)
-    sizes = labelled.groupBy("component").count()
-    large = materialize(sizes.where(F.col("count") > max_task_rows(rows.sparkSession)))
+    large = materialize(labelled.groupBy("component").count().where(F.col("count") > limit))
     if large.isEmpty():
         return solve_each(labelled)
     oversized = materialize(labelled.join(large, "component", "left_semi").drop("component"))

@@ -80,8 +80,9 @@ def member_pairs(rows: DataFrame, key: Sequence[str], member: str, bound: DataFr
     left = right = rows.select(*key, member)
     on = key
     if largest_group(bound) > slice_size:
-        sizes = rows.groupBy(*key).agg(F.ceil(F.count("*") / slice_size).alias("_slices"))
-        sized, slices = join_summary(left, sizes, key), F.col("_slices")
+        members = materialize(left)
+        sizes = members.groupBy(*key).agg(F.ceil(F.count("*") / slice_size).alias("_slices"))
+        sized, slices = join_summary(members, sizes, key), F.col("_slices")
         own, every = F.pmod(F.hash(member), slices), F.explode(F.sequence(F.lit(0), slices - 1))
         on = [*key, "_slice"]
         left, right = (

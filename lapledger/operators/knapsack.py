@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import heapq
-import math
 from collections.abc import Sequence
 from decimal import Decimal
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import to_hundredths
@@ -58,26 +56,33 @@ class SubsetTable:
 
 def best_subset(values: np.ndarray, costs: np.ndarray, size: int, budget: int) -> list[int] | None:
     """Positions of the best subset: most value, then least cost, then earliest items."""
-    kept = _not_outclassed(values, costs, size)
-    if len(kept) < size or budget < 0:
+    if len(costs) < size or budget < 0:
         return None
-    unit = int(np.gcd.reduce(costs[kept])) or 1
-    table = SubsetTable(values[kept].tolist(), (costs[kept] // unit).tolist(), size, budget // unit)
+    unit = int(np.gcd.reduce(costs)) or 1
+    table = SubsetTable(values.tolist(), (costs // unit).tolist(), size, budget // unit)
     cheapest_best = int(table.best.argmax())
-    if not np.isfinite(table.best[cheapest_best]):
-        return None
-    return [kept[position] for position in table.members(cheapest_best)]
+    return table.members(cheapest_best) if np.isfinite(table.best[cheapest_best]) else None
+
 
+def contenders(
+    items: DataFrame, key: Sequence[str], item: str, value: str, cost: str, size: int
+) -> DataFrame:
+    """The items of each key for which fewer than ``size`` others are as cheap and as valuable.
 
-def _not_outclassed(values: np.ndarray, costs: np.ndarray, size: int) -> list[int]:
-    """Positions of the items for which fewer than ``size`` others are as cheap and as valuable."""
-    kept, best_so_far = [], [-math.inf] * size
-    order = np.lexsort((-values, costs))
-    for position, value in zip(order.tolist(), values[order].tolist()):
-        if value > best_so_far[0]:
-            heapq.heapreplace(best_so_far, value)
-            kept.append(position)
-    return sorted(kept)
+    No other item can be in a best subset of that size. The best few at each cost are picked before
+    the shuffle, which bounds a key's rows by the price list. Going up in cost, an item then has to
+    beat the ``size``-th best value so far.
+    """
+    per_cost = top_per_key(items, [*key, cost], [F.desc(value), item], size, "_place")
+    by_cost = Window.partitionBy(*key).orderBy(cost, "_place")
+    cheaper, bar = by_cost.rowsBetween(Window.unboundedPreceding, -1), F.col("_bar")
+    rows = per_cost.repartition(task_count(items), *key)
+    entrant = F.col(value)
+    for _ in range(size):
+        rows = rows.withColumn("_bar", F.max(entrant).over(cheaper))
+        # The lesser of a value and the n-th best before it competes for place n + 1.
+        entrant = F.when(bar.isNotNull(), F.least(value, bar))
+    return rows.where(bar.isNull() | (F.col(value) > bar)).select(items.columns)
 
 
 def best_subsets(
@@ -94,9 +99,8 @@ def best_subsets(
     ``value`` and the non-negative ``cost`` have two decimal places. ``chosen`` is an array of
     structs in ascending ``item`` order; ties go to the lower cost, then to the lower items.
 
-    Only the ``size`` most valuable items at any one cost can be in the best subset. Spark keeps
-    just those, so the search for a key sees at most ``size`` rows per hundredth of the budget,
-    however many candidates there are.
+    Spark reduces each key to its ``contenders``, so the search sees at most ``size`` rows per
+    hundredth of the budget, and usually a few dozen, however many candidates there are.
     """
     if size < 1:
         raise ValueError("a subset needs at least one item")
@@ -108,10 +112,9 @@ def best_subsets(
         return pd.Series([best_subset(*pool, size, hundredths) for pool in zip(values, costs)])
 
     affordable = items.where(to_hundredths(F.col(cost)) <= hundredths)
-    contenders = top_per_key(affordable, [*key, cost], [F.desc(value), item], size, "_place")
     details = F.struct(item, *(column for column in items.columns if column not in (*key, item)))
     pools = (
-        contenders.repartition(task_count(items), *key)
+        contenders(affordable, key, item, value, cost, size)
         .groupBy(*key)
         .agg(F.sort_array(F.collect_list(details)).alias("pool"))
     )

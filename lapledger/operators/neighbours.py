@@ -55,7 +55,8 @@ def nearest_cheaper(
     distance = F.sqrt(sum((F.col(axis) - F.col(f"match.{axis}")) ** 2 for axis in coordinates))
     is_cheaper = F.col(f"match.{cost}") < F.col(cost)
 
-    bargains = cheapest_per_cell(grid.own_cells(stand_ins, _PROBED_LEVELS))
+    # The widest cell holds all points of a key. Reshuffled, its join can be split as a skewed one.
+    bargains = cheapest_per_cell(grid.own_cells(stand_ins, _PROBED_LEVELS)).hint("rebalance")
     found = F.sort_array(F.collect_set(F.struct(distance.alias("distance"), f"match.{item}")))
     searches = (
         join_cells(grid.own_cells(points, _PROBED_LEVELS), bargains, "cell")

@@ -123,8 +123,9 @@ def scan_sequence(
         return _scan_whole(rows, key, [number], measures)
     has_key = reduce(and_, (F.col(column).isNotNull() for column in key))
     piece = F.when(has_key, F.expr(f"{number} div {max_task_rows(rows.sparkSession)}"))
-    scanned = _scan_pieces(rows.withColumn(_PIECE, piece), key, [number], measures)
-    return scanned.select(*rows.columns, *measures)
+    # Rows that come from a join on part of the key would otherwise stay in that join's tasks.
+    pieces = rows.withColumn(_PIECE, piece).repartition(*key, _PIECE)
+    return _scan_pieces(pieces, key, [number], measures).select(*rows.columns, *measures)
 
 
 def score_ranks(

@@ -18,7 +18,7 @@ from lapledger.functions.dates import utc_date
 from lapledger.functions.numbers import or_zero
 from lapledger.functions.racing import StatusRules, outcome_name, outcome_number, session_type
 from lapledger.functions.text import has_driver_name, is_present, label, short_name
-from lapledger.operators.joins import absent_rows, join_null_safe, resolve_id
+from lapledger.operators.joins import absent_rows, join_null_safe, join_summary, resolve_id
 from lapledger.operators.keyed import first_per_key
 from lapledger.plans.results import dated_sessions
 from lapledger.plans.staging import typed_feed
@@ -251,9 +251,8 @@ def rejected_results(feed: Feed, stored: Tables) -> DataFrame:
     )
 
     results = feed.raw.where(F.col("session_type_code").isin(SCORING_CODES))
-    flagged = join_null_safe(
-        results.join(unknown_weekends, WEEKEND_KEY, "left"), unknown_entrants, entrant_key, "left"
-    )
+    flagged = join_summary(results, unknown_weekends, WEEKEND_KEY, "left")
+    flagged = join_null_safe(flagged, unknown_entrants, entrant_key, "left")
     reason = F.coalesce(
         F.when(~is_present("first_name"), "no_first_name"), "weekend_problem", "entrant_problem"
     )

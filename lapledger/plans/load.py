@@ -21,6 +21,7 @@ from lapledger.operators.keyed import assign_ids, union_all
 from lapledger.plans import entities
 from lapledger.plans.entities import RESULT_KEY, Feed
 from lapledger.plans.extract import RAW_TABLE
+from lapledger.plans.quarantine import QUARANTINE, release_all, release_awaited
 from lapledger.runtime.scratch import materialize, scratch_scope
 from lapledger.runtime.session import run_together
 from lapledger.runtime.sizing import is_small
@@ -28,22 +29,19 @@ from lapledger.sources.schemas import FOREIGN_KEYS, ID_COLUMNS, SCHEMAS, conform
 from lapledger.sources.store import Draft, Snapshot, Store
 from lapledger.sources.tables import Tables
 
-QUARANTINE = "rejected_results"
-
 
 class Step(NamedTuple):
     """How one table is loaded.
 
     Attributes:
         offered: the rows that the feed offers to the table.
-        key: the natural key; only rows with a new one are added. Without a key, the offered
-            rows replace the table.
+        key: the natural key; only rows with a new one are added.
         parents: the tables that must be loaded first.
         summaries: the summaries of the feed that ``offered`` reads.
     """
 
     offered: Callable[[Feed, Tables], DataFrame]
-    key: list[str] | None
+    key: list[str]
     parents: list[str]
     summaries: list[str]
 
@@ -69,7 +67,7 @@ STEPS = {
     "skipped_events": Step(entities.skipped_events, [*WEEKEND_KEY, "event_name"], [], ["sessions"]),
     QUARANTINE: Step(
         entities.rejected_results,
-        None,
+        ["ingest_seq"],
         ["race_weekends", "drivers", "constructors"],
         ["entrants", "sessions"],
     ),
@@ -84,6 +82,7 @@ _REACHED_THROUGH = {
     "race_weekends": ("sessions", WEEKEND_KEY),
     "race_sessions": ("race_weekends", ["race_weekend_id"]),
     "session_results": ("race_sessions", ["session_id"]),
+    QUARANTINE: ("raw", ["ingest_seq"]),
 }
 _HIGHEST_IDS = "highest_ids"
 
@@ -121,17 +120,20 @@ def write_load(
     lookups: DataFrame,
     tables: Collection[str] = tuple(STEPS),
     rules: StatusRules = StatusRules(),
+    incremental: bool = False,
 ) -> None:
     """Write a load into a draft, parents before children, without committing it.
 
     Results that earlier loads rejected are offered again, so they load as soon as their weekend
-    or driver is known. Steps that don't depend on each other run side by side.
+    or driver is known. An ``incremental`` load need only retry those whose missing parent is in
+    ``raw``. Steps that don't depend on each other run side by side.
     """
     spark = draft.store.spark
     tables = with_parents(tables)
     raw = conform(raw, RAW_TABLE)
     if QUARANTINE in tables and QUARANTINE in draft:
-        raw = raw.unionByName(draft[QUARANTINE].drop("reason"))
+        retried = release_awaited(draft, raw, lookups) if incremental else release_all(draft)
+        raw = raw.unionByName(retried)
 
     with scratch_scope(spark):
         feed, used_ids = _prepare(draft, Feed.of(raw, lookups, rules), tables)
@@ -139,9 +141,6 @@ def write_load(
         stored = ChainMap(excerpts, draft)
 
         def load_table(table: str) -> None:
-            if STEPS[table].key is None:
-                draft.replace(table, STEPS[table].offered(feed, stored))
-                return
             added = draft.append(table, _new_rows(table, feed, stored, used_ids.get(table, 0)))
             if table in excerpts:
                 excerpts[table] = excerpts[table].unionByName(added)
@@ -178,6 +177,7 @@ def _excerpts(feed: Feed, stored: Snapshot, tables: Collection[str]) -> dict[str
     reached = {
         "entrants": feed.entrants.withColumnRenamed("team_name", "constructor_name"),
         "sessions": feed.sessions,
+        "raw": feed.raw,
     }
     for table, (via, key) in _REACHED_THROUGH.items():
         if table in tables and table in stored and via in reached:

@@ -27,11 +27,13 @@ from lapledger.plans import (
 )
 from lapledger.plans.entities import RESULT_KEY
 from lapledger.plans.extract import RAW_TABLE
-from lapledger.plans.load import NORMALIZED_TABLES, QUARANTINE, load, with_parents, write_load
+from lapledger.plans.load import NORMALIZED_TABLES, load, with_parents, write_load
+from lapledger.plans.quarantine import QUARANTINE
 from lapledger.plans.reports import REPORT_SEASONS, SeasonRange
 from lapledger.plans.results import by_natural_key
 from lapledger.plans.warehouse import Warehouse, publish_models
 from lapledger.runtime.scratch import scratch_dir
+from lapledger.sources.catalog import open_source
 from lapledger.sources.landing import read_landed
 from lapledger.sources.schemas import LAYERS
 from lapledger.sources.store import Snapshot, Store, open_store
@@ -45,7 +47,7 @@ def session_manifest(
     round_number: int | None = None,
 ) -> DataFrame:
     """The sessions that an extract of these seasons must try."""
-    schedule = SourceFolder(spark, data_dir)["event_schedule"]
+    schedule = open_source(spark, data_dir)["event_schedule"]
     return extract.session_manifest(schedule, seasons, round_number)
 
 
@@ -56,7 +58,10 @@ def extract_single_round(
     round_number: int = 1,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Fetch one weekend again into the raw table, and count every session before and after."""
+    """Fetch one weekend again into the raw table, and count every session before and after.
+
+    The source folder's raw files stand in for the landed ones. On a warehouse, use ``extract``.
+    """
     source, store = SourceFolder(spark, data_dir), open_store(spark, output_dir)
     before = store.copy_from(source, [RAW_TABLE])
     landed = read_landed(spark, source.location(RAW_TABLE), stamped=True)
@@ -71,7 +76,7 @@ def extract_single_round(
 
 def stage_session_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the raw table's schema and publish the staging view."""
-    raw = SourceFolder(spark, data_dir).checked(RAW_TABLE)
+    raw = open_source(spark, data_dir).checked(RAW_TABLE)
     return publish(staging.stage_session_results(raw), staging.STAGING_VIEW)
 
 
@@ -79,7 +84,7 @@ def _load_table(
     spark: SparkSession, data_dir: str, output_dir: str | None, table: str, *also: str
 ) -> tuple[DataFrame, Snapshot]:
     """Load one table and its parents. Returns the rows it gained and the store afterwards."""
-    source, store = SourceFolder(spark, data_dir), open_store(spark, output_dir)
+    source, store = open_source(spark, data_dir), open_store(spark, output_dir)
     before = store.copy_from(source, set(with_parents([table])) & set(NORMALIZED_TABLES))
     after = load(store, source[RAW_TABLE], source["feed_lookups"], [table, *also])
     return after.added_since(before, table), after
@@ -163,7 +168,7 @@ def load_normalized_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the whole load twice and count what each run added to each table."""
-    source, store = SourceFolder(spark, data_dir), open_store(spark, output_dir)
+    source, store = open_source(spark, data_dir), open_store(spark, output_dir)
     before = store.copy_from(source, NORMALIZED_TABLES)
     loaded = load(store, source[RAW_TABLE], source["feed_lookups"])
     reloaded = load(store, source[RAW_TABLE], source["feed_lookups"])
@@ -185,7 +190,7 @@ def load_restart_after_stop(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """A recovery drill: stop a load after the weekends, restart it, and summarize each weekend."""
-    source, store = SourceFolder(spark, data_dir), open_store(spark, output_dir)
+    source, store = open_source(spark, data_dir), open_store(spark, output_dir)
     raw, lookups = source[RAW_TABLE], source["feed_lookups"]
     before = store.copy_from(source, NORMALIZED_TABLES)
 
@@ -218,13 +223,13 @@ def stable_driver_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fill an empty driver registry with one run per season."""
-    source, store = SourceFolder(spark, data_dir), open_store(spark, output_dir)
+    source, store = open_source(spark, data_dir), open_store(spark, output_dir)
     return backfill.backfill_drivers(store, source[RAW_TABLE], source["feed_lookups"])
 
 
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored results that the feed has since corrected."""
-    source = SourceFolder(spark, data_dir)
+    source = open_source(spark, data_dir)
     return corrections.ignored_corrections(source[RAW_TABLE], source)
 
 
@@ -232,7 +237,7 @@ def upsert_result_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the feed's newest results, and return every row with what happened to it."""
-    source, store = SourceFolder(spark, data_dir), open_store(spark, output_dir)
+    source, store = open_source(spark, data_dir), open_store(spark, output_dir)
     store.copy_from(source, set(NORMALIZED_TABLES) - {"countries", "circuits"})
     changes = corrections.apply_corrections(store, source[RAW_TABLE])
     actions = changes.select(*RESULT_KEY, "merge_action")
@@ -243,7 +248,7 @@ def compact_raw_results(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the raw table without its copies, and list the versions that remain."""
-    raw = SourceFolder(spark, data_dir)[RAW_TABLE]
+    raw = open_source(spark, data_dir)[RAW_TABLE]
     compacted = compaction.compact_raw(open_store(spark, output_dir), raw)
     shown = [*SESSION_KEY, *DRIVER_NAME, "team_name", "status_text"]
     return compacted.select("ingest_seq", "last_ingest_seq", "copies", *shown)
@@ -252,7 +257,7 @@ def compact_raw_results(
 def _star_table(
     spark: SparkSession, data_dir: str, output_dir: str | None, model: str
 ) -> DataFrame:
-    built = star.build_star(open_store(spark, output_dir), SourceFolder(spark, data_dir), [model])
+    built = star.build_star(open_store(spark, output_dir), open_source(spark, data_dir), [model])
     return star.read_model(built, model)
 
 
@@ -297,7 +302,7 @@ def refresh_fact_incremental(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Build the fact as of a moment, catch up twice, and count what each weekend gained."""
-    source, store = SourceFolder(spark, data_dir), open_store(spark, output_dir)
+    source, store = open_source(spark, data_dir), open_store(spark, output_dir)
     before = star.build_star(store, star.as_of(source.layer("oltp"), since), [star.FACT])
     star.refresh_fact(store, source, since)
     if star.refresh_fact(store, source, since):
@@ -324,7 +329,7 @@ def build_star_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build all models twice into one place, and count the rows that SQL finds under each name."""
-    source, store = SourceFolder(spark, data_dir), open_store(spark, output_dir)
+    source, store = open_source(spark, data_dir), open_store(spark, output_dir)
     raw, normalized = source.layer("raw"), source.layer("oltp")
     star.build_star(store, normalized)
     models = publish_models(raw[RAW_TABLE], normalized, star.build_star(store, normalized))
@@ -343,7 +348,7 @@ def refresh_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run every stage, and return the refreshed driver values with each driver's earlier id."""
-    source = SourceFolder(spark, data_dir)
+    source = open_source(spark, data_dir)
     warehouse = Warehouse(spark, output_dir or scratch_dir(spark, "warehouse"))
     before = warehouse.oltp.copy_from(source, LAYERS["oltp"])
     values = warehouse.refresh(source[RAW_TABLE], source["feed_lookups"])["driver_value"]
@@ -357,17 +362,17 @@ def refresh_warehouse(
 
 def driver_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view that rates each driver's season against their current price."""
-    return publish(views.driver_value(SourceFolder(spark, data_dir)), "driver_value")
+    return publish(views.driver_value(open_source(spark, data_dir)), "driver_value")
 
 
 def driver_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of running season points and five-race averages."""
-    return publish(views.driver_recent_form(SourceFolder(spark, data_dir)), "driver_recent_form")
+    return publish(views.driver_recent_form(open_source(spark, data_dir)), "driver_recent_form")
 
 
 def constructor_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view that combines each constructor's cars per race."""
-    performance = views.constructor_performance(SourceFolder(spark, data_dir))
+    performance = views.constructor_performance(open_source(spark, data_dir))
     return publish(performance, "constructor_performance")
 
 
@@ -375,19 +380,19 @@ def price_vs_points(
     spark: SparkSession, data_dir: str, seasons: SeasonRange = REPORT_SEASONS
 ) -> DataFrame:
     """Price against season points, with a pooled trend line."""
-    return reports.price_vs_points(views.driver_value(SourceFolder(spark, data_dir)), seasons)
+    return reports.price_vs_points(views.driver_value(open_source(spark, data_dir)), seasons)
 
 
 def price_points_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend of points on price in every season."""
-    return reports.price_points_trend(views.driver_value(SourceFolder(spark, data_dir)))
+    return reports.price_points_trend(views.driver_value(open_source(spark, data_dir)))
 
 
 def constructor_consistency(
     spark: SparkSession, data_dir: str, seasons: SeasonRange = REPORT_SEASONS
 ) -> DataFrame:
     """A box plot of points per race for each constructor."""
-    performance = views.constructor_performance(SourceFolder(spark, data_dir))
+    performance = views.constructor_performance(open_source(spark, data_dir))
     return reports.constructor_consistency(performance, seasons)
 
 
@@ -395,7 +400,7 @@ def constructor_round_marks(
     spark: SparkSession, data_dir: str, seasons: SeasonRange = REPORT_SEASONS
 ) -> DataFrame:
     """The single races behind each constructor's box plot."""
-    performance = views.constructor_performance(SourceFolder(spark, data_dir))
+    performance = views.constructor_performance(open_source(spark, data_dir))
     return reports.constructor_round_marks(performance, seasons)
 
 
@@ -403,5 +408,5 @@ def form_trajectory(
     spark: SparkSession, data_dir: str, driver_names: tuple[str, ...] | None = None
 ) -> DataFrame:
     """The form curves of chosen drivers; by default, of the report season's top scorers."""
-    source = SourceFolder(spark, data_dir)
+    source = open_source(spark, data_dir)
     return reports.form_trajectory(source, driver_names or reports.top_scorers(source))

@@ -234,5 +234,17 @@ def refresh_fact(store: Store, tables: Tables, since: datetime) -> list[int]:
     return changed
 
 
+def update_star(store: Store, tables: Tables, since: datetime | None = None) -> None:
+    """Rebuild the star. With ``since``, an existing fact only has its newer sessions refreshed.
+
+    The dimensions are committed first, so a new fact row never points to a missing member.
+    """
+    if since is None or FACT not in store.snapshot():
+        build_star(store, tables)
+    else:
+        build_star(store, tables, [model for model in STAR_TABLES if model != FACT])
+        refresh_fact(store, tables, since)
+
+
 def _seasons(rows: DataFrame) -> list[int]:
     return sorted(row.season_year for row in rows.select("season_year").distinct().collect())

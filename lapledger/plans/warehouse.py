@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,10 @@ from lapledger.plans.extract import RAW_TABLE
 from lapledger.plans.load import load, write_load
 from lapledger.plans.reports import REPORT_SEASONS, SeasonRange
 from lapledger.plans.staging import STAGING_VIEW, stage_session_results
-from lapledger.plans.star import STAR_TABLES, build_star, read_model
+from lapledger.plans.star import STAR_TABLES, read_model, update_star
 from lapledger.runtime.scratch import scratch_scope
 from lapledger.runtime.session import run_together
+from lapledger.sources.lookups import default_lookups
 from lapledger.sources.schemas import LAYERS
 from lapledger.sources.store import Snapshot, Store
 from lapledger.sources.tables import SourceFolder, Tables, empty_table, publish
@@ -53,6 +55,10 @@ def write_reports(
     return draft.commit()
 
 
+def _initial_table(spark: SparkSession, table: str) -> DataFrame:
+    return default_lookups(spark) if table == "feed_lookups" else empty_table(spark, table)
+
+
 class Warehouse:
     """One store per layer: ``raw``, ``oltp`` (normalized), ``olap`` (star) and ``reports``."""
 
@@ -66,11 +72,12 @@ class Warehouse:
     def import_tables(self, source: SourceFolder) -> None:
         """Take over the declared tables that a folder holds, such as hand-kept prices or lookups.
 
-        A table that neither the folder nor the warehouse has is created empty.
+        A table that neither the folder nor the warehouse has is created empty, except that the
+        lookups start with their defaults.
         """
         for layer, store in (("raw", self.raw), ("oltp", self.oltp)):
             stored = store.snapshot()
-            tables = {t: empty_table(self.spark, t) for t in LAYERS[layer] if t not in stored}
+            tables = {t: _initial_table(self.spark, t) for t in LAYERS[layer] if t not in stored}
             tables |= {table: source.checked(table) for table in LAYERS[layer] if table in source}
             store.copy_from(tables, tables, {RAW_TABLE: "season_year"})
 
@@ -78,22 +85,28 @@ class Warehouse:
         """Load the warehouse's own raw table into the normalized tables.
 
         With ``only_new``, extracts that an earlier load has seen are not read again. A full load
-        is still needed after the lookups change, to pick up what they used to skip.
+        is still needed after lookups or parents are edited by hand, to pick up what was skipped.
         """
         feed, draft = self.raw.snapshot(), self.oltp.begin(run_name)
         seen = draft.notes.get(_LOADED_UP_TO, 0) if only_new else 0
         raw = feed.with_version(RAW_TABLE).where(F.col("version") > seen)
-        write_load(draft, raw, feed["feed_lookups"])
+        write_load(draft, raw, feed["feed_lookups"], incremental=only_new)
         draft.notes[_LOADED_UP_TO] = feed.version
         return draft.commit()
 
     def rebuild(
-        self, seasons: SeasonRange = REPORT_SEASONS, driver_names: Sequence[str] | None = None
+        self,
+        seasons: SeasonRange = REPORT_SEASONS,
+        driver_names: Sequence[str] | None = None,
+        since: datetime | None = None,
     ) -> None:
-        """Rewrite the star and the report datasets from one snapshot of the normalized tables."""
+        """Rewrite the star and the report datasets from one snapshot of the normalized tables.
+
+        With ``since``, the fact keeps its rows of the sessions that started earlier or are undated.
+        """
         normalized = self.oltp.snapshot()
         stages = [
-            partial(build_star, self.olap, normalized),
+            partial(update_star, self.olap, normalized, since),
             partial(write_reports, self.reports, normalized, seasons, driver_names),
         ]
         run_together(self.spark, lambda stage: stage(), stages)

@@ -1,13 +1,13 @@
-"""Foreign keys of the normalized tables, which Parquet does not enforce."""
+"""The rules that the normalized tables should keep, none of which Parquet enforces."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import or_zero
 from lapledger.operators.keyed import union_all
-from lapledger.sources.schemas import FOREIGN_KEYS, ID_COLUMNS
+from lapledger.sources.schemas import FOREIGN_KEYS, ID_COLUMNS, NATURAL_KEYS, SCHEMAS
 from lapledger.sources.tables import Tables
 
 _LINK = ["child_table", "child_column", "parent_table"]
@@ -54,3 +54,64 @@ def foreign_key_audit(tables: Tables) -> DataFrame:
             F.count_if(is_orphan).alias("orphan_ids"),
         )
     )
+
+
+def natural_key_audit(tables: Tables) -> DataFrame:
+    """One row per table, with the natural keys that it holds more than once. Null equals null.
+
+    A repeated key is ``conflicting`` unless its rows are copies, and then loads and views have to
+    pick one of them: the lowest id, the highest price or the greatest engine name.
+    """
+
+    def audit(table: str, key: list[str]) -> DataFrame:
+        rest = F.struct(*(column for column in SCHEMAS[table] if column not in key))
+        per_key = tables[table].groupBy(*key).agg(
+            F.count("*").alias("copies"), (F.min(rest) != F.max(rest)).alias("differ")
+        )
+        return per_key.agg(
+            F.lit(table).alias("table_name"),
+            F.lit(", ".join(key)).alias("natural_key"),
+            or_zero(F.sum("copies")).alias("table_rows"),
+            F.count("*").alias("distinct_keys"),
+            F.count_if(F.col("copies") > 1).alias("repeated_keys"),
+            F.count_if("differ").alias("conflicting_keys"),
+            or_zero(F.max("copies")).alias("most_rows_per_key"),
+        )
+
+    return union_all(audit(table, key) for table, key in NATURAL_KEYS.items())
+
+
+def classification_audit(session_results: DataFrame) -> DataFrame:
+    """Per session, the ways in which its stored results cannot all be true.
+
+    Rejected rows leave ``missing_places``, and corrections that were applied to only some drivers
+    leave ``shared_places``. ``overpaid_places`` score more than some place ahead of them, and
+    ``unearned_scores`` are points kept despite a disqualification or a non-start. The window sees
+    one row per position, however many drivers share it.
+    """
+    finish, points, place = F.col("finish_position"), F.col("points_scored"), F.col("place")
+    is_unearned = F.col("outcome_status").isin("dsq", "dns") & (points > 0)
+    places = session_results.groupBy("session_id", F.when(finish > 0, finish).alias("place")).agg(
+        F.count("*").alias("cars"),
+        F.min(F.when(finish > 0, points)).alias("least_points"),
+        F.max(points).alias("most_points"),
+        F.count_if(is_unearned).alias("unearned"),
+    )
+    field = Window.partitionBy("session_id").orderBy(place)
+    least_ahead = F.min("least_points").over(field.rowsBetween(Window.unboundedPreceding, -1))
+    flaws = {
+        "missing_places": or_zero(F.max(place)) - F.count(place),
+        "shared_places": F.count_if(place.isNotNull() & (F.col("cars") > 1)),
+        "overpaid_places": F.count_if("is_overpaid"),
+        "unearned_scores": F.sum("unearned"),
+    }
+    return (
+        places.withColumn("is_overpaid", F.col("most_points") > least_ahead)
+        .groupBy("session_id")
+        .agg(
+            F.sum("cars").alias("results"),
+            or_zero(F.sum(F.when(place.isNull(), F.col("cars")))).alias("unplaced_results"),
+            *(count.alias(name) for name, count in flaws.items()),
+            (sum(flaws.values()) == 0).alias("is_plausible"),
+        )
+    )

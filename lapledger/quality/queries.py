@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lapledger.plans.extract import RAW_TABLE
 from lapledger.quality import feed, identity, integrity
 from lapledger.runtime.session import run_together
+from lapledger.sources.catalog import open_source
 from lapledger.sources.schemas import LAYERS
 from lapledger.sources.store import open_store
-from lapledger.sources.tables import SourceFolder
 
 
 def session_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, unplanned and repeated deliveries, per session."""
-    source = SourceFolder(spark, data_dir)
+    source = open_source(spark, data_dir)
     return feed.session_load_audit(source[RAW_TABLE], source["event_schedule"])
 
 
@@ -22,44 +22,54 @@ def staging_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Set aside the raw rows that a strict cast would refuse, and list each offending cell."""
-    raw = SourceFolder(spark, data_dir)[RAW_TABLE]
+    raw = open_source(spark, data_dir)[RAW_TABLE]
     quarantined = feed.quarantine_uncastable(open_store(spark, output_dir), raw)
     return feed.uncastable_cells(quarantined[feed.UNCASTABLE_TABLE])
 
 
 def unmapped_feed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country codes and event names that the lookups don't know."""
-    source = SourceFolder(spark, data_dir)
+    source = open_source(spark, data_dir)
     return feed.unmapped_feed_values(source[RAW_TABLE], source["feed_lookups"])
 
 
 def status_bucket_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the feed's status texts fall into outcomes."""
-    return feed.status_bucket_audit(SourceFolder(spark, data_dir)[RAW_TABLE])
+    return feed.status_bucket_audit(open_source(spark, data_dir)[RAW_TABLE])
 
 
 def approx_frequent_feed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams, events and countries that fill at least a hundredth of the feed."""
-    return feed.frequent_values(SourceFolder(spark, data_dir)[RAW_TABLE])
+    return feed.frequent_values(open_source(spark, data_dir)[RAW_TABLE])
 
 
 def source_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each normalized table's schema, then count null and dangling foreign keys."""
-    checked = run_together(spark, SourceFolder(spark, data_dir).checked, LAYERS["oltp"])
+    checked = run_together(spark, open_source(spark, data_dir).checked, LAYERS["oltp"])
     return integrity.foreign_key_audit(checked)
 
 
+def natural_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated and conflicting natural keys in each normalized table."""
+    return integrity.natural_key_audit(open_source(spark, data_dir))
+
+
+def classification_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, shared and overpaid places in each stored sprint and race."""
+    return integrity.classification_audit(open_source(spark, data_dir)["session_results"])
+
+
 def duplicate_driver_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored drivers whose names are equal or nearly so."""
-    return identity.duplicate_driver_candidates(SourceFolder(spark, data_dir)["drivers"])
+    return identity.duplicate_driver_candidates(open_source(spark, data_dir)["drivers"])
 
 
 def driver_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's driver refs and spellings, linked into one identity per driver."""
-    return identity.driver_identity_clusters(SourceFolder(spark, data_dir)[RAW_TABLE])
+    return identity.driver_identity_clusters(open_source(spark, data_dir)[RAW_TABLE])
 
 
 def team_name_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names under which each feed team has raced."""
-    source = SourceFolder(spark, data_dir)
+    source = open_source(spark, data_dir)
     return identity.team_name_lineage(source[RAW_TABLE], source["constructors"])

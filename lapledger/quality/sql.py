@@ -1,7 +1,7 @@
 """What the audits compute, stated independently in DuckDB SQL for the tests to compare with."""
 
 from lapledger.plans.sql import LATEST_PRICES, RACE_RESULTS, STAGED_RESULTS
-from lapledger.sources.schemas import FOREIGN_KEYS, ID_COLUMNS
+from lapledger.sources.schemas import FOREIGN_KEYS, ID_COLUMNS, NATURAL_KEYS
 
 SESSION_LOAD_AUDIT = """
 WITH arrived AS (
@@ -113,6 +113,43 @@ JOIN (SELECT driver_ref, min(other_ref) AS identity_ref FROM reach GROUP BY ALL)
 WINDOW best AS (PARTITION BY identity_ref ORDER BY alias_rows DESC, first_seen)
 """
 
+NATURAL_KEY_AUDIT = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{", ".join(key)}' AS natural_key,
+           coalesce(sum(n), 0)::bigint AS table_rows, count(*) AS distinct_keys,
+           count(*) FILTER (n > 1) AS repeated_keys,
+           count(*) FILTER (versions > 1) AS conflicting_keys,
+           coalesce(max(n), 0) AS most_rows_per_key
+    FROM (SELECT count(*) AS n, count(DISTINCT t) AS versions
+          FROM {table} t GROUP BY {", ".join(key)})
+    """
+    for table, key in NATURAL_KEYS.items()
+)
+
+CLASSIFICATION_AUDIT = """
+WITH placed AS (FROM session_results WHERE finish_position > 0), compared AS (
+    SELECT session_id,
+           count(DISTINCT a.finish_position)
+               FILTER (a.finish_position = b.finish_position AND a.driver_id <> b.driver_id)
+               AS tied,
+           count(DISTINCT a.finish_position)
+               FILTER (a.finish_position > b.finish_position AND a.points_scored > b.points_scored)
+               AS overpaid,
+           max(a.finish_position) - count(DISTINCT a.finish_position) AS gaps
+    FROM placed a JOIN placed b USING (session_id) GROUP BY ALL
+), counted AS (
+    SELECT session_id, count(*) AS results,
+           count(*) FILTER (coalesce(finish_position, 0) <= 0) AS unplaced_results,
+           count(*) FILTER (outcome_status IN ('dsq', 'dns') AND points_scored > 0) AS unearned
+    FROM session_results GROUP BY ALL
+)
+SELECT session_id, results, unplaced_results, coalesce(gaps, 0) AS missing_places,
+       coalesce(tied, 0) AS shared_places, coalesce(overpaid, 0) AS overpaid_places,
+       unearned AS unearned_scores,
+       missing_places + shared_places + overpaid_places + unearned = 0 AS is_plausible
+FROM counted LEFT JOIN compared USING (session_id)
+"""
+
 TEAM_NAME_LINEAGE = """
 SELECT team_ref, team_name, row_number() OVER by_debut AS name_order,
        lag(team_name) OVER by_debut AS previous_name, min(season_year) AS first_season,

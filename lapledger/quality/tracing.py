@@ -11,10 +11,11 @@ from lapledger.plans import entities, results, views
 from lapledger.plans.corrections import OUTCOME_COLUMNS
 from lapledger.plans.entities import RESULT_KEY, RESULT_VALUES, Feed
 from lapledger.plans.extract import RAW_TABLE
-from lapledger.plans.load import NORMALIZED_TABLES, QUARANTINE, STEPS, load
+from lapledger.plans.load import NORMALIZED_TABLES, STEPS, load
+from lapledger.plans.quarantine import QUARANTINE
 from lapledger.plans.staging import FEED_RESULT_KEY, named_results, typed_feed
+from lapledger.sources.catalog import open_source
 from lapledger.sources.store import open_store
-from lapledger.sources.tables import SourceFolder
 
 # Where the load records what it could not add to a table.
 _LEFT_OUT = {
@@ -26,24 +27,24 @@ _LEFT_OUT = {
 
 def feed_entrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every combination of driver, country and team in the feed, as first seen."""
-    return entities.summarize_entrants(typed_feed(SourceFolder(spark, data_dir)[RAW_TABLE]))
+    return entities.summarize_entrants(typed_feed(open_source(spark, data_dir)[RAW_TABLE]))
 
 
 def feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session in the feed, with its first row and earliest start per event name."""
-    return entities.summarize_sessions(typed_feed(SourceFolder(spark, data_dir)[RAW_TABLE]))
+    return entities.summarize_sessions(typed_feed(open_source(spark, data_dir)[RAW_TABLE]))
 
 
 def first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first version of each sprint and race result in the feed."""
-    versions = named_results(SourceFolder(spark, data_dir)[RAW_TABLE], *SCORING_CODES)
+    versions = named_results(open_source(spark, data_dir)[RAW_TABLE], *SCORING_CODES)
     shown = versions.select(*FEED_RESULT_KEY, "ingest_seq", "team_name", *OUTCOME_COLUMNS)
     return first_per_key(shown, FEED_RESULT_KEY, "ingest_seq")
 
 
 def resolved_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's sprint and race rows whose parents are all stored, with their ids."""
-    source = SourceFolder(spark, data_dir)
+    source = open_source(spark, data_dir)
     deliveries = entities.result_deliveries(typed_feed(source[RAW_TABLE]))
     resolved = entities.with_result_key(entities.with_constructor_id(deliveries, source), source)
     return resolved.select(*RESULT_KEY, *RESULT_VALUES, "ingest_seq")
@@ -51,18 +52,18 @@ def resolved_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored results that the analytic views count, with their season and round."""
-    counted = results.race_results(SourceFolder(spark, data_dir))
+    counted = results.race_results(open_source(spark, data_dir))
     return counted.select(*WEEKEND_KEY, "weekend_name", *RESULT_KEY, *RESULT_VALUES)
 
 
 def current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price at which each driver is valued."""
-    return views.current_prices(SourceFolder(spark, data_dir)["driver_price_changes"])
+    return views.current_prices(open_source(spark, data_dir)["driver_price_changes"])
 
 
 def load_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load a copy of the store, and count per table what was offered, inserted and left out."""
-    source, store = SourceFolder(spark, data_dir), open_store(spark, output_dir)
+    source, store = open_source(spark, data_dir), open_store(spark, output_dir)
     before = store.copy_from(source, NORMALIZED_TABLES)
     feed = Feed.of(source[RAW_TABLE], source["feed_lookups"])
     after = load(store, feed.raw, feed.lookups)

@@ -135,6 +135,19 @@ ID_COLUMNS = {
     "race_sessions": "session_id",
 }
 
+# The columns that identify a row of each normalized table without its id.
+NATURAL_KEYS = {
+    "countries": ["iso_code"],
+    "constructors": ["constructor_name"],
+    "drivers": ["first_name", "last_name"],
+    "circuits": ["circuit_name"],
+    "race_weekends": ["season_year", "round_number"],
+    "race_sessions": ["race_weekend_id", "session_type_id"],
+    "session_results": ["session_id", "driver_id"],
+    "constructor_seasons": ["constructor_id", "season_year"],
+    "driver_price_changes": ["driver_id", "effective_from"],
+}
+
 # For each child table, its foreign keys and the tables they point to.
 FOREIGN_KEYS = {
     "circuits": {"country_id": "countries"},

@@ -9,7 +9,7 @@ A store expects one writer at a time; a second one fails when it commits.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -26,20 +26,28 @@ _COMMITS = "_commits"
 _VERSION_DIGITS = 10
 # Folder names double as a partition column that tells which commit wrote a row.
 _WRITTEN_IN = "written_in"
+# A row's file within its table. Spark applies a filter on this before it opens any file.
+_FILE = f"concat('{_WRITTEN_IN}=', substring_index(_metadata.file_path, '/{_WRITTEN_IN}=', -1))"
 
 
 class StoredTable(NamedTuple):
-    """What a commit records about one table."""
+    """What a commit records about one table: it is its folders without the retired files."""
 
     schema: dict
     folders: list[str]
     partition_by: str | None
+    retired_files: Sequence[str] = ()
 
 
 def _folder_prefix(version: int) -> str:
     return f"{_WRITTEN_IN}=v{version:0{_VERSION_DIGITS}}-"
 
 
+def files_of(rows: DataFrame) -> list[str]:
+    """The files behind rows from ``with_file``: never more than Spark listed in order to scan."""
+    return sorted(row.file for row in rows.select("file").distinct().collect())
+
+
 def open_store(spark: SparkSession, root: str | None = None) -> Store:
     """The store under ``root``, or a new one in scratch space."""
     return Store(spark, root or scratch_dir(spark, "store"))
@@ -127,6 +135,10 @@ class Snapshot:
         version = f"CAST(substr({_WRITTEN_IN}, 2, {_VERSION_DIGITS}) AS BIGINT) AS version"
         return self._read(table, self._stored(table), version)
 
+    def with_file(self, table: str) -> DataFrame:
+        """The table with the ``file`` that holds each row."""
+        return self._read(table, self._stored(table), f"{_FILE} AS file")
+
     def with_new_flag(self, earlier: Snapshot, table: str) -> DataFrame:
         """The table with ``is_new`` set on the rows written after an earlier snapshot."""
         is_new = F.col("version") > earlier.version
@@ -147,7 +159,10 @@ class Snapshot:
         columns = [f"`{name}`" for name in schema.names]
         reader = self.store.spark.read.schema(schema.add(_WRITTEN_IN, "string"))
         folders = [f"{base}/{folder}" for folder in stored.folders]
-        return reader.option("basePath", base).parquet(*folders).selectExpr(*columns, *extra)
+        rows = reader.option("basePath", base).parquet(*folders)
+        if stored.retired_files:
+            rows = rows.where(~F.expr(_FILE).isin(*stored.retired_files))
+        return rows.selectExpr(*columns, *extra)
 
 
 class Draft(Snapshot):
@@ -177,11 +192,16 @@ class Draft(Snapshot):
         kept = [folder for folder in stored.folders if not folder.endswith(replaced)]
         return self._extend(table, rows, kept)
 
-    def replace_versions(self, table: str, rows: DataFrame, versions: Iterable[int]) -> DataFrame:
-        """Swap what the listed commits wrote for ``rows``; all other files stay as they are."""
-        replaced = tuple(map(_folder_prefix, versions))
-        kept = [folder for folder in self.tables[table].folders if not folder.startswith(replaced)]
-        return self._extend(table, rows, kept)
+    def take(self, table: str) -> DataFrame:
+        """Leave a table out of this commit, and return its rows."""
+        return self._read(table, self.tables.pop(table))
+
+    def take_files(self, table: str, files: Collection[str]) -> DataFrame:
+        """Leave some of a table's files out of this commit, and return their rows."""
+        rows = self.with_file(table).where(F.col("file").isin(*files)).drop("file")
+        stored = self.tables[table]
+        self.tables[table] = stored._replace(retired_files=sorted({*stored.retired_files, *files}))
+        return rows
 
     def commit(self) -> Snapshot:
         """Show all changes to readers at once."""

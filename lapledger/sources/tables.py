@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,23 @@ class Tables(Protocol):
     def __getitem__(self, table: str, /) -> DataFrame: ...
 
 
-class SourceFolder:
+class Source(ABC):
+    """The declared tables of both layers, wherever they are kept."""
+
+    @abstractmethod
+    def __getitem__(self, table: str) -> DataFrame: ...
+
+    def checked(self, table: str) -> DataFrame:
+        """The table, after comparing its schema with the declared one."""
+        check_schema(self[table], table)
+        return self[table]
+
+    def layer(self, layer: str) -> dict[str, DataFrame]:
+        """All declared tables of the ``raw`` or the ``oltp`` layer."""
+        return {table: self[table] for table in LAYERS[layer]}
+
+
+class SourceFolder(Source):
     """A folder that holds each declared table as ``<table>.parquet``, a file or a directory."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -34,10 +51,6 @@ class SourceFolder:
         check_schema(self.spark.read.parquet(self.location(table)), table)
         return self[table]
 
-    def layer(self, layer: str) -> dict[str, DataFrame]:
-        """All declared tables of the ``raw`` or the ``oltp`` layer."""
-        return {table: self[table] for table in LAYERS[layer]}
-
     def location(self, table: str) -> str:
         """Where a table's files are."""
         return f"{self.path}/{table}.parquet"

@@ -22,6 +22,7 @@ from lapledger.operators.ordered import scan
 from lapledger.plans.corrections import OUTCOME_COLUMNS, side_by_side
 from lapledger.plans.load import write_load
 from lapledger.plans.staging import FEED_RESULT_KEY, named_results, stage_session_results
+from lapledger.runtime.scratch import materialize
 from lapledger.sources.store import Draft
 from lapledger.streaming.job import StreamJob
 from lapledger.streaming.upserts import KeyedTable
@@ -60,10 +61,10 @@ def stage_results(raw: DataFrame) -> StreamJob:
 def load_results(raw: DataFrame, lookups: DataFrame) -> StreamJob:
     """Run the normalized load on every batch.
 
-    A result whose weekend or driver is still unknown waits in the quarantine, which every load
-    retries, and keeps its ``ingest_seq``, so it still wins over its later versions.
+    A result whose weekend or driver is still unknown waits in the quarantine for the batch that
+    brings it. It keeps its ``ingest_seq``, so it still wins over its later versions.
     """
-    return StreamJob(raw, lambda draft, batch: write_load(draft, batch, lookups))
+    return StreamJob(raw, lambda draft, batch: write_load(draft, batch, lookups, incremental=True))
 
 
 def season_form(race_points: DataFrame) -> DataFrame:
@@ -146,6 +147,7 @@ def qualifying_race_pairs(raw: DataFrame) -> StreamJob:
     )
 
     def write(draft: Draft, batch: DataFrame) -> None:
-        _append_unseen(draft, PAIRS_TABLE, batch, DRIVER_WEEKEND)
+        # Writing the batch down updates the state once, however often the lookup reads it.
+        _append_unseen(draft, PAIRS_TABLE, materialize(batch), DRIVER_WEEKEND)
 
     return StreamJob(pairs, write, "update")

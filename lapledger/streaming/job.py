@@ -13,11 +13,19 @@ from lapledger.runtime.session import session_settings
 from lapledger.sources.schemas import SCHEMAS, ddl
 from lapledger.sources.store import Draft, Store
 
+DEFAULT_BATCH_BYTES = 256 * 1024**3
 
-def read_arrivals(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """The Parquet files that appear anywhere under a folder, as a stream of a declared table."""
+
+def read_arrivals(
+    spark: SparkSession, table: str, path: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files that appear anywhere under a folder, as a stream of a declared table.
+
+    A backlog is worked off oldest file first, in batches of about ``batch_bytes``, so that a
+    failure repeats only one of them.
+    """
     reader = spark.readStream.schema(ddl(SCHEMAS[table]))
-    return reader.option("recursiveFileLookup", "true").parquet(path)
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lapledger.plans.extract import RAW_TABLE
 from lapledger.plans.load import NORMALIZED_TABLES
 from lapledger.plans.results import by_natural_key
+from lapledger.sources.catalog import open_source
 from lapledger.sources.store import open_store
-from lapledger.sources.tables import SourceFolder
 from lapledger.streaming import aggregates, feed
 from lapledger.streaming.replay import replay
 
@@ -22,7 +22,7 @@ def stream_stage_results(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stage result files as they land, dropping redelivered rows."""
-    source, store = SourceFolder(spark, data_dir), open_store(spark, output_dir)
+    source, store = open_source(spark, data_dir), open_store(spark, output_dir)
     return replay(source, RAW_TABLE, feed.stage_results, store)[feed.STAGED_TABLE]
 
 
@@ -30,7 +30,7 @@ def stream_load_results(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load a copy of the normalized tables batch by batch, and return the added results."""
-    source, store = SourceFolder(spark, data_dir), open_store(spark, output_dir)
+    source, store = open_source(spark, data_dir), open_store(spark, output_dir)
     before = store.copy_from(source, NORMALIZED_TABLES)
     job = partial(feed.load_results, lookups=source["feed_lookups"])
     after = replay(source, RAW_TABLE, job, store)
@@ -41,7 +41,7 @@ def stream_driver_form(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Live season points and five-race form, revised by corrections."""
-    source, store = SourceFolder(spark, data_dir), open_store(spark, output_dir)
+    source, store = open_source(spark, data_dir), open_store(spark, output_dir)
     return feed.DRIVER_FORM.read(replay(source, RAW_TABLE, feed.driver_form, store))
 
 
@@ -49,7 +49,7 @@ def stream_correction_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """An alert for every delivery that changes a sprint or race result."""
-    source, store = SourceFolder(spark, data_dir), open_store(spark, output_dir)
+    source, store = open_source(spark, data_dir), open_store(spark, output_dir)
     return replay(source, RAW_TABLE, feed.correction_alerts, store)[feed.ALERTS_TABLE]
 
 
@@ -57,7 +57,7 @@ def stream_qualifying_race_pairs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each driver's qualifying paired with their race."""
-    source, store = SourceFolder(spark, data_dir), open_store(spark, output_dir)
+    source, store = open_source(spark, data_dir), open_store(spark, output_dir)
     return replay(source, RAW_TABLE, feed.qualifying_race_pairs, store)[feed.PAIRS_TABLE]
 
 
@@ -65,7 +65,7 @@ def stream_constructor_performance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The per-race constructor table, kept current while results stream in."""
-    source, store = SourceFolder(spark, data_dir), open_store(spark, output_dir)
+    source, store = open_source(spark, data_dir), open_store(spark, output_dir)
     job = partial(aggregates.constructor_performance, tables=source)
     return aggregates.CONSTRUCTOR_PERFORMANCE.read(replay(source, "session_results", job, store))
 
@@ -74,7 +74,7 @@ def stream_latest_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each driver's current price, from changes that come late or twice."""
-    source, store = SourceFolder(spark, data_dir), open_store(spark, output_dir)
+    source, store = open_source(spark, data_dir), open_store(spark, output_dir)
     replayed = replay(source, "driver_price_changes", aggregates.latest_prices, store)
     return aggregates.CURRENT_PRICES.read(replayed)
 
@@ -83,6 +83,6 @@ def stream_price_bars(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Four-week price bars per driver."""
-    source, store = SourceFolder(spark, data_dir), open_store(spark, output_dir)
+    source, store = open_source(spark, data_dir), open_store(spark, output_dir)
     replayed = replay(source, "driver_price_changes", aggregates.price_bars, store)
     return aggregates.PRICE_BARS.read(replayed)

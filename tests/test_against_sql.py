@@ -51,6 +51,8 @@ STATEMENTS = {
     quality.status_bucket_audit: quality_sql.STATUS_BUCKETS,
     quality.approx_frequent_feed_values: quality_sql.FREQUENT_FEED_VALUES,
     quality.source_integrity_audit: quality_sql.FOREIGN_KEY_AUDIT,
+    quality.natural_key_audit: quality_sql.NATURAL_KEY_AUDIT,
+    quality.classification_audit: quality_sql.CLASSIFICATION_AUDIT,
     quality.driver_identity_clusters: quality_sql.DRIVER_IDENTITIES,
     quality.team_name_lineage: quality_sql.TEAM_NAME_LINEAGE,
     tracing.feed_entrants: quality_sql.FEED_ENTRANTS,
@@ -112,6 +114,7 @@ SIZE_AWARE_QUERIES = [
     analytics.driver_price_history,
     analytics.value_at_race_time,
     analytics.price_reaction_to_results,
+    streaming.stream_load_results,
     streaming.stream_correction_alerts,
     streaming.stream_qualifying_race_pairs,
 ]

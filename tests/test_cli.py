@@ -1,5 +1,7 @@
 """The command line, from landed files to SQL on a new warehouse."""
 
+from datetime import datetime
+
 import pytest
 
 from lapledger.cli import main
@@ -63,6 +65,27 @@ def test_loading_only_what_is_new_and_tidying_up(spark, root, feed, tmp_path, ca
     assert "session_results" in capsys.readouterr().out
 
 
+def test_a_new_warehouse_knows_the_championship_and_answers_queries(spark, feed, tmp_path):
+    def race(number: int, event_name: str) -> dict:
+        held = {"round_number": number, "session_start": datetime(2026, number, 1)}
+        return feed_row(number, event_name=event_name, country_code="NED", **held)
+
+    root, landing = f"{tmp_path}/warehouse", f"{tmp_path}/landing"
+    land_results(feed(race(1, "Bahrain Grand Prix"), race(2, "São Paulo Grand Prix")), landing)
+    main(["import", root, f"{tmp_path}/nothing-yet"])
+    for number in ("1", "2"):
+        main(["extract", root, landing, "2026", "--round", number])
+        main(["refresh", root, "--only-new", "--since", f"2026-0{number}-01"])
+    main(["--output", f"{tmp_path}/answer", "query", "driver_standings", root])
+
+    star = Warehouse(spark, root).olap
+    venues = star["dim_circuit"].select("city", "country")
+    assert_rows(venues, [("Sakhir", "BH"), ("São Paulo", "Brazil")])
+    assert_rows(star["dim_driver"].select("nationality"), [("Netherlands",)])
+    assert_rows(star["fact_session_result"].select("date_key"), [(20260101,), (20260201,)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/answer").select("total_points", "wins"), [(50, 2)])
+
+
 def test_queries_can_be_listed_and_run_by_name(spark, small_dir, capsys):
     main(["list"])
     assert "price_points_trend" in capsys.readouterr().out

@@ -11,7 +11,8 @@ from lapledger.plans.backfill import REGISTRY, backfill_drivers
 from lapledger.plans.compaction import distinct_versions
 from lapledger.plans.corrections import apply_corrections
 from lapledger.plans.extract import RAW_TABLE
-from lapledger.plans.load import NORMALIZED_TABLES, QUARANTINE, STEPS, load
+from lapledger.plans.load import NORMALIZED_TABLES, STEPS, load, write_load
+from lapledger.plans.quarantine import QUARANTINE
 from lapledger.plans.results import by_natural_key
 from lapledger.quality.integrity import foreign_key_audit
 from lapledger.quality.tracing import load_audit
@@ -65,6 +66,33 @@ def test_a_rejected_result_loads_once_its_parent_is_known(store, feed, lookups):
     assert stored[QUARANTINE].isEmpty()
 
 
+def test_an_incremental_load_retries_only_the_files_that_wait_for_it(
+    store, feed, lookups, monkeypatch
+):
+    def load_batch(*rows):
+        draft = store.begin()
+        write_load(draft, feed(*rows), lookups, incremental=True)
+        return draft.commit()
+
+    monkeypatch.setattr("lapledger.plans.quarantine.is_small", lambda rows: False)
+    hopeless = feed_row(1, first_name="Bo", country_code="???")
+    load_batch(hopeless)
+    load_batch(
+        feed_row(2, country_code="???"),
+        feed_row(3, first_name="Cy", round_number=2, event_name="Mystery Run", points=9.0),
+        feed_row(4, first_name="Di", round_number=2, event_name="Mystery Run", country_code=None),
+    )
+    stored = load_batch(
+        hopeless,
+        feed_row(5, points=0.0),
+        feed_row(6, session_type_code="FP1", first_name="Cy", round_number=2),
+    )
+
+    assert_rows(results_of(stored), [(1, "Ana", "Comet", 25), (2, "Cy", "Comet", 9)])
+    held = stored.with_version(QUARANTINE).select("ingest_seq", "reason", "version")
+    assert_rows(held, [(1, "unknown_driver", 1), (4, "unknown_driver", 3)])
+
+
 def test_loads_keep_stored_rows_adopt_no_orphans_and_repeat_without_effect(
     spark, store, awkward_dir
 ):

@@ -17,7 +17,7 @@ from lapledger.operators.asof import as_of_join
 from lapledger.operators.components import with_component
 from lapledger.operators.fixed_point import solve_fixed_point
 from lapledger.operators.joins import member_pairs, narrowed
-from lapledger.operators.knapsack import best_subset
+from lapledger.operators.knapsack import best_subset, contenders
 from lapledger.operators.neighbours import nearest_cheaper
 from lapledger.operators.statistics import box_stats, linear_trend
 from lapledger.runtime.scratch import materialize
@@ -193,6 +193,21 @@ def test_best_subset_equals_trying_every_subset(items, size, budget):
     assert best_subset(values, costs, size, budget) == best
 
 
+@pytest.mark.parametrize("size", [1, 3])
+def test_contenders_are_the_items_that_too_few_others_outclass(table, size):
+    random = Random(11)
+    items = [(n % 3, n, random.randrange(-4, 9), random.randrange(12)) for n in range(150)]
+    items += [(None, n, 5, 5) for n in range(6)]
+
+    def outclassed_by(key, item, value, cost) -> int:
+        rivals = ((c, -v, i) for k, i, v, c in items if k == key and v >= value)
+        return sum(rival < (cost, -value, item) for rival in rivals)
+
+    rows = table(items, "k int, id int, value int, cost int")
+    expected = [row for row in items if outclassed_by(*row) < size]
+    assert_rows(contenders(rows, ["k"], "id", "value", "cost", size), expected)
+
+
 def test_every_neighbour_is_within_the_tolerance_of_the_true_one(table):
     random, tolerance = Random(5), 0.01
     places = [(0.0, 0.0)] * 80 + [(40.0, -3.0), (-7.5, 0.2)]

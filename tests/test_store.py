@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lapledger.runtime.files import SharedFolder
 from lapledger.runtime.scratch import checkpoint_root, scratch_dir, scratch_scope
 from lapledger.sources.schemas import SchemaMismatch
+from lapledger.sources.store import files_of
 from lapledger.sources.tables import SourceFolder
 from tests.support import assert_rows
 
@@ -62,10 +63,25 @@ def test_replacing_one_commit_keeps_the_rows_of_the_others(spark, store):
         draft.append("a", spark.range(number, number + 1))
         draft.commit()
     draft = store.begin()
-    draft.replace_versions("a", spark.range(9, 10), [2])
+    draft.take_files("a", files_of(draft.with_file("a").where("id = 2")))
+    draft.append("a", spark.range(9, 10))
     assert_rows(draft.commit().with_version("a"), [(1, 1), (9, 3)])
 
 
+def test_a_replaced_file_is_never_opened_again_and_its_neighbours_stay(spark, store):
+    store.write("a", spark.range(0, 6, numPartitions=3))
+    draft = store.begin()
+    (outdated,) = files_of(draft.with_file("a").where("id = 2"))
+    draft.append("a", draft.take_files("a", [outdated]).where("id != 2"))
+    draft.commit()
+
+    # Made-up garbage, which would fail any scan that still opened the file.
+    Path(store.root, "a", outdated).write_text("no longer Parquet")
+    assert_rows(store.snapshot().with_version("a"), [(0, 1), (1, 1), (3, 2), (4, 1), (5, 1)])
+    assert not store.compact(["a"]).tables["a"].retired_files
+    assert store["a"].count() == 5
+
+
 def test_compaction_keeps_the_rows_in_fewer_files(spark, store):
     for number in range(3):
         draft = store.begin()
