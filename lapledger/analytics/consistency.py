@@ -10,7 +10,8 @@ from lapledger.operators.measures import row_number
 from lapledger.operators.ordered import scan
 from lapledger.operators.statistics import linear_trend
 from lapledger.plans.reports import points_box_plots
-from lapledger.plans.views import DRIVER_SEASON, with_form
+from lapledger.plans.views import DRIVER_SEASON, constructor_performance, with_form
+from lapledger.sources.tables import Tables
 
 
 def driver_consistency(results: DataFrame) -> DataFrame:
@@ -18,11 +19,12 @@ def driver_consistency(results: DataFrame) -> DataFrame:
     return points_box_plots(results, DRIVER_SEASON, "points_scored")
 
 
-def constructor_recent_form(performance: DataFrame) -> DataFrame:
+def constructor_recent_form(tables: Tables) -> DataFrame:
     """Each constructor's season total so far and five-race average, after every race."""
-    season = ["constructor_id", "season_year"]
-    races = performance.select(*season, "round_number", "constructor_race_points")
-    return with_form(races, season, "constructor_race_points")
+    season, points = ["constructor_id", "season_year"], "constructor_race_points"
+    races = constructor_performance(tables).select(*season, "round_number", points)
+    entries = tables["session_results"].select("constructor_id")
+    return with_form(races, season, points, bound=entries)
 
 
 def constructor_all_time_table(performance: DataFrame) -> DataFrame:

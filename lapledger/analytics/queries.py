@@ -152,8 +152,7 @@ def driver_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constructor_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running season points and five-race averages of constructors."""
-    performance = constructor_performance(open_source(spark, data_dir))
-    return consistency.constructor_recent_form(performance)
+    return consistency.constructor_recent_form(open_source(spark, data_dir))
 
 
 def constructor_all_time_table(spark: SparkSession, data_dir: str) -> DataFrame:

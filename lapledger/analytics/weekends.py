@@ -24,6 +24,7 @@ from lapledger.operators.joins import join_summary
 from lapledger.operators.keyed import first_per_key
 from lapledger.plans.staging import named_results
 from lapledger.plans.star import FIRST_DAY, LAST_DAY, date_spine
+from lapledger.runtime.scratch import materialize_if_large
 
 DRIVER_WEEKEND = [*WEEKEND_KEY, *DRIVER_NAME]
 
@@ -39,7 +40,7 @@ def qualifying_gap_to_pole(raw: DataFrame) -> DataFrame:
         or_zero(F.greatest(*(F.when(lap > 0, n) for n, lap in laps.items()))).alias("last_segment"),
         F.least(*(F.when(lap > 0, lap) for lap in laps.values())).alias("best"),
     )
-    drivers = first_per_key(deliveries, DRIVER_WEEKEND, "ingest_seq")
+    drivers = materialize_if_large(first_per_key(deliveries, DRIVER_WEEKEND, "ingest_seq"))
     poles = drivers.groupBy(*WEEKEND_KEY).agg(F.min("best").alias("pole"))
     gap = F.col("best") - F.col("pole")
     return join_summary(drivers, poles, WEEKEND_KEY).select(

@@ -92,7 +92,7 @@ def _tidy(warehouse: Warehouse, options: Namespace) -> None:
     """Compact scattered tables, and list the folders that no table uses any more."""
     for store in (warehouse.raw, warehouse.oltp, warehouse.olap, warehouse.reports):
         tables = store.snapshot().tables
-        if scattered := [name for name in tables if len(tables[name].folders) > options.folders]:
+        if scattered := [name for name in tables if tables[name].fragments > options.folders]:
             store.compact(scattered)
         for folder in store.unused_folders():
             print(folder)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.functions.numbers import exact_ratio, share
+from lapledger.functions.numbers import exact_ratio, share, unrounded_mean
 from lapledger.operators.keyed import top_per_key
 from lapledger.operators.neighbours import nearest_cheaper
 from lapledger.runtime.scratch import materialize
@@ -61,6 +61,26 @@ def value_frontier(driver_value: DataFrame) -> DataFrame:
     )
 
 
+def value_tier_persistence(driver_value: DataFrame) -> DataFrame:
+    """How often a season's value tier holds in the following one, which a buyer relies on.
+
+    One row per season, tier and ``next_tier``, which is null for drivers who didn't race the year
+    after. The first window holds one row per season of a driver, the second one per tier.
+    """
+    career = Window.partitionBy("driver_id").orderBy("season_year")
+    later = F.lead(F.struct("season_year", "value_tier", "total_points")).over(career)
+    year_after = F.when(later["season_year"] == F.col("season_year").cast("int") + 1, later)
+    change = F.col("next.total_points") - F.col("total_points")
+    in_tier = F.sum("drivers").over(Window.partitionBy("season_year", "value_tier"))
+    return (
+        on_sale(driver_value)
+        .withColumn("next", year_after)
+        .groupBy("season_year", "value_tier", F.col("next.value_tier").alias("next_tier"))
+        .agg(F.count("*").alias("drivers"), unrounded_mean(change).alias("avg_points_change"))
+        .withColumn("tier_share", share(F.col("drivers"), in_tier))
+    )
+
+
 def similar_cheaper_drivers(
     driver_value: DataFrame, matches: int = 3, tolerance: float = 0.009
 ) -> DataFrame:

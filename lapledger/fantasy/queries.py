@@ -23,6 +23,11 @@ def value_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     return picks.value_frontier(driver_value(open_source(spark, data_dir)))
 
 
+def value_tier_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one season's bargains are bargains in the next."""
+    return picks.value_tier_persistence(driver_value(open_source(spark, data_dir)))
+
+
 def similar_cheaper_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three cheaper look-alikes for each driver's season."""
     return picks.similar_cheaper_drivers(driver_value(open_source(spark, data_dir)))

@@ -41,3 +41,12 @@ JOIN (
 ) USING (driver_id, season_year, round_number)
 WHERE form IS NOT NULL AND price > 0
 """
+
+VALUE_TIER_PERSISTENCE = f"""
+WITH priced AS ({DRIVERS_ON_SALE})
+SELECT a.season_year, a.value_tier, b.value_tier AS next_tier, count(*) AS drivers,
+       avg(b.total_points - a.total_points) AS avg_points_change,
+       count(*) / sum(count(*)) OVER (PARTITION BY a.season_year, a.value_tier) AS tier_share
+FROM priced a LEFT JOIN priced b ON b.driver_id = a.driver_id AND b.season_year = a.season_year + 1
+GROUP BY a.season_year, a.value_tier, b.value_tier
+"""

@@ -52,6 +52,13 @@ def resolve_id(
     return join_summary(rows, ids, key, "inner" if required else "left")
 
 
+def within_range_of(table: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """The rows whose value is null or within another table's range; other files are skipped."""
+    value = F.col(column)
+    lowest, highest = other.agg(F.min(value), F.max(value)).first()
+    return table.where(value.between(lowest, highest) | value.isNull())
+
+
 def narrowed(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """A part of a stored table that holds at least the rows whose key occurs in a batch.
 
@@ -64,9 +71,7 @@ def narrowed(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFram
     keys = materialize(batch.select(*key).distinct())
     for field in keys.schema:
         if isinstance(field.dataType, IntegralType):
-            value = F.col(field.name)
-            lowest, highest = keys.agg(F.min(value), F.max(value)).first()
-            table = table.where(value.between(lowest, highest) | value.isNull())
+            table = within_range_of(table, keys, field.name)
     return materialize(join_null_safe(table, keys, key, "left_semi")) if is_small(keys) else table
 
 

@@ -19,13 +19,13 @@ from lapledger.functions.racing import StatusRules
 from lapledger.operators.joins import absent_rows, narrowed
 from lapledger.operators.keyed import assign_ids, union_all
 from lapledger.plans import entities
-from lapledger.plans.entities import RESULT_KEY, Feed
+from lapledger.plans.entities import Feed
 from lapledger.plans.extract import RAW_TABLE
 from lapledger.plans.quarantine import QUARANTINE, release_all, release_awaited
 from lapledger.runtime.scratch import materialize, scratch_scope
 from lapledger.runtime.session import run_together
 from lapledger.runtime.sizing import is_small
-from lapledger.sources.schemas import FOREIGN_KEYS, ID_COLUMNS, SCHEMAS, conform
+from lapledger.sources.schemas import FOREIGN_KEYS, ID_COLUMNS, NATURAL_KEYS, SCHEMAS, conform
 from lapledger.sources.store import Draft, Snapshot, Store
 from lapledger.sources.tables import Tables
 
@@ -35,44 +35,42 @@ class Step(NamedTuple):
 
     Attributes:
         offered: the rows that the feed offers to the table.
-        key: the natural key; only rows with a new one are added.
         parents: the tables that must be loaded first.
         summaries: the summaries of the feed that ``offered`` reads.
     """
 
     offered: Callable[[Feed, Tables], DataFrame]
-    key: list[str]
     parents: list[str]
     summaries: list[str]
 
 
 STEPS = {
-    "countries": Step(entities.countries, ["iso_code"], [], ["entrants"]),
-    "constructors": Step(entities.constructors, ["constructor_name"], ["countries"], ["entrants"]),
-    "drivers": Step(entities.drivers, DRIVER_NAME, ["countries"], ["entrants"]),
-    "circuits": Step(entities.circuits, ["circuit_name"], ["countries"], ["sessions"]),
-    "race_weekends": Step(entities.race_weekends, WEEKEND_KEY, ["circuits"], ["sessions"]),
-    "race_sessions": Step(
-        entities.race_sessions,
-        ["race_weekend_id", "session_type_id"],
-        ["race_weekends"],
-        ["sessions"],
-    ),
+    "countries": Step(entities.countries, [], ["entrants"]),
+    "constructors": Step(entities.constructors, ["countries"], ["entrants"]),
+    "drivers": Step(entities.drivers, ["countries"], ["entrants"]),
+    "circuits": Step(entities.circuits, ["countries"], ["sessions"]),
+    "race_weekends": Step(entities.race_weekends, ["circuits"], ["sessions"]),
+    "race_sessions": Step(entities.race_sessions, ["race_weekends"], ["sessions"]),
     "session_results": Step(
-        entities.session_results, RESULT_KEY, ["race_sessions", "drivers", "constructors"], []
-    ),
-    "skipped_drivers": Step(
-        entities.skipped_drivers, [*DRIVER_NAME, "country_code"], ["drivers"], ["entrants"]
+        entities.session_results, ["race_sessions", "drivers", "constructors"], []
     ),
-    "skipped_events": Step(entities.skipped_events, [*WEEKEND_KEY, "event_name"], [], ["sessions"]),
+    "skipped_drivers": Step(entities.skipped_drivers, ["drivers"], ["entrants"]),
+    "skipped_events": Step(entities.skipped_events, [], ["sessions"]),
     QUARANTINE: Step(
         entities.rejected_results,
-        ["ingest_seq"],
         ["race_weekends", "drivers", "constructors"],
         ["entrants", "sessions"],
     ),
 }
 
+# An offered row is added only if the table lacks this key.
+_KEYS = {
+    **NATURAL_KEYS,
+    "skipped_drivers": [*DRIVER_NAME, "country_code"],
+    "skipped_events": [*WEEKEND_KEY, "event_name"],
+    QUARANTINE: ["ingest_seq"],
+}
+
 NORMALIZED_TABLES = [table for table in STEPS if table in SCHEMAS]
 
 # For the tables that grow: which summary or table leads from the feed to their rows, by which key.
@@ -162,12 +160,11 @@ def _prepare(draft: Draft, feed: Feed, tables: Collection[str]) -> tuple[Feed, d
 
 
 def _new_rows(table: str, feed: Feed, stored: Mapping[str, DataFrame], used_id: int) -> DataFrame:
-    step = STEPS[table]
-    rows = step.offered(feed, stored)
+    rows = STEPS[table].offered(feed, stored)
     if table in stored:
-        rows = absent_rows(rows, stored[table], step.key)
+        rows = absent_rows(rows, stored[table], _KEYS[table])
     if table in ID_COLUMNS:
-        rows = assign_ids(rows, step.key, ID_COLUMNS[table], used_id)
+        rows = assign_ids(rows, _KEYS[table], ID_COLUMNS[table], used_id)
     return conform(rows, table) if table in SCHEMAS else rows
 
 

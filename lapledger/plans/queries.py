@@ -380,7 +380,8 @@ def price_vs_points(
     spark: SparkSession, data_dir: str, seasons: SeasonRange = REPORT_SEASONS
 ) -> DataFrame:
     """Price against season points, with a pooled trend line."""
-    return reports.price_vs_points(views.driver_value(open_source(spark, data_dir)), seasons)
+    tables = reports.of_seasons(open_source(spark, data_dir), seasons)
+    return reports.price_vs_points(views.driver_value(tables), seasons)
 
 
 def price_points_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,16 +393,16 @@ def constructor_consistency(
     spark: SparkSession, data_dir: str, seasons: SeasonRange = REPORT_SEASONS
 ) -> DataFrame:
     """A box plot of points per race for each constructor."""
-    performance = views.constructor_performance(open_source(spark, data_dir))
-    return reports.constructor_consistency(performance, seasons)
+    tables = reports.of_seasons(open_source(spark, data_dir), seasons)
+    return reports.constructor_consistency(views.constructor_performance(tables), seasons)
 
 
 def constructor_round_marks(
     spark: SparkSession, data_dir: str, seasons: SeasonRange = REPORT_SEASONS
 ) -> DataFrame:
     """The single races behind each constructor's box plot."""
-    performance = views.constructor_performance(open_source(spark, data_dir))
-    return reports.constructor_round_marks(performance, seasons)
+    tables = reports.of_seasons(open_source(spark, data_dir), seasons)
+    return reports.constructor_round_marks(views.constructor_performance(tables), seasons)
 
 
 def form_trajectory(

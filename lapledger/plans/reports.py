@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,14 @@ from pyspark.sql import functions as F
 from lapledger.domain import WEEKEND_KEY
 from lapledger.functions.numbers import unrounded_mean
 from lapledger.functions.text import driver_name
-from lapledger.operators.joins import join_summary
+from lapledger.operators.joins import join_summary, within_range_of
 from lapledger.operators.measures import row_number
 from lapledger.operators.ordered import list_position, scan
 from lapledger.operators.statistics import box_stats, is_outlier, linear_trend
-from lapledger.plans.results import race_results
+from lapledger.plans.results import dated_sessions, race_results
 from lapledger.plans.views import driver_recent_form
+from lapledger.runtime.scratch import materialize_if_large
+from lapledger.runtime.sizing import is_small
 from lapledger.sources.tables import Tables
 
 SeasonRange = tuple[int, int]
@@ -34,6 +37,19 @@ def in_seasons(rows: DataFrame, seasons: SeasonRange | None) -> DataFrame:
     return rows.where(F.col("season_year").between(*seasons)) if seasons else rows
 
 
+def of_seasons(tables: Tables, seasons: SeasonRange) -> Tables:
+    """The normalized tables with only the weekends of these seasons, and fewer results to scan.
+
+    A result carries no season, but every load hands out higher session ids. The seasons' range of
+    ids therefore skips the files of most other seasons, which a join would shuffle and then drop.
+    """
+    cut = ChainMap({"race_weekends": in_seasons(tables["race_weekends"], seasons)}, tables)
+    results = tables["session_results"]
+    if not is_small(results):
+        cut["session_results"] = within_range_of(results, dated_sessions(cut), "session_id")
+    return cut
+
+
 def price_marks(driver_value: DataFrame, *per: str) -> DataFrame:
     """Mean price and mean season points per driver name and tier, where there is a price."""
     return (
@@ -48,7 +64,7 @@ def price_marks(driver_value: DataFrame, *per: str) -> DataFrame:
 
 def price_vs_points(driver_value: DataFrame, seasons: SeasonRange = REPORT_SEASONS) -> DataFrame:
     """The scatter of points against price, with one trend line pooled over all tiers."""
-    marks = price_marks(in_seasons(driver_value, seasons))
+    marks = materialize_if_large(price_marks(in_seasons(driver_value, seasons)))
     line = marks.agg(linear_trend("avg_price", "avg_total_points")).scalar()
     fitted = F.col("line.intercept") + F.col("line.slope") * F.col("avg_price")
     return marks.withColumn("line", line).select(*marks.columns, fitted.alias("fitted_points"))
@@ -107,7 +123,7 @@ def top_scorers(
 ) -> list[str]:
     """The names with the most race points in a range of seasons; namesakes are pooled."""
     totals = (
-        in_seasons(race_results(tables), seasons)
+        race_results(of_seasons(tables, seasons))
         .groupBy("driver_id")
         .agg(F.sum("points_scored").alias("points"))
         .join(tables["drivers"].where(driver_name().isNotNull()), "driver_id")
@@ -122,15 +138,16 @@ def form_trajectory(
 ) -> DataFrame:
     """The five-race form of chosen drivers by round, averaged over seasons and namesakes.
 
-    The drivers are picked before their form is worked out, so only their results are shuffled.
+    The drivers are picked first and written down. That tells Spark how few they are, so only
+    their results are shuffled.
     """
     chosen = {
-        "drivers": tables["drivers"].where(driver_name().isin(*driver_names)),
+        "drivers": materialize_if_large(tables["drivers"].where(driver_name().isin(*driver_names))),
         "race_weekends": in_seasons(tables["race_weekends"], seasons),
         "race_sessions": tables["race_sessions"],
     }
     results = tables["session_results"].join(chosen["drivers"], "driver_id", "left_semi")
-    form = driver_recent_form(chosen | {"session_results": results})
+    form = driver_recent_form(chosen | {"session_results": materialize_if_large(results)})
     return form.groupBy("driver_name", "round_number").agg(
         F.count("*").alias("races"),
         unrounded_mean(F.col("rolling_5_race_avg")).alias("avg_rolling_points"),

@@ -40,10 +40,11 @@ def write_reports(
     driver_names: Sequence[str] | None = None,
 ) -> Snapshot:
     """Rewrite the three report datasets. The form chart defaults to the top scorers."""
+    reported = reports.of_seasons(normalized, seasons)
     datasets = {
-        "price_vs_points": lambda: reports.price_vs_points(views.driver_value(normalized), seasons),
+        "price_vs_points": lambda: reports.price_vs_points(views.driver_value(reported), seasons),
         "constructor_consistency": lambda: reports.constructor_consistency(
-            views.constructor_performance(normalized), seasons
+            views.constructor_performance(reported), seasons
         ),
         "form_trajectory": lambda: reports.form_trajectory(
             normalized, driver_names or reports.top_scorers(normalized, seasons)

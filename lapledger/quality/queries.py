@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.plans.extract import RAW_TABLE
-from lapledger.quality import feed, identity, integrity
+from lapledger.quality import coverage, feed, identity, integrity
 from lapledger.runtime.session import run_together
 from lapledger.sources.catalog import open_source
 from lapledger.sources.schemas import LAYERS
@@ -18,6 +18,11 @@ def session_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.session_load_audit(source[RAW_TABLE], source["event_schedule"])
 
 
+def round_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rounds still have to be extracted or loaded."""
+    return coverage.round_coverage(open_source(spark, data_dir))
+
+
 def staging_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

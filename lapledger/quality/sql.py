@@ -27,6 +27,21 @@ SELECT season_year, round_number, session_type_code, coalesce(n, 0) AS raw_rows,
 FROM arrived FULL JOIN planned USING (season_year, round_number, session_type_code)
 """
 
+ROUND_COVERAGE = f"""
+SELECT season_year::bigint AS season_year, round_number, coalesce(s.n, 0) AS schedule_rows,
+       coalesce(f.n, 0) AS raw_race_rows, coalesce(w.n, 0) AS stored_weekends,
+       coalesce(r.n, 0) AS stored_race_results,
+       CASE WHEN r.n > 0 THEN NULL WHEN f.n > 0 THEN 'load' ELSE 'extract' END AS next_step
+FROM (SELECT season_year, round_number, count(*) AS n FROM raw_session_results
+      WHERE session_type_code = 'R' GROUP BY ALL) f
+FULL JOIN (SELECT season_year, round_number, count(*) AS n FROM event_schedule
+           WHERE NOT is_testing GROUP BY ALL) s USING (season_year, round_number)
+FULL JOIN (SELECT season_year, round_number, count(*) AS n FROM race_weekends
+           GROUP BY ALL) w USING (season_year, round_number)
+FULL JOIN (SELECT season_year, round_number, count(*) AS n FROM ({RACE_RESULTS})
+           GROUP BY ALL) r USING (season_year, round_number)
+"""
+
 _CAST_PROBLEMS = {
     "driver_number": """
         WHEN NOT regexp_full_match(driver_number, ' *[+-]?[0-9]+ *') THEN 'malformed'

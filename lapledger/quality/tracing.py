@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from lapledger.plans.extract import RAW_TABLE
 from lapledger.plans.load import NORMALIZED_TABLES, STEPS, load
 from lapledger.plans.quarantine import QUARANTINE
 from lapledger.plans.staging import FEED_RESULT_KEY, named_results, typed_feed
+from lapledger.runtime.scratch import materialize
 from lapledger.sources.catalog import open_source
 from lapledger.sources.store import open_store
 
@@ -67,6 +70,7 @@ def load_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None
     before = store.copy_from(source, NORMALIZED_TABLES)
     feed = Feed.of(source[RAW_TABLE], source["feed_lookups"])
     after = load(store, feed.raw, feed.lookups)
+    feed = replace(feed, entrants=materialize(feed.entrants), sessions=materialize(feed.sessions))
 
     def fates(table: str) -> DataFrame:
         parts = {

@@ -10,7 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.runtime.files import SharedFolder
-from lapledger.runtime.sizing import unshuffled_if_tiny
+from lapledger.runtime.sizing import is_small, unshuffled_if_tiny
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -57,3 +57,8 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     path = scratch_dir(spark, "rows")
     rows.write.parquet(path, mode="append", partitionBy=partition_by)
     return unshuffled_if_tiny(spark.read.schema(rows.schema).parquet(path))
+
+
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """``materialize`` rows from large sources, so that later steps are planned on what is left."""
+    return rows if is_small(rows) else materialize(rows)

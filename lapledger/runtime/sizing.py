@@ -33,7 +33,11 @@ def source_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the sources are too small for even their hottest key to overload a task."""
+    """Whether the sources look too small for even their hottest key to overload a task.
+
+    This is an estimate from file sizes, good enough for operators that can spill to disk. A step
+    that holds its rows in memory has to count them.
+    """
     return source_bytes(rows) <= _FILE_BYTES_PER_HOT_ROW * max_task_rows(rows.sparkSession)
 
 

@@ -9,11 +9,11 @@ A store expects one writer at a time; a second one fails when it commits.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,13 +36,23 @@ class StoredTable(NamedTuple):
     schema: dict
     folders: list[str]
     partition_by: str | None
-    retired_files: Sequence[str] = ()
+    retired_files: list[str]
+
+    @property
+    def fragments(self) -> int:
+        """How far appends and corrections have scattered the table."""
+        return len(self.folders) + len(self.retired_files)
 
 
 def _folder_prefix(version: int) -> str:
     return f"{_WRITTEN_IN}=v{version:0{_VERSION_DIGITS}}-"
 
 
+def _is_listed(file: str, files: Collection[str]) -> Column:
+    """One SQL text instead of ``isin``, which would call the JVM once per file."""
+    return F.expr(f"{file} IN ({', '.join(map(repr, files))})") if files else F.lit(False)
+
+
 def files_of(rows: DataFrame) -> list[str]:
     """The files behind rows from ``with_file``: never more than Spark listed in order to scan."""
     return sorted(row.file for row in rows.select("file").distinct().collect())
@@ -161,7 +171,7 @@ class Snapshot:
         folders = [f"{base}/{folder}" for folder in stored.folders]
         rows = reader.option("basePath", base).parquet(*folders)
         if stored.retired_files:
-            rows = rows.where(~F.expr(_FILE).isin(*stored.retired_files))
+            rows = rows.where(~_is_listed(_FILE, stored.retired_files))
         return rows.selectExpr(*columns, *extra)
 
 
@@ -183,7 +193,7 @@ class Draft(Snapshot):
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._write(table, rows, StoredTable(rows.schema.jsonValue(), [], partition_by))
+        return self._write(table, rows, StoredTable(rows.schema.jsonValue(), [], partition_by, []))
 
     def replace_partitions(self, table: str, rows: DataFrame, values: Iterable[int]) -> DataFrame:
         """Swap the listed partitions for ``rows``; the files of all others stay as they are."""
@@ -198,7 +208,7 @@ class Draft(Snapshot):
 
     def take_files(self, table: str, files: Collection[str]) -> DataFrame:
         """Leave some of a table's files out of this commit, and return their rows."""
-        rows = self.with_file(table).where(F.col("file").isin(*files)).drop("file")
+        rows = self.with_file(table).where(_is_listed("file", files)).drop("file")
         stored = self.tables[table]
         self.tables[table] = stored._replace(retired_files=sorted({*stored.retired_files, *files}))
         return rows

@@ -22,7 +22,7 @@ from lapledger.operators.ordered import scan
 from lapledger.plans.corrections import OUTCOME_COLUMNS, side_by_side
 from lapledger.plans.load import write_load
 from lapledger.plans.staging import FEED_RESULT_KEY, named_results, stage_session_results
-from lapledger.runtime.scratch import materialize
+from lapledger.runtime.scratch import materialize, materialize_if_large
 from lapledger.sources.store import Draft
 from lapledger.streaming.job import StreamJob
 from lapledger.streaming.upserts import KeyedTable
@@ -46,7 +46,8 @@ def _append_to_history(draft: Draft, table: str, batch: DataFrame, key: list[str
     """Append a batch, and return all rows so far of the keys it touches, with their version."""
     touched = draft.append(table, batch).select(key).distinct()
     history = narrowed(draft.with_version(table), touched, key)
-    return join_summary(history, touched, key, "left_semi")
+    # Left as it is, the join would keep all further work on a hot key in one task.
+    return materialize_if_large(join_summary(history, touched, key, "left_semi"))
 
 
 def stage_results(raw: DataFrame) -> StreamJob:

@@ -17,15 +17,17 @@ DEFAULT_BATCH_BYTES = 256 * 1024**3
 
 
 def read_arrivals(
-    spark: SparkSession, table: str, path: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession, table: str, path: str, batch_bytes: int | None = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files that appear anywhere under a folder, as a stream of a declared table.
 
     A backlog is worked off oldest file first, in batches of about ``batch_bytes``, so that a
-    failure repeats only one of them.
+    failure repeats only one of them. With ``None``, a batch takes all files that have arrived.
     """
-    reader = spark.readStream.schema(ddl(SCHEMAS[table]))
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(path)
+    reader = spark.readStream.schema(ddl(SCHEMAS[table])).option("recursiveFileLookup", "true")
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(path)
 
 
 @dataclass(frozen=True)

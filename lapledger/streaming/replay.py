@@ -43,7 +43,9 @@ def replay(
         folder.create("arrived")
         for number in range(deliveries):
             folder.move(f"waiting/{number}", f"arrived/{number}")
-            resumed = job(read_arrivals(spark, table, f"{folder.path}/arrived")).start(
+            # The files of a delivery are in no order among themselves, so they form one batch.
+            arrivals = read_arrivals(spark, table, f"{folder.path}/arrived", batch_bytes=None)
+            resumed = job(arrivals).start(
                 store, f"{folder.path}/checkpoint", state_partitions=task_count(rows)
             )
             resumed.awaitTermination()

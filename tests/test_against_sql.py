@@ -46,6 +46,7 @@ STATEMENTS = {
     plans.form_trajectory: plans_sql.FORM_TRAJECTORY,
     plans.refresh_warehouse: plans_sql.DRIVER_VALUE_AFTER_LOAD,
     quality.session_load_audit: quality_sql.SESSION_LOAD_AUDIT,
+    quality.round_coverage: quality_sql.ROUND_COVERAGE,
     quality.staging_quarantine: quality_sql.UNCASTABLE_CELLS,
     quality.unmapped_feed_values: quality_sql.UNMAPPED_FEED_VALUES,
     quality.status_bucket_audit: quality_sql.STATUS_BUCKETS,
@@ -85,6 +86,7 @@ STATEMENTS = {
     analytics.star_points_rollup: analytics_sql.POINTS_ROLLUP,
     fantasy.top_value_picks: fantasy_sql.TOP_VALUE_PICKS,
     fantasy.value_frontier: fantasy_sql.VALUE_FRONTIER,
+    fantasy.value_tier_persistence: fantasy_sql.VALUE_TIER_PERSISTENCE,
     streaming.stream_stage_results: streaming_sql.DISTINCT_STAGED_RESULTS,
     streaming.stream_load_results: plans_sql.NEW_SESSION_RESULTS,
     streaming.stream_driver_form: streaming_sql.LIVE_DRIVER_FORM,
@@ -100,12 +102,16 @@ SIZE_AWARE_QUERIES = [
     plans.load_restart_after_stop,
     plans.refresh_fact_incremental,
     plans.driver_recent_form,
+    plans.price_vs_points,
+    plans.form_trajectory,
     plans.constructor_consistency,
     plans.constructor_round_marks,
     quality.driver_identity_clusters,
     quality.team_name_lineage,
     analytics.driver_standings,
     analytics.constructor_standings,
+    analytics.constructor_recent_form,
+    analytics.qualifying_gap_to_pole,
     analytics.driver_seat_stints,
     analytics.scoring_streaks,
     analytics.form_movers,
@@ -115,6 +121,7 @@ SIZE_AWARE_QUERIES = [
     analytics.value_at_race_time,
     analytics.price_reaction_to_results,
     streaming.stream_load_results,
+    streaming.stream_driver_form,
     streaming.stream_correction_alerts,
     streaming.stream_qualifying_race_pairs,
 ]

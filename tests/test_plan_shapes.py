@@ -1,12 +1,16 @@
 """Properties of the physical plans that matter on large tables."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapledger.analytics import queries as analytics
 from lapledger.fantasy import queries as fantasy
 from lapledger.operators.joins import join_summary
+from lapledger.operators.measures import row_number
+from lapledger.operators.ordered import scan_sequence
 from lapledger.plans import queries as plans
 from lapledger.quality import queries as quality
 from lapledger.runtime.session import session_settings
@@ -65,3 +69,12 @@ def test_a_join_with_a_summary_can_split_a_hot_key(spark, tiny_tasks, plan_of):
         joined = join_summary(rows, rows.groupBy("k").count(), ["k"])
         assert len(joined.collect()) == 60_000
         assert "skew=true" in plan_of(joined)
+
+
+def test_the_pieces_of_a_hot_key_leave_the_task_that_it_arrives_in(spark, tiny_tasks):
+    rows = spark.range(400).selectExpr("id div 1000 AS k", "id").repartition(4, "k")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        numbered = scan_sequence(rows, ["k"], "id", place=row_number())
+        tasks = numbered.select("place", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.place for row in tasks) == list(range(1, 401))
+    assert max(Counter(row.task for row in tasks).values()) < 200

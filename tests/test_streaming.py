@@ -84,6 +84,15 @@ def test_a_replay_commits_one_batch_per_delivery(spark, store, awkward_dir):
     assert versions == sorted(versions) and set(versions) == {1, 2, 3, 4}
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, store, awkward_dir, tmp_path):
+    table, arrivals = "driver_price_changes", str(tmp_path / "arrivals")
+    SourceFolder(spark, awkward_dir)[table].repartition(3).write.parquet(arrivals)
+    job = aggregates.latest_prices(read_arrivals(spark, table, arrivals, batch_bytes=1))
+    job.start(store, str(tmp_path / "checkpoint"), state_partitions=2).awaitTermination()
+    assert store.snapshot().version == 3
+    assert_matches_sql(aggregates.CURRENT_PRICES.read(store.snapshot()), awkward_dir, LATEST_PRICES)
+
+
 def test_a_keyed_table_folds_its_updates(spark, store):
     table = KeyedTable("scores", ["id"], fold_after=2)
     for number in range(3):
