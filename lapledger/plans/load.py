@@ -80,6 +80,8 @@ _REACHED_THROUGH = {
     "race_weekends": ("sessions", WEEKEND_KEY),
     "race_sessions": ("race_weekends", ["race_weekend_id"]),
     "session_results": ("race_sessions", ["session_id"]),
+    "skipped_drivers": ("entrants", DRIVER_NAME),
+    "skipped_events": ("sessions", WEEKEND_KEY),
     QUARANTINE: ("raw", ["ingest_seq"]),
 }
 _HIGHEST_IDS = "highest_ids"
