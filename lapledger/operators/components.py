@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +20,11 @@ def with_component(rows: DataFrame, group: Sequence[str], member: str) -> DataFr
     """Add a ``component`` that is equal for members joined by any chain of shared groups.
 
     Each member is linked to the least member of its group only, so a large group yields no
-    pairs. The links are then contracted at random (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020), which takes a logarithmic number of steps however long
-    the chains are, until a count shows that what is left fits into one task. Keys must not be null,
-    and ``rows`` should be cheap to read again.
+    pairs. Keys must not be null, and ``rows`` should be cheap to read again.
     """
     hubs = rows.groupBy(*group).agg(F.min(member).alias("_hub"))
-    links = _distinct_links(join_summary(rows, hubs, group), member, "_hub")
-    labelled = rows.join(_label(links).toDF(member, "component"), member, "left")
+    labels = component_labels(join_summary(rows, hubs, group).select(member, "_hub"))
+    labelled = rows.join(materialize(labels).toDF(member, "component"), member, "left")
     return labelled.withColumn("component", F.coalesce("component", member))
 
 
@@ -65,54 +61,39 @@ def solve_by_component(
     return solved.unionByName(across_tasks(oversized))
 
 
+def component_labels(links: DataFrame) -> DataFrame:
+    """A ``node`` and its component's ``label`` for every node that two-column ``links`` connect.
+
+    The graph is contracted at random (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020) until no link is left. That takes a logarithmic number of steps however long
+    the chains are, each an aggregation and two joins over a shrinking table.
+    """
+    steps: list[DataFrame] = []
+    links = materialize(_distinct_links(links, *links.columns))
+    while not steps or not links.isEmpty():
+        leaders = materialize(_leaders(links, seed=len(steps)))
+        merged = links.join(leaders.toDF("low", "one"), "low")
+        merged = merged.join(leaders.toDF("high", "other"), "high")
+        links = materialize(_distinct_links(merged, "one", "other"))
+        steps.append(leaders)
+    labels = steps.pop().toDF("node", "label")
+    for leaders in reversed(steps):
+        followed = leaders.join(labels.toDF("leader", "label"), "leader", "left")
+        labels = followed.select("node", F.coalesce("label", "leader").alias("label"))
+    return labels
+
+
 def _distinct_links(rows: DataFrame, one: str, other: str) -> DataFrame:
     ends = [F.least(one, other).alias("low"), F.greatest(one, other).alias("high")]
     return rows.where(F.col(one) != F.col(other)).select(*ends).distinct()
 
 
-def _label(links: DataFrame, step: int = 0) -> DataFrame:
-    """A ``node`` and its ``label`` for every end of a link."""
-    links = materialize(links)
-    if links.count() <= max_task_rows(links.sparkSession):
-        return materialize(_label_in_one_task(links))
-
-    def ticket(node: str):
-        return F.struct(F.xxhash64(F.lit(step), node).alias("draw"), F.col(node).alias("node"))
-
-    # Every node follows whichever of itself and its neighbours draws the lowest ticket.
-    leaders = materialize(
-        links.select(
-            F.explode(F.array("low", "high")).alias("node"),
-            F.least(ticket("low"), ticket("high")).alias("ticket"),
-        )
-        .groupBy("node")
-        .agg(F.min("ticket")["node"].alias("leader"))
-    )
-    merged = links.join(leaders.toDF("low", "one"), "low")
-    merged = merged.join(leaders.toDF("high", "other"), "high")
-    coarse = _label(_distinct_links(merged, "one", "other"), step + 1).toDF("leader", "label")
-    labels = leaders.join(coarse, "leader", "left")
-    return materialize(labels.select("node", F.coalesce("label", "leader").alias("label")))
-
-
-def _label_in_one_task(links: DataFrame) -> DataFrame:
-    node_type = links.dtypes[0][1]
-    schema = f"node {node_type}, label {node_type}"
-    return links.repartition(1).mapInPandas(_least_reachable, schema)
-
-
-def _least_reachable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    if not frames:
-        return
-    links = pd.concat(frames)
-    codes, nodes = pd.factorize(pd.concat([links["low"], links["high"]]), sort=True)
-    ends = codes.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    yield pd.DataFrame({"node": nodes, "label": nodes[root]})
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """For every ``node``, the ``leader`` that draws the lowest ticket among it and its neighbours."""
+    tickets = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
+        for end in ("low", "high")
+    ]
+    ends = F.explode(F.array("low", "high")).alias("node")
+    drawn = links.select(ends, F.least(*tickets).alias("ticket"))
+    return drawn.groupBy("node").agg(F.min("ticket")["node"].alias("leader"))

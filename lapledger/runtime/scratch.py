@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.runtime.files import SharedFolder
-from lapledger.runtime.sizing import is_small, unshuffled_if_tiny
+from lapledger.runtime.session import session_settings
+from lapledger.runtime.sizing import is_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -47,16 +48,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside a ``with`` block, have Spark free each query's shuffle files as soon as it ends."""
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})
+
+
+def materialize(rows: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     Unlike a cache, the table survives the loss of executors and ends the lineage, and its size
-    on disk tells Spark whether later joins may broadcast it.
+    on disk tells Spark whether later joins may broadcast it. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     path = scratch_dir(spark, "rows")
-    rows.write.parquet(path, mode="append", partitionBy=partition_by)
-    return unshuffled_if_tiny(spark.read.schema(rows.schema).parquet(path))
+    rows.write.options(**options).parquet(path, mode="append", partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:

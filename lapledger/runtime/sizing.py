@@ -62,3 +62,8 @@ def task_count(rows: DataFrame) -> int:
     if size >= _UNKNOWN_SIZE:
         return cores
     return max(cores, min(size // _FILE_BYTES_PER_TASK, MAX_TASKS))
+
+
+def shard_count(spark: SparkSession, size: int, per_shard: int) -> int:
+    """How many shards keep each below ``per_shard`` of ``size``, and give every core a few."""
+    return max(size // per_shard + 1, 4 * spark.sparkContext.defaultParallelism)
