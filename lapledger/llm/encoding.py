@@ -23,13 +23,13 @@ from lapledger.llm.pieces import MARK, marked_words, read_model, text_pieces
 _UNKNOWN_PENALTY = 10.0
 
 # Bounds on what a task remembers; they change no result.
-_REMEMBERED_WORDS = 300_000
-_REMEMBERED_PAIRS = 150_000
+_REMEMBERED_WORDS = 600_000
+_REMEMBERED_STEPS = 200_000
 _BLOCK_BYTES = 2 * 1024**2
 
 # A node of the trie: the best score of its prefix, the last piece on the way to that score, and
-# the endings of the prefix with which some piece begins, longest first.
-_Node = tuple[float, str, list[str]]
+# the longest ending of the prefix with which some piece begins.
+_Node = tuple[float, str, str]
 
 
 def with_token_ids(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -117,11 +117,14 @@ class TrieViterbi:
         self._unknown = model.unk_id()
         self._byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self._is_unigram = _is_unigram(model)
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        remembered = lru_cache(_REMEMBERED_STEPS)
+        self._endings = remembered(self._endings)
+        self._merges = remembered(self._merges)
+        self._stay_apart = remembered(self._stay_apart)
 
     def segment(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Each word with its ids. Sorted order is a depth-first walk of the words' trie."""
-        path: list[_Node] = [(0.0, "", [])]
+        path: list[_Node] = [(0.0, "", "")]
         previous = ""
         for word in sorted(words):
             shared = 0
@@ -136,26 +139,50 @@ class TrieViterbi:
             previous = word
 
     def _child(self, path: list[_Node], character: str) -> _Node:
-        endings = [text for ending in path[-1][2] if (text := ending + character) in self._beginnings]
-        endings.append(character)
+        ending, steps = self._endings(path[-1][2] + character)
         best, last = -inf, character
-        for piece in endings:
-            score = self._scores.get(piece, self._unknown_score if len(piece) == 1 else -inf)
-            so_far, before, _ = path[-len(piece)]
-            if so_far + score > best and (self._is_unigram or self._may_follow(before, piece)):
-                best, last = so_far + score, piece
-        return best, last, endings
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both, best pair first, ends in these very pieces."""
-        symbols = list(left + right)
-        while len(symbols) > 1:
+        for piece, length, score in steps:
+            so_far, before, _ = path[-length]
+            if self._is_unigram:
+                if so_far + score > best:
+                    best, last = so_far + score, piece
+            elif length == 1 or self._stay_apart(before, piece):
+                return so_far + score, piece, ending
+        return best, last, ending
+
+    def _endings(self, text: str) -> tuple[str, list[tuple[str, int, float]]]:
+        """A text's longest ending that begins a piece, and the pieces that end it, longest first."""
+        endings = [text[at:] for at in range(len(text) - 1) if text[at:] in self._beginnings]
+        pieces = [ending for ending in endings if ending in self._scores] + [text[-1]]
+        scores = (self._scores.get(piece, self._unknown_score) for piece in pieces)
+        return (endings or pieces)[0], list(zip(pieces, map(len, pieces), scores))
+
+    def _merges(self, piece: str) -> list[tuple[float, str, str]]:
+        """Merging a piece alone: before each merge, its priority and the first and last symbol."""
+        symbols, states = list(piece), []
+        while True:
             priorities = [self._scores.get(a + b, -inf) for a, b in pairwise(symbols)]
-            if (top := max(priorities)) == -inf:
-                break
+            top = max(priorities, default=-inf)
+            states.append((top, symbols[0], symbols[-1]))
+            if top == -inf:
+                return states
             at = priorities.index(top)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == ([left, right] if left else [right])
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging both together, best and leftmost pair first, ends in these very pieces."""
+        if not left:
+            return self._merges(right)[-1][1] == right
+        lefts, rights = iter(self._merges(left)), iter(self._merges(right))
+        (on_left, _, end), (on_right, start, _) = next(lefts), next(rights)
+        while (across := self._scores.get(end + start, -inf)) <= on_left or across < on_right:
+            if on_left < on_right:
+                on_right, start, _ = next(rights)
+            elif on_left > -inf:
+                on_left, _, end = next(lefts)
+            else:
+                return start == right
+        return False
 
     def _backtrack(self, path: list[_Node]) -> list[int]:
         backwards: list[int] = []
