@@ -42,11 +42,13 @@ from lapledger.llm.blocks import (
 )
 from lapledger.llm.documents import keyed_rows, unpack
 from lapledger.llm.suffix_sort import sort_suffixes
+from lapledger.operators.keyed import union_all
 from lapledger.runtime.scratch import materialize, releasing_shuffles
 from lapledger.runtime.sizing import shard_count
 
 MIN_BYTES = 50
 CROWD_LIMIT = 10_000
+WAVES = 2
 
 _TEXT_BYTES_PER_BUCKET = 8 * 1024**2
 _PACKED_BYTES = 4 * 1024**2
@@ -55,7 +57,7 @@ _STRETCH = "doc_id long, digest long, start int, end int"
 
 
 def with_repeats_removed(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, crowd_limit: int = CROWD_LIMIT
+    docs: DataFrame, min_bytes: int = MIN_BYTES, crowd_limit: int = CROWD_LIMIT, waves: int = WAVES
 ) -> DataFrame:
     """Remove each byte of ``text`` inside a string of ``min_bytes`` that a smaller ``doc_id`` has.
 
@@ -65,7 +67,8 @@ def with_repeats_removed(
 
     1. Anchors that only one document has can't start a match, and their text stays where it is.
     2. The other segments are shuffled by anchor and their suffixes sorted by ``sort_suffixes``. In
-       a run of suffixes with a common window, all but the smallest document's are repeats.
+       a run of suffixes with a common window, all but the smallest document's are repeats. The
+       anchors are taken in ``waves``, which divides the shuffle space.
     3. An anchor of more than ``crowd_limit`` documents is too hot for one task. Its suffixes are
        sorted where they are read, and those that remain are shuffled by their whole window. The
        limit changes the cost and never the result.
@@ -73,18 +76,15 @@ def with_repeats_removed(
     A null text is empty. Rows with the same id remove nothing from each other, and a row with a
     null id neither loses bytes nor takes any away.
     """
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be positive")
+    if min_bytes < 1 or waves < 1:
+        raise ValueError("min_bytes and waves must be positive")
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"), utf8())
     texts = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= min_bytes))
     with releasing_shuffles(docs.sparkSession):
         marked = texts.join(_shared_anchors(texts, min_bytes, crowd_limit), "doc_id")
-        schema = f"{_STRETCH}, route long, bytes binary"
-        segments = map_batches(marked, schema, partial(_route_segments, length=min_bytes))
-        segments = segments.repartition("route").sortWithinPartitions("route", "doc_id")
-        repeats = map_batches(segments, _STRETCH, partial(_find_repeats, length=min_bytes))
-        spans = F.collect_list(F.struct("start", "end")).alias("spans")
-        repeats = materialize(repeats.groupBy("doc_id", "digest").agg(spans))
+        marked = materialize(marked, compression="zstd")
+        found = union_all([_repeated_spans(marked, min_bytes, wave, waves) for wave in range(waves)])
+    repeats = found.groupBy("doc_id", "digest").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
     rows = keyed_rows(docs).select("key.doc_id", "key.digest", "row")
     rows = rows.join(repeats, ["doc_id", "digest"], "left")
@@ -141,7 +141,7 @@ def _shared_anchors(texts: DataFrame, length: int, crowd_limit: int) -> DataFram
     shared = materialize(packed.groupBy("bucket").applyInArrow(_met_twice, "doc_id long, anchor long"))
     crowds = materialize(shared.groupBy("anchor").count().where(F.col("count") > crowd_limit))
     crowded = F.when(F.col("count").isNotNull(), F.col("anchor"))
-    return materialize(
+    return (
         shared.join(crowds, "anchor", "left")
         .groupBy("doc_id")
         .agg(F.collect_set("anchor").alias("anchors"), F.collect_set(crowded).alias("crowded"))
@@ -175,6 +175,20 @@ def _met_twice(bucket: pa.Table) -> pa.Table:
     return pa.table({"doc_id": ids, "anchor": anchors}).filter(np.bincount(anchor)[anchor] > 1)
 
 
+def _repeated_spans(marked: DataFrame, length: int, wave: int, waves: int) -> DataFrame:
+    """For each document the ``spans`` that are repeats under one wave of its shared anchors."""
+    anchors = F.filter("anchors", lambda anchor: F.pmod(anchor, F.lit(waves)) == wave)
+    segments = map_batches(
+        marked.withColumn("anchors", anchors),
+        f"{_STRETCH}, route long, bytes binary",
+        partial(_route_segments, length=length),
+    )
+    segments = segments.repartition("route").sortWithinPartitions("route", "doc_id")
+    repeats = map_batches(segments, _STRETCH, partial(_find_repeats, length=length))
+    spans = F.collect_list(F.struct("start", "end")).alias("spans")
+    return materialize(repeats.groupBy("doc_id", "digest").agg(spans))
+
+
 def _is_repeat(data: np.ndarray, windows: _Segments, ids: pa.Array, length: int) -> np.ndarray:
     """Which windows share a run of the suffix array with a window of a smaller document."""
     order, runs = sort_suffixes(data, windows.first, codes(windows.route), length)
