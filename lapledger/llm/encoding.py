@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 
 from lapledger.llm.arrays import offsets_of
 from lapledger.llm.blocks import list_offsets, lists, utf8, with_computed
-from lapledger.llm.pieces import MARK, marked_words, read_model, text_pieces
+from lapledger.llm.pieces import MARK, WordCutter, read_model, text_pieces
 
 # What SentencePiece takes off the lowest score for a character that it doesn't know.
 _UNKNOWN_PENALTY = 10.0
@@ -46,11 +46,11 @@ def with_token_ids(docs: DataFrame, model_path: str | None = None) -> DataFrame:
 
     def start():
         model = SentencePieceProcessor(model_proto=proto.value)
-        viterbi = TrieViterbi(model)
+        cut, viterbi = WordCutter(model), TrieViterbi(model)
         known: dict[str, bytes] = {}
 
         def encode(texts: pa.Array):
-            words = marked_words(model, texts.to_pylist())
+            words = cut(texts.to_pylist())
             distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
             if len(known) > _REMEMBERED_WORDS:
                 known.clear()

@@ -47,22 +47,42 @@ def text_pieces(model: SentencePieceProcessor) -> dict[str, int]:
     return pieces
 
 
-def marked_words(model: SentencePieceProcessor, texts: Sequence[bytes]) -> MarkedWords:
-    """Normalize texts as the model does and cut them before each run of space marks."""
-    normalized = [model.normalize(text) if text else b"" for text in texts]
-    text_offsets = offsets_of([len(text) for text in normalized])
-    data = np.frombuffer(b"".join(normalized), np.uint8)
-    mark = MARK.encode()
-    marks = np.flatnonzero(data == mark[0])
-    marks = marks[(data[marks + 1] == mark[1]) & (data[marks + 2] == mark[2])]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[marks] = True
-    is_cut[marks + len(mark)] = False
-    is_cut[text_offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    words = slices(data, cuts).dictionary_encode()
-    return MarkedWords(
-        words.dictionary.cast(pa.large_string()),
-        words.indices.to_numpy(),
-        np.searchsorted(cuts, text_offsets),
-    )
+class WordCutter:
+    """Cuts normalized texts where no piece of a model can reach across.
+
+    That is before each run of space marks, and beside an ASCII sign or line break that no piece
+    joins to its neighbour.
+    """
+
+    def __init__(self, model: SentencePieceProcessor):
+        self._model = model
+        pieces = text_pieces(model)
+        spells_bytes = model.is_byte(model.piece_to_id("<0x00>"))
+        signs = [c for c in map(chr, range(128)) if not c.isalnum() and (spells_bytes or c in pieces)]
+        self._is_sign = bytes(chr(byte) in signs for byte in range(256))
+        # The separator is no UTF-8, so it makes no pair that a text could hold.
+        spelled = np.frombuffer(b"\xff".join(map(str.encode, pieces)), np.uint8)
+        self._is_joined = np.zeros((256, 256), bool)
+        self._is_joined[spelled[:-1], spelled[1:]] = True
+
+    def __call__(self, texts: Sequence[bytes]) -> MarkedWords:
+        normalized = [self._model.normalize(text) if text else b"" for text in texts]
+        text_offsets = offsets_of([len(text) for text in normalized])
+        joined, mark = b"".join(normalized), MARK.encode()
+        data = np.frombuffer(joined, np.uint8)
+        marks = np.flatnonzero(data == mark[0])
+        marks = marks[(data[marks + 1] == mark[1]) & (data[marks + 2] == mark[2])]
+        is_sign = np.frombuffer(joined.translate(self._is_sign), bool)
+        edges = np.flatnonzero(is_sign[:-1] | is_sign[1:])
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[marks] = True
+        is_cut[marks + len(mark)] = False
+        is_cut[edges[~self._is_joined[data[edges], data[edges + 1]]] + 1] = True
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = slices(data, cuts).dictionary_encode()
+        return MarkedWords(
+            words.dictionary.cast(pa.large_string()),
+            words.indices.to_numpy(),
+            np.searchsorted(cuts, text_offsets),
+        )

@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 from lapledger.llm.arrays import sums
 from lapledger.llm.blocks import utf8, with_computed
-from lapledger.llm.pieces import marked_words, read_model, text_pieces
+from lapledger.llm.pieces import WordCutter, read_model, text_pieces
 
 # A serialized normalizer setting: no character map, no dummy prefix, white space kept. Appended to
 # a model it overrides the model's own, so that words which are already normalized pass unchanged.
@@ -35,7 +35,7 @@ def whole_tokens(proto: bytes) -> list[str]:
 def with_token_count(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add ``n_tokens``: how many tokens a SentencePiece model makes of the whole ``text``.
 
-    No token reaches across the start of a word, so a text's count is the sum over its words. A
+    No token reaches from one word into the next, so a text's count is the sum over its words. A
     word among the ``whole_tokens``, which are proved once before the job, counts one. Only the
     distinct other words of a block are merged. Nothing is shuffled, and what is broadcast is
     bounded by the vocabulary.
@@ -48,12 +48,12 @@ def with_token_count(docs: DataFrame, model_path: str | None = None) -> DataFram
 
     def start():
         proto, whole = shared.value
-        model = SentencePieceProcessor(model_proto=proto)
+        cut = WordCutter(SentencePieceProcessor(model_proto=proto))
         merger = SentencePieceProcessor(model_proto=proto + _NO_NORMALIZATION)
         whole = pa.array(whole, pa.large_string())
 
         def count(texts: pa.Array):
-            words = marked_words(model, texts.to_pylist())
+            words = cut(texts.to_pylist())
             rest = np.flatnonzero(pc.invert(pc.is_in(words.distinct, whole)))
             merged = merger.encode(words.distinct.take(rest).to_pylist(), num_threads=1)
             tokens = np.ones(len(words.distinct), np.int64)

@@ -8,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 
 from lapledger.llm import queries
 from lapledger.llm.encoding import TrieViterbi, with_decoded_text, with_token_ids
-from lapledger.llm.pieces import marked_words, text_pieces
+from lapledger.llm.pieces import WordCutter, text_pieces
 from lapledger.llm.token_counts import whole_tokens, with_token_count
 from tests.llm.corpus import CLASHING_NAMES, documents, multiset, odd_rows
 
@@ -29,13 +29,18 @@ def handmade_model(kind: int, scores: dict[str, float]) -> bytes:
     return pieces + message(0x12, bytes([0x18, kind])) + message(0x1A, message(0x0A, b"identity"))
 
 
-def encode_by_trie(model: SentencePieceProcessor, viterbi: TrieViterbi, text: str) -> list[int]:
-    words = marked_words(model, [text.encode()])
+def encode_by_trie(cut: WordCutter, viterbi: TrieViterbi, text: str) -> list[int]:
+    words = cut([text.encode()])
     distinct = words.distinct.to_pylist()
     ids = dict(viterbi.segment(distinct))
     return [token for word in words.index for token in ids[distinct[word]]]
 
 
+@pytest.fixture(scope="module")
+def cutter(tokenizer):
+    return WordCutter(tokenizer)
+
+
 @pytest.fixture(scope="module")
 def viterbi(tokenizer):
     return TrieViterbi(tokenizer)
@@ -71,8 +76,8 @@ def test_pieces_across_words_are_refused():
 
 @settings(max_examples=300, deadline=None)
 @given(st.text() | st.text(" \n\r▁theinrsaé.;=-0😀", max_size=60))
-def test_trie_gives_the_library_bpe_encoding(tokenizer, viterbi, text):
-    assert encode_by_trie(tokenizer, viterbi, text) == tokenizer.encode(text)
+def test_trie_gives_the_library_bpe_encoding(tokenizer, cutter, viterbi, text):
+    assert encode_by_trie(cutter, viterbi, text) == tokenizer.encode(text)
 
 
 @settings(max_examples=200, deadline=None)
@@ -81,7 +86,7 @@ def test_trie_gives_the_library_unigram_encoding(text):
     pieces = ["▁", "a", "b", "c", "▁a", "ab", "bc", "abc", "▁ab", "ca", "aa", "cab"]
     scores = {piece: -3 - 2**-n for n, piece in enumerate(pieces)}
     model = SentencePieceProcessor(model_proto=handmade_model(UNIGRAM, scores))
-    assert encode_by_trie(model, TrieViterbi(model), text) == model.encode(text)
+    assert encode_by_trie(WordCutter(model), TrieViterbi(model), text) == model.encode(text)
 
 
 def test_a_shared_prefix_is_scored_once(viterbi, monkeypatch):
