@@ -40,6 +40,14 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
 
 
+def growing(table: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the corpus, so that it is never broadcast.
+
+    Spark would go by its size on disk, which for keys and short lists is a tenth of that in memory.
+    """
+    return table.hint("merge")
+
+
 def set_aside(docs: DataFrame, *shown: str) -> DataFrame:
     """``text`` and the ``shown`` columns, with the rest inside ``row`` for ``unpack`` to restore."""
     row = F.struct("*").withField("text", F.lit(None).cast("string"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lapledger.llm.blocks import utf8, with_computed
-from lapledger.llm.documents import document_key, keyed_rows
+from lapledger.llm.documents import document_key, growing, keyed_rows
 from lapledger.operators.components import component_labels
 from lapledger.runtime.scratch import materialize
 
@@ -76,7 +76,7 @@ def drop_near_duplicates(
     firsts = _first_of_group(_keyed_fingerprints(docs, shingle_words), max_distance, bucket_limit)
     stays = firsts.where("is_first").select(F.col("first").alias("key"))
     copy = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("row"))))
-    kept = keyed_rows(docs).join(stays, "key", "left_semi").withColumn("copy", copy)
+    kept = keyed_rows(docs).join(growing(stays), "key", "left_semi").withColumn("copy", copy)
     return kept.where(F.col("copy") == 1).select("row.*")
 
 
@@ -102,7 +102,7 @@ def fingerprint_links(
     variant = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("variant")
     variants = variants.select("wildcard", variant, "fingerprint")
     sizes = variants.groupBy(*bucket).count().where(F.col("count") > 1)
-    shared = materialize(variants.join(materialize(sizes), bucket))
+    shared = materialize(variants.join(growing(materialize(sizes)), bucket))
 
     crowded = F.col("count") > bucket_limit
     members = shared.where(~crowded).drop("count")
