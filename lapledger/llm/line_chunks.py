@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.llm.documents import keyed_rows, unpack
+from lapledger.llm.documents import growing, keyed_rows, unpack
 from lapledger.runtime.scratch import materialize, releasing_shuffles
 
 WINDOW_LINES = 2
@@ -40,10 +40,10 @@ def without_repeated_chunks(
 
     untouched = F.col("repeats").isNull()
     left = F.filter(chunks, lambda _, place: ~F.array_contains("repeats", place))
-    marked = rows.join(repeats, "key", "left").withColumn("left", F.when(~untouched, F.flatten(left)))
+    marked = rows.join(growing(repeats), "key", "left")
     n_lines = F.coalesce(F.array_size(F.split(text, "\n")), F.lit(0)).cast("long")
     return unpack(
-        marked,
+        marked.withColumn("left", F.when(~untouched, F.flatten(left))),
         text=F.when(untouched, text).otherwise(F.array_join("left", "\n")),
         n_lines=n_lines,
         n_lines_removed=F.when(untouched, 0).otherwise(n_lines - F.array_size("left")),
@@ -110,7 +110,7 @@ def _suspects(rows: DataFrame, chunks: Column, min_lines: int) -> DataFrame:
         .select("key", "place", _chunk_hash(lines).alias("hash"))
     )
     repeated = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).drop("count"))
-    suspects = hashed.join(repeated, "hash", "left_semi")
+    suspects = hashed.join(growing(repeated), "hash", "left_semi")
     return materialize(suspects.groupBy("key").agg(F.collect_set("place").alias("places")))
 
 
@@ -123,7 +123,7 @@ def _later_occurrences(rows: DataFrame, chunks: Column, suspects: DataFrame) ->
         ),
     )
     firsts = (
-        rows.join(suspects, "key")
+        rows.join(growing(suspects), "key")
         .select("key", F.inline(picked))
         .groupBy("bytes")
         .agg(F.min(F.struct("key", "place")).alias("first"))
