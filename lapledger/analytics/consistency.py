@@ -23,8 +23,7 @@ def constructor_recent_form(tables: Tables) -> DataFrame:
     """Each constructor's season total so far and five-race average, after every race."""
     season, points = ["constructor_id", "season_year"], "constructor_race_points"
     races = constructor_performance(tables).select(*season, "round_number", points)
-    entries = tables["session_results"].select("constructor_id")
-    return with_form(races, season, points, bound=entries)
+    return with_form(races, season, points)
 
 
 def constructor_all_time_table(performance: DataFrame) -> DataFrame:

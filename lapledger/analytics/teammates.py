@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.functions.numbers import or_zero
 from lapledger.operators.components import with_component
-from lapledger.operators.joins import join_summary, member_pairs
+from lapledger.operators.joins import join_many, join_summary, member_pairs
 from lapledger.plans.results import race_results
 from lapledger.runtime.scratch import materialize
 from lapledger.runtime.sizing import max_paired_rows
@@ -110,26 +109,22 @@ def _teammate_counts(seats: DataFrame) -> DataFrame:
     if seats.where(is_crowd).isEmpty():
         return met.groupBy("driver_id").agg((F.count("*") - 1).alias("teammates"))
 
-    crowds_of = materialize(
-        seats.where(is_crowd)
-        .groupBy("driver_id")
-        .agg(F.sort_array(F.collect_list("crew")).alias("crowds"))
-    )
-    alike = crowds_of.groupBy("crowds").count().withColumn("crew", F.explode("crowds"))
+    # A set of crowds is known by a 128-bit digest, which stays small however many it holds.
+    in_crowd = materialize(seats.where(is_crowd).select("crew", "driver_id"))
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "crew")) for seed in range(2)))
+    crowds_of = materialize(in_crowd.groupBy("driver_id").agg(digest.alias("crowds")))
+    alike = materialize(in_crowd.join(crowds_of, "driver_id").groupBy("crew", "crowds").count())
     met_in_crowds = (
-        alike.select("crowds", "crew")
-        .join(alike.withColumnRenamed("crowds", "other_crowds"), "crew")
+        join_many(alike.drop("count"), alike.withColumnRenamed("crowds", "others"), ["crew"])
         .drop("crew")
         .distinct()
         .groupBy("crowds")
         .agg(F.sum("count").alias("people"))
-        .join(crowds_of, "crowds")
-        .select("driver_id", "people")
     )
-    met_elsewhere = (
-        met.join(crowds_of, "driver_id", "left")
-        .join(crowds_of.toDF("other_id", "other_crowds"), "other_id", "left")
-        .select("driver_id", 1 - or_zero(F.arrays_overlap("crowds", "other_crowds").cast("int")))
+    also_in_a_crowd = met.join(in_crowd, "driver_id").join(
+        in_crowd.toDF("crew", "other_id"), ["crew", "other_id"], "left_semi"
     )
-    people = met_in_crowds.union(met_elsewhere)
+    met_elsewhere = met.join(also_in_a_crowd, ["driver_id", "other_id"], "left_anti")
+    people = join_summary(crowds_of, met_in_crowds, ["crowds"]).select("driver_id", "people")
+    people = people.union(met_elsewhere.select("driver_id", F.lit(1)))
     return people.groupBy("driver_id").agg((F.sum("people") - 1).alias("teammates"))

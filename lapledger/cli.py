@@ -6,7 +6,6 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,16 +14,17 @@ from lapledger.fantasy import queries as fantasy
 from lapledger.models import queries as models
 from lapledger.plans import queries as plans
 from lapledger.plans.corrections import apply_corrections
-from lapledger.plans.extract import RAW_TABLE, extract_round, extract_seasons
+from lapledger.plans.duplicates import MERGE_MAP, merge_duplicate_drivers
+from lapledger.plans.extract import RAW_TABLE, append_raw, extract_round, extract_seasons
 from lapledger.plans.reports import REPORT_SEASONS
 from lapledger.plans.warehouse import Warehouse
 from lapledger.quality import queries as quality
 from lapledger.quality import tracing
 from lapledger.runtime.session import build_session
-from lapledger.sources.landing import FORMAT_OPTIONS, TIMING_EXPORT_NAMES, read_landed
+from lapledger.sources.landing import read_landed
 from lapledger.sources.tables import SourceFolder
 from lapledger.streaming import queries as streaming
-from lapledger.streaming.feed import load_results
+from lapledger.streaming.feed import follow_feed
 from lapledger.streaming.job import read_arrivals
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -41,14 +41,10 @@ def _import(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _extract(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    """Append landed files to the raw table: whole seasons, or one round of stamped files."""
-    landed = read_landed(
-        warehouse.spark,
-        options.landing,
-        options.format,
-        stamped=options.round is not None,
-        file_names=TIMING_EXPORT_NAMES if options.timing_export else None,
-    )
+    """Append landed files to the raw table: scheduled seasons, one stamped round, or all there is."""
+    landed = read_landed(warehouse.spark, options.landing, options.seasons or None, options.round)
+    if not options.seasons:
+        return append_raw(warehouse.raw, landed)
     if options.round is not None:
         return extract_round(warehouse.raw, landed, options.seasons, options.round)
     return extract_seasons(warehouse.raw, landed, warehouse.raw["event_schedule"], options.seasons)
@@ -60,10 +56,10 @@ def _load(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _follow(warehouse: Warehouse, options: Namespace) -> None:
-    """Keep the normalized tables loaded while raw Parquet files arrive in a folder."""
+    """Keep the raw and the normalized tables current while raw Parquet files arrive in a folder."""
     arrivals = read_arrivals(warehouse.spark, RAW_TABLE, options.arrivals)
-    job = load_results(arrivals, warehouse.raw["feed_lookups"])
-    job.start(warehouse.oltp, options.checkpoint, options.every).awaitTermination()
+    job = follow_feed(arrivals, warehouse)
+    job.start(warehouse.raw, options.checkpoint, options.every).awaitTermination()
 
 
 def _correct(warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -71,9 +67,14 @@ def _correct(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return apply_corrections(warehouse.oltp, warehouse.raw[RAW_TABLE])
 
 
+def _merge(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Fold drivers of one nationality and nearly the same name into the one with the lowest id."""
+    return merge_duplicate_drivers(warehouse.oltp)[MERGE_MAP]
+
+
 def _rebuild(warehouse: Warehouse, options: Namespace) -> None:
     """Rewrite the star and the report datasets."""
-    warehouse.rebuild(tuple(options.report_seasons), options.drivers, options.since)
+    warehouse.rebuild(tuple(options.report_seasons), options.drivers, options.incremental)
 
 
 def _refresh(warehouse: Warehouse, options: Namespace) -> None:
@@ -83,17 +84,20 @@ def _refresh(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _sql(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    """Run Spark SQL on the star tables and the views."""
-    warehouse.publish(warehouse.raw[RAW_TABLE])
+    """Run Spark SQL on the raw, normalized and star tables, the views and the reports."""
+    warehouse.attach()
     return warehouse.spark.sql(options.statement)
 
 
 def _tidy(warehouse: Warehouse, options: Namespace) -> None:
     """Compact scattered tables, and list the folders that no table uses any more."""
-    for store in (warehouse.raw, warehouse.oltp, warehouse.olap, warehouse.reports):
+    stores = (warehouse.raw, warehouse.oltp, warehouse.external, warehouse.olap, warehouse.reports)
+    for store in stores:
         tables = store.snapshot().tables
         if scattered := [name for name in tables if tables[name].fragments > options.folders]:
             store.compact(scattered)
+    warehouse.refile_results()
+    for store in stores:
         for folder in store.unused_folders():
             print(folder)
 
@@ -113,10 +117,8 @@ def _parser() -> ArgumentParser:
 
     extract = command(_extract)
     extract.add_argument("landing", help="the folder of landed result files")
-    extract.add_argument("seasons", type=int, nargs="+")
+    extract.add_argument("seasons", type=int, nargs="*")
     extract.add_argument("--round", type=int)
-    extract.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
-    extract.add_argument("--timing-export", action="store_true", help="columns are like DriverId")
 
     loading, rebuilding, refresh = command(_load), command(_rebuild), command(_refresh)
     for subparser in (loading, refresh):
@@ -126,7 +128,7 @@ def _parser() -> ArgumentParser:
         subparser.add_argument("--report-seasons", type=int, nargs=2, default=REPORT_SEASONS)
         subparser.add_argument("--drivers", nargs="+", help="the names on the form chart")
         subparser.add_argument(
-            "--since", type=datetime.fromisoformat, help="keep the facts of earlier sessions (UTC)"
+            "--incremental", action="store_true", help="rewrite only the changed seasons of the fact"
         )
 
     follow = command(_follow)
@@ -135,6 +137,7 @@ def _parser() -> ArgumentParser:
     follow.add_argument("--every", help="such as '1 minute'; by default, catch up and stop")
 
     command(_correct)
+    command(_merge)
     command(_sql).add_argument("statement")
     command(_tidy).add_argument("--folders", type=int, default=200, help="compact above this many")
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapledger.fantasy import lineups, picks, transfers
+from lapledger.fantasy import lineups, odds, picks, transfers
 from lapledger.fantasy.lineups import BUDGET, LINEUP_SIZE
 from lapledger.fantasy.transfers import GameRules
 from lapledger.plans.views import driver_value
@@ -53,3 +53,9 @@ def season_transfer_plan(
     """A team of drivers and constructors for every month of every season."""
     market = transfers.monthly_market(open_source(spark, data_dir))
     return transfers.season_transfer_plan(market, rules)
+
+
+def market_odds_vs_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drivers whose wins the prediction market overrates or underrates, season by season."""
+    source = open_source(spark, data_dir)
+    return odds.market_odds_vs_results(source, source["win_quotes"])

@@ -50,3 +50,26 @@ SELECT a.season_year, a.value_tier, b.value_tier AS next_tier, count(*) AS drive
 FROM priced a LEFT JOIN priced b ON b.driver_id = a.driver_id AND b.season_year = a.season_year + 1
 GROUP BY a.season_year, a.value_tier, b.value_tier
 """
+
+ODDS_AGAINST_RESULTS = f"""
+WITH closing AS (
+    SELECT *, coalesce(finish_position = 1, false)::int AS won
+    FROM ({PRICED_RACE_RESULTS}) JOIN win_quotes USING (session_id, driver_id)
+    WHERE quoted_at < start_datetime AND win_price > 0 AND win_price < 1
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY session_id, driver_id ORDER BY quoted_at DESC, win_price DESC
+    )
+), chances AS (
+    SELECT *, win_price / greatest(sum(win_price) OVER (PARTITION BY session_id), 1) AS chance
+    FROM closing
+)
+SELECT driver_id, first_name || ' ' || last_name AS driver_name, season_year,
+       count(*) AS quoted_races, sum(won)::bigint AS wins, sum(chance) AS expected_wins,
+       avg((won - chance) ** 2) AS brier_score,
+       sum(won - chance) / nullif(sqrt(sum(chance * (1 - chance))), 0) AS surprise,
+       CASE WHEN surprise > 2 THEN 'underrated' WHEN surprise < -2 THEN 'overrated'
+            ELSE 'as expected' END AS verdict,
+       avg(points_scored) AS avg_points, avg(price) FILTER (price > 0) AS avg_price
+FROM chances JOIN drivers USING (driver_id)
+GROUP BY driver_id, first_name, last_name, season_year
+"""

@@ -10,20 +10,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from lapledger.analytics.prices import with_price_at
-from lapledger.functions.numbers import or_zero, rounded_mean, rounded_ratio, to_hundredths
+from lapledger.functions.numbers import from_units, or_zero, rounded_ratio, to_hundredths
+from lapledger.operators.asof import as_of_join
 from lapledger.operators.keyed import union_all
-from lapledger.operators.knapsack import SubsetTable, contenders
+from lapledger.operators.knapsack import best_two_subsets, contenders
 from lapledger.plans.results import race_results
 from lapledger.runtime.scratch import materialize
 from lapledger.runtime.session import ship_with_tasks
-from lapledger.runtime.sizing import task_count
 from lapledger.sources.tables import Tables
 
 ship_with_tasks(__name__)
@@ -33,10 +31,8 @@ FORM_MONTHS = 3
 
 _ASSET = ["asset_kind", "asset_id"]
 _AMOUNTS = ["price", "expected_points", "actual_points"]
-_PLAN_SCHEMA = (
-    "season_year smallint, month_start date, asset_kind string, asset_id bigint, move string, "
-    "price bigint, expected_points bigint, actual_points bigint, bank bigint"
-)
+_KINDS = ["driver", "constructor"]
+_MONTH = ["season_year", "month_start"]
 
 
 @dataclass(frozen=True)
@@ -50,29 +46,26 @@ class GameRules:
 
 
 def monthly_market(tables: Tables) -> DataFrame:
-    """Price, expected points and actual points of every asset in every month in which it races.
+    """Price, expected points and actual points of every asset in every month in which it races."""
 
-    Constructors have no price list, so one costs the mean price of the drivers it enters.
-    """
-    month = ["season_year", "month_start"]
-    entries = (
-        race_results(tables)
-        .where(F.col("start_date").isNotNull())
-        .withColumn("month_start", F.trunc("start_date", "month"))
-        .select(*month, "session_id", "driver_id", "constructor_id", "points_scored")
-    )
-    opening = F.col("month_start").cast("timestamp_ntz")
-    priced = materialize(with_price_at(entries, tables, opening, "quote"))
-    price = F.when(F.col("quote.price") > 0, F.col("quote.price"))
+    def as_assets(rows: DataFrame, kind: str) -> DataFrame:
+        return rows.withColumnRenamed(f"{kind}_id", "asset_id").withColumn("asset_kind", F.lit(kind))
+
+    dated = race_results(tables).where(F.col("start_date").isNotNull())
+    entries = dated.withColumn("month_start", F.trunc("start_date", "month"))
     races = F.count_distinct("session_id")
     per_race = rounded_ratio(F.sum("points_scored"), races, DecimalType(15, 2))
-    assets = union_all(
-        priced.groupBy(*month, F.col(f"{kind}_id").alias("asset_id"))
-        .agg(rounded_mean(price, DecimalType(5, 2)).alias("price"), per_race.alias("actual_points"))
-        .join(tables[f"{kind}s"].select(f"{kind}_id").toDF("asset_id"), "asset_id", "left_semi")
-        .withColumn("asset_kind", F.lit(kind))
-        for kind in ("driver", "constructor")
+    scores = union_all(
+        as_assets(entries, kind)
+        .groupBy(*_MONTH, *_ASSET)
+        .agg(per_race.alias("actual_points"))
+        .join(as_assets(tables[f"{kind}s"], kind), "asset_id", "left_semi")
+        for kind in _KINDS
     )
+    changes = union_all(as_assets(tables[f"{kind}_price_changes"], kind) for kind in _KINDS).dropna()
+    opening = F.col("month_start").cast("timestamp_ntz")
+    quoted = as_of_join(materialize(scores), changes, _ASSET, opening, "effective_from", "quote")
+    assets = quoted.select(*scores.columns, "quote.price")
     earlier = Window.partitionBy(*_ASSET).orderBy(*month).rowsBetween(-FORM_MONTHS, -1)
     expected = or_zero(F.avg("actual_points").over(earlier)).cast("decimal(15,2)")
     return assets.withColumn("expected_points", expected)
@@ -83,91 +76,98 @@ def season_transfer_plan(market: DataFrame, rules: GameRules = GameRules()) -> D
 
     The opening team is the best one by expected points; it is bought in the first month that
     offers a whole team within the budget. Each later month makes the most rewarding affordable
-    swaps, one by one. An asset is never bought if more than a team's worth of others are as cheap
-    and as good, so Spark passes on only the rest: at most a few per price, and usually a few dozen.
+    swaps, one by one, for all seasons at once. An asset is never bought if more than a team's worth
+    of others are as cheap and as good, so a swap joins the holdings with only the rest.
     """
     market = materialize(market.withColumns({c: to_hundredths(F.col(c)) for c in _AMOUNTS}))
     worth_buying = contenders(
         market.where(F.col("price") > 0),
-        key=["season_year", "month_start", "asset_kind"],
+        key=[*_MONTH, "asset_kind"],
         item="asset_id",
         value="expected_points",
         cost="price",
         size=max(rules.drivers, rules.constructors) + 1,
     )
-    followed = market.join(worth_buying, ["season_year", *_ASSET], "left_semi").fillna(0, "price")
-    plan = (
-        followed.repartition(task_count(market), "season_year")
-        .groupBy("season_year")
-        .applyInPandas(lambda season: _plan_season(season, rules), _PLAN_SCHEMA)
+    offers = materialize(worth_buying.select(*_MONTH, "asset_kind", _holding().alias("offer")))
+    ever_offered = offers.select("season_year", "offer.*")
+    followed = materialize(market.join(ever_offered, ["season_year", *_ASSET], "left_semi"))
+    following = F.lead("month_start").over(Window.partitionBy("season_year").orderBy("month_start"))
+    months = materialize(market.select(*_MONTH).distinct().withColumn("next_month", following))
+
+    held = materialize(_opening_teams(offers, rules))
+    at_start, at_end = [held.limit(0)], [held]
+    while not (held := materialize(_a_month_later(held, months, followed))).isEmpty():
+        at_start.append(held)
+        for _ in range(rules.transfers):
+            held = materialize(_after_best_swap(held, offers))
+        at_end.append(held)
+    plan = _moves(union_all(at_start), union_all(at_end))
+    return plan.withColumns({c: from_units(F.col(c), DecimalType(15, 2)) for c in (*_AMOUNTS, "bank")})
+
+
+def _holding() -> Column:
+    return F.struct(*_ASSET, *_AMOUNTS)
+
+
+def _opening_teams(offers: DataFrame, rules: GameRules) -> DataFrame:
+    """Each season's first holdings: a month, the ``bank`` and one row per ``asset``."""
+    budget, sizes = int(rules.budget * 100), (rules.drivers, rules.constructors)
+
+    @F.pandas_udf("array<array<int>>")
+    def search(values: pd.Series, costs: pd.Series) -> pd.Series:
+        return pd.Series([best_two_subsets(*pools, sizes, budget) for pools in zip(values, costs)])
+
+    def pool(kind: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("asset_kind") == kind, F.col("offer"))))
+
+    def per_pool(field: str) -> Column:
+        return F.transform("pools", lambda offered: offered[field])
+
+    def picked(offered: Column, positions: Column) -> Column:
+        return F.transform(positions, lambda position: offered[position])
+
+    pools = offers.groupBy(*_MONTH).agg(F.array(*map(pool, _KINDS)).alias("pools"))
+    searched = pools.withColumn("picks", search(per_pool("expected_points"), per_pool("price")))
+    teams = materialize(searched).where(F.col("picks").isNotNull())
+    first = teams.groupBy("season_year").agg(
+        F.min("month_start").alias("month_start"),
+        F.min_by(F.flatten(F.zip_with("pools", "picks", picked)), "month_start").alias("team"),
     )
-    hundredth = F.lit(Decimal("0.01"))
-    return plan.withColumns(
-        {c: (F.col(c) * hundredth).cast("decimal(15,2)") for c in (*_AMOUNTS, "bank")}
+    bank = F.aggregate("team.price", F.lit(budget).cast("bigint"), lambda left, price: left - price)
+    return first.select(*_MONTH, bank.alias("bank"), F.explode("team").alias("asset"))
+
+
+def _a_month_later(held: DataFrame, months: DataFrame, market: DataFrame) -> DataFrame:
+    """The holdings at next month's prices. An asset without a price keeps its last one."""
+    moved = held.join(months.dropna(), _MONTH).withColumn("month_start", F.col("next_month"))
+    moved = moved.select(*_MONTH, "bank", "asset", "asset.asset_kind", "asset.asset_id")
+    price = F.when(F.col("price") > 0, F.col("price")).otherwise(F.col("asset.price"))
+    revalued = moved.join(market, [*_MONTH, *_ASSET], "left").withColumn("price", price)
+    return revalued.fillna(0, _AMOUNTS).select(*_MONTH, "bank", _holding().alias("asset"))
+
+
+def _after_best_swap(held: DataFrame, offers: DataFrame) -> DataFrame:
+    """The holdings after each team's most rewarding affordable swap, if any swap gains points."""
+    gain = F.col("offer.expected_points") - F.col("asset.expected_points")
+    left = F.col("bank") + F.col("asset.price") - F.col("offer.price")
+    team = Window.partitionBy(*_MONTH)
+    is_possible = (gain > 0) & (left >= 0) & ~F.array_contains("team", F.col("offer"))
+    swap = F.when(is_possible, F.struct(gain.alias("gain"), left.alias("bank"), "asset", "offer"))
+    swaps = (
+        held.select("*", "asset.asset_kind", F.collect_list("asset").over(team).alias("team"))
+        .join(offers, [*_MONTH, "asset_kind"], "left")
+        .groupBy(*held.columns)
+        .agg(F.max(swap).alias("swap"))
+        .withColumn("best", F.max("swap").over(team))
     )
+    asset = F.when(F.col("best.asset") == F.col("asset"), F.col("best.offer")).otherwise(F.col("asset"))
+    return swaps.select(*_MONTH, F.coalesce("best.bank", "bank").alias("bank"), asset.alias("asset"))
 
 
-class _Team:
-    """The assets held, each at its last known price, and the money left; all in hundredths."""
-
-    def __init__(self, rules: GameRules):
-        self.rules = rules
-        self.bank = int(rules.budget * 100)
-        self.held: dict[tuple[str, int], int] = {}
-
-    def trade(self, offers: pd.DataFrame) -> dict[tuple[str, int], int]:
-        """Make a month's moves among the priced offers. Returns what was held before, revalued."""
-        self.held = {asset: offers["price"].get(asset, last) for asset, last in self.held.items()}
-        before = dict(self.held)
-        if not before:
-            self._buy_opening_team(offers)
-        else:
-            for _ in range(self.rules.transfers):
-                self._make_best_swap(offers)
-        return before
-
-    def _buy(self, asset: tuple[str, int], price: int) -> None:
-        self.held[asset] = price
-        self.bank -= price
-
-    def _buy_opening_team(self, offers: pd.DataFrame) -> None:
-        kinds = offers.index.get_level_values("asset_kind")
-        pools = [offers[kinds == "driver"], offers[kinds == "constructor"]]
-        drivers, constructors = (
-            SubsetTable(pool["expected_points"].tolist(), pool["price"].tolist(), size, self.bank)
-            for pool, size in zip(pools, (self.rules.drivers, self.rules.constructors))
-        )
-        totals = drivers.best + np.maximum.accumulate(constructors.best)[::-1]
-        on_drivers = int(totals.argmax())
-        if np.isfinite(totals[on_drivers]):
-            on_constructors = int(constructors.best[: self.bank - on_drivers + 1].argmax())
-            picks = (drivers.members(on_drivers), constructors.members(on_constructors))
-            for pool, positions in zip(pools, picks):
-                for asset, price in pool["price"].iloc[positions].items():
-                    self._buy(asset, price)
-
-    def _make_best_swap(self, offers: pd.DataFrame) -> None:
-        others = offers.drop(list(self.held), errors="ignore").sort_values("price", kind="stable")
-        kinds = others.index.get_level_values("asset_kind")
-        swaps = []
-        for sold, proceeds in self.held.items():
-            affordable = others[(kinds == sold[0]) & (others["price"] <= self.bank + proceeds)]
-            gains = affordable["expected_points"] - offers["expected_points"].get(sold, 0)
-            if (gains > 0).any():
-                swaps.append((gains.max(), sold, gains.idxmax()))
-        if swaps:
-            _, sold, bought = max(swaps)
-            self.bank += self.held.pop(sold)
-            self._buy(bought, offers["price"][bought])
-
-
-def _plan_season(season: pd.DataFrame, rules: GameRules) -> pd.DataFrame:
-    team, rows = _Team(rules), []
-    for (year, month), market in season.groupby(["season_year", "month_start"]):
-        market = market.set_index(_ASSET).sort_index()
-        before = team.trade(market[market["price"] > 0])
-        for asset, price in (before | team.held).items():
-            move = "sold" if asset not in team.held else "kept" if asset in before else "bought"
-            points = [market[column].get(asset, 0) for column in _AMOUNTS[1:]]
-            rows.append((year, month, *asset, move, price, *points, team.bank))
-    return pd.DataFrame(rows)
+def _moves(at_start: DataFrame, at_end: DataFrame) -> DataFrame:
+    """The holdings at the start and the end of each month, as what was done with each asset."""
+    both = at_start.withColumn("at_end", F.lit(False)).unionByName(at_end.withColumn("at_end", F.lit(True)))
+    move = F.when(F.bool_and("at_end"), "bought").when(F.bool_or("at_end"), "kept").otherwise("sold")
+    moves = both.groupBy(*_MONTH, "asset").agg(move.alias("move")).select("*", "asset.*")
+    banks = at_end.select(*_MONTH, "bank").distinct()
+    return moves.join(banks, _MONTH).select(*_MONTH, *_ASSET, "move", *_AMOUNTS, "bank")

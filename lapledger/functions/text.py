@@ -56,3 +56,17 @@ def match_name(name: Column) -> Column:
 
     unaccented = F.regexp_replace(F.pandas_udf(decompose, "string")(name), r"\p{M}", "")
     return F.trim(F.regexp_replace(F.lower(unaccented), r"(?U)\s+", " "))
+
+
+def one_edit_patterns(name: Column) -> Column:
+    """What stands before and after a wildcard in place of each character of a name, and in each gap.
+
+    Two different names share a pattern exactly if they are one edit apart.
+    """
+
+    def pattern(skipped: int):
+        return lambda at: F.array(F.left(name, at), F.substr(name, at + 1 + skipped))
+
+    gaps = F.sequence(F.lit(0), F.length(name))
+    letters = F.slice(gaps, 1, F.length(name))
+    return F.concat(F.transform(gaps, pattern(0)), F.transform(letters, pattern(1)))

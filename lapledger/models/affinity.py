@@ -1,40 +1,34 @@
 """Which circuits suit which drivers, including circuits they have never raced at.
 
-A result's gain is the driver's mean finish of that season minus their finish in it. Circuits at
-which the same drivers gain are alike: the main directions of their covariance give each circuit
-a few traits. A driver's taste for those traits is a ridge fit to their own gains, and the
-expected gain anywhere is taste times traits.
+A result's gain is the driver's mean finish of that season minus their finish in it. Each circuit
+has a few traits and each driver a taste for them, and the expected gain is taste times traits.
+Both are tables, fitted to each other in turn by ridge regression (alternating least squares).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.functions.numbers import or_zero
 from lapledger.functions.racing import finished
 from lapledger.models.artifacts import PARAMETER_PLACES, ModelRun
 from lapledger.models.forecasts import FIRST_FORECAST_SEASON
-from lapledger.operators.joins import join_summary
+from lapledger.operators.joins import join_many, join_summary
 from lapledger.plans.views import DRIVER_SEASON
-from lapledger.runtime.scratch import materialize
+from lapledger.runtime.scratch import RollingTable, materialize
 from lapledger.runtime.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 TRAITS = 3
-# The covariance of the circuits is held in memory, which bounds their number.
-MAX_CIRCUITS = 2000
+SWEEPS = 6
 
 # The variance of a single finish around a driver's true level at a circuit, in places squared.
 _RACE_NOISE = 8.0
-# A covariance is pulled towards zero as if by this many more pairs of results.
-_EVIDENCE = 50
-# However often one driver has raced at a circuit, they weigh less than this many races there.
-_MOST_WEIGHT = 20
+_VISIT = ["driver_id", "circuit_id"]
 
 
 def driver_circuit_affinity(
@@ -44,22 +38,19 @@ def driver_circuit_affinity(
     first_test_season: int = FIRST_FORECAST_SEASON,
 ) -> DataFrame:
     """The ``expected_gain`` at every circuit of each driver who raced before the test seasons."""
-    circuit_ids = sorted(row[0] for row in circuits.select("circuit_id").take(MAX_CIRCUITS + 1))
-    if len(circuit_ids) > MAX_CIRCUITS:
-        raise ValueError(f"the affinity model supports at most {MAX_CIRCUITS} circuits")
     gains = materialize(_gains(results.join(circuits, "circuit_id", "left_semi")))
     is_training = F.col("season_year") < first_test_season
-    records = materialize(
+    visits = materialize(
         gains.where(is_training)
-        .groupBy("driver_id", "circuit_id")
+        .groupBy(*_VISIT)
         .agg(F.count("*").alias("races"), F.sum("gain").cast("double").alias("gain"))
-        .groupBy("driver_id")
-        .agg(F.collect_list(F.struct("circuit_id", "races", "gain")).alias("visits"))
-        .select("driver_id", "visits.circuit_id", "visits.races", "visits.gain")
     )
-    traits = _circuit_traits(records, circuit_ids)
-    run.save("circuit_traits", dict(zip(circuit_ids, traits.tolist())))
-    affinities = _expected_gains(records, circuit_ids, traits)
+    guess = F.array(*(F.xxhash64("circuit_id", F.lit(n)) / 2.0**63 for n in range(TRAITS)))
+    traits, state = circuits.select("circuit_id", guess), RollingTable(results.sparkSession)
+    for _ in range(SWEEPS):
+        traits = state.write(_fit(visits, "circuit_id", _fit(visits, "driver_id", traits)))
+    run.save_table("circuit_traits", traits)
+    affinities = _expected_gains(visits, circuits, traits)
 
     def correlation(estimate):
         spreads = F.regr_sxx("gain", estimate) * F.regr_syy("gain", estimate)
@@ -84,59 +75,40 @@ def _gains(results: DataFrame) -> DataFrame:
     return compared.select(*DRIVER_SEASON, "circuit_id", gain.alias("gain"))
 
 
-def _as_matrices(records: pd.DataFrame, circuit_ids: list[int]) -> np.ndarray:
-    """A batch of drivers as two driver-by-circuit matrices: races and summed gains."""
-    drivers = np.repeat(np.arange(len(records)), records["circuit_id"].map(len))
-    circuits = np.searchsorted(circuit_ids, np.concatenate(records["circuit_id"].to_list()))
-    matrices = np.zeros((2, len(records), len(circuit_ids)))
-    for matrix, column in zip(matrices, ("races", "gain")):
-        matrix[drivers, circuits] = np.concatenate(records[column].to_list())
-    return matrices
-
-
-def _circuit_traits(records: DataFrame, circuit_ids: list[int]) -> np.ndarray:
-    """One row of traits per circuit. Tasks sum their drivers' products and Spark adds those up."""
-    size = len(circuit_ids)
-
-    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros((2, size, size))
-        for batch in batches:
-            matrices = _as_matrices(batch, circuit_ids)
-            matrices /= 1 + matrices[0] / _MOST_WEIGHT
-            totals += matrices.transpose(0, 2, 1) @ matrices
-        pairs, product = totals.reshape(2, size * size)
-        yield pd.DataFrame({"cell": np.arange(size * size), "pairs": pairs, "product": product})
-
-    cells = (
-        records.mapInPandas(products, "cell bigint, pairs double, product double")
-        .groupBy("cell")
-        .agg(F.round(F.sum("product") / (F.sum("pairs") + _EVIDENCE), PARAMETER_PLACES))
-        .toArrow()
-        .sort_by("cell")
+def _fit(visits: DataFrame, side: str, known: DataFrame) -> DataFrame:
+    """The ``factors`` of each driver or circuit that best explain its gains, given the other side's."""
+
+    def total(term: Column) -> Column:
+        # Decimal sums don't depend on the order of the rows, so a rerun gives the same model.
+        return F.sum(term.cast(f"decimal(28,{PARAMETER_PLACES})")).cast("double")
+
+    factors = [F.col("known")[trait] for trait in range(TRAITS)]
+    products = [total(F.col("races") * one * other) for one in factors for other in factors]
+    equations = F.array(*products, *(total(F.col("gain") * factor) for factor in factors))
+    key = known.columns[0]
+    summed = join_summary(visits, known.toDF(key, "known"), [key]).groupBy(side)
+    solution = F.pandas_udf(_solve_ridge, "array<double>")("equations")
+    return summed.agg(equations.alias("equations")).select(side, solution.alias("factors"))
+
+
+def _solve_ridge(equations: pd.Series) -> pd.Series:
+    rows = np.stack(equations.to_list()).reshape(-1, TRAITS + 1, TRAITS)
+    solved = np.linalg.solve(rows[:, :-1] + _RACE_NOISE * np.eye(TRAITS), rows[:, -1, :, None])
+    return pd.Series(list(solved[..., 0].round(PARAMETER_PLACES)))
+
+
+def _expected_gains(visits: DataFrame, circuits: DataFrame, traits: DataFrame) -> DataFrame:
+    """Every driver at every circuit, which is the report itself. An unraced circuit suits no one."""
+    tastes = materialize(_fit(visits, "driver_id", traits)).toDF("driver_id", "taste")
+    every_circuit = circuits.select("circuit_id").join(traits, "circuit_id", "left")
+    sides = (rows.withColumn("model", F.lit(0)) for rows in (tastes, every_circuit))
+    gain = or_zero(sum(F.col("taste")[n] * F.col("factors")[n] for n in range(TRAITS)))
+    return (
+        join_many(*sides, ["model"])
+        .join(visits, _VISIT, "left")
+        .select(
+            *_VISIT,
+            or_zero(F.col("races")).alias("training_races"),
+            F.round(gain, PARAMETER_PLACES).alias("expected_gain"),
+        )
     )
-    covariance = cells[1].to_numpy().reshape(size, size).copy()
-    # The diagonal holds each result's own noise, so it is replaced by the strongest relation.
-    np.fill_diagonal(covariance, 0)
-    np.fill_diagonal(covariance, np.abs(covariance).max(axis=1, initial=0))
-    variances, directions = np.linalg.eigh(covariance)
-    return directions[:, -TRAITS:] * np.sqrt(variances[-TRAITS:].clip(min=0))
-
-
-def _expected_gains(records: DataFrame, circuit_ids: list[int], traits: np.ndarray) -> DataFrame:
-    def estimate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            races, gains = _as_matrices(batch, circuit_ids)
-            seen = np.einsum("dc,ck,cl->dkl", races, traits, traits)
-            noise = _RACE_NOISE * np.eye(traits.shape[1])
-            tastes = np.linalg.solve(seen + noise, (gains @ traits)[..., None])[..., 0]
-            yield pd.DataFrame(
-                {
-                    "driver_id": np.repeat(batch["driver_id"].to_numpy(), len(circuit_ids)),
-                    "circuit_id": np.tile(circuit_ids, len(batch)),
-                    "training_races": races.ravel().astype(int),
-                    "expected_gain": (tastes @ traits.T).ravel().round(PARAMETER_PLACES),
-                }
-            )
-
-    schema = "driver_id bigint, circuit_id bigint, training_races bigint, expected_gain double"
-    return records.mapInPandas(estimate, schema)

@@ -26,6 +26,10 @@ class ModelRun:
     def save(self, name: str, document: dict | list) -> None:
         self._files.publish_text(f"{name}.json", json.dumps(document, indent=2))
 
+    def save_table(self, name: str, rows: DataFrame) -> None:
+        """Save parameters that grow with the data, as Parquet."""
+        rows.write.parquet(f"{self._files.path}/{name}.parquet")
+
     def load(self, name: str) -> dict | list:
         return json.loads(self._files.read_text(f"{name}.json"))
 

@@ -8,71 +8,23 @@ as leaving them out and scaling the result to an average of 1.
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.racing import finished
 from lapledger.models.fields import PLACE, total_behind, with_field_counts
-from lapledger.operators.components import solve_by_component
 from lapledger.operators.fixed_point import solve_fixed_point
+from lapledger.operators.joins import join_summary
 from lapledger.runtime.scratch import materialize
-from lapledger.runtime.session import ship_with_tasks
 from lapledger.runtime.sizing import groups_fit
 
-ship_with_tasks(__name__)
-
 DAMPING = 0.85
 
-# Each step shrinks the error by the damping factor; this many leave only rounding errors.
-_STEPS = math.ceil(math.log(1e-14, DAMPING))
-
 
 def driver_dominance_scores(results: DataFrame) -> DataFrame:
     """Each finisher's ``times_ahead`` of and ``times_behind`` another, and their ``score``."""
     finishers = results.where(finished() & F.col("finish_position").isNotNull())
-    schema = "driver_id bigint, times_ahead bigint, times_behind bigint, score double"
-    unscaled = materialize(
-        solve_by_component(
-            finishers.select(*PLACE, "driver_id"),
-            ["session_id"],
-            "driver_id",
-            _score_league,
-            _score_with_joins,
-            schema,
-        )
-    )
-    return unscaled.withColumn("score", F.col("score") / unscaled.agg(F.avg("score")).scalar())
-
-
-def _score_league(finishers: pd.DataFrame) -> pd.DataFrame:
-    worst_first = finishers.sort_values([*PLACE, "driver_id"], ascending=False)
-    positions = worst_first.groupby("session_id")["finish_position"]
-    beat = positions.rank(method="min", ascending=False).to_numpy(int) - 1
-    lost_to = positions.rank(method="min").to_numpy(int) - 1
-    race_start = np.arange(len(beat)) - positions.cumcount().to_numpy()
-    driver, driver_ids = pd.factorize(worst_first["driver_id"])
-    times_ahead, times_behind = (np.bincount(driver, n).astype(int) for n in (beat, lost_to))
-
-    score = np.ones(len(driver_ids))
-    for _ in range(_STEPS):
-        passed_on = np.r_[0, (score / np.maximum(times_behind, 1))[driver].cumsum()]
-        received = passed_on[race_start + beat] - passed_on[race_start]
-        score = 1 - DAMPING + DAMPING * np.bincount(driver, received)
-    return pd.DataFrame(
-        {
-            "driver_id": driver_ids,
-            "times_ahead": times_ahead,
-            "times_behind": times_behind,
-            "score": score,
-        }
-    )
-
-
-def _score_with_joins(finishers: DataFrame) -> DataFrame:
+    finishers = materialize(finishers.select(*PLACE, "driver_id"))
     drivers = materialize(
         with_field_counts(finishers)
         .groupBy("driver_id")
@@ -82,8 +34,8 @@ def _score_with_joins(finishers: DataFrame) -> DataFrame:
 
     def inflow(scores: DataFrame) -> DataFrame:
         share = F.try_divide("value", "times_behind").alias("share")
-        shares = materialize(scores.join(drivers, "driver_id").select("driver_id", share))
-        entries = finishers.join(shares, "driver_id")
+        shares = scores.join(drivers, "driver_id").select("driver_id", share)
+        entries = join_summary(finishers, shares, ["driver_id"])
         if races_fit:
             received = entries.withColumn("received", total_behind("share"))
         else:
@@ -93,4 +45,5 @@ def _score_with_joins(finishers: DataFrame) -> DataFrame:
 
     constants = drivers.select("driver_id", F.lit(1 - DAMPING).alias("constant"))
     scores = solve_fixed_point(constants, "driver_id", inflow)
-    return drivers.join(scores.withColumnRenamed("value", "score"), "driver_id")
+    score = (F.col("value") / scores.agg(F.avg("value")).scalar()).alias("score")
+    return drivers.join(scores.select("driver_id", score), "driver_id")

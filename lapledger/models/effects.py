@@ -7,24 +7,17 @@ unexplained, divided by its number of results plus the penalty.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import share
 from lapledger.functions.racing import finished
-from lapledger.operators.components import solve_by_component
 from lapledger.operators.fixed_point import solve_fixed_point
 from lapledger.runtime.scratch import materialize
-from lapledger.runtime.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 PENALTY = 10
 
 _CAR = ["constructor_id", "season_year"]
-_SCHEMA = "kind string, entity_id bigint, season_year smallint, results bigint, effect double"
 
 
 def driver_car_effects(results: DataFrame) -> DataFrame:
@@ -36,38 +29,10 @@ def driver_car_effects(results: DataFrame) -> DataFrame:
     )
     mean = pairings.agg(share(F.sum("positions"), F.sum("results"))).first()[0] or 0.0
     pairings = pairings.withColumn("excess", F.col("positions") - F.col("results") * mean)
-    effects = solve_by_component(pairings, _CAR, "driver_id", _fit_league, _fit_with_joins, _SCHEMA)
-    return effects.withColumn("adjusted_finish", F.col("effect") + mean).drop("effect")
-
-
-def _fit_league(pairings: pd.DataFrame) -> pd.DataFrame:
-    """Solve the normal equations by conjugate gradients, scaled by their diagonal."""
-    pairings = pairings.sort_values(["driver_id", *_CAR])
-    by_driver, by_car = (pairings.groupby(key, as_index=False) for key in ("driver_id", _CAR))
-    drivers = by_driver["results"].sum().rename(columns={"driver_id": "entity_id"})
-    cars = by_car["results"].sum().rename(columns={"constructor_id": "entity_id"})
-    entities = pd.concat([drivers.assign(kind="driver"), cars.assign(kind="car")])
-
-    driver, car = by_driver.ngroup().to_numpy(), by_car.ngroup().to_numpy() + len(drivers)
-    own, partner = np.r_[driver, car], np.r_[car, driver]
-    shared_results = np.tile(pairings["results"], 2)
-    diagonal = entities["results"].to_numpy() + PENALTY
-
-    effect = np.zeros(len(entities))
-    residual = np.bincount(own, np.tile(pairings["excess"], 2))
-    direction = residual / diagonal
-    error = residual @ direction
-    while error > 1e-22:
-        change = diagonal * direction + np.bincount(own, shared_results * direction[partner])
-        length = error / (direction @ change)
-        effect += length * direction
-        residual -= length * change
-        error, earlier_error = residual @ (residual / diagonal), error
-        direction = residual / diagonal + error / earlier_error * direction
-    return entities.assign(effect=effect)
+    return _effects(pairings).withColumn("adjusted_finish", F.col("effect") + mean).drop("effect")
 
 
-def _fit_with_joins(pairings: DataFrame) -> DataFrame:
+def _effects(pairings: DataFrame) -> DataFrame:
     """Solve for the drivers with the cars eliminated, then derive the cars."""
 
     def best_effects(rows: DataFrame, side: list[str]) -> DataFrame:

@@ -4,123 +4,80 @@ Ratings change at the end of each calendar month. In a race of n drivers, a driv
 ``K_FACTOR / (n - 1)`` times the number of rivals beaten (a tie is half) minus the number expected
 from everyone's ratings at the start of the month.
 
-Drivers who never meet, even indirectly, don't affect each other, so each such league runs
-through the months on its own. A league that is too large for that takes one job per month.
+Each month is one job. It files every new rating under the month in which that driver races next,
+so a month reads and writes the ratings of its own drivers only.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.models.fields import with_field_counts
-from lapledger.operators.components import solve_by_component
-from lapledger.runtime.scratch import materialize
-from lapledger.runtime.session import ship_with_tasks
-
-ship_with_tasks(__name__)
+from lapledger.operators.joins import join_summary
+from lapledger.runtime.scratch import materialize, scratch_dir
+from lapledger.runtime.sizing import MAX_TASKS, max_paired_rows
 
 START_RATING = 1500.0
 K_FACTOR = 32
 # A lead of this many rating points makes a win ten times as likely as a loss.
 RATING_SCALE = 400
 
-# The ratings of a race are compared in blocks of about this many.
-_BLOCK_SIZE = 2048
+# Where the rating of a driver who races no more is filed.
+_NO_MONTH = -(2**31)
+_RATINGS = "driver_id bigint, races bigint, rating double, peak_rating double"
 
 
 def driver_elo_ratings(results: DataFrame) -> DataFrame:
     """Each driver's rated ``races``, final ``rating`` and highest month-end ``peak_rating``."""
-    start = F.col("start_datetime")
-    placed = results.dropna(subset=["finish_position", "start_datetime"]).select(
-        "session_id",
-        "driver_id",
-        "finish_position",
-        (F.year(start) * 12 + F.month(start)).alias("month"),
-    )
-    schema = "driver_id bigint, races bigint, rating double, peak_rating double"
-    return solve_by_component(
-        placed, ["session_id"], "driver_id", _rate_league, _rate_month_by_month, schema
-    )
+    spark, entries = results.sparkSession, _entries(results)
+    folder = scratch_dir(spark, "ratings")
 
+    def file(ratings: DataFrame) -> None:
+        ratings.write.parquet(folder, mode="append", partitionBy="due")
 
-def _rate_league(placed: pd.DataFrame) -> pd.DataFrame:
-    positions = placed.groupby("session_id")["finish_position"]
-    entries = placed.assign(field=positions.transform("size"), place=positions.rank())
-    entries = entries[entries["field"] > 1].sort_values(["month", "session_id", "driver_id"])
-    driver, driver_ids = pd.factorize(entries["driver_id"])
-    race, field, place = (entries[name].to_numpy() for name in ("session_id", "field", "place"))
-
-    rating = np.full(len(driver_ids), START_RATING)
-    peak = rating.copy()
-    for _, rows in sorted(entries.groupby("month").indices.items()):
-        surprise = field[rows] - place[rows] - _expected_beaten(race[rows], rating[driver[rows]])
-        np.add.at(rating, driver[rows], K_FACTOR * surprise / (field[rows] - 1))
-        np.maximum(peak, rating, out=peak)
-    return pd.DataFrame(
-        {
-            "driver_id": driver_ids,
-            "races": np.bincount(driver),
-            "rating": rating,
-            "peak_rating": peak,
-        }
-    )
-
+    def due_in(month: int) -> DataFrame:
+        return spark.read.schema(_RATINGS).parquet(f"{folder}/due={month}")
 
-def _expected_beaten(race: np.ndarray, rating: np.ndarray) -> np.ndarray:
-    """How many others of its race each entry should beat. Equal ratings are compared only once."""
-    order = np.lexsort((rating, race))
-    is_new = np.r_[True, (np.diff(race[order]) != 0) | (np.diff(rating[order]) != 0)]
-    level = np.empty_like(order)
-    level[order] = is_new.cumsum() - 1
-    race, rating = race[order][is_new], rating[order][is_new]
-    drivers = np.bincount(level)
-
-    expected = (drivers - 1) / 2
-    for gap in range(1, len(race)):
-        meet = race[gap:] == race[:-gap]
-        if not meet.any():
-            break
-        lead = meet * (rating[gap:] - rating[:-gap])
-        stronger_wins = meet / (1 + 10 ** (-lead / RATING_SCALE))
-        expected[gap:] += stronger_wins * drivers[:-gap]
-        expected[:-gap] += (meet - stronger_wins) * drivers[gap:]
-    return expected[level]
-
-
-def _rate_month_by_month(placed: DataFrame) -> DataFrame:
-    entries = materialize(with_field_counts(placed).where(F.col("field") > 1), partition_by="month")
+    months = sorted(entries.groupBy("month").agg(F.max("field")).collect())
+    if not months:
+        return spark.createDataFrame([], _RATINGS)
     start = F.lit(START_RATING)
-    ratings = materialize(
-        entries.groupBy("driver_id").agg(
-            F.count("*").alias("races"), start.alias("rating"), start.alias("peak_rating")
-        )
-    )
-    for (month,) in sorted(entries.select("month").distinct().collect()):
-        rated = entries.where(F.col("month") == month).join(ratings, "driver_id")
-        ratings = materialize(
-            ratings.unionByName(_gains(rated), allowMissingColumns=True)
-            .groupBy("driver_id")
-            .agg(
-                F.max("races").alias("races"),
-                F.sum("rating").alias("rating"),
-                F.greatest(F.max("peak_rating"), F.sum("rating")).alias("peak_rating"),
-            )
-        )
-    return ratings
-
-
-def _gains(rated: DataFrame) -> DataFrame:
-    """Amounts to add to each driver's ``rating``: one per entry and block of its race.
-
-    Both the score and its expectation include a tie of the driver with themselves.
+    debuts = entries.groupBy("driver_id").agg(F.min("month").alias("due"))
+    file(debuts.withColumns({"races": F.lit(0).cast("bigint"), "rating": start, "peak_rating": start}))
+    rating = F.first("rating") + F.sum("gain")
+    month_end = [
+        (F.first("races") + F.count_if(F.col("rival_block") == F.col("block"))).alias("races"),
+        rating.alias("rating"),
+        F.greatest(F.first("peak_rating"), rating).alias("peak_rating"),
+    ]
+    for month, largest_field in months:
+        rated = entries.where(F.col("month") == month).join(due_in(month), "driver_id")
+        file(race_gains(rated, largest_field).groupBy("driver_id", "due").agg(*month_end))
+    return due_in(_NO_MONTH)
+
+
+def race_gains(rated: DataFrame, largest_field: int) -> DataFrame:
+    """Each entry once per block of its race, with its ``gain`` against the drivers of that block.
+
+    An ordinary race is one block. In a larger one, every two blocks meet under a key of their own,
+    so its comparisons are spread over tasks. Both the score and its expectation include a tie of
+    the driver with themselves.
     """
-    field, block_count = F.col("field"), F.ceil(F.col("field") / _BLOCK_SIZE)
-    blocks = rated.groupBy("session_id", F.pmod(F.hash("driver_id"), block_count)).agg(
-        F.collect_list("rating").alias("rivals")
+    size, field = max_paired_rows(rated.sparkSession), F.col("field")
+    blocks = F.ceil(field / size)
+    each_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    entries = rated.withColumn("block", F.pmod(F.hash("driver_id"), blocks))
+    key = ["session_id", "block", "rival_block"]
+    rivals = (
+        entries.groupBy("session_id", "field", F.col("block").alias("rival_block"))
+        .agg(F.collect_list("rating").alias("rivals"))
+        .select("session_id", "rival_block", "rivals", each_block.alias("block"))
     )
+    entries = entries.withColumn("rival_block", each_block)
+    if largest_field > size:
+        entries = entries.repartition(min((largest_field // size + 1) ** 2, MAX_TASKS), *key)
+        rivals = rivals.hint("merge")
 
     def add_chance_against(total: Column, rival: Column) -> Column:
         return total + 1 / (1 + F.pow(10, (rival - F.col("rating")) / RATING_SCALE))
@@ -128,4 +85,20 @@ def _gains(rated: DataFrame) -> DataFrame:
     expected = F.aggregate("rivals", F.lit(0.0), add_chance_against)
     score = (field + F.col("beat") - F.col("lost_to")) / 2
     gain = K_FACTOR * (score * F.size("rivals") / field - expected) / (field - 1)
-    return rated.join(blocks, "session_id").select("driver_id", gain.alias("rating"))
+    return entries.join(rivals, key).withColumn("gain", gain)
+
+
+def _entries(results: DataFrame) -> DataFrame:
+    """The rated results by ``month``, each with the next month in which its driver is ``due``."""
+    start = F.col("start_datetime")
+    placed = results.dropna(subset=["finish_position", "start_datetime"]).select(
+        "session_id",
+        "driver_id",
+        "finish_position",
+        (F.year(start) * 12 + F.month(start)).alias("month"),
+    )
+    entries = materialize(with_field_counts(placed).where(F.col("field") > 1))
+    due = F.lead("month", 1, _NO_MONTH).over(Window.partitionBy("driver_id").orderBy("month"))
+    careers = entries.select("driver_id", "month").distinct().withColumn("due", due)
+    dated = join_summary(entries, careers, ["driver_id", "month"])
+    return materialize(dated.hint("rebalance", "month"), partition_by="month")

@@ -104,7 +104,6 @@ def predict_race_points(
         with_past_means(races, ["constructor_id", "driver_id"], _USUAL_POINTS, _POINTS_EVIDENCE, 1),
         DRIVER_SEASON,
         "round_number",
-        races.select("driver_id"),
         race_number=row_number(),
         points_with_this=running_total("label", "decimal(15,2)"),
     )

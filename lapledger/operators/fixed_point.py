@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import or_zero
-from lapledger.runtime.scratch import materialize
+from lapledger.runtime.scratch import RollingTable
 
 _REMEMBERED_STEPS = 8
 
@@ -19,23 +20,24 @@ def solve_fixed_point(
     key: str,
     spread: Callable[[DataFrame], DataFrame],
     tolerance: float = 1e-9,
-    max_steps: int = 500,
 ) -> DataFrame:
     """The ``value`` per key that satisfies ``value = constant + spread(value)``.
 
     ``constants`` has the key and a ``constant``. ``spread`` is a linear contraction from a table
     of key and ``value`` to another; a key that it leaves out gets zero. Each guess blends the
     last few steps so as to minimize the residual (Anderson acceleration), which needs about a
-    quarter of the passes of plain iteration. Only a handful of dot products leave the cluster.
+    quarter of the passes of plain iteration. Only a handful of dot products leave the cluster,
+    and each step frees the table of the one before.
     """
-    state = materialize(constants)
+    table = RollingTable(constants.sparkSession)
+    state = table.write(constants)
     guess = F.col("constant")
     steps: list[int] = []
-    products = np.zeros((max_steps, max_steps))
-    for step in range(max_steps):
+    products = np.zeros((0, 0))
+    for step in count():
         steps = [*steps, step][-_REMEMBERED_STEPS:]
         image = F.col("constant") + or_zero(F.col("value"))
-        state = materialize(
+        state = table.write(
             state.join(spread(state.select(key, guess.alias("value"))), key, "left").select(
                 key,
                 "constant",
@@ -51,10 +53,12 @@ def solve_fixed_point(
         ).first()
         if error is None or error <= tolerance:
             return state.select(key, F.col(f"image_{step}").alias("value"))
-        products[step, steps] = products[steps, step] = dots
-        weights = _blend(products[np.ix_(steps, steps)])
+        if not np.isfinite(error):
+            raise ArithmeticError("the iteration diverges, so the spread is no contraction")
+        products = np.pad(products, (0, 1))[-len(steps) :, -len(steps) :]
+        products[-1] = products[:, -1] = dots
+        weights = _blend(products)
         guess = sum(F.col(f"image_{other}") * weight for other, weight in zip(steps, weights))
-    raise RuntimeError(f"no fixed point within {max_steps} steps")
 
 
 def _blend(products: np.ndarray) -> list[float]:

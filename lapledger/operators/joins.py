@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from lapledger.runtime.scratch import materialize
-from lapledger.runtime.sizing import (
-    is_small,
-    largest_group,
-    max_paired_rows,
-    task_count,
-    unshuffled_if_tiny,
-)
+from lapledger.runtime.sizing import is_small, largest_group, max_paired_rows, task_count
 
 
 def join_summary(
@@ -48,17 +42,10 @@ def resolve_id(
 
     A miss drops the row if the parent is required, and otherwise gives a null id.
     """
-    ids = unshuffled_if_tiny(parent).groupBy(*key).agg(F.min(id_column).alias(id_column))
+    ids = parent.groupBy(*key).agg(F.min(id_column).alias(id_column))
     return join_summary(rows, ids, key, "inner" if required else "left")
 
 
-def within_range_of(table: DataFrame, other: DataFrame, column: str) -> DataFrame:
-    """The rows whose value is null or within another table's range; other files are skipped."""
-    value = F.col(column)
-    lowest, highest = other.agg(F.min(value), F.max(value)).first()
-    return table.where(value.between(lowest, highest) | value.isNull())
-
-
 def narrowed(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """A part of a stored table that holds at least the rows whose key occurs in a batch.
 
@@ -69,31 +56,40 @@ def narrowed(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFram
     if is_small(table):
         return table
     keys = materialize(batch.select(*key).distinct())
-    for field in keys.schema:
-        if isinstance(field.dataType, IntegralType):
-            table = within_range_of(table, keys, field.name)
+    numbers = [field.name for field in keys.schema if isinstance(field.dataType, IntegralType)]
+    if numbers:
+        bounds = keys.agg(*(F.array(F.min(name), F.max(name)) for name in numbers)).first()
+        for name, (lowest, highest) in zip(numbers, bounds):
+            table = table.where(F.col(name).between(lowest, highest) | F.col(name).isNull())
     return materialize(join_null_safe(table, keys, key, "left_semi")) if is_small(keys) else table
 
 
-def member_pairs(rows: DataFrame, key: Sequence[str], member: str, bound: DataFrame) -> DataFrame:
-    """The key with members ``a`` below ``b``, for a report whose rows are the pairs themselves.
+def join_many(
+    left: DataFrame, right: DataFrame, key: Sequence[str], bound: DataFrame | None = None
+) -> DataFrame:
+    """An inner join in which a key may be frequent on both sides.
 
-    A crowded group is salted: each slice of it meets the whole group in a task of its own.
-    ``bound`` is a cheap table of keys whose groups are at least as large as those of ``rows``.
+    Its inputs can be small and its output huge, which adaptive execution doesn't see. A crowded
+    key is therefore salted: each slice of its left rows meets the right ones in a task of its own.
+    ``bound`` is a cheap table of keys whose groups are at least as large as those of ``left``.
     """
-    key, slice_size = list(key), max_paired_rows(rows.sparkSession)
-    left = right = rows.select(*key, member)
-    on = key
-    if largest_group(bound) > slice_size:
-        members = materialize(left)
-        sizes = members.groupBy(*key).agg(F.ceil(F.count("*") / slice_size).alias("_slices"))
-        sized, slices = join_summary(members, sizes, key), F.col("_slices")
-        own, every = F.pmod(F.hash(member), slices), F.explode(F.sequence(F.lit(0), slices - 1))
-        on = [*key, "_slice"]
-        left, right = (
-            sized.select(*key, member, salt.alias("_slice")).repartition(task_count(rows), *on)
-            for salt in (own, every)
-        )
-        right = right.hint("merge")
-    pairs = left.withColumnRenamed(member, "a").join(right.withColumnRenamed(member, "b"), on)
-    return pairs.where(F.col("a") < F.col("b")).select(*key, "a", "b")
+    key, slice_size = list(key), max_paired_rows(left.sparkSession)
+    if largest_group(left.select(*key) if bound is None else bound) <= slice_size:
+        return left.join(right, key)
+    tasks, left = task_count(left), materialize(left)
+    sizes = left.groupBy(*key).agg(F.ceil(F.count("*") / slice_size).alias("_slices"))
+    own = F.pmod(F.hash(*left.columns), F.col("_slices"))
+    every = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    left, right = (
+        join_summary(rows, sizes, key)
+        .select(*rows.columns, salt.alias("_slice"))
+        .repartition(tasks, *key, "_slice")
+        for rows, salt in ((left, own), (right, every))
+    )
+    return left.join(right.hint("merge"), [*key, "_slice"]).drop("_slice")
+
+
+def member_pairs(rows: DataFrame, key: Sequence[str], member: str, bound: DataFrame) -> DataFrame:
+    """The key with members ``a`` below ``b``, for a report whose rows are the pairs themselves."""
+    left, right = (rows.select(*key, F.col(member).alias(side)) for side in "ab")
+    return join_many(left, right, key, bound).where(F.col("a") < F.col("b"))

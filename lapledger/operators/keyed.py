@@ -28,23 +28,40 @@ def count_rows(
     )
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
-    """The row with the lowest ``order`` for each key.
+def distinct_values(column: DataFrame) -> list:
+    """The sorted values, null last, of a column that has few of them, such as a partition column."""
+    return [row[0] for row in sorted(column.distinct().collect(), key=lambda r: (r[0] is None, r))]
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """The row with the lowest ``order``, a whole number, for each key.
 
     This is an aggregation, not a window, so a hot key shrinks to one row per task before the
-    shuffle. Rows that tie in ``order`` should be copies.
+    shuffle. Rows that tie in ``order`` should be copies. Those without one come after all others,
+    in an order that follows from their contents.
     """
-    return _one_per_key(rows, key, lambda column: F.min_by(column, order))
+    place = F.coalesce(order, (2**63 - 1) - _content_number(rows))
+    return _one_per_key(rows, key, place, F.min_by)
+
+
+def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """The row with the highest ``order`` for each key, or one without; see ``first_per_key``."""
+    place = F.coalesce(order, -(2**63) + _content_number(rows))
+    return _one_per_key(rows, key, place, F.max_by)
+
+
+def content_hash(columns: Iterable[str]) -> Column:
+    """A 64-bit hash of some columns which, unlike Spark's own, tells which of them are null."""
+    return F.expr(f"xxhash64({', '.join(f'`{c}`, `{c}` IS NULL' for c in columns)})")
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
-    """The row with the highest ``order`` for each key; see ``first_per_key``."""
-    return _one_per_key(rows, key, lambda column: F.max_by(column, order))
+def _content_number(rows: DataFrame) -> Column:
+    return F.shiftrightunsigned(content_hash(rows.columns), 3)
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], pick: Callable[[str], Column]) -> DataFrame:
-    picked = [pick(column).alias(column) for column in rows.columns if column not in key]
-    return rows.groupBy(*key).agg(*picked)
+def _one_per_key(rows: DataFrame, key: Sequence[str], place: Column, pick: Callable) -> DataFrame:
+    picked = [pick(column, "_place").alias(column) for column in rows.columns if column not in key]
+    return rows.withColumn("_place", place).groupBy(*key).agg(*picked)
 
 
 def newest(time: str, value: str) -> Column:

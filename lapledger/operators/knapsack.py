@@ -64,6 +64,21 @@ def best_subset(values: np.ndarray, costs: np.ndarray, size: int, budget: int) -
     return table.members(cheapest_best) if np.isfinite(table.best[cheapest_best]) else None
 
 
+def best_two_subsets(
+    values: Sequence[np.ndarray], costs: Sequence[np.ndarray], sizes: Sequence[int], budget: int
+) -> list[list[int]] | None:
+    """Positions of the most valuable subsets of two pools that share one budget."""
+    one, other = (
+        SubsetTable(*(column.tolist() for column in pool), size, budget)
+        for *pool, size in zip(values, costs, sizes)
+    )
+    totals = one.best + np.maximum.accumulate(other.best)[::-1]
+    spent = int(totals.argmax())
+    if not np.isfinite(totals[spent]):
+        return None
+    return [one.members(spent), other.members(int(other.best[: budget - spent + 1].argmax()))]
+
+
 def contenders(
     items: DataFrame, key: Sequence[str], item: str, value: str, cost: str, size: int
 ) -> DataFrame:

@@ -106,20 +106,15 @@ def scan(
 
 
 def scan_sequence(
-    rows: DataFrame,
-    key: Sequence[str],
-    number: str,
-    bound: DataFrame | None = None,
-    /,
-    **measures: Measure,
+    rows: DataFrame, key: Sequence[str], number: str, /, **measures: Measure
 ) -> DataFrame:
     """Like ``scan``, for groups ordered by a whole number that doesn't repeat within a group.
 
     A range of such numbers holds a bounded number of rows, so the pieces follow from the numbers
-    and nothing is written. That makes the result fit for a view: it is evaluated on read, and
-    filters on the key still reach the sources.
+    and nothing is counted or written. That makes the result fit for a view: it is evaluated on
+    read, and filters on the key still reach the sources.
     """
-    if groups_fit(rows.select(*key) if bound is None else bound):
+    if is_small(rows):
         return _scan_whole(rows, key, [number], measures)
     has_key = reduce(and_, (F.col(column).isNotNull() for column in key))
     piece = F.when(has_key, F.expr(f"{number} div {max_task_rows(rows.sparkSession)}"))

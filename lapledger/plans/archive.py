@@ -1,107 +1,119 @@
-"""A second source of results: a historical archive with one nested document per session.
+"""A second source of results: a historical archive with one nested sheet per sprint or race.
 
 Archive rows are turned into raw rows and go through the ordinary load together with the live
-feed. Where both hold a result, the live feed wins.
+feed. The store wins over both, the live feed over the archive, and a sheet's first issue over its
+later ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.domain import DRIVER_NAME
+from lapledger.domain import DRIVER_NAME, SESSION_KEY
 from lapledger.functions.racing import session_type
 from lapledger.functions.text import is_present, match_name
+from lapledger.operators.keyed import union_all
+from lapledger.operators.measures import row_number
+from lapledger.operators.ordered import scan
 from lapledger.plans.extract import RAW_TABLE
-from lapledger.plans.load import load
+from lapledger.plans.load import NORMALIZED_TABLES, load
+from lapledger.plans.results import scoring_results
 from lapledger.runtime.scratch import materialize, scratch_scope
+from lapledger.sources.lookups import country_lookup
 from lapledger.sources.schemas import conform
 from lapledger.sources.store import Snapshot, Store
+from lapledger.sources.tables import Tables, empty_table
 
-ARCHIVE_SCHEMA = """
-    season bigint, round bigint, session string, race_name string, start_time timestamp_ntz,
-    results array<struct<
-        driver: struct<given_name: string, family_name: string, nationality: string>,
-        constructor: string, number: string, grid: string, position: string,
-        laps: string, points: string, status: string
-    >>
-"""
+ARCHIVE_TABLE = "historical_results"
 
 # Archive rows are numbered from here on, after any row of the live feed.
 FIRST_ARCHIVE_SEQ = 2**62
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Read archive documents from JSON lines."""
-    return spark.read.schema(ARCHIVE_SCHEMA).json(path)
+def as_raw_rows(archive: DataFrame) -> DataFrame:
+    """One raw row per line of each distinct sheet, numbered by issue and then by line."""
+    lines = archive.select("*", F.posexplode("results").alias("line", "result")).drop("results")
+    lines = lines.select("*", "result.*").drop("result").distinct()
+    numbered = scan(lines, [], ["archive_seq", "line"], number=row_number())
+    return conform(numbered.withColumn("ingest_seq", F.col("number") + FIRST_ARCHIVE_SEQ), RAW_TABLE)
 
 
-def as_raw_rows(archive: DataFrame) -> DataFrame:
-    """One raw row per archived result. Its ``ingest_seq`` follows from its content alone."""
-    numbers = {
-        "result_position": "position",
-        "grid_position": "grid",
-        "laps": "laps",
-        "points": "points",
+def load_with_archive(
+    store: Store, raw: DataFrame, archive: DataFrame, lookups: DataFrame
+) -> Snapshot:
+    """Load the live feed and the archive in one commit, doubling no driver, team or result.
+
+    Names match if they differ only in case, accents or spaces; a typo makes another name.
+    """
+    snapshot, raw = store.snapshot(), conform(raw, RAW_TABLE)
+    stored = {
+        table: snapshot[table] if table in snapshot else empty_table(store.spark, table)
+        for table in NORMALIZED_TABLES
     }
-    rows = archive.select("*", F.inline("results")).select(
-        F.col("season").alias("season_year"),
-        F.col("round").alias("round_number"),
-        session_type("session", "name", "feed_code").alias("session_type_code"),
-        F.col("race_name").alias("event_name"),
-        F.col("start_time").alias("session_start"),
-        F.col("number").alias("driver_number"),
-        F.col("driver.given_name").alias("first_name"),
-        F.col("driver.family_name").alias("last_name"),
-        F.col("driver.nationality").alias("country_code"),
-        F.col("constructor").alias("team_name"),
-        F.col("status").alias("status_text"),
-        *(F.col(text).try_cast("double").alias(column) for column, text in numbers.items()),
+    with scratch_scope(store.spark):
+        rows = materialize(as_raw_rows(archive))
+        teams = _spellings(
+            ["team_name"],
+            stored["constructors"].select("constructor_name", "constructor_id"),
+            *(feed.select("team_name", "ingest_seq") for feed in (raw, rows)),
+        )
+        rows = _with_known_drivers(rows, raw, lookups, stored)
+        rows = _respelled(rows.join(teams, "team_name", "left"), ["team_name"], "preferred")
+        return load(store, raw.unionByName(materialize(rows)), lookups)
+
+
+def _with_known_drivers(
+    rows: DataFrame, raw: DataFrame, lookups: DataFrame, stored: Tables
+) -> DataFrame:
+    """Archive rows under known spellings, less those whose result is stored under any spelling.
+
+    A result that the live feed has too takes its spelling there, so that the load sees a repeat.
+    """
+    mapped = raw.join(country_lookup(lookups), "country_code", "left_semi")
+    names = _spellings(
+        DRIVER_NAME,
+        stored["drivers"].select(*DRIVER_NAME, "driver_id"),
+        *(feed.select(*DRIVER_NAME, "ingest_seq") for feed in (mapped, raw, rows)),
     )
-    placed = rows.dropna(subset=["season_year", "round_number", "session_type_code", "event_name"])
-    number = FIRST_ARCHIVE_SEQ + F.shiftrightunsigned(F.xxhash64(F.to_json(F.struct("*"))), 2)
-    return conform(placed.withColumn("ingest_seq", number), RAW_TABLE)
-
+    # The names of the first two sources are drivers after the load, with or without the archive.
+    drivers, entry = names.where(F.col("source") < 2), [*SESSION_KEY, "match"]
+    in_feed = (
+        raw.join(drivers, DRIVER_NAME)
+        .groupBy(*entry)
+        .agg(F.min(F.struct("ingest_seq", *DRIVER_NAME)).alias("in_feed"))
+    )
+    in_store = (
+        scoring_results(stored)
+        .join(stored["drivers"].join(drivers, DRIVER_NAME), "driver_id")
+        .withColumn("session_type_code", session_type("session_type_id", "id", "feed_code"))
+    )
+    new = rows.join(names, DRIVER_NAME, "left").join(in_store.select(*entry), entry, "left_anti")
+    return _respelled(new.join(in_feed, entry, "left"), DRIVER_NAME, "in_feed", "preferred")
 
-def with_known_spelling(rows: DataFrame, known: DataFrame, name: Sequence[str]) -> DataFrame:
-    """Respell names that differ from exactly one known name only in case, accents or spaces."""
-    name = list(name)
 
-    def spellings(source: DataFrame) -> DataFrame:
-        distinct = source.select(name).dropna().where(is_present(name[0])).distinct()
-        return distinct.withColumn("match", match_name(F.concat_ws(" ", *name)))
+def _spellings(name: Sequence[str], *sources: DataFrame) -> DataFrame:
+    """Each name with its first ``source``, its ``match`` and the ``preferred`` spelling of that.
 
-    unambiguous = (
-        spellings(known)
-        .groupBy("match")
-        .agg(F.min(F.struct(*name)).alias("known"), F.count("*").alias("spellings"))
-        .where(F.col("spellings") == 1)
+    A source has the name and a number. Earlier sources are preferred, and then lower numbers.
+    """
+    sightings = union_all(
+        rows.toDF(*name, "number").withColumn("source", F.lit(source))
+        for source, rows in enumerate(sources)
     )
-    respelled = spellings(rows).join(unambiguous, "match").select(*name, "known")
-    return (
-        rows.join(respelled, name, "left")
-        .withColumns({part: F.coalesce(f"known.{part}", part) for part in name})
-        .select(rows.columns)
+    names = materialize(
+        sightings.dropna(subset=list(name))
+        .where(is_present(name[0]))
+        .groupBy(*name)
+        .agg(F.min(F.struct("source", "number")).alias("rank"))
+        .withColumn("match", match_name(F.concat_ws(" ", *name)))
     )
+    preferred = names.groupBy("match").agg(F.min(F.struct("rank", *name)).alias("preferred"))
+    return materialize(names.join(preferred, "match").select("*", "rank.source").drop("rank"))
 
 
-def load_with_archive(
-    store: Store, raw: DataFrame, archive: DataFrame, lookups: DataFrame
-) -> Snapshot:
-    """Load the live feed and the archive in one commit.
-
-    The archive's drivers and teams first take the spelling of the store or the live feed, so
-    that the same person doesn't become two drivers.
-    """
-    stored = store.snapshot()
-    drivers, teams = raw.select(DRIVER_NAME), raw.select("team_name")
-    if "drivers" in stored:
-        drivers = drivers.union(stored["drivers"].select(DRIVER_NAME))
-    if "constructors" in stored:
-        teams = teams.union(stored["constructors"].select("constructor_name"))
-    with scratch_scope(store.spark):
-        rows = with_known_spelling(materialize(as_raw_rows(archive)), drivers, DRIVER_NAME)
-        rows = materialize(with_known_spelling(rows, teams, ["team_name"]))
-        return load(store, conform(raw, RAW_TABLE).unionByName(rows), lookups)
+def _respelled(rows: DataFrame, name: Sequence[str], *spellings: str) -> DataFrame:
+    parts = {part: F.coalesce(*(f"{known}.{part}" for known in spellings), part) for part in name}
+    return conform(rows.withColumns(parts), RAW_TABLE)

@@ -6,7 +6,7 @@ it gets, is decided in ``lapledger.plans.load``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -22,7 +22,6 @@ from lapledger.operators.joins import absent_rows, join_null_safe, join_summary,
 from lapledger.operators.keyed import first_per_key
 from lapledger.plans.results import dated_sessions
 from lapledger.plans.staging import typed_feed
-from lapledger.runtime.sizing import unshuffled_if_tiny
 from lapledger.sources.lookups import country_lookup, event_lookup
 from lapledger.sources.tables import Tables
 
@@ -62,7 +61,7 @@ class Feed:
     def of(cls, raw: DataFrame, lookups: DataFrame, rules: StatusRules = StatusRules()) -> Feed:
         typed = typed_feed(raw, rules)
         summaries = summarize_entrants(typed), summarize_sessions(typed)
-        return cls(raw, typed, unshuffled_if_tiny(lookups), *summaries)
+        return cls(raw, typed, lookups, *summaries)
 
 
 def summarize_entrants(typed: DataFrame) -> DataFrame:
@@ -260,6 +259,25 @@ def rejected_results(feed: Feed, stored: Tables) -> DataFrame:
     return rejects.distinct()
 
 
+def parents_after_load(
+    raw: DataFrame, lookups: DataFrame, stored: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """The natural keys of the weekends, drivers and constructors that exist once ``raw`` is loaded."""
+    has_season = F.col("season_year").try_cast("smallint").isNotNull()
+    weekends = raw.where(has_season).join(event_lookup(lookups), "event_name")
+    named = raw.where(is_present("first_name")).join(country_lookup(lookups), "country_code")
+    teams = raw.where(is_present("team_name"))
+    arriving = {
+        "race_weekends": weekends.select(*WEEKEND_KEY).distinct(),
+        "drivers": named.select(*DRIVER_NAME).distinct(),
+        "constructors": teams.select(F.col("team_name").alias("constructor_name")).distinct(),
+    }
+    return {
+        table: keys.union(stored[table].select(keys.columns)) if table in stored else keys
+        for table, keys in arriving.items()
+    }
+
+
 def _with_country_id(lookup: DataFrame, stored: Tables) -> DataFrame:
     return resolve_id(lookup, stored["countries"], ["iso_code"], "country_id")
 

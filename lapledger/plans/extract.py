@@ -12,11 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.domain import FEED_CODES, SESSION_KEY, WEEKEND_KEY
+from lapledger.functions.numbers import or_zero
+from lapledger.operators.measures import running_total
+from lapledger.operators.ordered import scan
+from lapledger.sources.landing import STAMPS, Deliveries
 from lapledger.sources.schemas import conform
-from lapledger.sources.store import Store
+from lapledger.sources.store import Draft, Store
 
 RAW_TABLE = "raw_session_results"
 EXTRACT_LOG = "extract_log"
+DELIVERY_PROBLEMS = "delivery_problems"
 
 
 def session_manifest(
@@ -50,46 +55,79 @@ def session_manifest(
     )
 
 
-def stamp_sessions(landed: DataFrame, manifest: DataFrame) -> DataFrame:
+def stamp_sessions(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     """The landed rows of the listed sessions, with their event name and start time."""
-    stamps = manifest.select(*SESSION_KEY, "event_name", "session_start")
-    return conform(landed.join(stamps, SESSION_KEY), RAW_TABLE)
+    return rows.drop(*STAMPS).join(manifest.select(*SESSION_KEY, *STAMPS), SESSION_KEY)
 
 
 def extract_seasons(
-    store: Store, landed: DataFrame, schedule: DataFrame, seasons: Sequence[int]
+    store: Store, landed: Deliveries, schedule: DataFrame, seasons: Sequence[int]
 ) -> DataFrame:
-    """Append the scheduled sessions of whole seasons. Returns the rows loaded per session."""
+    """Append the scheduled sessions of whole seasons. Returns the log of ``append_raw``."""
     manifest = session_manifest(schedule, seasons)
-    wanted = landed.where(F.col("season_year").isin(*seasons))
-    return append_raw(store, stamp_sessions(wanted, manifest), manifest.where("is_planned"))
+    return append_raw(store, landed._replace(rows=stamp_sessions(landed.rows, manifest)), manifest)
 
 
 def extract_round(
-    store: Store, landed: DataFrame, seasons: Sequence[int], round_number: int
+    store: Store, landed: Deliveries, seasons: Sequence[int], round_number: int
 ) -> DataFrame:
-    """Append one round of stamped files, scheduled or not. Returns the rows loaded per session."""
-    weekend = landed.where(
-        F.col("season_year").isin(*seasons)
-        & (F.col("round_number") == round_number)
-        & F.col("session_type_code").isin(FEED_CODES)
+    """Append one round of stamped files, scheduled or not. Returns the log of ``append_raw``."""
+    tried = (
+        store.spark.range(1, numPartitions=1)
+        .select(F.explode(F.lit(sorted(set(seasons)))).alias("season_year"))
+        .withColumns({"round_number": F.lit(round_number), "is_planned": F.lit(None)})
+        .withColumn("session_type_code", F.explode(F.lit(FEED_CODES)))
     )
-    return append_raw(store, conform(weekend, RAW_TABLE))
+    weekend = landed.rows.join(tried, SESSION_KEY, "left_semi")
+    return append_raw(store, landed._replace(rows=weekend), tried)
 
 
-def append_raw(store: Store, rows: DataFrame, expected: DataFrame | None = None) -> DataFrame:
-    """Commit raw rows together with a log of how many each session brought, and return that log.
+def append_raw(store: Store, landed: Deliveries, tried: DataFrame | None = None) -> DataFrame:
+    """Commit landed rows, their files' problems and a log of the sessions, and return that log.
 
-    Sessions in ``expected`` that brought nothing are logged with zero rows.
+    Rows without an ``ingest_seq`` are numbered above all others, by file name and then by line.
+    The log has each session that was ``tried``, or else each that was delivered. Its ``outcome`` is
+    ``loaded``, ``unreadable`` with an ``error``, ``empty``, or ``absent`` if nothing was delivered.
     """
     draft = store.begin()
-    written = draft.append(RAW_TABLE, rows, partition_by="season_year")
-    tally = written.select(*SESSION_KEY, F.lit(1).alias("rows"))
-    if expected is not None:
-        tally = tally.unionByName(expected.select(*SESSION_KEY, F.lit(0).alias("rows")))
-    log = tally.groupBy(*SESSION_KEY).agg(
-        F.sum("rows").alias("rows_loaded"), F.lit(draft.version).alias("store_version")
+    written = draft.append(RAW_TABLE, conform(_numbered(landed.rows, draft), RAW_TABLE), "season_year")
+    problems = draft.append(DELIVERY_PROBLEMS, landed.problems)
+    is_error = F.col("problem").isin("unreadable_file", "unreadable_line")
+    errors = problems.groupBy(*SESSION_KEY).agg(F.min(F.when(is_error, F.col("detail"))).alias("error"))
+    delivered = written.groupBy(*SESSION_KEY).count().join(errors, SESSION_KEY, "full")
+    outcome = (
+        F.when(F.col("count") > 0, "loaded")
+        .when(F.col("error").isNotNull(), "unreadable")
+        .otherwise("empty")
+    )
+    sessions = delivered.dropna(subset=SESSION_KEY).withColumn("outcome", outcome)
+    if tried is None:
+        sessions = sessions.withColumn("is_planned", F.lit(None))
+    else:
+        sessions = tried.join(sessions, SESSION_KEY, "left")
+    log = sessions.select(
+        *(F.col(column).cast("bigint") for column in WEEKEND_KEY),
+        "session_type_code",
+        F.col("is_planned").cast("boolean"),
+        F.coalesce("outcome", F.lit("absent")).alias("outcome"),
+        or_zero(F.col("count")).alias("rows_loaded"),
+        "error",
+        F.lit(draft.version).alias("store_version"),
     )
     logged = draft.append(EXTRACT_LOG, log)
     draft.commit()
     return logged
+
+
+def _numbered(rows: DataFrame, stored: Draft) -> DataFrame:
+    unnumbered = rows.where(F.col("ingest_seq").isNull())
+    if unnumbered.isEmpty():
+        return rows
+    used = rows.select("ingest_seq")
+    if RAW_TABLE in stored:
+        used = used.union(stored[RAW_TABLE].select("ingest_seq"))
+    highest = used.agg(F.max("ingest_seq")).first()[0] or 0
+    files = unnumbered.groupBy("file").agg(F.max("line").alias("lines"))
+    files = scan(files, [], ["file"], lines_so_far=running_total("lines"))
+    number = highest + F.col("lines_so_far") - F.col("lines") + F.col("line")
+    return rows.join(files, "file", "left").withColumn("ingest_seq", F.coalesce("ingest_seq", number))

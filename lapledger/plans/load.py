@@ -13,14 +13,16 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapledger.domain import DRIVER_NAME, WEEKEND_KEY
 from lapledger.functions.racing import StatusRules
 from lapledger.operators.joins import absent_rows, narrowed
-from lapledger.operators.keyed import assign_ids, union_all
+from lapledger.operators.keyed import assign_ids, content_hash, union_all
 from lapledger.plans import entities
 from lapledger.plans.entities import Feed
 from lapledger.plans.extract import RAW_TABLE
+from lapledger.plans.filing import RESULTS, append_results
 from lapledger.plans.quarantine import QUARANTINE, release_all, release_awaited
 from lapledger.runtime.scratch import materialize, scratch_scope
 from lapledger.runtime.session import run_together
@@ -107,13 +109,18 @@ def load(
     """Load raw rows into ``tables`` and their parents, and return the committed store.
 
     If a load with a ``run_name`` stops, starting it again under that name keeps the tables that
-    were already written.
+    were already written, provided that the raw rows and the lookups are still the same.
     """
-    draft = store.begin(run_name)
+    draft = begin_load(store, raw, lookups, run_name)
     write_load(draft, raw, lookups, tables, rules)
     return draft.commit()
 
 
+def begin_load(store: Store, raw: DataFrame, lookups: DataFrame, run_name: str | None) -> Draft:
+    """A draft that takes over from a stopped one only if their name and their input are the same."""
+    return store.begin(run_name and f"{run_name}_{_checksum(raw)}_{_checksum(lookups)}")
+
+
 def write_load(
     draft: Draft,
     raw: DataFrame,
@@ -125,8 +132,9 @@ def write_load(
     """Write a load into a draft, parents before children, without committing it.
 
     Results that earlier loads rejected are offered again, so they load as soon as their weekend
-    or driver is known. An ``incremental`` load need only retry those whose missing parent is in
-    ``raw``. Steps that don't depend on each other run side by side.
+    or driver is known. An ``incremental`` load stores the same, but expects few raw rows: it
+    retries only what can succeed, and reads only the stored rows that it can touch. Steps that
+    don't depend on each other run side by side.
     """
     spark = draft.store.spark
     tables = with_parents(tables)
@@ -137,17 +145,26 @@ def write_load(
 
     with scratch_scope(spark):
         feed, used_ids = _prepare(draft, Feed.of(raw, lookups, rules), tables)
-        excerpts = _excerpts(feed, draft, tables)
+        excerpts = _excerpts(feed, draft, tables) if incremental else {}
         stored = ChainMap(excerpts, draft)
 
         def load_table(table: str) -> None:
-            added = draft.append(table, _new_rows(table, feed, stored, used_ids.get(table, 0)))
+            rows = _new_rows(table, feed, stored, used_ids.get(table, 0))
+            if table == RESULTS:
+                added = append_results(draft, rows, stored)
+            else:
+                added = draft.append(table, rows, "season_year" if table == QUARANTINE else None)
             if table in excerpts:
                 excerpts[table] = excerpts[table].unionByName(added)
 
         run_together(spark, load_table, tables, after=lambda table: STEPS[table].parents)
 
 
+def _checksum(rows: DataFrame) -> int:
+    total = rows.agg(F.sum(content_hash(rows.columns).cast("decimal(38,0)"))).first()[0]
+    return int(total or 0) % 2**64
+
+
 def _prepare(draft: Draft, feed: Feed, tables: Collection[str]) -> tuple[Feed, dict[str, int]]:
     """Write down the summaries that these tables need, and meanwhile find the ids in use."""
     jobs = {

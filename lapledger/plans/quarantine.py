@@ -1,4 +1,4 @@
-"""The quarantine, in which rejected results wait until their weekend and driver are known.
+"""The quarantine, in which rejected results wait, by season, until their parents are known.
 
 A load releases rows from it, offers them again with the new ones, and puts back what it still has
 to reject.
@@ -9,13 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.domain import DRIVER_NAME, WEEKEND_KEY
-from lapledger.runtime.sizing import is_small
-from lapledger.sources.lookups import country_lookup, event_lookup
-from lapledger.sources.store import Draft, files_of
+from lapledger.operators.keyed import distinct_values, union_all
+from lapledger.plans.entities import parents_after_load
+from lapledger.sources.store import Draft
 
 QUARANTINE = "rejected_results"
 
+_MISSING_PARENT = {
+    "unknown_weekend": "race_weekends",
+    "unknown_driver": "drivers",
+    "unknown_constructor": "constructors",
+}
+
 
 def release_all(draft: Draft) -> DataFrame:
     """Empty the quarantine, and return its rows as raw rows."""
@@ -23,20 +28,20 @@ def release_all(draft: Draft) -> DataFrame:
 
 
 def release_awaited(draft: Draft, batch: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Release at least the rows whose missing weekend or driver a batch is about to add.
+    """Release the seasons with a row whose missing parent will exist once a batch is loaded.
 
-    The quarantine grows with the feed's whole history. Only its keys are scanned, and only the
-    files that hold such a row are released, so a small batch stays a small job.
+    That parent may come with the batch, from a lookup added since, or have been entered by hand.
+    Every other row would only be rejected again, so the load stores the same as after
+    ``release_all``, while a small batch rewrites nothing that it doesn't affect.
     """
-    held = draft.with_file(QUARANTINE)
-    if is_small(held):
-        return release_all(draft)
-
-    def waiting(reason: str, key: list[str], lookup: DataFrame, mapped_by: str) -> DataFrame:
-        arriving = batch.join(lookup, mapped_by, "left_semi").select(key).distinct()
-        rows = held.where(F.col("reason") == reason).join(arriving.hint("rebalance"), key, "semi")
-        return rows.select("file")
-
-    for_weekend = waiting("unknown_weekend", WEEKEND_KEY, event_lookup(lookups), "event_name")
-    for_driver = waiting("unknown_driver", DRIVER_NAME, country_lookup(lookups), "country_code")
-    return draft.take_files(QUARANTINE, files_of(for_weekend.union(for_driver))).drop("reason")
+    held = draft[QUARANTINE]
+    stored = {table: draft[table] for table in _MISSING_PARENT.values() if table in draft}
+    parents = parents_after_load(batch.unionByName(held.drop("reason")), lookups, stored)
+
+    def awaited(reason: str, parent: DataFrame) -> DataFrame:
+        waiting = held.where(F.col("reason") == reason)
+        waiting = waiting.withColumnRenamed("team_name", "constructor_name")
+        return waiting.join(parent, parent.columns, "left_semi").select("season_year")
+
+    unblocked = union_all(awaited(why, parents[table]) for why, table in _MISSING_PARENT.items())
+    return draft.take_partitions(QUARANTINE, distinct_values(unblocked)).drop("reason")

@@ -16,9 +16,11 @@ from lapledger.functions.numbers import or_zero
 from lapledger.functions.racing import session_type
 from lapledger.operators.keyed import count_rows
 from lapledger.plans import (
+    archive,
     backfill,
     compaction,
     corrections,
+    duplicates,
     extract,
     reports,
     staging,
@@ -27,17 +29,17 @@ from lapledger.plans import (
 )
 from lapledger.plans.entities import RESULT_KEY
 from lapledger.plans.extract import RAW_TABLE
-from lapledger.plans.load import NORMALIZED_TABLES, load, with_parents, write_load
+from lapledger.plans.load import NORMALIZED_TABLES, begin_load, load, with_parents, write_load
 from lapledger.plans.quarantine import QUARANTINE
 from lapledger.plans.reports import REPORT_SEASONS, SeasonRange
 from lapledger.plans.results import by_natural_key
-from lapledger.plans.warehouse import Warehouse, publish_models
+from lapledger.plans.warehouse import PUBLISHED, Warehouse, publish_models
 from lapledger.runtime.scratch import scratch_dir
+from lapledger.runtime.session import run_together
 from lapledger.sources.catalog import open_source
-from lapledger.sources.landing import read_landed
 from lapledger.sources.schemas import LAYERS
 from lapledger.sources.store import Snapshot, Store, open_store
-from lapledger.sources.tables import SourceFolder, publish
+from lapledger.sources.tables import empty_table, publish
 
 
 def session_manifest(
@@ -51,29 +53,6 @@ def session_manifest(
     return extract.session_manifest(schedule, seasons, round_number)
 
 
-def extract_single_round(
-    spark: SparkSession,
-    data_dir: str,
-    season: int = 2026,
-    round_number: int = 1,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Fetch one weekend again into the raw table, and count every session before and after.
-
-    The source folder's raw files stand in for the landed ones. On a warehouse, use ``extract``.
-    """
-    source, store = SourceFolder(spark, data_dir), open_store(spark, output_dir)
-    before = store.copy_from(source, [RAW_TABLE])
-    landed = read_landed(spark, source.location(RAW_TABLE), stamped=True)
-    extract.extract_round(store, landed, [season], round_number)
-    rows = store.snapshot().with_new_flag(before, RAW_TABLE)
-    return rows.groupBy(*SESSION_KEY).agg(
-        F.count_if(~F.col("is_new")).alias("rows_before"),
-        F.count_if("is_new").alias("rows_appended"),
-        F.count("*").alias("rows_after"),
-    )
-
-
 def stage_session_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the raw table's schema and publish the staging view."""
     raw = open_source(spark, data_dir).checked(RAW_TABLE)
@@ -194,7 +173,8 @@ def load_restart_after_stop(
     raw, lookups = source[RAW_TABLE], source["feed_lookups"]
     before = store.copy_from(source, NORMALIZED_TABLES)
 
-    write_load(store.begin("recovery_drill"), raw, lookups, NORMALIZED_TABLES[:5])
+    stopped = begin_load(store, raw, lookups, "recovery_drill")
+    write_load(stopped, raw, lookups, NORMALIZED_TABLES[:5])
     reopened = Store(spark, store.root)
     if reopened.snapshot().tables != before.tables:
         raise RuntimeError("readers can see a load that was never committed")
@@ -254,6 +234,27 @@ def compact_raw_results(
     return compacted.select("ingest_seq", "last_ingest_seq", "copies", *shown)
 
 
+def merge_historical_source(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the live feed and the historical archive together, and return the new results."""
+    source, store = open_source(spark, data_dir), open_store(spark, output_dir)
+    before, sheets = store.copy_from(source, NORMALIZED_TABLES), source[archive.ARCHIVE_TABLE]
+    after = archive.load_with_archive(store, source[RAW_TABLE], sheets, source["feed_lookups"])
+    return by_natural_key(after.added_since(before, "session_results"), after)
+
+
+def merge_duplicate_drivers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the feed, fold the spellings of each driver into one, and summarize the survivors."""
+    source, store = open_source(spark, data_dir), open_store(spark, output_dir)
+    established = store.copy_from(source, [*NORMALIZED_TABLES, duplicates.PRICES])["drivers"]
+    load(store, source[RAW_TABLE], source["feed_lookups"])
+    merged = duplicates.merge_duplicate_drivers(store, established)
+    return duplicates.merge_summary(merged, established)
+
+
 def _star_table(
     spark: SparkSession, data_dir: str, output_dir: str | None, model: str
 ) -> DataFrame:
@@ -304,8 +305,8 @@ def refresh_fact_incremental(
     """Build the fact as of a moment, catch up twice, and count what each weekend gained."""
     source, store = open_source(spark, data_dir), open_store(spark, output_dir)
     before = star.build_star(store, star.as_of(source.layer("oltp"), since), [star.FACT])
-    star.refresh_fact(store, source, since)
-    if star.refresh_fact(store, source, since):
+    star.refresh_fact(store, source)
+    if star.refresh_fact(store, source):
         raise RuntimeError("a repeated refresh changed the fact")
     weekend = ["race_weekend_key", "season_year"]
     earlier = before[star.FACT].groupBy(*weekend).count()
@@ -351,7 +352,8 @@ def refresh_warehouse(
     source = open_source(spark, data_dir)
     warehouse = Warehouse(spark, output_dir or scratch_dir(spark, "warehouse"))
     before = warehouse.oltp.copy_from(source, LAYERS["oltp"])
-    values = warehouse.refresh(source[RAW_TABLE], source["feed_lookups"])["driver_value"]
+    warehouse.refresh(source[RAW_TABLE], source["feed_lookups"])
+    values = spark.table("driver_value")
     drivers = warehouse.oltp.snapshot().with_new_flag(before, "drivers")
     return values.join(drivers, "driver_id").select(
         F.when(~F.col("is_new"), F.col("driver_id")).alias("stored_driver_id"),
@@ -360,6 +362,34 @@ def refresh_warehouse(
     )
 
 
+def publish_live_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count each published name from a second session: at first, after a load and after a rebuild."""
+    source, root = open_source(spark, data_dir), output_dir or scratch_dir(spark, "warehouse")
+    writer, reader = Warehouse(spark, root), spark.newSession()
+    feed = {RAW_TABLE: empty_table(spark, RAW_TABLE), "feed_lookups": source["feed_lookups"]}
+    writer.raw.copy_from(feed, feed, {RAW_TABLE: "season_year"})
+    star.build_star(writer.olap, writer.oltp.copy_from(source, LAYERS["oltp"]))
+    writer.publish()
+    Warehouse(reader, root).attach()
+
+    def row_count(name: str) -> int:
+        return reader.sql(f"SELECT count(*) FROM {name}").first()[0]
+
+    counts = {"rows_at_start": run_together(reader, row_count, PUBLISHED)}
+    draft = writer.raw.begin()
+    draft.append(RAW_TABLE, source[RAW_TABLE])
+    draft.commit()
+    writer.load_raw_table()
+    counts["rows_after_load"] = run_together(reader, row_count, PUBLISHED)
+    star.build_star(writer.olap, writer.oltp.snapshot())
+    counts["rows_after_rebuild"] = run_together(reader, row_count, PUBLISHED)
+    rows = [(name, *kind, *(seen[name] for seen in counts.values())) for name, kind in PUBLISHED.items()]
+    figures = ", ".join(f"{moment} bigint" for moment in counts)
+    return spark.createDataFrame(rows, f"object_name string, layer string, materialized string, {figures}")
+
+
 def driver_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view that rates each driver's season against their current price."""
     return publish(views.driver_value(open_source(spark, data_dir)), "driver_value")
@@ -410,4 +440,5 @@ def form_trajectory(
 ) -> DataFrame:
     """The form curves of chosen drivers; by default, of the report season's top scorers."""
     source = open_source(spark, data_dir)
-    return reports.form_trajectory(source, driver_names or reports.top_scorers(source))
+    names = driver_names or [row.driver_name for row in reports.top_scorers(source).collect()]
+    return reports.form_trajectory(source, names)

@@ -1,24 +1,30 @@
-"""Report datasets: the table behind each chart of the dashboard."""
+"""Report datasets: the table behind each chart of the dashboard.
+
+A report writes intermediate tables while it is being defined. With ``as_view`` it doesn't, and is
+evaluated in full whenever it is read.
+"""
 
 from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.domain import WEEKEND_KEY
 from lapledger.functions.numbers import unrounded_mean
 from lapledger.functions.text import driver_name
-from lapledger.operators.joins import join_summary, within_range_of
+from lapledger.operators.joins import join_summary
 from lapledger.operators.measures import row_number
 from lapledger.operators.ordered import list_position, scan
 from lapledger.operators.statistics import box_stats, is_outlier, linear_trend
-from lapledger.plans.results import dated_sessions, race_results
+from lapledger.plans.filing import RESULTS, results_of_seasons
+from lapledger.plans.results import race_results
 from lapledger.plans.views import driver_recent_form
-from lapledger.runtime.scratch import materialize_if_large
-from lapledger.runtime.sizing import is_small
+from lapledger.runtime.scratch import materialize, materialize_if_large
+from lapledger.sources.catalog import WarehouseSource
+from lapledger.sources.store import Snapshot
 from lapledger.sources.tables import Tables
 
 SeasonRange = tuple[int, int]
@@ -38,16 +44,15 @@ def in_seasons(rows: DataFrame, seasons: SeasonRange | None) -> DataFrame:
 
 
 def of_seasons(tables: Tables, seasons: SeasonRange) -> Tables:
-    """The normalized tables with only the weekends of these seasons, and fewer results to scan.
+    """The normalized tables with only the weekends of these seasons.
 
-    A result carries no season, but every load hands out higher session ids. The seasons' range of
-    ids therefore skips the files of most other seasons, which a join would shuffle and then drop.
+    A store files its results by season, so there the files of other seasons are skipped too.
     """
-    cut = ChainMap({"race_weekends": in_seasons(tables["race_weekends"], seasons)}, tables)
-    results = tables["session_results"]
-    if not is_small(results):
-        cut["session_results"] = within_range_of(results, dated_sessions(cut), "session_id")
-    return cut
+    cut = {"race_weekends": in_seasons(tables["race_weekends"], seasons)}
+    stored = tables.normalized if isinstance(tables, WarehouseSource) else tables
+    if isinstance(stored, Snapshot):
+        cut[RESULTS] = results_of_seasons(stored, *seasons)
+    return ChainMap(cut, tables)
 
 
 def price_marks(driver_value: DataFrame, *per: str) -> DataFrame:
@@ -62,9 +67,12 @@ def price_marks(driver_value: DataFrame, *per: str) -> DataFrame:
     )
 
 
-def price_vs_points(driver_value: DataFrame, seasons: SeasonRange = REPORT_SEASONS) -> DataFrame:
+def price_vs_points(
+    driver_value: DataFrame, seasons: SeasonRange = REPORT_SEASONS, as_view: bool = False
+) -> DataFrame:
     """The scatter of points against price, with one trend line pooled over all tiers."""
-    marks = materialize_if_large(price_marks(in_seasons(driver_value, seasons)))
+    marks = price_marks(in_seasons(driver_value, seasons))
+    marks = marks if as_view else materialize(marks)
     line = marks.agg(linear_trend("avg_price", "avg_total_points")).scalar()
     fitted = F.col("line.intercept") + F.col("line.slope") * F.col("avg_price")
     return marks.withColumn("line", line).select(*marks.columns, fitted.alias("fitted_points"))
@@ -94,12 +102,20 @@ def points_box_plots(races: DataFrame, key: Sequence[str], points: str) -> DataF
 
 
 def constructor_consistency(
-    performance: DataFrame, seasons: SeasonRange = REPORT_SEASONS
+    performance: DataFrame, seasons: SeasonRange = REPORT_SEASONS, as_view: bool = False
 ) -> DataFrame:
     """A box plot of points per race for each constructor, ranked by total points."""
     races = in_seasons(performance, seasons)
     boxes = points_box_plots(races, ["constructor_name"], "constructor_race_points")
-    return scan(boxes, [], [-F.col("total_points"), "constructor_name"], sort_rank=row_number())
+    if not as_view:
+        return scan(boxes, [], [-F.col("total_points"), "constructor_name"], sort_rank=row_number())
+    # Only the sizes of the bands of equal total and initial are put in one order.
+    band = ["total_points", "initial"]
+    banded = boxes.withColumn("initial", F.substring("constructor_name", 1, 1))
+    ahead = F.sum("count").over(Window.orderBy(F.desc("total_points"), "initial")) - F.col("count")
+    bands = banded.groupBy(*band).count().select(*band, ahead.alias("ahead"))
+    rank = F.col("ahead") + F.row_number().over(Window.partitionBy(*band).orderBy("constructor_name"))
+    return banded.join(bands, band).select(*boxes.columns, rank.alias("sort_rank"))
 
 
 def constructor_round_marks(
@@ -120,7 +136,7 @@ def constructor_round_marks(
 
 def top_scorers(
     tables: Tables, seasons: SeasonRange = REPORT_SEASONS, count: int = FORM_CHART_DRIVERS
-) -> list[str]:
+) -> DataFrame:
     """The names with the most race points in a range of seasons; namesakes are pooled."""
     totals = (
         race_results(of_seasons(tables, seasons))
@@ -130,24 +146,33 @@ def top_scorers(
         .groupBy(driver_name().alias("driver_name"))
         .agg(F.sum("points").alias("points"))
     )
-    return [row.driver_name for row in totals.orderBy(F.desc("points"), "driver_name").take(count)]
+    return totals.orderBy(F.desc("points"), "driver_name").limit(count).select("driver_name")
 
 
 def form_trajectory(
-    tables: Tables, driver_names: Sequence[str], seasons: SeasonRange | None = None
+    tables: Tables,
+    driver_names: Sequence[str] | DataFrame,
+    seasons: SeasonRange | None = None,
+    as_view: bool = False,
 ) -> DataFrame:
     """The five-race form of chosen drivers by round, averaged over seasons and namesakes.
 
     The drivers are picked first and written down. That tells Spark how few they are, so only
     their results are shuffled.
     """
+    written = (lambda rows: rows) if as_view else materialize_if_large
+    if isinstance(driver_names, DataFrame):
+        is_listed = driver_name() == F.col("driver_name")
+        drivers = tables["drivers"].join(driver_names, is_listed, "left_semi")
+    else:
+        drivers = tables["drivers"].where(driver_name().isin(*driver_names))
     chosen = {
-        "drivers": materialize_if_large(tables["drivers"].where(driver_name().isin(*driver_names))),
+        "drivers": written(drivers),
         "race_weekends": in_seasons(tables["race_weekends"], seasons),
         "race_sessions": tables["race_sessions"],
     }
-    results = tables["session_results"].join(chosen["drivers"], "driver_id", "left_semi")
-    form = driver_recent_form(chosen | {"session_results": materialize_if_large(results)})
+    results = tables[RESULTS].join(chosen["drivers"], "driver_id", "left_semi")
+    form = driver_recent_form(chosen | {RESULTS: written(results)})
     return form.groupBy("driver_name", "round_number").agg(
         F.count("*").alias("races"),
         unrounded_mean(F.col("rolling_5_race_avg")).alias("avg_rolling_points"),

@@ -200,6 +200,30 @@ LEFT JOIN ({_LOADED_CONSTRUCTORS}) c ON constructor_name = team_name
 WHERE session_type_code IN ('S', 'R') AND reason IS NOT NULL
 """
 
+FEED_LINEAGE = f"""
+WITH resolved AS (
+    SELECT DISTINCT ingest_seq, s.points_scored AS earlier_points,
+           first_value(ingest_seq) OVER same AS first_seq,
+           first_value(f.points_scored) OVER same AS first_points
+    FROM (FROM ({_FEED_RESULTS}) ANTI JOIN ({REJECTED_RESULTS}) USING (ingest_seq)) f
+    JOIN ({_LOADED_DRIVERS}) USING (first_name, last_name)
+    LEFT JOIN ({DATED_RESULTS}) s USING (season_year, round_number, session_type_id, driver_id)
+    WINDOW same AS (
+        PARTITION BY season_year, round_number, session_type_id, first_name, last_name
+        ORDER BY ingest_seq
+    )
+)
+SELECT r.*, CASE WHEN session_type_code NOT IN ('S', 'R') THEN 'not_a_result'
+                 WHEN reason IS NOT NULL THEN 'rejected'
+                 WHEN earlier_points IS NOT NULL THEN 'already_stored'
+                 WHEN ingest_seq = first_seq THEN 'loaded' ELSE 'later_version' END AS fate,
+       reason, coalesce(earlier_points, first_points) AS stored_points
+FROM (SELECT ingest_seq, season_year, round_number, session_type_code, count(*) AS copies
+      FROM raw_session_results GROUP BY ALL) r
+LEFT JOIN (SELECT ingest_seq, reason FROM ({REJECTED_RESULTS})) USING (ingest_seq)
+LEFT JOIN resolved USING (ingest_seq)
+"""
+
 _NEW_ROWS = {
     "countries": NEW_COUNTRIES,
     "constructors": NEW_CONSTRUCTORS,
@@ -299,16 +323,6 @@ FROM (
 )
 """
 
-REFETCHED_ROUND_COUNTS = """
-SELECT season_year, round_number, session_type_code, count(*) AS rows_before,
-       count(*) FILTER (
-           season_year = 2026 AND round_number = 1
-           AND session_type_code IN ('FP1', 'FP2', 'FP3', 'Q', 'SS', 'S', 'R')
-       ) AS rows_appended,
-       rows_before + rows_appended AS rows_after
-FROM raw_session_results GROUP BY season_year, round_number, session_type_code
-"""
-
 DIM_DATE = """
 SELECT strftime(d, '%Y%m%d')::int AS date_key, d::date AS full_date,
        rpad(dayname(d), 9, ' ') AS day_of_week, day(d)::smallint AS day_of_month,

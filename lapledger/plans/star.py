@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from lapledger.functions.dates import calendar_names, calendar_parts, date_key, is_weekend, utc_time
 from lapledger.functions.racing import disqualified, position_delta, retired, session_type
 from lapledger.functions.text import driver_name
-from lapledger.operators.joins import narrowed
-from lapledger.operators.keyed import latest_per_key
+from lapledger.operators.keyed import content_hash, distinct_values, latest_per_key
+from lapledger.plans.reports import of_seasons
 from lapledger.plans.results import dated_sessions
-from lapledger.runtime.scratch import materialize
 from lapledger.runtime.session import run_together
 from lapledger.sources.store import Snapshot, Store
 from lapledger.sources.tables import Tables
@@ -24,6 +23,10 @@ LAST_DAY = date(2026, 12, 31)
 
 FACT = "fact_session_result"
 
+_RESULT_KEYS = ["session_key", "driver_key", "constructor_key"]
+_PLACE_KEYS = ["race_weekend_key", "circuit_key", "date_key"]
+_PER_SESSION = ["session_key", *_PLACE_KEYS, "season_year"]
+
 
 def date_spine(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """One ``full_date`` per day, both ends included."""
@@ -129,18 +132,17 @@ def dim_session(tables: Tables) -> DataFrame:
     return sessions.where(F.col("session_type").isNotNull())
 
 
-def _fact_rows(tables: Tables, sessions: DataFrame) -> DataFrame:
-    """The fact rows of some dated sessions, with the season by which they are stored."""
-    hosted = sessions.join(tables["circuits"], "circuit_id", "left_semi").withColumn(
-        "date_key", date_key(F.col("start_datetime"))
-    )
-    results = tables["session_results"].join(hosted, "session_id")
+def _session_keys(tables: Tables) -> DataFrame:
+    """What the fact says about each session that has a weekend and a circuit."""
+    hosted = dated_sessions(tables).join(tables["circuits"], "circuit_id", "left_semi")
+    columns = ["session_id", "race_weekend_id", "circuit_id", date_key(F.col("start_datetime"))]
+    return hosted.select(*columns, "season_year").toDF(*_PER_SESSION)
+
+
+def _measures(results: DataFrame) -> DataFrame:
+    """What the fact takes from each result."""
     return results.select(
-        *(
-            F.col(f"{parent}_id").alias(f"{parent}_key")
-            for parent in ("session", "driver", "constructor", "race_weekend", "circuit")
-        ),
-        "date_key",
+        *(F.col(key.replace("_key", "_id")).alias(key) for key in _RESULT_KEYS),
         "start_position",
         "finish_position",
         "qualifying_position_before_penalties",
@@ -150,13 +152,20 @@ def _fact_rows(tables: Tables, sessions: DataFrame) -> DataFrame:
         retired().alias("did_not_finish_flag"),
         disqualified().alias("disqualified_flag"),
         "points_scored",
-        "season_year",
+    )
+
+
+def _fact_rows(tables: Tables) -> DataFrame:
+    """The fact, with the season by which it is stored."""
+    measures = _measures(tables["session_results"])
+    return measures.join(_session_keys(tables), "session_key").select(
+        *_RESULT_KEYS, *_PLACE_KEYS, *measures.drop(*_RESULT_KEYS).columns, "season_year"
     )
 
 
 def fact_session_result(tables: Tables) -> DataFrame:
     """One row per sprint or race result whose session, weekend and circuit exist."""
-    return _fact_rows(tables, dated_sessions(tables)).drop("season_year")
+    return _fact_rows(tables).drop("season_year")
 
 
 _SOURCED_DIMENSIONS = {
@@ -180,7 +189,7 @@ def build_star(
 
     def rebuild(model: str) -> None:
         if model == FACT:
-            rows = _fact_rows(tables, dated_sessions(tables))
+            rows = _fact_rows(tables)
             draft.replace(FACT, rows, partition_by="season_year")
         elif model == "dim_date":
             draft.replace(model, dim_date(store.spark, *calendar))
@@ -203,48 +212,33 @@ def as_of(tables: Mapping[str, DataFrame], moment: datetime) -> Tables:
     return {**tables, "race_sessions": held}
 
 
-def refresh_fact(store: Store, tables: Tables, since: datetime) -> list[int]:
-    """Merge the sessions that start at or after ``since`` (UTC) into the written fact.
+def refresh_fact(store: Store, tables: Tables) -> list[int]:
+    """Make the written fact equal to a full build, rewriting only the seasons that differ.
 
-    Only seasons in which such a session gained, lost or changed a row are rewritten. They are
-    returned; an empty list means that nothing was committed.
+    Both sides are reduced to a checksum per session as they are scanned, so no result is shuffled
+    to find the sessions that are new, changed, moved or gone, whatever their dates. The rewritten
+    seasons are returned; an empty list means that nothing was committed.
     """
-    draft = store.begin()
-    sessions = materialize(dated_sessions(tables).where(F.col("start_datetime") >= utc_time(since)))
-    session_keys = sessions.select(F.col("session_id").alias("session_key"))
-    results = narrowed(tables["session_results"], sessions, ["session_id"])
-    fresh = _fact_rows({"session_results": results, "circuits": tables["circuits"]}, sessions)
-
-    def in_seasons(rows: DataFrame, seasons: list[int]) -> DataFrame:
-        return rows.where(F.col("season_year").isin(seasons))
-
-    stale = in_seasons(draft[FACT], _seasons(sessions)).join(session_keys, "session_key", "semi")
-    differences = (
-        fresh.withColumn("balance", F.lit(1))
-        .unionByName(stale.withColumn("balance", F.lit(-1)))
-        .groupBy(*fresh.columns)
-        .agg(F.sum("balance").alias("balance"))
-        .where(F.col("balance") != 0)
-    )
-    changed = _seasons(differences)
+    draft, measures = store.begin(), _measures(tables["session_results"])
+    digest = [F.count("*").alias("rows"), F.bit_xor(content_hash(measures.columns)).alias("digest")]
+    fresh = _session_keys(tables).join(measures.groupBy("session_key").agg(*digest), "session_key")
+    both = fresh.unionByName(draft[FACT].groupBy(*_PER_SESSION).agg(*digest))
+    one_sided = both.groupBy(*both.columns).count().where(F.col("count") == 1)
+    changed = distinct_values(one_sided.select("season_year"))
     if changed:
-        older = in_seasons(draft[FACT], changed).join(session_keys, "session_key", "left_anti")
-        draft.replace_partitions(FACT, older.unionByName(in_seasons(fresh, changed)), changed)
+        rows = _fact_rows(of_seasons(tables, (changed[0], changed[-1])))
+        draft.replace_partitions(FACT, rows.where(F.col("season_year").isin(changed)), changed)
         draft.commit()
     return changed
 
 
-def update_star(store: Store, tables: Tables, since: datetime | None = None) -> None:
-    """Rebuild the star. With ``since``, an existing fact only has its newer sessions refreshed.
+def update_star(store: Store, tables: Tables, incremental: bool = False) -> None:
+    """Rebuild the star. If ``incremental``, an existing fact keeps the seasons that are unchanged.
 
     The dimensions are committed first, so a new fact row never points to a missing member.
     """
-    if since is None or FACT not in store.snapshot():
-        build_star(store, tables)
-    else:
+    if incremental and FACT in store.snapshot():
         build_star(store, tables, [model for model in STAR_TABLES if model != FACT])
-        refresh_fact(store, tables, since)
-
-
-def _seasons(rows: DataFrame) -> list[int]:
-    return sorted(row.season_year for row in rows.select("season_year").distinct().collect())
+        refresh_fact(store, tables)
+    else:
+        build_star(store, tables)

@@ -19,7 +19,7 @@ from lapledger.functions.text import driver_name
 from lapledger.operators.keyed import latest_per_key
 from lapledger.operators.measures import row_number, running_total, trailing_total
 from lapledger.operators.ordered import scan_sequence
-from lapledger.plans.results import race_results, result_drivers
+from lapledger.plans.results import race_results
 from lapledger.sources.tables import Tables
 
 DRIVER_SEASON = ["driver_id", "season_year"]
@@ -68,11 +68,7 @@ def driver_value(tables: Tables, tiers: ValueTiers = ValueTiers()) -> DataFrame:
 
 
 def with_form(
-    races: DataFrame,
-    season: list[str],
-    points: str,
-    length: int = FORM_RACES,
-    bound: DataFrame | None = None,
+    races: DataFrame, season: list[str], points: str, length: int = FORM_RACES
 ) -> DataFrame:
     """Add the season total so far and the mean of the last few races to one row per round.
 
@@ -82,7 +78,6 @@ def with_form(
         races,
         season,
         "round_number",
-        bound,
         races_so_far=row_number(),
         cumulative_season_points=running_total(points, "decimal(15,2)"),
         recent_points=trailing_total(points, length, "decimal(15,2)"),
@@ -105,7 +100,7 @@ def driver_recent_form(tables: Tables, length: int = FORM_RACES) -> DataFrame:
         "points_scored",
         "finish_position",
     )
-    return with_form(races, DRIVER_SEASON, "points_scored", length, result_drivers(tables))
+    return with_form(races, DRIVER_SEASON, "points_scored", length)
 
 
 def constructor_races(results: DataFrame) -> DataFrame:

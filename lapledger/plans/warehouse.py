@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Callable, Sequence
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.plans import reports, views
 from lapledger.plans.extract import RAW_TABLE
-from lapledger.plans.load import load, write_load
+from lapledger.plans.filing import RESULTS, filing_is_current, replace_results
+from lapledger.plans.load import NORMALIZED_TABLES, load, write_load
 from lapledger.plans.reports import REPORT_SEASONS, SeasonRange
 from lapledger.plans.staging import STAGING_VIEW, stage_session_results
 from lapledger.plans.star import STAR_TABLES, read_model, update_star
@@ -22,7 +23,20 @@ from lapledger.sources.schemas import LAYERS
 from lapledger.sources.store import Snapshot, Store
 from lapledger.sources.tables import SourceFolder, Tables, empty_table, publish
 
+# The published names, with their layer and whether they are a table or a view.
+PUBLISHED = {
+    RAW_TABLE: ("raw", "table"),
+    STAGING_VIEW: ("staging", "view"),
+    **dict.fromkeys(NORMALIZED_TABLES, ("oltp", "table")),
+    **dict.fromkeys(STAR_TABLES, ("olap", "table")),
+    **dict.fromkeys(views.ANALYTIC_VIEWS, ("olap", "view")),
+    "price_vs_points": ("report", "view"),
+    "constructor_consistency": ("report", "view"),
+    "form_trajectory": ("report", "view"),
+}
+
 _LOADED_UP_TO = "loaded_raw_version"
+_REPORT_CHOICES = "report_choices"
 
 
 def publish_models(raw: DataFrame, normalized: Tables, star: Snapshot) -> dict[str, DataFrame]:
@@ -33,24 +47,36 @@ def publish_models(raw: DataFrame, normalized: Tables, star: Snapshot) -> dict[s
     return {name: publish(rows, name) for name, rows in models.items()}
 
 
-def write_reports(
-    store: Store,
+def report_datasets(
     normalized: Tables,
     seasons: SeasonRange = REPORT_SEASONS,
     driver_names: Sequence[str] | None = None,
-) -> Snapshot:
-    """Rewrite the three report datasets. The form chart defaults to the top scorers."""
+    as_view: bool = False,
+) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each of the three report datasets. The form chart defaults to the top scorers."""
     reported = reports.of_seasons(normalized, seasons)
-    datasets = {
-        "price_vs_points": lambda: reports.price_vs_points(views.driver_value(reported), seasons),
+    return {
+        "price_vs_points": lambda: reports.price_vs_points(
+            views.driver_value(reported), seasons, as_view
+        ),
         "constructor_consistency": lambda: reports.constructor_consistency(
-            views.constructor_performance(reported), seasons
+            views.constructor_performance(reported), seasons, as_view
         ),
         "form_trajectory": lambda: reports.form_trajectory(
-            normalized, driver_names or reports.top_scorers(normalized, seasons)
+            normalized, driver_names or reports.top_scorers(normalized, seasons), None, as_view
         ),
     }
-    draft = store.begin()
+
+
+def write_reports(
+    store: Store,
+    normalized: Tables,
+    seasons: SeasonRange = REPORT_SEASONS,
+    driver_names: Sequence[str] | None = None,
+) -> Snapshot:
+    """Rewrite the three report datasets. The published reports then follow the same choices."""
+    draft, datasets = store.begin(), report_datasets(normalized, seasons, driver_names)
+    draft.notes[_REPORT_CHOICES] = {"seasons": seasons, "driver_names": driver_names}
     with scratch_scope(store.spark):
         run_together(store.spark, lambda name: draft.replace(name, datasets[name]()), datasets)
     return draft.commit()
@@ -61,14 +87,16 @@ def _initial_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 class Warehouse:
-    """One store per layer: ``raw``, ``oltp`` (normalized), ``olap`` (star) and ``reports``."""
+    """One store per layer: ``raw``, ``oltp`` (normalized), ``external``, ``olap`` and ``reports``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.raw = Store(spark, f"{root}/raw")
-        self.oltp = Store(spark, f"{root}/oltp")
-        self.olap = Store(spark, f"{root}/olap")
-        self.reports = Store(spark, f"{root}/reports")
+        self._name = f"lapledger_{sha256(str(root).rstrip('/').encode()).hexdigest()[:16]}"
+        self.external = Store(spark, f"{root}/external")
+        self.raw, self.oltp, self.olap, self.reports = (
+            Store(spark, f"{root}/{layer}", partial(self._republish, layer))
+            for layer in ("raw", "oltp", "olap", "reports")
+        )
 
     def import_tables(self, source: SourceFolder) -> None:
         """Take over the declared tables that a folder holds, such as hand-kept prices or lookups.
@@ -76,19 +104,29 @@ class Warehouse:
         A table that neither the folder nor the warehouse has is created empty, except that the
         lookups start with their defaults.
         """
-        for layer, store in (("raw", self.raw), ("oltp", self.oltp)):
+        for layer, store in (("raw", self.raw), ("oltp", self.oltp), ("external", self.external)):
             stored = store.snapshot()
             tables = {t: _initial_table(self.spark, t) for t in LAYERS[layer] if t not in stored}
             tables |= {table: source.checked(table) for table in LAYERS[layer] if table in source}
             store.copy_from(tables, tables, {RAW_TABLE: "season_year"})
+        self.refile_results()
+
+    def refile_results(self) -> None:
+        """Partition the results by season again, if they or the calendar have been replaced."""
+        draft = self.oltp.begin()
+        if not filing_is_current(draft):
+            replace_results(draft, draft[RESULTS])
+            draft.commit()
 
     def load_raw_table(self, only_new: bool = False, run_name: str | None = None) -> Snapshot:
         """Load the warehouse's own raw table into the normalized tables.
 
         With ``only_new``, extracts that an earlier load has seen are not read again. A full load
         is still needed after lookups or parents are edited by hand, to pick up what was skipped.
+        A stopped run is resumed under its ``run_name`` only if the raw layer hasn't changed since.
         """
-        feed, draft = self.raw.snapshot(), self.oltp.begin(run_name)
+        feed = self.raw.snapshot()
+        draft = self.oltp.begin(run_name and f"{run_name}_{feed.version}_{int(only_new)}")
         seen = draft.notes.get(_LOADED_UP_TO, 0) if only_new else 0
         raw = feed.with_version(RAW_TABLE).where(F.col("version") > seen)
         write_load(draft, raw, feed["feed_lookups"], incremental=only_new)
@@ -99,22 +137,67 @@ class Warehouse:
         self,
         seasons: SeasonRange = REPORT_SEASONS,
         driver_names: Sequence[str] | None = None,
-        since: datetime | None = None,
+        incremental: bool = False,
     ) -> None:
         """Rewrite the star and the report datasets from one snapshot of the normalized tables.
 
-        With ``since``, the fact keeps its rows of the sessions that started earlier or are undated.
+        If ``incremental``, only the seasons of the fact that have changed are rewritten.
         """
         normalized = self.oltp.snapshot()
         stages = [
-            partial(update_star, self.olap, normalized, since),
+            partial(update_star, self.olap, normalized, incremental),
             partial(write_reports, self.reports, normalized, seasons, driver_names),
         ]
         run_together(self.spark, lambda stage: stage(), stages)
 
-    def publish(self, raw: DataFrame) -> dict[str, DataFrame]:
-        """Make all models readable from SQL, with the staging view over ``raw``."""
-        return publish_models(raw, self.oltp.snapshot(), self.olap.snapshot())
+    def publish(self) -> None:
+        """Share the ``PUBLISHED`` names among all sessions of the application, and ``attach``.
+
+        From then on every commit to the warehouse brings them up to date. Publishing reads no row.
+        Another application sees the warehouse as it was when it attached, or last published.
+        """
+        for layer in ("raw", "oltp", "olap"):
+            self._share(layer)
+        self.spark.range(0).createOrReplaceGlobalTempView(self._name)
+        self.attach()
+
+    def attach(self) -> None:
+        """Make the published names that exist so far readable from this session's SQL."""
+        if not self._is_shared(self._name):
+            self.publish()
+            return
+        for name in PUBLISHED:
+            if self._is_shared(shared := f"{self._name}_{name}"):
+                self.spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS TABLE global_temp.{shared}")
+
+    def _is_shared(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"global_temp.{name}")
+
+    def _republish(self, layer: str) -> None:
+        if self._is_shared(self._name):
+            self._share(layer)
+
+    def _share(self, layer: str) -> None:
+        for name, rows in self._dependents(layer).items():
+            rows.createOrReplaceGlobalTempView(f"{self._name}_{name}")
+
+    def _dependents(self, layer: str) -> dict[str, DataFrame]:
+        """The published objects that a commit to one layer's store changes."""
+        if layer == "raw":
+            feed = self.raw.snapshot()
+            if RAW_TABLE not in feed:
+                return {}
+            return {RAW_TABLE: feed[RAW_TABLE], STAGING_VIEW: stage_session_results(feed[RAW_TABLE])}
+        if layer == "olap":
+            star = self.olap.snapshot()
+            return {model: read_model(star, model) for model in STAR_TABLES if model in star}
+        stored, choices = self.oltp.snapshot(), self.reports.snapshot().notes.get(_REPORT_CHOICES, {})
+        datasets = report_datasets(stored, **choices, as_view=True)
+        objects = {name: build() for name, build in datasets.items()}
+        if layer == "oltp":
+            objects |= {table: stored[table] for table in NORMALIZED_TABLES}
+            objects |= {name: view(stored) for name, view in views.ANALYTIC_VIEWS.items()}
+        return objects
 
     def refresh(
         self,
@@ -122,8 +205,9 @@ class Warehouse:
         lookups: DataFrame,
         seasons: SeasonRange = REPORT_SEASONS,
         driver_names: Sequence[str] | None = None,
-    ) -> dict[str, DataFrame]:
+    ) -> None:
         """Stage and load raw rows, rebuild the star and the reports, and publish every model."""
         load(self.oltp, raw, lookups)
         self.rebuild(seasons, driver_names)
-        return self.publish(raw)
+        publish(stage_session_results(raw), STAGING_VIEW)
+        self.publish()

@@ -5,19 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.domain import RACE, WEEKEND_KEY
+from lapledger.domain import DRIVER_NAME, RACE, WEEKEND_KEY
 from lapledger.functions.numbers import or_zero
+from lapledger.functions.text import is_present
+from lapledger.operators.joins import join_summary
 from lapledger.operators.keyed import union_all
+from lapledger.plans.entities import parents_after_load
 from lapledger.plans.extract import RAW_TABLE
 from lapledger.plans.results import dated_sessions
 from lapledger.sources.tables import Tables
 
+# Why the load rejects a result, in the order in which it checks.
+_OBSTACLES = ["no_first_name", "unknown_weekend", "unknown_driver", "unknown_constructor"]
+
 
 def round_coverage(tables: Tables) -> DataFrame:
     """One row per round that the schedule, the feed or the store knows, with its ``next_step``.
 
-    That is null once the round has stored race results, ``load`` while its race is only in the
-    feed, and otherwise ``extract``. Test days count only if they brought race rows or were stored.
+    That is null once the round has stored race results, and ``extract`` while the feed lacks its
+    race. Otherwise it is ``load``, or ``blocked`` if a load would reject every row of the race;
+    ``blocked_by`` then says what stops the row that comes furthest. Test days count only if they
+    brought race rows or were stored.
+
     Results are counted per session before they meet the calendar, so they are never shuffled.
     """
     per_session = tables["session_results"].groupBy("session_id").count()
@@ -28,6 +37,7 @@ def round_coverage(tables: Tables) -> DataFrame:
         "raw_race_rows": (raw_races, F.lit(1)),
         "stored_weekends": (tables["race_weekends"], F.lit(1)),
         "stored_race_results": (stored_races, F.col("count")),
+        "checks_passed": (_checks_passed(tables, raw_races), F.col("passed")),
     }
     stacked = union_all(
         rows.select(*WEEKEND_KEY, F.lit(kind).alias("kind"), amount.alias("amount"))
@@ -37,9 +47,26 @@ def round_coverage(tables: Tables) -> DataFrame:
         or_zero(F.sum(F.when(F.col("kind") == kind, F.col("amount")))).alias(kind)
         for kind in evidence
     )
-    missing_step = F.when(F.col("raw_race_rows") > 0, "load").otherwise("extract")
+    is_missing, in_feed = F.col("stored_race_results") == 0, F.col("raw_race_rows") > 0
+    obstacle = F.when(is_missing & in_feed, F.get(F.lit(_OBSTACLES), F.col("checks_passed").cast("int")))
+    step = F.when(obstacle.isNotNull(), "blocked").when(in_feed, "load").otherwise("extract")
     return (
         stacked.groupBy(*WEEKEND_KEY)
         .agg(*counts)
-        .withColumn("next_step", F.when(F.col("stored_race_results") == 0, missing_step))
+        .withColumns({"next_step": F.when(is_missing, step), "blocked_by": obstacle})
+        .drop("checks_passed")
     )
+
+
+def _checks_passed(tables: Tables, raw_races: DataFrame) -> DataFrame:
+    """For each round, how many of the load's checks its most promising race row has ``passed``."""
+    stored = {table: tables[table] for table in ("race_weekends", "drivers", "constructors")}
+    parents = parents_after_load(tables[RAW_TABLE], tables["feed_lookups"], stored)
+    team = F.col("team_name").alias("constructor_name")
+    rows = raw_races.select(*WEEKEND_KEY, *DRIVER_NAME, team).distinct()
+    passed = F.when(~is_present("first_name"), 0)
+    for check, table in enumerate(stored, 1):
+        keys = parents[table]
+        rows = join_summary(rows, keys.distinct().withColumn(table, F.lit(1)), keys.columns, "left")
+        passed = passed.when(F.col(table).isNull(), check)
+    return rows.groupBy(*WEEKEND_KEY).agg(F.max(passed.otherwise(len(_OBSTACLES))).alias("passed"))

@@ -2,34 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.domain import DRIVER_NAME, WEEKEND_KEY
-from lapledger.functions.text import driver_name, is_meaningful, match_name
+from lapledger.functions.text import driver_name, is_meaningful, match_name, one_edit_patterns
 from lapledger.operators.components import with_component
-from lapledger.operators.joins import join_summary, member_pairs, resolve_id
+from lapledger.operators.joins import join_many, join_summary, member_pairs, resolve_id
 from lapledger.operators.measures import previous, row_number
 from lapledger.operators.ordered import scan
 from lapledger.runtime.scratch import materialize
 from lapledger.runtime.sizing import task_count
 
 
-def _one_edit_patterns(name: Column) -> Column:
-    """Hashes of a name with a wildcard in place of each character and in each gap.
-
-    Two different names share a pattern exactly if they are one edit apart.
-    """
-    length = F.length(name)
-
-    def pattern(skipped: int):
-        return lambda at: F.xxhash64(at, F.left(name, at), F.substr(name, at + 1 + skipped))
-
-    gaps = F.sequence(F.lit(0), length)
-    letters = F.slice(gaps, 1, length)
-    return F.concat(F.transform(gaps, pattern(0)), F.transform(letters, pattern(1)))
-
-
 def duplicate_driver_candidates(drivers: DataFrame) -> DataFrame:
     """Every pair of drivers whose names, without case and accents, are at most one edit apart.
 
@@ -43,11 +28,10 @@ def duplicate_driver_candidates(drivers: DataFrame) -> DataFrame:
         )
     )
     names = named.select("name").distinct()
-    patterns = names.repartition(task_count(named), "name").select(
-        F.explode(_one_edit_patterns(F.col("name"))), "name"
-    )
+    hashes = F.transform(one_edit_patterns(F.col("name")), lambda pattern: F.xxhash64(pattern))
+    patterns = names.repartition(task_count(named), "name").select(F.explode(hashes), "name")
     # Spark's size estimate overlooks the explode and would broadcast the patterns.
-    one_edit_apart = (
+    near_a_name = materialize(
         patterns.toDF("pattern", "name")
         .join(patterns.toDF("pattern", "other_name").hint("merge"), "pattern")
         .where(F.col("name") != F.col("other_name"))
@@ -55,7 +39,9 @@ def duplicate_driver_candidates(drivers: DataFrame) -> DataFrame:
         .select("name", "other_name")
         .distinct()
         .join(named.toDF("name", "a"), "name")
-        .join(named.toDF("other_name", "b"), "other_name")
+    )
+    one_edit_apart = (
+        join_many(near_a_name, named.toDF("other_name", "b"), ["other_name"])
         .where(F.col("a") < F.col("b"))
         .select("a", "b", F.lit(1).alias("edit_distance"))
     )

@@ -1,6 +1,6 @@
 """What the audits compute, stated independently in DuckDB SQL for the tests to compare with."""
 
-from lapledger.plans.sql import LATEST_PRICES, RACE_RESULTS, STAGED_RESULTS
+from lapledger.plans.sql import LATEST_PRICES, RACE_RESULTS, REJECTED_RESULTS, STAGED_RESULTS
 from lapledger.sources.schemas import FOREIGN_KEYS, ID_COLUMNS, NATURAL_KEYS
 
 SESSION_LOAD_AUDIT = """
@@ -31,9 +31,14 @@ ROUND_COVERAGE = f"""
 SELECT season_year::bigint AS season_year, round_number, coalesce(s.n, 0) AS schedule_rows,
        coalesce(f.n, 0) AS raw_race_rows, coalesce(w.n, 0) AS stored_weekends,
        coalesce(r.n, 0) AS stored_race_results,
-       CASE WHEN r.n > 0 THEN NULL WHEN f.n > 0 THEN 'load' ELSE 'extract' END AS next_step
-FROM (SELECT season_year, round_number, count(*) AS n FROM raw_session_results
-      WHERE session_type_code = 'R' GROUP BY ALL) f
+       CASE WHEN r.n > 0 THEN NULL WHEN loadable THEN 'load' WHEN f.n > 0 THEN 'blocked'
+            ELSE 'extract' END AS next_step,
+       CASE WHEN next_step = 'blocked' THEN furthest END AS blocked_by
+FROM (SELECT season_year, round_number, count(*) AS n, bool_or(reason IS NULL) AS loadable,
+             coalesce(min(reason) FILTER (reason LIKE 'unknown%'), min(reason)) AS furthest
+      FROM raw_session_results
+      LEFT JOIN (SELECT ingest_seq, reason FROM ({REJECTED_RESULTS})) USING (ingest_seq)
+      WHERE session_type_code = 'R' GROUP BY season_year, round_number) f
 FULL JOIN (SELECT season_year, round_number, count(*) AS n FROM event_schedule
            WHERE NOT is_testing GROUP BY ALL) s USING (season_year, round_number)
 FULL JOIN (SELECT season_year, round_number, count(*) AS n FROM race_weekends

@@ -7,25 +7,20 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.domain import SCORING_CODES, WEEKEND_KEY
+from lapledger.domain import DRIVER_NAME, SCORING_CODES, WEEKEND_KEY
+from lapledger.functions.racing import session_type
+from lapledger.functions.text import is_present
 from lapledger.operators.keyed import count_rows, first_per_key, union_all
 from lapledger.plans import entities, results, views
 from lapledger.plans.corrections import OUTCOME_COLUMNS
 from lapledger.plans.entities import RESULT_KEY, RESULT_VALUES, Feed
 from lapledger.plans.extract import RAW_TABLE
 from lapledger.plans.load import NORMALIZED_TABLES, STEPS, load
-from lapledger.plans.quarantine import QUARANTINE
 from lapledger.plans.staging import FEED_RESULT_KEY, named_results, typed_feed
 from lapledger.runtime.scratch import materialize
 from lapledger.sources.catalog import open_source
-from lapledger.sources.store import open_store
-
-# Where the load records what it could not add to a table.
-_LEFT_OUT = {
-    "drivers": "skipped_drivers",
-    "race_weekends": "skipped_events",
-    "session_results": QUARANTINE,
-}
+from lapledger.sources.schemas import NATURAL_KEYS
+from lapledger.sources.store import Snapshot, open_store
 
 
 def feed_entrants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,24 +60,53 @@ def current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load a copy of the store, and count per table what was offered, inserted and left out."""
+    """Load a copy of the store, and count per table what became of the feed's distinct keys.
+
+    Each key that is ``offered`` is either ``inserted``, ``already_stored`` or ``left_out``.
+    """
     source, store = open_source(spark, data_dir), open_store(spark, output_dir)
     before = store.copy_from(source, NORMALIZED_TABLES)
     feed = Feed.of(source[RAW_TABLE], source["feed_lookups"])
     after = load(store, feed.raw, feed.lookups)
     feed = replace(feed, entrants=materialize(feed.entrants), sessions=materialize(feed.sessions))
 
-    def fates(table: str) -> DataFrame:
-        parts = {
-            "offered": STEPS[table].offered(feed, after),
-            "inserted": after.added_since(before, table),
-        }
-        if table in _LEFT_OUT:
-            parts["left_out"] = after[_LEFT_OUT[table]]
-        return union_all(rows.select(F.lit(fate).alias("fate")) for fate, rows in parts.items())
+    def sightings(table: str, keys: DataFrame) -> DataFrame:
+        places = [keys, _stored_keys(before, table), _stored_keys(after, table)]
+        seen = union_all(
+            rows.select(*keys.columns, F.lit(1 << place).alias("place"))
+            for place, rows in enumerate(places)
+        )
+        return seen.groupBy(*keys.columns).agg(F.bit_or("place").alias("places"))
 
+    offered, earlier, later = (F.bit_get("places", F.lit(place)) == 1 for place in range(3))
     return count_rows(
-        {(table,): fates(table) for table in NORMALIZED_TABLES},
+        {(table,): sightings(table, keys) for table, keys in _offered_keys(feed, after).items()},
         ["table_name"],
-        **{fate: F.col("fate") == fate for fate in ("offered", "inserted", "left_out")},
+        offered=offered,
+        inserted=later & ~earlier,
+        already_stored=offered & earlier,
+        left_out=offered & ~later,
     )
+
+
+def _offered_keys(feed: Feed, stored: Snapshot) -> dict[str, DataFrame]:
+    """The natural keys that the feed names for each table, whether or not they can be loaded."""
+    kind = session_type("session_type_code", "feed_code", "id").alias("session_type_id")
+    scoring = feed.raw.where(F.col("session_type_code").isin(SCORING_CODES))
+    return {
+        **{
+            table: STEPS[table].offered(feed, stored).select(*NATURAL_KEYS[table])
+            for table in ("countries", "constructors", "circuits")
+        },
+        "drivers": feed.entrants.where(is_present("first_name")).select(*DRIVER_NAME),
+        "race_weekends": feed.sessions.select(*WEEKEND_KEY),
+        "race_sessions": feed.sessions.select(*WEEKEND_KEY, kind).dropna(),
+        "session_results": scoring.select(*WEEKEND_KEY, kind, *DRIVER_NAME),
+    }
+
+
+def _stored_keys(stored: Snapshot, table: str) -> DataFrame:
+    """A stored table with the columns by which the feed knows its rows."""
+    if table == "session_results":
+        return results.scoring_results(stored).join(stored["drivers"], "driver_id")
+    return results.dated_sessions(stored) if table == "race_sessions" else stored[table]

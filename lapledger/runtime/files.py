@@ -16,6 +16,7 @@ class SharedFolder:
         self.path = path.rstrip("/")
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     def _at(self, name: str):
         return self._to_path(f"{self.path}/{name}")
@@ -38,8 +39,14 @@ class SharedFolder:
         self.create(name)
         if remove_on_exit:
             self._fs.deleteOnExit(self._at(name))
+        self._own.add(f"{self.path}/{name}")
         return f"{self.path}/{name}"
 
+    def remove_own(self, path: str) -> None:
+        """Remove a folder that this object's ``new_subfolder`` made; any other raises an error."""
+        self._own.remove(path)
+        self._fs.delete(self._to_path(path), True)
+
     @contextmanager
     def temporary_subfolder(self, prefix: str) -> Iterator[str]:
         """A new subfolder that is removed again at the end of the ``with`` block."""
@@ -47,7 +54,7 @@ class SharedFolder:
         try:
             yield path
         finally:
-            self._fs.delete(self._to_path(path), True)
+            self.remove_own(path)
 
     def move(self, source: str, target: str) -> None:
         """Rename an entry, refusing to replace one that exists."""

@@ -68,3 +68,19 @@ def materialize(rows: DataFrame, partition_by: str | None = None, **options: str
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """``materialize`` rows from large sources, so that later steps are planned on what is left."""
     return rows if is_small(rows) else materialize(rows)
+
+
+class RollingTable:
+    """The state of an iteration in scratch space, where each version frees the one before it."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = SharedFolder(spark, scratch_dir(spark, "state"))
+        self._latest: str | None = None
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the next version, after which the last one can't be read any more."""
+        outdated, self._latest = self._latest, self._folder.new_subfolder("version")
+        rows.write.parquet(self._latest, mode="append")
+        if outdated:
+            self._folder.remove_own(outdated)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self._latest)

@@ -45,12 +45,16 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     builder = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in _SQL_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    for name, value in unset_defaults(spark).items():
+        spark.conf.set(name, value)
     return spark
 
 
+def unset_defaults(spark: SparkSession) -> dict[str, str]:
+    """The library's preferred SQL settings for which a session has no choice of its own."""
+    return {name: value for name, value in _SQL_DEFAULTS.items() if not spark.conf.get(name, None)}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply settings inside a ``with`` block and restore the earlier ones afterwards."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+from functools import lru_cache
 from math import isqrt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +12,9 @@ TASK_ROWS_SETTING = "spark.lapledger.maxTaskRows"
 DEFAULT_TASK_ROWS = 500_000
 MAX_TASKS = 100_000
 
-# A result takes about five bytes in Parquet, and one key may hold a third of all results.
-_FILE_BYTES_PER_HOT_ROW = 15
+# Sources beyond these limits count as large without a look into their files.
+_SMALL_BYTES_PER_ROW = 15
+_SMALL_FILES = 64
 _FILE_BYTES_PER_TASK = 32 * 1024**2
 _UNKNOWN_SIZE = 2**63 - 1
 
@@ -26,19 +29,43 @@ def max_paired_rows(spark: SparkSession) -> int:
     return max(isqrt(max_task_rows(spark)), 2)
 
 
+def _sources(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(i) for i in range(leaves.size())]
+
+
 def source_bytes(rows: DataFrame) -> int:
     """Total size of what ``rows`` reads, without running a job. An unknown size counts as huge."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
+    return sum(int(source.computeStats().sizeInBytes()) for source in _sources(rows))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the sources look too small for even their hottest key to overload a task.
+    """Whether all sources together have no more rows than a task may hold. Runs no job.
 
-    This is an estimate from file sizes, good enough for operators that can spill to disk. A step
-    that holds its rows in memory has to count them.
+    A hot key compresses to almost nothing, so small files are believed only as far as the row
+    counts in their Parquet footers go.
     """
-    return source_bytes(rows) <= _FILE_BYTES_PER_HOT_ROW * max_task_rows(rows.sparkSession)
+    spark = rows.sparkSession
+    limit = max_task_rows(spark)
+    if source_bytes(rows) > _SMALL_BYTES_PER_ROW * limit:
+        return False
+    scans = (source for source in _sources(rows) if source.nodeName() == "LogicalRelation")
+    files = {path for scan in scans for path in scan.relation().inputFiles()}
+    if len(files) > _SMALL_FILES or not all(path.endswith(".parquet") for path in files):
+        return False
+    return sum(_parquet_rows(spark, path) for path in files) <= limit
+
+
+@lru_cache(maxsize=4096)
+def _parquet_rows(spark: SparkSession, uri: str) -> int:
+    def java(name: str):
+        return getattr(spark._jvm, name)
+
+    path = java("org.apache.hadoop.fs.Path")(java("java.net.URI")(uri))
+    files = java("org.apache.parquet.hadoop.util.HadoopInputFile")
+    file = files.fromPath(path, spark._jsc.hadoopConfiguration())
+    with closing(java("org.apache.parquet.hadoop.ParquetFileReader").open(file)) as footer:
+        return footer.getRecordCount()
 
 
 def largest_group(keys: DataFrame) -> int:
@@ -51,11 +78,6 @@ def groups_fit(keys: DataFrame) -> bool:
     return is_small(keys) or largest_group(keys) <= max_task_rows(keys.sparkSession)
 
 
-def unshuffled_if_tiny(scan: DataFrame) -> DataFrame:
-    """Spare a table of under a megabyte its shuffles, which would each end in a single task."""
-    return scan.coalesce(1) if source_bytes(scan) < 1024**2 else scan
-
-
 def task_count(rows: DataFrame) -> int:
     """How many tasks should share CPU-heavy work on rows: one per core, or more for large files."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, source_bytes(rows)

@@ -14,6 +14,7 @@ class WarehouseSource(Source):
 
     def __init__(self, spark: SparkSession, root: str):
         snapshots = {layer: Store(spark, f"{root}/{layer}").snapshot() for layer in LAYERS}
+        self.normalized = snapshots["oltp"]
         self._holders = {table: snapshots[layer] for layer in LAYERS for table in LAYERS[layer]}
 
     def __getitem__(self, table: str) -> DataFrame:

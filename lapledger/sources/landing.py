@@ -1,87 +1,163 @@
-"""Result files as the feed lands them: Parquet, ORC, JSON lines or CSV."""
+"""Result files as the feed lands them: Parquet, ORC, JSON lines or CSV, in any mixture.
+
+Exports drift from file to file in their columns and types, and one damaged file must cost no other,
+so each is read on its own. Folders named like ``season_year=2026``, ``round_number=3`` or
+``session_type_code=R`` supply that column to the files below them, and ``rounds=1-24`` promises
+their range of rounds. An extract opens no file that its folders rule out.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from lapledger.domain import SESSION_KEY
 from lapledger.runtime.files import SharedFolder
+from lapledger.runtime.scratch import materialize
+from lapledger.runtime.session import ship_with_tasks
+from lapledger.sources.exports import CSV_NULL, read_export
 from lapledger.sources.schemas import RAW_RESULTS, ddl
 
+ship_with_tasks(__name__)
+
 # The raw columns that an extract adds from the schedule.
 STAMPS = ("event_name", "session_start")
 
-# Options under which null, empty text, outer spaces and line breaks all survive a round trip.
+# Options under which null, empty text, outer spaces and line breaks all survive being written.
 FORMAT_OPTIONS: Mapping[str, Mapping[str, str]] = {
     "parquet": {},
     "orc": {},
-    "json": {},
+    "json": {"ignoreNullFields": "false"},
     "csv": {
         "header": "true",
-        "enforceSchema": "false",
-        "multiLine": "true",
         "escape": '"',
-        "nullValue": r"\N",
+        "nullValue": CSV_NULL,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "positiveInf": "Infinity",
-        "negativeInf": "-Infinity",
     },
 }
 
 _TO_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_EXPORTED = [column for column in RAW_RESULTS if column not in ("ingest_seq", *SESSION_KEY, *STAMPS)]
+_AS_READ = {"file": "string", "line": "bigint", "problem": "string", "detail": "string"}
 
-# What the timing feed's own exports call the raw columns.
-TIMING_EXPORT_NAMES: Mapping[str, str] = {
-    "driver_ref": "DriverId",
-    "driver_number": "DriverNumber",
-    "first_name": "FirstName",
-    "last_name": "LastName",
-    "full_name": "FullName",
-    "abbreviation": "Abbreviation",
-    "country_code": "CountryCode",
-    "team_ref": "TeamId",
-    "team_name": "TeamName",
-    "result_position": "Position",
-    "grid_position": "GridPosition",
-    "classified_position": "ClassifiedPosition",
-    "q1": "Q1",
-    "q2": "Q2",
-    "q3": "Q3",
-    "race_time": "Time",
-    "status_text": "Status",
-    "points": "Points",
-    "laps": "Laps",
-}
 
+class Deliveries(NamedTuple):
+    """What a landing folder held.
 
-def land_results(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Add result rows to a landing folder, with one subfolder per season."""
-    writer = rows.write.options(timestampNTZFormat=_TO_MICROSECONDS, **FORMAT_OPTIONS[file_format])
-    writer.save(path, file_format, mode="append", partitionBy="season_year")
+    Attributes:
+        rows: the raw columns, with each row's ``file`` and its ``line`` there.
+        problems: per ``file`` and session, how many ``times`` a ``problem`` occurred, with its
+            ``detail``. That is an ``unreadable_file``, ``empty_file``, ``unreadable_line``,
+            ``unreadable_cell``, ``extra_column`` or ``absent_column``.
+    """
 
+    rows: DataFrame
+    problems: DataFrame
 
-def read_landed(
-    spark: SparkSession,
+
+def land_results(
+    rows: DataFrame,
     path: str,
     file_format: str = "parquet",
-    stamped: bool = False,
-    file_names: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Read landed files with the declared schema, in which loosely typed columns are text.
+    rounds_per_file: int = 1,
+    order: Sequence[str] = (),
+) -> None:
+    """Add result rows to a landing folder, as one file per season and range of rounds.
 
-    A missing folder, an unreadable file or a malformed line adds no rows instead of ending the
-    run; the extract's log then shows the session as not loaded.
+    A file's rows are sorted by the ``order`` columns, which are not written themselves.
+    """
+    first = F.col("round_number") - F.pmod("round_number", F.lit(rounds_per_file))
+    last, folders = F.try_add(first, F.lit(rounds_per_file - 1)), ["season_year", "rounds"]
+    rows = rows.withColumn("rounds", F.concat(first, F.lit("-"), last)).repartition(*folders)
+    writer = rows.sortWithinPartitions(*folders, *order).drop(*order).write
+    writer = writer.options(timestampNTZFormat=_TO_MICROSECONDS, **FORMAT_OPTIONS[file_format])
+    writer.save(path, file_format, mode="append", partitionBy=folders)
+
+
+def read_landed(
+    spark: SparkSession,
+    path: str,
+    seasons: Sequence[int] | None = None,
+    round_number: int | None = None,
+) -> Deliveries:
+    """Read the files under a folder that may hold these seasons and this round, or all of them.
 
-    Args:
-        stamped: whether the files carry their own event name and session start.
-        file_names: what the files call those raw columns that they name differently.
+    No readable row is lost: extra columns are ignored, and absent columns and cells that don't fit
+    their declared type become null. All that is reported. A task holds one file at a time, and a
+    folder that doesn't exist holds none.
     """
-    columns = [column for column in RAW_RESULTS if stamped or column not in STAMPS]
-    schema = {(file_names or {}).get(column, column): RAW_RESULTS[column] for column in columns}
-    reader = spark.read.schema(ddl(schema)).options(
-        ignoreCorruptFiles="true", mode="DROPMALFORMED", **FORMAT_OPTIONS[file_format]
-    )
     paths = [path] if SharedFolder(spark, path).exists() else []
-    return reader.load(paths, file_format).select(*schema).toDF(*columns)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    files = files.where(_may_hold(F.col("_metadata.file_path"), seasons, round_number))
+    schema = StructType.fromDDL(ddl(_AS_READ | dict.fromkeys(RAW_RESULTS, "string")))
+    fields = to_arrow_schema(schema)
+    texts = files.select("path", "content").mapInArrow(lambda found: _read(found, fields), schema)
+    texts = texts.withColumns({c: F.coalesce(c, _folder(F.col("file"), c)) for c in SESSION_KEY})
+
+    typed = {column: _typed(column) for column in RAW_RESULTS}
+    unreadable = ", ".join(
+        f"if(trim({column}) != '' AND {value} IS NULL, '{column}', NULL)"
+        for column, value in typed.items()
+        if value != column
+    )
+    values = (f"{value} AS {column}" for column, value in typed.items())
+    read = materialize(texts.selectExpr(*_AS_READ, *values, f"concat_ws(',', {unreadable}) AS bad"))
+    place = ["file", *SESSION_KEY]
+    cells = read.where(F.col("bad") != "").select(
+        *place, F.lit("unreadable_cell"), F.explode(F.split("bad", ","))
+    )
+    problems = read.where(F.col("problem").isNotNull()).select(*place, "problem", "detail")
+    return Deliveries(
+        read.where(F.col("problem").isNull()).select(*RAW_RESULTS, "file", "line"),
+        problems.union(cells).groupBy(*problems.columns).agg(F.count("*").alias("times")),
+    )
+
+
+def _folder(path: Column, name: str) -> Column:
+    return F.nullif(F.regexp_extract(path, f"/{name}=([^/]*)/", 1), F.lit(""))
+
+
+def _may_hold(path: Column, seasons: Sequence[int] | None, round_number: int | None) -> Column:
+    fits = F.lit(True)
+    if seasons is not None:
+        fits &= _folder(path, "season_year").try_cast("bigint").isin(*seasons)
+    if round_number is not None:
+        ends = (F.regexp_extract(path, r"/rounds=(-?\d+)-(-?\d+)/", end) for end in (1, 2))
+        fits &= F.lit(round_number).between(*(end.try_cast("bigint") for end in ends))
+        fits &= _folder(path, "round_number").try_cast("bigint") == round_number
+    return F.coalesce(fits, F.lit(True))
+
+
+def _typed(column: str) -> str:
+    data_type = RAW_RESULTS[column]
+    if data_type == "bigint":
+        # An export turns whole numbers into floats as soon as one of them is missing.
+        as_float = f"try_cast(try_cast({column} AS decimal(38,9)) AS bigint)"
+        return f"coalesce(try_cast({column} AS bigint), {as_float})"
+    return column if data_type == "string" else f"try_cast({column} AS {data_type})"
+
+
+def _read(batches: Iterator[pa.RecordBatch], fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """For each file its rows as text, and then a row for each of its problems."""
+    for path, content in (file for batch in batches for file in zip(*batch.columns)):
+        try:
+            rows, problems = read_export(path.as_py(), content.as_py())
+        except (pa.ArrowException, ValueError, OSError) as error:
+            rows, problems = pa.table({}), [("unreadable_file", repr(error))]
+        else:
+            absent = [("absent_column", name) for name in _EXPORTED if name not in rows.column_names]
+            problems += absent if len(rows) else [("empty_file", "")]
+        rows = rows.append_column("line", pa.array(np.arange(len(rows)) + 1))
+        notes = pa.Table.from_pylist([{"problem": kind, "detail": text} for kind, text in problems])
+        for part in filter(len, (rows, notes)):
+            part = part.append_column("file", pa.repeat(path, len(part)))
+            whole = pa.concat_tables([fields.empty_table(), part], promote_options="default")
+            yield from whole.to_batches(max_chunksize=10_000)

@@ -122,9 +122,35 @@ LAYERS: Mapping[str, Mapping[str, Schema]] = {
             "effective_from": "timestamp_ntz",
         },
     },
+    "external": {
+        "constructor_price_changes": {
+            "constructor_id": "bigint",
+            "price": "decimal(5,2)",
+            "effective_from": "timestamp_ntz",
+        },
+        "win_quotes": {
+            "session_id": "bigint",
+            "driver_id": "bigint",
+            "quoted_at": "timestamp_ntz",
+            "win_price": "decimal(4,3)",
+        },
+        "historical_results": {
+            "archive_seq": "bigint",
+            "season_year": "bigint",
+            "round_number": "bigint",
+            "session_type_code": "string",
+            "event_name": "string",
+            "session_start": "timestamp_ntz",
+            "results": (
+                "array<struct<first_name:string,last_name:string,driver_number:string,"
+                "country_code:string,team_name:string,grid_position:int,result_position:int,"
+                "status_text:string,points:double,laps:int>>"
+            ),
+        },
+    },
 }
 
-SCHEMAS: Mapping[str, Schema] = {**LAYERS["raw"], **LAYERS["oltp"]}
+SCHEMAS: Mapping[str, Schema] = {**LAYERS["raw"], **LAYERS["oltp"], **LAYERS["external"]}
 
 ID_COLUMNS = {
     "countries": "country_id",

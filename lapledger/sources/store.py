@@ -3,17 +3,18 @@
 Spark writes every change into a new folder. A commit is one small file that lists the folders
 of each table, and readers follow the newest commit. A job that stops early therefore leaves
 nothing that a reader can see, and replacing a table deletes nothing that a reader still uses.
-A store expects one writer at a time; a second one fails when it commits.
+A store takes one writer at a time. Where renaming is atomic, as on HDFS, a second one fails when it
+commits; on an object store, the scheduler has to keep them apart.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,48 +27,47 @@ _COMMITS = "_commits"
 _VERSION_DIGITS = 10
 # Folder names double as a partition column that tells which commit wrote a row.
 _WRITTEN_IN = "written_in"
-# A row's file within its table. Spark applies a filter on this before it opens any file.
-_FILE = f"concat('{_WRITTEN_IN}=', substring_index(_metadata.file_path, '/{_WRITTEN_IN}=', -1))"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# A partition column that only says where a row is kept, and that readers of a table don't see.
+FILED_UNDER = "filed_under"
 
 
 class StoredTable(NamedTuple):
-    """What a commit records about one table: it is its folders without the retired files."""
+    """What a commit records about one table."""
 
     schema: dict
     folders: list[str]
     partition_by: str | None
-    retired_files: list[str]
 
     @property
     def fragments(self) -> int:
-        """How far appends and corrections have scattered the table."""
-        return len(self.folders) + len(self.retired_files)
+        """Over how many writes the table is scattered."""
+        return len({folder.partition("/")[0] for folder in self.folders})
+
+    def split(self, values: Iterable) -> tuple[StoredTable, StoredTable]:
+        """The partitions with these values, and the rest."""
+        names = {f"{self.partition_by}={_NULL_PARTITION if v is None else v}" for v in values}
+        chosen = [folder for folder in self.folders if folder.partition("/")[2] in names]
+        rest = [folder for folder in self.folders if folder.partition("/")[2] not in names]
+        return self._replace(folders=chosen), self._replace(folders=rest)
 
 
 def _folder_prefix(version: int) -> str:
     return f"{_WRITTEN_IN}=v{version:0{_VERSION_DIGITS}}-"
 
 
-def _is_listed(file: str, files: Collection[str]) -> Column:
-    """One SQL text instead of ``isin``, which would call the JVM once per file."""
-    return F.expr(f"{file} IN ({', '.join(map(repr, files))})") if files else F.lit(False)
-
-
-def files_of(rows: DataFrame) -> list[str]:
-    """The files behind rows from ``with_file``: never more than Spark listed in order to scan."""
-    return sorted(row.file for row in rows.select("file").distinct().collect())
-
-
 def open_store(spark: SparkSession, root: str | None = None) -> Store:
     """The store under ``root``, or a new one in scratch space."""
     return Store(spark, root or scratch_dir(spark, "store"))
 
 
 class Store:
-    """The tables under one root folder."""
+    """The tables under one root folder. ``on_commit`` is called after each change to them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, on_commit: Callable[[], None] = lambda: None):
         self.spark = spark
+        self.on_commit = on_commit
         self.files = SharedFolder(spark, str(root))
         self.root = self.files.path
 
@@ -107,20 +107,26 @@ class Store:
         """Rewrite tables that many appends have scattered. All their rows get the new version."""
         stored = self.snapshot()
         columns = {table: stored.tables[table].partition_by for table in tables}
-        return self.copy_from({t: stored[t].hint("rebalance") for t in columns}, columns, columns)
+        rows = {table: stored.as_filed(table).hint("rebalance") for table in columns}
+        return self.copy_from(rows, rows, columns)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced tables and stopped runs, for the owner's retention policy."""
+        """Folders of replaced tables and outdated runs, for the owner's retention policy.
+
+        Those of the next commit are left out, since a running or resumable job may need them.
+        """
+        stored = self.snapshot()
+        upcoming = _folder_prefix(stored.version + 1)
         used = {
             f"{name}/{folder.partition('/')[0]}"
-            for name, table in self.snapshot().tables.items()
+            for name, table in stored.tables.items()
             for folder in table.folders
         }
         written = {
             f"{name}/{folder}"
             for name in self.files.names()
             for folder in self.files.names(name)
-            if folder.startswith(f"{_WRITTEN_IN}=")
+            if folder.startswith(f"{_WRITTEN_IN}=") and folder < upcoming
         }
         return [f"{self.root}/{folder}" for folder in sorted(written - used)]
 
@@ -138,16 +144,20 @@ class Snapshot:
         return table in self.tables
 
     def __getitem__(self, table: str) -> DataFrame:
+        return self.as_filed(table).drop(FILED_UNDER)
+
+    def as_filed(self, table: str) -> DataFrame:
+        """The table with its ``FILED_UNDER`` column, if it has one."""
         return self._read(table, self._stored(table))
 
+    def partitions(self, table: str, values: Iterable) -> DataFrame:
+        """Some partitions of a table ``as_filed``. The others aren't even listed."""
+        return self._read(table, self._stored(table).split(values)[0])
+
     def with_version(self, table: str) -> DataFrame:
         """The table with the ``version`` of the commit that wrote each row."""
         version = f"CAST(substr({_WRITTEN_IN}, 2, {_VERSION_DIGITS}) AS BIGINT) AS version"
-        return self._read(table, self._stored(table), version)
-
-    def with_file(self, table: str) -> DataFrame:
-        """The table with the ``file`` that holds each row."""
-        return self._read(table, self._stored(table), f"{_FILE} AS file")
+        return self._read(table, self._stored(table), version).drop(FILED_UNDER)
 
     def with_new_flag(self, earlier: Snapshot, table: str) -> DataFrame:
         """The table with ``is_new`` set on the rows written after an earlier snapshot."""
@@ -170,8 +180,6 @@ class Snapshot:
         reader = self.store.spark.read.schema(schema.add(_WRITTEN_IN, "string"))
         folders = [f"{base}/{folder}" for folder in stored.folders]
         rows = reader.option("basePath", base).parquet(*folders)
-        if stored.retired_files:
-            rows = rows.where(~_is_listed(_FILE, stored.retired_files))
         return rows.selectExpr(*columns, *extra)
 
 
@@ -193,31 +201,27 @@ class Draft(Snapshot):
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._write(table, rows, StoredTable(rows.schema.jsonValue(), [], partition_by, []))
+        return self._write(table, rows, StoredTable(rows.schema.jsonValue(), [], partition_by))
 
     def replace_partitions(self, table: str, rows: DataFrame, values: Iterable[int]) -> DataFrame:
         """Swap the listed partitions for ``rows``; the files of all others stay as they are."""
-        stored = self.tables[table]
-        replaced = tuple(f"/{stored.partition_by}={value}" for value in values)
-        kept = [folder for folder in stored.folders if not folder.endswith(replaced)]
-        return self._extend(table, rows, kept)
+        return self._extend(table, rows, self.tables[table].split(values)[1].folders)
 
     def take(self, table: str) -> DataFrame:
         """Leave a table out of this commit, and return its rows."""
         return self._read(table, self.tables.pop(table))
 
-    def take_files(self, table: str, files: Collection[str]) -> DataFrame:
-        """Leave some of a table's files out of this commit, and return their rows."""
-        rows = self.with_file(table).where(_is_listed("file", files)).drop("file")
-        stored = self.tables[table]
-        self.tables[table] = stored._replace(retired_files=sorted({*stored.retired_files, *files}))
-        return rows
+    def take_partitions(self, table: str, values: Iterable) -> DataFrame:
+        """Leave some partitions of a table out of this commit, and return their rows ``as_filed``."""
+        taken, self.tables[table] = self.tables[table].split(values)
+        return self._read(table, taken)
 
     def commit(self) -> Snapshot:
         """Show all changes to readers at once."""
         tables = {name: table._asdict() for name, table in sorted(self.tables.items())}
         commit = json.dumps({"version": self.version, "tables": tables, "notes": self.notes})
         self.store.files.publish_text(f"{_COMMITS}/{self.version:0{_VERSION_DIGITS}}.json", commit)
+        self.store.on_commit()
         return Snapshot(self.store, self.version, self.tables, self.notes)
 
     def _extend(self, table: str, rows: DataFrame, kept: list[str]) -> DataFrame:
@@ -241,7 +245,7 @@ class Draft(Snapshot):
             entries = self.store.files.names(f"{table}/{folder}")
             folders = [f"{folder}/{entry}" for entry in entries if "=" in entry]
         self.tables[table] = kept._replace(folders=kept.folders + folders)
-        return self._read(table, kept._replace(folders=folders))
+        return self._read(table, kept._replace(folders=folders)).drop(FILED_UNDER)
 
     def _finished_folder(self, table: str, prefix: str) -> str | None:
         if not self._run_name:

@@ -18,7 +18,7 @@ class Tables(Protocol):
 
 
 class Source(ABC):
-    """The declared tables of both layers, wherever they are kept."""
+    """The declared tables of all layers, wherever they are kept."""
 
     @abstractmethod
     def __getitem__(self, table: str) -> DataFrame: ...
@@ -29,7 +29,7 @@ class Source(ABC):
         return self[table]
 
     def layer(self, layer: str) -> dict[str, DataFrame]:
-        """All declared tables of the ``raw`` or the ``oltp`` layer."""
+        """All declared tables of the ``raw``, ``oltp`` or ``external`` layer."""
         return {table: self[table] for table in LAYERS[layer]}
 
 

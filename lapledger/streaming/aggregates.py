@@ -19,9 +19,9 @@ from lapledger.sources.tables import Tables
 from lapledger.streaming.job import StreamJob
 from lapledger.streaming.upserts import KeyedTable
 
-CURRENT_PRICES = KeyedTable("current_prices", ["driver_id"])
-PRICE_BARS = KeyedTable("price_bars", ["driver_id", "window_start"])
-CONSTRUCTOR_PERFORMANCE = KeyedTable("constructor_performance", CONSTRUCTOR_RACE)
+CURRENT_PRICES = KeyedTable("current_prices", ["driver_id"], ["driver_id"])
+PRICE_BARS = KeyedTable("price_bars", ["driver_id", "window_start"], ["window_start"])
+CONSTRUCTOR_PERFORMANCE = KeyedTable("constructor_performance", CONSTRUCTOR_RACE, ["round_number"])
 
 
 def latest_prices(price_changes: DataFrame) -> StreamJob:

@@ -15,14 +15,16 @@ from lapledger.analytics.weekends import DRIVER_WEEKEND, first_delivered
 from lapledger.domain import DRIVER_NAME, FORM_RACES, QUALIFYING, RACE, SCORING_CODES
 from lapledger.functions.numbers import or_zero, rounded_mean
 from lapledger.functions.racing import places_between
-from lapledger.operators.joins import join_summary, narrowed
+from lapledger.operators.joins import narrowed
 from lapledger.operators.keyed import last_per_key, top_per_key
 from lapledger.operators.measures import previous
 from lapledger.operators.ordered import scan
 from lapledger.plans.corrections import OUTCOME_COLUMNS, side_by_side
+from lapledger.plans.extract import RAW_TABLE
 from lapledger.plans.load import write_load
 from lapledger.plans.staging import FEED_RESULT_KEY, named_results, stage_session_results
-from lapledger.runtime.scratch import materialize, materialize_if_large
+from lapledger.plans.warehouse import Warehouse
+from lapledger.runtime.scratch import materialize
 from lapledger.sources.store import Draft
 from lapledger.streaming.job import StreamJob
 from lapledger.streaming.upserts import KeyedTable
@@ -30,10 +32,11 @@ from lapledger.streaming.upserts import KeyedTable
 STAGED_TABLE = "staged_session_results"
 ALERTS_TABLE = "correction_alerts"
 PAIRS_TABLE = "qualifying_race_pairs"
-DRIVER_FORM = KeyedTable("driver_form", ["season_year", *DRIVER_NAME])
+DRIVER_FORM = KeyedTable("driver_form", ["season_year", *DRIVER_NAME], DRIVER_NAME)
 
-_RACE_POINTS = "race_point_versions"
-_OUTCOMES = "outcome_versions"
+# The newest version of each result so far.
+_RACE_POINTS = KeyedTable("newest_race_points", DRIVER_WEEKEND, DRIVER_NAME)
+_OUTCOMES = KeyedTable("newest_outcomes", FEED_RESULT_KEY, ["round_number"])
 
 
 def _append_unseen(draft: Draft, table: str, rows: DataFrame, key: list[str]) -> None:
@@ -42,14 +45,6 @@ def _append_unseen(draft: Draft, table: str, rows: DataFrame, key: list[str]) ->
     draft.append(table, rows)
 
 
-def _append_to_history(draft: Draft, table: str, batch: DataFrame, key: list[str]) -> DataFrame:
-    """Append a batch, and return all rows so far of the keys it touches, with their version."""
-    touched = draft.append(table, batch).select(key).distinct()
-    history = narrowed(draft.with_version(table), touched, key)
-    # Left as it is, the join would keep all further work on a hot key in one task.
-    return materialize_if_large(join_summary(history, touched, key, "left_semi"))
-
-
 def stage_results(raw: DataFrame) -> StreamJob:
     """Append staged rows to ``STAGED_TABLE``, each ``ingest_seq`` once."""
 
@@ -68,10 +63,22 @@ def load_results(raw: DataFrame, lookups: DataFrame) -> StreamJob:
     return StreamJob(raw, lambda draft, batch: write_load(draft, batch, lookups, incremental=True))
 
 
-def season_form(race_points: DataFrame) -> DataFrame:
-    """Season totals and recent form per driver name, from the newest version of each round."""
+def follow_feed(raw: DataFrame, warehouse: Warehouse) -> StreamJob:
+    """Append every batch to a warehouse's raw table and then load it. Start it on ``warehouse.raw``.
+
+    The load takes whatever the raw table gained since the last one, so a stop between the two
+    steps loses and doubles nothing.
+    """
+    return StreamJob(
+        raw,
+        lambda draft, batch: draft.append(RAW_TABLE, batch, partition_by="season_year"),
+        then=lambda: warehouse.load_raw_table(only_new=True),
+    )
+
+
+def season_form(rounds: DataFrame) -> DataFrame:
+    """Season totals and recent form per driver name, from their ``points`` in each round."""
     season = DRIVER_FORM.key
-    rounds = last_per_key(race_points, DRIVER_WEEKEND, "ingest_seq")
     totals = rounds.groupBy(*season).agg(
         F.count("*").alias("races"),
         F.sum("points").alias("total_points"),
@@ -89,9 +96,11 @@ def driver_form(raw: DataFrame) -> StreamJob:
     """Keep ``DRIVER_FORM`` current, reworking only the driver seasons that a batch touches."""
 
     def write(draft: Draft, batch: DataFrame) -> None:
-        newest = last_per_key(batch, DRIVER_WEEKEND, "ingest_seq")
-        history = _append_to_history(draft, _RACE_POINTS, newest, DRIVER_FORM.key)
-        DRIVER_FORM.upsert(draft, season_form(history))
+        arrived = materialize(last_per_key(batch, DRIVER_WEEKEND, "ingest_seq"))
+        earlier = _RACE_POINTS.near(draft, arrived).join(arrived, DRIVER_FORM.key, "left_semi")
+        rounds = materialize(last_per_key(arrived.unionByName(earlier), DRIVER_WEEKEND, "ingest_seq"))
+        _RACE_POINTS.upsert(draft, rounds)
+        DRIVER_FORM.upsert(draft, season_form(rounds))
 
     points = or_zero(F.col("points_scored")).alias("points")
     races = named_results(raw, RACE.feed_code).select(*DRIVER_WEEKEND, "ingest_seq", points)
@@ -105,18 +114,19 @@ def correction_alerts(raw: DataFrame) -> StreamJob:
     """
 
     def write(draft: Draft, batch: DataFrame) -> None:
-        deliveries = (
-            _append_to_history(draft, _OUTCOMES, batch, FEED_RESULT_KEY)
-            .groupBy(*batch.columns)
-            .agg((F.min("version") == draft.version).alias("just_arrived"))
-            .withColumn("new", F.struct(*OUTCOME_COLUMNS))
-        )
+        key, arrived = FEED_RESULT_KEY, materialize(batch.distinct())
+        newest = _OUTCOMES.near(draft, arrived).join(arrived, key, "left_semi")
+        seen = newest.select(*key, F.col("ingest_seq").alias("seen"))
+        unseen = arrived.join(seen, key, "left").where("seen IS NULL OR ingest_seq > seen")
+        versions = materialize(unseen.drop("seen").unionByName(newest))
+        outcomes = versions.withColumn("new", F.struct(*OUTCOME_COLUMNS))
         alerts = (
-            scan(deliveries, FEED_RESULT_KEY, ["ingest_seq"], old=previous("new"))
-            .where(F.col("just_arrived") & (F.col("old") != F.col("new")))
-            .select("ingest_seq", *FEED_RESULT_KEY, *side_by_side("old", "new"))
+            scan(outcomes, key, ["ingest_seq"], old=previous("new"))
+            .where(F.col("old") != F.col("new"))
+            .select("ingest_seq", *key, *side_by_side("old", "new"))
         )
         draft.append(ALERTS_TABLE, alerts)
+        _OUTCOMES.upsert(draft, last_per_key(versions, key, "ingest_seq"))
 
     results = named_results(raw, *SCORING_CODES)
     return StreamJob(results.select("ingest_seq", *FEED_RESULT_KEY, *OUTCOME_COLUMNS), write)

@@ -9,21 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lapledger.runtime.scratch import scratch_scope
-from lapledger.runtime.session import session_settings
+from lapledger.runtime.session import session_settings, unset_defaults
 from lapledger.sources.schemas import SCHEMAS, ddl
 from lapledger.sources.store import Draft, Store
 
-DEFAULT_BATCH_BYTES = 256 * 1024**3
-
 
 def read_arrivals(
-    spark: SparkSession, table: str, path: str, batch_bytes: int | None = DEFAULT_BATCH_BYTES
+    spark: SparkSession, table: str, path: str, batch_bytes: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear anywhere under a folder, as a stream of a declared table.
 
-    A backlog is worked off oldest file first, in batches of about ``batch_bytes``, so that a
-    failure repeats only one of them. With ``None``, a batch takes all files that have arrived.
+    A batch takes all files that have arrived. With ``batch_bytes``, a backlog is worked off oldest
+    file first in batches of about that size, so that a failure repeats only one of them. That is
+    refused for the raw feed, where a file's age says nothing about which delivery came first.
     """
+    if batch_bytes is not None and "ingest_seq" in SCHEMAS[table]:
+        raise ValueError(f"the batches of {table} must follow ingest_seq and can't be cut by size")
     reader = spark.readStream.schema(ddl(SCHEMAS[table])).option("recursiveFileLookup", "true")
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
@@ -38,11 +39,14 @@ class StreamJob:
         rows: the stream.
         write: applies one batch of ``rows`` to a draft.
         output_mode: ``update`` for an aggregation, whose batches hold the groups that changed.
+        then: follows each batch's commit. It runs again for a replayed batch, so it must be safe
+            to repeat.
     """
 
     rows: DataFrame
     write: Callable[[Draft, DataFrame], object]
     output_mode: str = "append"
+    then: Callable[[], object] = lambda: None
 
     def start(
         self,
@@ -70,11 +74,12 @@ class StreamJob:
             if draft.notes.get(progress, -1) >= number:
                 # Spark still has to compute the batch in order to rebuild its state.
                 batch.write.format("noop").mode("append").save()
-                return
-            with scratch_scope(spark):
-                self.write(draft, batch)
-            draft.notes[progress] = number
-            draft.commit()
+            else:
+                with scratch_scope(spark):
+                    self.write(draft, batch)
+                draft.notes[progress] = number
+                draft.commit()
+            self.then()
 
         writer = (
             self.rows.writeStream.foreachBatch(commit_batch)
@@ -83,5 +88,5 @@ class StreamJob:
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
         sizing = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
-        with session_settings(spark, sizing):
+        with session_settings(spark, unset_defaults(spark) | sizing):
             return writer.start()

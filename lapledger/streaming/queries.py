@@ -12,9 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lapledger.plans.extract import RAW_TABLE
 from lapledger.plans.load import NORMALIZED_TABLES
 from lapledger.plans.results import by_natural_key
+from lapledger.plans.staging import STAGING_VIEW, stage_session_results
+from lapledger.plans.warehouse import Warehouse
+from lapledger.runtime.scratch import scratch_dir
 from lapledger.sources.catalog import open_source
 from lapledger.sources.store import open_store
+from lapledger.sources.tables import publish
 from lapledger.streaming import aggregates, feed
+from lapledger.streaming.lineage import feed_lineage
 from lapledger.streaming.replay import replay
 
 
@@ -37,6 +42,20 @@ def stream_load_results(
     return by_natural_key(after.added_since(before, "session_results"), after)
 
 
+def stream_feed_lineage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Follow the feed into the raw table and the store, and trace what became of every row."""
+    source = open_source(spark, data_dir)
+    warehouse = Warehouse(spark, output_dir or scratch_dir(spark, "warehouse"))
+    warehouse.raw.copy_from(source, ["feed_lookups"])
+    before = warehouse.oltp.copy_from(source, NORMALIZED_TABLES)
+    job = partial(feed.follow_feed, warehouse=warehouse)
+    raw = replay(source, RAW_TABLE, job, warehouse.raw, interrupted=1)[RAW_TABLE]
+    publish(stage_session_results(raw), STAGING_VIEW)
+    return feed_lineage(raw, before, warehouse.oltp.snapshot())
+
+
 def stream_driver_form(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
+from dataclasses import replace
 from functools import reduce
 from operator import add
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +29,12 @@ def replay(
     job: Callable[[DataFrame], StreamJob],
     store: Store,
     deliveries: int = DELIVERIES,
+    interrupted: int | None = None,
 ) -> Snapshot:
     """Deliver a whole table as files, one batch at a time, and return the store afterwards.
 
-    The job stops after every batch and is started anew from its checkpoint for the next.
+    The job stops after every batch and is started anew from its checkpoint for the next. In the
+    ``interrupted`` delivery, it is also broken off between its commit and what follows that.
     """
     spark, rows = store.spark, source[table]
     delivery = _delivery_number(rows, deliveries)
@@ -43,15 +48,19 @@ def replay(
         folder.create("arrived")
         for number in range(deliveries):
             folder.move(f"waiting/{number}", f"arrived/{number}")
-            # The files of a delivery are in no order among themselves, so they form one batch.
-            arrivals = read_arrivals(spark, table, f"{folder.path}/arrived", batch_bytes=None)
-            resumed = job(arrivals).start(
-                store, f"{folder.path}/checkpoint", state_partitions=task_count(rows)
-            )
-            resumed.awaitTermination()
+            resumed = job(read_arrivals(spark, table, f"{folder.path}/arrived"))
+            where = store, f"{folder.path}/checkpoint", None, task_count(rows)
+            if number == interrupted:
+                with suppress(StreamingQueryException):
+                    replace(resumed, then=_break_off).start(*where).awaitTermination()
+            resumed.start(*where).awaitTermination()
     return store.snapshot()
 
 
+def _break_off() -> None:
+    raise RuntimeError("stopped on purpose, to rehearse the recovery")
+
+
 def _delivery_number(rows: DataFrame, deliveries: int) -> Column:
     """Equal shares in order of arrival where the table records one, otherwise in no order."""
     if "ingest_seq" not in rows.columns:

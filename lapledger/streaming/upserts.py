@@ -1,8 +1,4 @@
-"""Keyed tables that take frequent updates.
-
-An upsert writes only the changed rows, and a reader takes the newest row of each key. Now and
-then the table is folded back to one row per key.
-"""
+"""Keyed tables that take frequent updates, each of which rewrites only the partitions it touches."""
 
 from __future__ import annotations
 
@@ -11,29 +7,49 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.keyed import last_per_key
-from lapledger.sources.store import Draft, Snapshot
+from lapledger.operators.joins import absent_rows
+from lapledger.operators.keyed import distinct_values
+from lapledger.runtime.scratch import materialize
+from lapledger.sources.store import FILED_UNDER, Draft, Snapshot
+
+# How many buckets a new keyed table gets, per season if it has seasons.
+BUCKETS_SETTING = "spark.lapledger.keyBuckets"
+DEFAULT_BUCKETS = 4
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table of a store in which a later row replaces an earlier one with the same key."""
+    """A table of a store with one row per ``key``.
+
+    It is partitioned by a hash of the key columns in ``bucket_by``, and by season if the key has one.
+    """
 
     name: str
     key: list[str]
-    fold_after: int = 32
-
-    def upsert(self, draft: Draft, changed: DataFrame) -> None:
-        """Insert or replace rows that have distinct keys."""
-        if self.name not in draft or len(draft.tables[self.name].folders) < self.fold_after:
-            draft.append(self.name, changed)
-            return
-        newest = changed.withColumn("version", F.lit(draft.version))
-        draft.replace(self.name, self._current(draft.with_version(self.name).unionByName(newest)))
+    bucket_by: list[str]
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """One row per key."""
-        return self._current(snapshot.with_version(self.name))
+        return snapshot[self.name]
+
+    def near(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows``, of the table's own columns, fall into."""
+        if self.name not in draft:
+            return rows.limit(0)
+        touched = distinct_values(self._filed(draft, rows).select(FILED_UNDER))
+        return draft.partitions(self.name, touched).drop(FILED_UNDER)
 
-    def _current(self, versions: DataFrame) -> DataFrame:
-        return last_per_key(versions, self.key, "version").select(versions.drop("version").columns)
+    def upsert(self, draft: Draft, changed: DataFrame) -> None:
+        """Insert or replace rows that have distinct keys."""
+        rows = changed = materialize(self._filed(draft, changed))
+        if self.name in draft:
+            stored = draft.take_partitions(self.name, distinct_values(changed.select(FILED_UNDER)))
+            rows = changed.unionByName(absent_rows(stored, changed, self.key))
+        draft.append(self.name, rows.hint("rebalance", FILED_UNDER), FILED_UNDER)
+
+    def _filed(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        wanted = int(rows.sparkSession.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        buckets = draft.notes.setdefault(f"buckets of {self.name}", wanted)
+        season = [column for column in self.key if column == "season_year"]
+        bucket = F.pmod(F.xxhash64(*self.bucket_by), F.lit(buckets))
+        return rows.withColumn(FILED_UNDER, F.concat_ws("_", *season, bucket))

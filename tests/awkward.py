@@ -37,6 +37,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     random = Random(seed)
     rows = _store(random)
     rows |= {"event_schedule": _schedule(random), "raw_session_results": _feed(random)}
+    rows |= _markets(random, rows)
     named = {table: [dict(zip(SCHEMAS[table], row)) for row in rows[table]] for table in rows}
     return named | {"feed_lookups": LOOKUPS}
 
@@ -129,6 +130,20 @@ def _store(random: Random) -> dict[str, list[tuple]]:
     }
 
 
+def _markets(random: Random, rows: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
+    odds = ["0", "0.001", "0.05", "0.4", "0.999", "1"]
+    quotes = [
+        (
+            *result[:2],
+            _or_null(random, _moment(random, random.choice(_SEASONS))),
+            _or_null(random, Decimal(random.choice(odds))),
+        )
+        for result in rows["session_results"] * 3
+    ]
+    team_prices = [row for row in rows["driver_price_changes"] if row[0] < 8]
+    return {"win_quotes": quotes + quotes[::9], "constructor_price_changes": team_prices}
+
+
 def _field(random: Random) -> set[int]:
     """The drivers of a session. A few race only among themselves; one is in nearly every race."""
     if random.random() < 0.08:

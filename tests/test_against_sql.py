@@ -19,7 +19,6 @@ from tests.support import assert_matches_sql
 
 STATEMENTS = {
     plans.session_manifest: plans_sql.SESSION_MANIFEST,
-    plans.extract_single_round: plans_sql.REFETCHED_ROUND_COUNTS,
     plans.stage_session_results: plans_sql.STAGED_RESULTS,
     plans.load_session_results: plans_sql.NEW_SESSION_RESULTS,
     plans.load_rejected_results: plans_sql.REJECTED_RESULTS,
@@ -87,6 +86,8 @@ STATEMENTS = {
     fantasy.top_value_picks: fantasy_sql.TOP_VALUE_PICKS,
     fantasy.value_frontier: fantasy_sql.VALUE_FRONTIER,
     fantasy.value_tier_persistence: fantasy_sql.VALUE_TIER_PERSISTENCE,
+    fantasy.market_odds_vs_results: fantasy_sql.ODDS_AGAINST_RESULTS,
+    streaming.stream_feed_lineage: plans_sql.FEED_LINEAGE,
     streaming.stream_stage_results: streaming_sql.DISTINCT_STAGED_RESULTS,
     streaming.stream_load_results: plans_sql.NEW_SESSION_RESULTS,
     streaming.stream_driver_form: streaming_sql.LIVE_DRIVER_FORM,

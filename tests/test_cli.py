@@ -32,7 +32,7 @@ def test_from_landed_files_to_sql(spark, root, feed, tmp_path):
         FROM driver_value JOIN dim_driver ON driver_id = driver_id_natural
     """
 
-    main(["extract", root, f"{tmp_path}/landing", "2026", "--format", "json"])
+    main(["extract", root, f"{tmp_path}/landing", "2026"])
     main(["extract", root, f"{tmp_path}/penalty", "2026", "--round", "1"])
     main(["refresh", root, "--report-seasons", "2026", "2026"])
     main(["correct", root])
@@ -62,6 +62,7 @@ def test_loading_only_what_is_new_and_tidying_up(spark, root, feed, tmp_path, ca
 
     assert_rows(warehouse.oltp["session_results"].select("points_scored"), [(9,), (4,)])
     assert len(warehouse.oltp["session_results"].inputFiles()) == 1
+    assert_rows(warehouse.raw["raw_session_results"].select("ingest_seq"), [(1,), (2,), (3,)])
     assert "session_results" in capsys.readouterr().out
 
 
@@ -75,7 +76,7 @@ def test_a_new_warehouse_knows_the_championship_and_answers_queries(spark, feed,
     main(["import", root, f"{tmp_path}/nothing-yet"])
     for number in ("1", "2"):
         main(["extract", root, landing, "2026", "--round", number])
-        main(["refresh", root, "--only-new", "--since", f"2026-0{number}-01"])
+        main(["refresh", root, "--only-new", "--incremental"])
     main(["--output", f"{tmp_path}/answer", "query", "driver_standings", root])
 
     star = Warehouse(spark, root).olap

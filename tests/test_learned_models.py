@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapledger.models import forecasts, pricing, profiles, queries, sql
+from lapledger.models.affinity import driver_circuit_affinity
 from lapledger.models.artifacts import ModelRun
 from lapledger.plans.results import race_results
 from lapledger.plans.views import driver_value
@@ -150,3 +151,15 @@ def test_affinities_carry_over_to_later_seasons_and_new_circuits(spark, medium_d
     assert correlation >= 0.25
     assert unvisited["gain"].corr(unvisited["expected_gain"]) >= 0.1
     assert saved(tmp_path, "metrics")["correlation"] == pytest.approx(correlation, abs=1e-4)
+
+
+def test_affinities_cover_thousands_of_circuits(spark):
+    results = spark.range(9_000).selectExpr(
+        "id % 3 AS driver_id",
+        "id div 3 AS circuit_id",
+        "2020 AS season_year",
+        "'finished' AS outcome_status",
+        "id % 7 + 1 AS finish_position",
+    )
+    rows = driver_circuit_affinity(results, spark.range(3_001).toDF("circuit_id"), ModelRun(spark))
+    assert rows.where("abs(expected_gain) < 7").count() == 3 * 3_001

@@ -1,24 +1,37 @@
 """The promises of the normalized load: repeatable, atomic, and losing nothing in silence."""
 
+from collections import Counter
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from lapledger.plans import queries, sql
-from lapledger.plans.archive import ARCHIVE_SCHEMA, load_with_archive
+from lapledger.plans.archive import ARCHIVE_TABLE, load_with_archive
 from lapledger.plans.backfill import REGISTRY, backfill_drivers
 from lapledger.plans.compaction import distinct_versions
 from lapledger.plans.corrections import apply_corrections
+from lapledger.plans.duplicates import MERGE_MAP, PRICES, merge_duplicate_drivers, merge_summary
 from lapledger.plans.extract import RAW_TABLE
 from lapledger.plans.load import NORMALIZED_TABLES, STEPS, load, write_load
 from lapledger.plans.quarantine import QUARANTINE
 from lapledger.plans.results import by_natural_key
+from lapledger.quality.coverage import round_coverage
 from lapledger.quality.integrity import foreign_key_audit
 from lapledger.quality.tracing import load_audit
-from lapledger.sources.schemas import LAYERS
+from lapledger.sources.schemas import LAYERS, SCHEMAS
 from lapledger.sources.tables import SourceFolder
-from tests.support import LOOKUPS, assert_matches_sql, assert_rows, feed_row, frame, run_sql, tuples
+from tests.support import (
+    LOOKUPS,
+    assert_matches_sql,
+    assert_rows,
+    feed_row,
+    frame,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -66,16 +79,33 @@ def test_a_rejected_result_loads_once_its_parent_is_known(store, feed, lookups):
     assert stored[QUARANTINE].isEmpty()
 
 
-def test_an_incremental_load_retries_only_the_files_that_wait_for_it(
-    store, feed, lookups, monkeypatch
-):
-    def load_batch(*rows):
+@pytest.fixture
+def load_batch(store, feed, lookups):
+    def incrementally(*rows):
         draft = store.begin()
         write_load(draft, feed(*rows), lookups, incremental=True)
         return draft.commit()
 
-    monkeypatch.setattr("lapledger.plans.quarantine.is_small", lambda rows: False)
-    hopeless = feed_row(1, first_name="Bo", country_code="???")
+    return incrementally
+
+
+def test_a_held_result_wins_once_its_driver_is_entered_by_hand(spark, store, load_batch, either_plan):
+    load_batch(feed_row(1, country_code="???", points=25.0))
+    by_hand = {"driver_id": 1, "first_name": "Ana", "last_name": "Velo"}
+    store.write("drivers", frame(spark, "drivers", [by_hand]))
+    stored = load_batch(feed_row(2, country_code="???", points=0.0))
+    assert_rows(results_of(stored), [(1, "Ana", "Comet", 25)])
+    assert stored[QUARANTINE].isEmpty()
+
+
+def test_rows_without_a_sequence_number_keep_their_values(store, feed, lookups):
+    raw = feed(feed_row(None), feed_row(None, round_number=2), feed_row(9, round_number=2, points=1.0))
+    expected = [(1, "Ana", "Comet", 25), (2, "Ana", "Comet", 1)]
+    assert_rows(results_of(load(store, raw, lookups)), expected)
+
+
+def test_an_incremental_load_retries_only_the_seasons_that_wait_for_it(load_batch):
+    hopeless = feed_row(1, season_year=2025, first_name="Bo", country_code="???")
     load_batch(hopeless)
     load_batch(
         feed_row(2, country_code="???"),
@@ -113,14 +143,22 @@ def test_loads_keep_stored_rows_adopt_no_orphans_and_repeat_without_effect(
     assert tuples(foreign_key_audit(twice), *orphans) == tuples(foreign_key_audit(before), *orphans)
 
 
-def test_a_small_batch_against_a_large_store_loads_the_same_rows(spark, awkward_dir, monkeypatch):
+def test_a_small_batch_against_a_large_store_loads_the_same_rows(
+    spark, store, awkward_dir, monkeypatch
+):
     def only_scratch_is_small(rows) -> bool:
         return not any("written_in=" in path for path in rows.inputFiles())
 
     for module in ("lapledger.plans.load", "lapledger.operators.joins"):
         monkeypatch.setattr(f"{module}.is_small", only_scratch_is_small)
-    counts = queries.load_normalized_store(spark, awkward_dir)
-    assert_matches_sql(counts, awkward_dir, sql.LOAD_COUNTS)
+    source = SourceFolder(spark, awkward_dir)
+    before = store.copy_from(source, NORMALIZED_TABLES)
+    for _ in range(2):
+        draft = store.begin()
+        write_load(draft, source[RAW_TABLE], source["feed_lookups"], incremental=True)
+        after = draft.commit()
+    for counts in run_sql(awkward_dir, sql.LOAD_COUNTS).to_pylist():
+        assert after.added_since(before, counts["table_name"]).count() == counts["rows_added"]
 
 
 def test_a_crashed_load_is_invisible_and_its_restart_keeps_finished_tables(
@@ -133,11 +171,14 @@ def test_a_crashed_load_is_invisible_and_its_restart_keeps_finished_tables(
         patch.setitem(STEPS, "race_sessions", STEPS["race_sessions"]._replace(offered=crash))
         load(store, feed(feed_row(1)), lookups, run_name="nightly")
     assert store.snapshot().tables == {}
-    assert any("race_weekends" in folder for folder in store.unused_folders())
+    finished = store.files.names("race_weekends")
+    assert finished and store.unused_folders() == []
 
     stored = load(store, feed(feed_row(1)), lookups, run_name="nightly")
     assert_rows(results_of(stored), [(1, "Ana", "Comet", 25)])
-    assert store.unused_folders() == []
+    assert stored.tables["race_weekends"].folders == finished
+    # Nothing was rejected, so the quarantine's folder holds no partition.
+    assert [folder.split("/")[-2] for folder in store.unused_folders()] == [QUARANTINE]
 
 
 def test_the_id_of_a_deleted_driver_is_not_given_again(store, feed, lookups):
@@ -176,24 +217,98 @@ def test_the_registry_refuses_to_build_on_changed_ids(store, feed, lookups):
 def test_the_archive_fills_gaps_without_overriding_the_feed_or_doubling_a_driver(
     spark, store, feed, lookups
 ):
-    def document(round_number: int, *first_names: str) -> dict:
-        results = [
-            {"driver": (name, "VÉLO", "GAL"), "constructor": "COMET", "points": "9"}
-            for name in first_names
-        ]
-        session = {"season": 2026, "round": round_number, "session": "race"}
-        return session | {"race_name": "Night Prize", "results": results}
-
-    archive = spark.createDataFrame([document(1, "Ana"), document(2, "ANA", "Bo")], ARCHIVE_SCHEMA)
-    stored = load_with_archive(store, feed(feed_row(1)), archive, lookups)
-    expected = [(1, "Ana", "Comet", 25), (2, "Ana", "Comet", 9), (2, "Bo", "Comet", 9)]
-    assert_rows(results_of(stored), expected)
-    assert stored["drivers"].count() == 2
-
-
-def test_the_load_audit_counts_inserts_and_rejects(spark, awkward_dir):
-    audit = {row.table_name: row for row in load_audit(spark, awkward_dir).collect()}
-    for counts in run_sql(awkward_dir, sql.LOAD_COUNTS).to_pylist():
-        step = audit[counts["table_name"]]
-        assert counts["rows_added"] == step.inserted < step.offered
-    assert audit["session_results"].left_out == len(run_sql(awkward_dir, sql.REJECTED_RESULTS))
+    def sheet(issue: int, round_number: int, *first_names: str) -> dict:
+        same = {"last_name": "VÉLO", "country_code": "GAL", "team_name": "COMET", "points": issue}
+        results = [{"first_name": name, **same} for name in first_names]
+        row = (issue, 2026, round_number, "R", "Night Prize", None, results or None)
+        return dict(zip(SCHEMAS[ARCHIVE_TABLE], row))
+
+    load(store, feed(feed_row(1)), lookups)
+    load(store, feed(feed_row(2, round_number=2, first_name="ANA")), lookups)
+    sheets = [sheet(n, n, " ana") for n in (1, 2, 3)] + [sheet(7, 4, "Ana", "BO"), sheet(8, 5)]
+    archive = frame(spark, ARCHIVE_TABLE, sheets + [sheet(6, 4, "Ana", "Bo")] * 2)
+    live = feed(feed_row(3, round_number=3, first_name="ANA"))
+    stored = load_with_archive(store, live, archive, lookups)
+
+    expected = [(1, "Ana", 25), (2, "ANA", 25), (3, "ANA", 25), (4, "Ana", 6), (4, "Bo", 6)]
+    assert_rows(results_of(stored).drop("constructor_name"), expected)
+    assert (stored["drivers"].count(), stored["constructors"].count()) == (3, 1)
+
+
+def test_the_archive_adds_no_result_that_is_there_in_another_case(spark, small_dir):
+    def entries(rows) -> Counter:
+        return Counter((*row[:3], f"{row[3]} {row[4]}".lower()) for row in rows)
+
+    merged = tuples(queries.merge_historical_source(spark, small_dir)).keys()
+    live = {tuple(row.values()) for row in run_sql(small_dir, sql.NEW_SESSION_RESULTS).to_pylist()}
+    source = SourceFolder(spark, small_dir)
+    known = entries([*live, *tuples(by_natural_key(source["session_results"], source))])
+    archived = entries(merged - live)
+    assert live < merged and max(archived.values()) == 1 and not archived & known
+
+
+def test_spellings_of_a_driver_are_folded_into_one(spark, store):
+    def rows(table: str, *values: tuple):
+        return frame(spark, table, [dict(zip(SCHEMAS[table], row)) for row in values])
+
+    names = [(5, "Ana", 1), (2, "ÁNA ", 1), (3, "Anna", 1), (4, "Annan", 1), (6, "Ana", 2)]
+    names += [(7, "Bo", 1), (8, "Boe", 1), (9, "Bo", None)]
+    scores = [(1, 5, 25), (1, 2, 18), (2, 3, 10), (2, 4, 8), (3, 4, 1), (1, 8, 2), (1, 99, 4)]
+    tables = {table: rows(table) for table in NORMALIZED_TABLES} | {
+        "drivers": rows("drivers", *((n, name, "Velo", country) for n, name, country in names)),
+        "session_results": rows(
+            "session_results", *((s, d, 1, 1, 1, None, 1, Decimal(points)) for s, d, points in scores)
+        ),
+        PRICES: rows(PRICES, (2,), (2,), (7,), (99,)),
+    }
+    established = store.copy_from(tables, tables)["drivers"].where("driver_id = 5")
+    merged = merge_duplicate_drivers(store, established)
+    expected = [
+        (5, "Ana", "Velo", 4, 3, 34, 2, 2),
+        (None, "Ana", "Velo", 1, 0, 0, 0, 0),
+        (None, "Boe", "Velo", 2, 1, 2, 0, 1),
+        (None, "Bo", "Velo", 1, 0, 0, 0, 0),
+    ]
+    assert_rows(merge_summary(merged, established), expected)
+    assert_rows(merged[MERGE_MAP], [(2, 5), (3, 5), (4, 5), (7, 8)])
+    assert merged["session_results"].where("driver_id = 99").count() == 1
+    assert_rows(merge_summary(merge_duplicate_drivers(store, established), established), expected)
+
+
+def test_the_load_audit_counts_each_key_once(spark, tmp_path):
+    raw = [
+        feed_row(1),
+        feed_row(2, event_name="Sponsored Harbour Prize"),
+        feed_row(3, first_name="Bo", country_code="???"),
+        feed_row(4, first_name="Bo", country_code="!!!"),
+        feed_row(5, first_name="Cy", round_number=2, event_name="Mystery Run"),
+        feed_row(6, first_name="Cy", round_number=2, event_name="Secret Run"),
+    ]
+    drivers = [{"driver_id": 1, "first_name": "Ana", "last_name": "Velo"}]
+    folder = write_tables(tmp_path, raw_session_results=raw, feed_lookups=LOOKUPS, drivers=drivers)
+    expected = [
+        ("countries", 4, 4, 0, 0),
+        ("constructors", 1, 1, 0, 0),
+        ("circuits", 1, 1, 0, 0),
+        ("drivers", 3, 1, 1, 1),
+        ("race_weekends", 2, 1, 0, 1),
+        ("race_sessions", 2, 1, 0, 1),
+        ("session_results", 3, 1, 0, 2),
+    ]
+    assert_rows(load_audit(spark, folder), expected)
+
+
+def test_a_round_that_no_load_can_take_is_blocked(spark, store, tmp_path):
+    raw = [
+        feed_row(1),
+        feed_row(2, round_number=2, event_name="Mystery Run"),
+        feed_row(3, round_number=3, first_name="Bo", country_code="???"),
+        feed_row(4, round_number=3, first_name=None),
+    ]
+    source = SourceFolder(spark, write_tables(tmp_path, raw_session_results=raw, feed_lookups=LOOKUPS))
+    loaded = load(store, source[RAW_TABLE], source["feed_lookups"])
+    afterwards = source.layer("raw") | {table: loaded[table] for table in NORMALIZED_TABLES}
+    blocked = [(2, "blocked", "unknown_weekend"), (3, "blocked", "unknown_driver")]
+    for tables, first_step in ((source, "load"), (afterwards, None)):
+        steps = round_coverage(tables).select("round_number", "next_step", "blocked_by")
+        assert_rows(steps, [(1, first_step, None), *blocked])

@@ -5,10 +5,11 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lapledger.models.dominance import driver_dominance_scores
 from lapledger.models.effects import driver_car_effects
-from lapledger.models.elo import driver_elo_ratings
+from lapledger.models.elo import driver_elo_ratings, race_gains
 from lapledger.plans.results import race_results
 from lapledger.sources.tables import SourceFolder
 from tests.support import assert_rows
@@ -68,6 +69,17 @@ def test_elo_survives_the_extreme_ratings_of_very_busy_drivers(spark, either_pla
     assert_rows(driver_elo_ratings(results), expected)
 
 
+def test_the_comparisons_of_a_huge_race_are_spread_over_tasks(spark):
+    field = 2_000
+    race = spark.range(field, numPartitions=1).selectExpr(
+        "0 AS session_id", "id AS driver_id", f"{field} AS field", "1500D AS rating",
+        "id AS beat", f"{field} - 1 - id AS lost_to",
+    )
+    gains = race_gains(race, field).withColumn("task", F.spark_partition_id())
+    work = [row[1] for row in gains.groupBy("task").agg(F.sum(F.size("rivals"))).collect()]
+    assert sum(work) == field**2 and max(work) < field**2 / 2
+
+
 def test_dominance_scores(results):
     rows = finishers(results)
     index = {driver: i for i, driver in enumerate({row.driver_id for row in rows})}

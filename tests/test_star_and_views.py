@@ -1,6 +1,6 @@
 """The star's upkeep, and the views on a season that is small enough to work out by hand."""
 
-from datetime import date, datetime
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -107,11 +107,24 @@ def test_a_fact_refresh_rewrites_only_seasons_that_differ(spark, store, awkward_
         .withColumn("outcome_status", F.when(is_other, F.col("outcome_status")).otherwise("dsq"))
     )
 
-    assert star.refresh_fact(store, tables, datetime(2024, 1, 1)) == [2025]
+    assert star.refresh_fact(store, tables) == [2025]
     refreshed = store.snapshot()
     assert tuples(star.read_model(refreshed, star.FACT)) == tuples(star.fact_session_result(tables))
     replaced = set(before.inputFiles()) - set(refreshed[star.FACT].inputFiles())
     assert all("season_year=2025" in path for path in replaced)
 
-    assert star.refresh_fact(store, tables, datetime(2024, 1, 1)) == []
+    assert star.refresh_fact(store, tables) == []
     assert store.snapshot().version == refreshed.version
+
+
+def test_a_fact_refresh_finds_late_undated_and_moved_sessions(spark, store, awkward_dir):
+    tables = SourceFolder(spark, awkward_dir).layer("oltp")
+    wrong_season = F.expr("if(race_weekend_id % 5 = 0, 1999S, season_year)")
+    earlier = {
+        "race_sessions": tables["race_sessions"].where("year(start_datetime) > 2023"),
+        "race_weekends": tables["race_weekends"].withColumn("season_year", wrong_season),
+    }
+    star.build_star(store, tables | earlier, [star.FACT])
+    assert {1999, 2023} <= set(star.refresh_fact(store, tables))
+    refreshed = star.read_model(store.snapshot(), star.FACT)
+    assert tuples(refreshed) == tuples(star.fact_session_result(tables))

@@ -6,9 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapledger.runtime.files import SharedFolder
-from lapledger.runtime.scratch import checkpoint_root, scratch_dir, scratch_scope
+from lapledger.runtime.scratch import (
+    RollingTable,
+    checkpoint_root,
+    materialize,
+    scratch_dir,
+    scratch_scope,
+)
+from lapledger.runtime.sizing import groups_fit, is_small, source_bytes
 from lapledger.sources.schemas import SchemaMismatch
-from lapledger.sources.store import files_of
 from lapledger.sources.tables import SourceFolder
 from tests.support import assert_rows
 
@@ -57,29 +63,35 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, store):
     assert kept < set(store["a"].inputFiles())
 
 
-def test_replacing_one_commit_keeps_the_rows_of_the_others(spark, store):
-    for number in (1, 2):
-        draft = store.begin()
-        draft.append("a", spark.range(number, number + 1))
-        draft.commit()
+def test_a_replaced_partition_is_never_opened_again_and_its_neighbours_stay(spark, store):
+    rows = spark.range(6).withColumn("part", F.nullif(F.col("id") % 3, F.lit(2)))
+    files = store.copy_from({"a": rows}, "a", {"a": "part"})["a"].inputFiles()
     draft = store.begin()
-    draft.take_files("a", files_of(draft.with_file("a").where("id = 2")))
-    draft.append("a", spark.range(9, 10))
-    assert_rows(draft.commit().with_version("a"), [(1, 1), (9, 3)])
+    draft.append("a", draft.take_partitions("a", [None]).where("id != 2"))
+    draft.commit()
 
+    # Made-up garbage, which would fail any scan that still opened the files.
+    for outdated in (path for path in files if "part=__" in path):
+        Path(outdated.removeprefix("file://")).write_text("no longer Parquet")
+    versions = store.snapshot().with_version("a").drop("part")
+    assert_rows(versions, [(0, 1), (1, 1), (3, 1), (4, 1), (5, 2)])
+    assert store.compact(["a"])["a"].count() == 5
+
+
+def test_a_hot_key_is_found_however_well_it_compresses(spark):
+    rows = materialize(spark.range(0, 2_000_000, numPartitions=3).select(F.lit(7).alias("k")))
+    assert source_bytes(rows) < 100_000
+    assert not is_small(rows) and not groups_fit(rows)
+    assert rows.select(F.spark_partition_id()).distinct().count() == 3
+    assert is_small(materialize(rows.limit(1000)))
 
-def test_a_replaced_file_is_never_opened_again_and_its_neighbours_stay(spark, store):
-    store.write("a", spark.range(0, 6, numPartitions=3))
-    draft = store.begin()
-    (outdated,) = files_of(draft.with_file("a").where("id = 2"))
-    draft.append("a", draft.take_files("a", [outdated]).where("id != 2"))
-    draft.commit()
 
-    # Made-up garbage, which would fail any scan that still opened the file.
-    Path(store.root, "a", outdated).write_text("no longer Parquet")
-    assert_rows(store.snapshot().with_version("a"), [(0, 1), (1, 1), (3, 2), (4, 1), (5, 1)])
-    assert not store.compact(["a"]).tables["a"].retired_files
-    assert store["a"].count() == 5
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    table = RollingTable(spark)
+    first = table.write(spark.range(2))
+    folder = first.inputFiles()[0].rpartition("/")[0]
+    assert_rows(table.write(first.select(F.col("id") + 1)), [(1,), (2,)])
+    assert not SharedFolder(spark, folder).exists()
 
 
 def test_compaction_keeps_the_rows_in_fewer_files(spark, store):

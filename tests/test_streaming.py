@@ -93,12 +93,21 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, store, awkward_dir, t
     assert_matches_sql(aggregates.CURRENT_PRICES.read(store.snapshot()), awkward_dir, LATEST_PRICES)
 
 
-def test_a_keyed_table_folds_its_updates(spark, store):
-    table = KeyedTable("scores", ["id"], fold_after=2)
-    for number in range(3):
-        draft = store.begin()
-        table.upsert(draft, spark.range(number, number + 2).selectExpr("id", f"{number} AS score"))
-        draft.commit()
-    expected = [(0, 0), (1, 1), (2, 2), (3, 2)]
-    assert_rows(table.read(store.snapshot()), expected)
-    assert_rows(store["scores"], expected)
+def test_the_raw_feed_cannot_be_cut_by_file_age(spark, tmp_path):
+    with pytest.raises(ValueError, match="ingest_seq"):
+        read_arrivals(spark, RAW_TABLE, str(tmp_path), batch_bytes=1)
+
+
+def test_an_upsert_rewrites_only_its_partitions_and_survives_compaction(spark, store):
+    table = KeyedTable("scores", ["season_year", "id"], ["id"])
+
+    def upsert(first: int, last: int, score: int) -> set[str]:
+        draft, keys = store.begin(), spark.range(first, last + 1)
+        table.upsert(draft, keys.selectExpr("id div 20 AS season_year", "id", f"{score} AS score"))
+        return set(table.read(draft.commit()).inputFiles())
+
+    files = upsert(0, 39, score=0)
+    assert len(files) == 8 and len(files - upsert(25, 25, score=1)) == 1
+    upsert(39, 40, score=2)
+    expected = dict.fromkeys(range(40), 0) | {25: 1, 39: 2, 40: 2}
+    assert_rows(table.read(store.compact(["scores"])).drop("season_year"), list(expected.items()))
