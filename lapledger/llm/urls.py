@@ -8,7 +8,6 @@ from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 import ahocorasick
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lapledger.llm.blocks import utf8, with_computed

@@ -1,9 +1,11 @@
 """The addresses in these tests are made up."""
 
+from urllib.parse import urlsplit
+
 import pytest
 from pyspark.sql import functions as F
 
-from lapledger.llm.queries import SITE_RULES
+from lapledger.llm.queries import SITE_RULES, url_verdicts
 from lapledger.llm.urls import with_url_verdict
 from tests.llm.corpus import documents
 
@@ -31,6 +33,18 @@ def test_hosts_paths_and_rules(spark):
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in rows} == cases
 
 
+def test_report_equals_trying_every_rule(spark, small_dir):
+    pages = spark.read.parquet(f"{small_dir}/pages.parquet").select("page_id", "url")
+    rows = url_verdicts(spark, small_dir).join(pages, "page_id").collect()
+    assert len(rows) == pages.count()
+    for row in rows:
+        _, host, path, *_ = urlsplit(row.url)
+        fitting = [rule for rule in SITE_RULES if f".{rule}" in f".{host}{path}"]
+        assert (row.host, row.path, row.rule) == (host, path, max(fitting, key=len, default=None))
+        by_words = "block" if row.strict_hits or row.soft_weight >= 2 else "allow"
+        assert row.verdict == SITE_RULES.get(row.rule, by_words)
+
+
 def test_one_strict_or_several_distinct_soft_terms_block(spark):
     cases = {
         "http://CASINO777.example/": (["casino"], [], "block"),
