@@ -66,7 +66,7 @@ def monthly_market(tables: Tables) -> DataFrame:
     opening = F.col("month_start").cast("timestamp_ntz")
     quoted = as_of_join(materialize(scores), changes, _ASSET, opening, "effective_from", "quote")
     assets = quoted.select(*scores.columns, "quote.price")
-    earlier = Window.partitionBy(*_ASSET).orderBy(*month).rowsBetween(-FORM_MONTHS, -1)
+    earlier = Window.partitionBy(*_ASSET).orderBy(*_MONTH).rowsBetween(-FORM_MONTHS, -1)
     expected = or_zero(F.avg("actual_points").over(earlier)).cast("decimal(15,2)")
     return assets.withColumn("expected_points", expected)
 

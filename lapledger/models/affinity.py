@@ -99,9 +99,9 @@ def _solve_ridge(equations: pd.Series) -> pd.Series:
 
 def _expected_gains(visits: DataFrame, circuits: DataFrame, traits: DataFrame) -> DataFrame:
     """Every driver at every circuit, which is the report itself. An unraced circuit suits no one."""
-    tastes = materialize(_fit(visits, "driver_id", traits)).toDF("driver_id", "taste")
+    tastes = _fit(visits, "driver_id", traits).toDF("driver_id", "taste")
     every_circuit = circuits.select("circuit_id").join(traits, "circuit_id", "left")
-    sides = (rows.withColumn("model", F.lit(0)) for rows in (tastes, every_circuit))
+    sides = (materialize(rows.withColumn("model", F.lit(0))) for rows in (tastes, every_circuit))
     gain = or_zero(sum(F.col("taste")[n] * F.col("factors")[n] for n in range(TRAITS)))
     return (
         join_many(*sides, ["model"])

@@ -11,6 +11,7 @@ from lapledger.models.dominance import driver_dominance_scores
 from lapledger.models.effects import driver_car_effects
 from lapledger.models.elo import driver_elo_ratings, race_gains
 from lapledger.plans.results import race_results
+from lapledger.runtime.scratch import materialize
 from lapledger.sources.tables import SourceFolder
 from tests.support import assert_rows
 
@@ -75,7 +76,7 @@ def test_the_comparisons_of_a_huge_race_are_spread_over_tasks(spark):
         "0 AS session_id", "id AS driver_id", f"{field} AS field", "1500D AS rating",
         "id AS beat", f"{field} - 1 - id AS lost_to",
     )
-    gains = race_gains(race, field).withColumn("task", F.spark_partition_id())
+    gains = race_gains(materialize(race), field).withColumn("task", F.spark_partition_id())
     work = [row[1] for row in gains.groupBy("task").agg(F.sum(F.size("rivals"))).collect()]
     assert sum(work) == field**2 and max(work) < field**2 / 2
 
