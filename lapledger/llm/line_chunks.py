@@ -29,7 +29,8 @@ def without_repeated_chunks(
     Every row comes back with all its columns, ``n_lines`` before and ``n_lines_removed``; input
     columns of those two names are replaced. Blank chunks and texts of under ``min_lines`` lines are
     left alone. A null text stays null with 0 lines, and one that loses all lines becomes empty.
-    Rows equal in id and text are one document and get the same result.
+    Rows equal in id and text are one document and get the same result. The work on a text, however
+    long, is in proportion to its lines.
     """
     if window_lines < 1 or min_lines < 2:
         raise ValueError("window_lines must be at least 1 and min_lines at least 2")
@@ -38,8 +39,12 @@ def without_repeated_chunks(
     with releasing_shuffles(docs.sparkSession):
         repeats = _later_occurrences(rows, chunks, _suspects(rows, chunks, min_lines))
 
+    def unrepeated(every: Column) -> Column:
+        places = F.transform(every, lambda _, place: place)
+        return _elements(every, F.array_except(places, "repeats"))
+
     untouched = F.col("repeats").isNull()
-    left = F.filter(chunks, lambda _, place: ~F.array_contains("repeats", place))
+    left = _once(chunks, unrepeated)
     marked = rows.join(growing(repeats), "key", "left")
     n_lines = F.coalesce(F.array_size(F.split(text, "\n")), F.lit(0)).cast("long")
     return unpack(
@@ -80,7 +85,7 @@ def line_chunks(text: Column, window_lines: int = WINDOW_LINES, min_lines: int =
     def cut(lines: Column) -> Column:
         def between(at: Column) -> Column:
             ends = F.slice(at, 2, F.size(at) - 1)
-            return F.transform(ends, lambda end, i: F.slice(lines, at[i] + 1, end - at[i]))
+            return F.transform(ends, lambda end, i: _elements(lines, F.sequence(at[i], end - 1)))
 
         hashes = F.transform(lines, lambda line: F.xxhash64(line))
         return _once(_once(_once(hashes, rolling), boundaries), between)
@@ -93,6 +98,11 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _elements(values: Column, places: Column) -> Column:
+    """The ``values`` at some places. Inside a lambda, ``slice`` would copy all of them each time."""
+    return F.transform(places, lambda place: values[place])
+
+
 def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
 

@@ -77,5 +77,12 @@ def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(spark, monkeypat
     assert multiset(found) == [*rows[:3], (4, "")]
 
 
+def test_texts_of_very_many_lines(spark):
+    lines = [f"line {number}" for number in range(150_000)]
+    rows = [(1, "\n".join(lines[:100_000])), (2, "\n".join(lines[20_000:]))]
+    found = without_repeated_chunks(documents(spark, rows))
+    assert multiset(found.collect()) == multiset(by_brute_force(rows))
+
+
 def test_empty_table(no_docs):
     assert without_repeated_chunks(no_docs).collect() == []
