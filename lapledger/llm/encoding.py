@@ -24,6 +24,7 @@ _UNKNOWN_PENALTY = 10.0
 
 # Bounds on what a task remembers; they change no result.
 _REMEMBERED_WORDS = 600_000
+_REMEMBERED_ID_BYTES = 32 * 1024**2
 _REMEMBERED_STEPS = 200_000
 _BLOCK_BYTES = 2 * 1024**2
 
@@ -46,17 +47,11 @@ def with_token_ids(docs: DataFrame, model_path: str | None = None) -> DataFrame:
 
     def start():
         model = SentencePieceProcessor(model_proto=proto.value)
-        cut, viterbi = WordCutter(model), TrieViterbi(model)
-        known: dict[str, bytes] = {}
+        cut, encoder = WordCutter(model), WordEncoder(TrieViterbi(model))
 
         def encode(texts: pa.Array):
             words = cut(texts.to_pylist())
-            distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
-            if len(known) > _REMEMBERED_WORDS:
-                known.clear()
-            for word, ids in viterbi.segment(word for word in distinct if word not in known):
-                known[word] = array("i", ids).tobytes()
-            packed = [known[word] for word in distinct]
+            packed = encoder(words.distinct.to_numpy(zero_copy_only=False).tolist())
             ids = np.frombuffer(b"".join(packed), np.int32)
             by_word = lists(ids, offsets_of(list(map(len, packed))) // ids.itemsize).take(words.index)
             return [lists(by_word.flatten(), list_offsets(by_word)[words.offsets])]
@@ -100,6 +95,28 @@ def _surface(model: SentencePieceProcessor, token: int) -> bytes:
     return (model.decode([token]) if is_special else piece).encode()
 
 
+class WordEncoder:
+    """Gives words their ids as packed 32-bit integers, segmenting only those not met lately.
+
+    In a script without spaces a word is a whole paragraph, so what is remembered is bounded by its
+    size as well as by its number of words.
+    """
+
+    def __init__(self, viterbi: TrieViterbi, max_id_bytes: int = _REMEMBERED_ID_BYTES):
+        self._viterbi, self._max_id_bytes = viterbi, max_id_bytes
+        self._known: dict[str, bytes] = {}
+        self._id_bytes = 0
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        if len(self._known) > _REMEMBERED_WORDS or self._id_bytes > self._max_id_bytes:
+            self._known, self._id_bytes = {}, 0
+        known = self._known
+        for word, ids in self._viterbi.segment(word for word in words if word not in known):
+            known[word] = packed = array("i", ids).tobytes()
+            self._id_bytes += len(packed)
+        return [known[word] for word in words]
+
+
 class TrieViterbi:
     """The best segmentation of many words, computing each shared prefix's forward score once.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from lapledger.llm import queries
-from lapledger.llm.encoding import TrieViterbi, with_decoded_text, with_token_ids
+from lapledger.llm.encoding import TrieViterbi, WordEncoder, with_decoded_text, with_token_ids
 from lapledger.llm.pieces import WordCutter, text_pieces
 from lapledger.llm.token_counts import whole_tokens, with_token_count
 from tests.llm.corpus import CLASHING_NAMES, documents, multiset, odd_rows
@@ -96,6 +96,22 @@ def test_a_shared_prefix_is_scored_once(viterbi, monkeypatch):
     assert "".join(steps) == "▁thenre"
 
 
+def test_words_are_remembered_until_their_ids_fill_the_room(viterbi, tokenizer, monkeypatch):
+    segmented, segment = [], viterbi.segment
+
+    def recording(words):
+        for word, ids in segment(words):
+            segmented.append(word)
+            yield word, ids
+
+    monkeypatch.setattr(viterbi, "segment", recording)
+    encoder, unspaced = WordEncoder(viterbi, max_id_bytes=100), "日本語" * 20
+    for text in ("the", "the", unspaced, "the"):
+        ids = tokenizer.encode(text)
+        assert encoder([f"▁{text}"]) == [struct.pack(f"{len(ids)}i", *ids)]
+    assert segmented == ["▁the", f"▁{unspaced}", "▁the"]
+
+
 def test_encoding_equals_the_library_and_round_trips_on_odd_rows(odd_docs, tokenizer):
     clashing = odd_docs.withColumns({"token_ids": F.lit("replaced"), "decoded": F.lit(0)})
     expected = [
