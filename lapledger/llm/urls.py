@@ -72,6 +72,7 @@ def with_url_verdict(
 
     def start():
         by_host, strict, soft = shared.value
+        max_labels = max((host.count(".") + 1 for host in by_host), default=0)
         automaton = ahocorasick.Automaton()
         for term in (*strict, *soft):
             automaton.add_word(term, term)
@@ -83,7 +84,8 @@ def with_url_verdict(
             strict_hits, soft_hits = sorted(hits & strict), sorted(hits - strict)
             weight = float(sum(soft[term] for term in soft_hits))
             is_bad = strict_hits or (len(soft_hits) >= min_soft_hits and weight >= min_soft_weight)
-            rule, verdict = _longest_rule(by_host, host, path) or (None, BLOCK if is_bad else ALLOW)
+            ruled = _longest_rule(by_host, _domains(host, max_labels), path)
+            rule, verdict = ruled or (None, BLOCK if is_bad else ALLOW)
             return host, path, rule, strict_hits, soft_hits, weight, verdict
 
         return lambda urls: list(zip(*map(judge, urls.to_pylist())))
@@ -105,12 +107,19 @@ def _whole_terms(automaton: ahocorasick.Automaton, url: str) -> set[str]:
     }
 
 
+def _domains(host: str, max_labels: int) -> list[str]:
+    """The host and the domains above it that have at most ``max_labels`` labels, longest first."""
+    labels = host.rsplit(".", max_labels)
+    return [".".join(labels[-count:]) for count in range(min(len(labels), max_labels), 0, -1)]
+
+
 def _longest_rule(
-    by_host: Mapping[str, list[tuple[str, str]]], host: str, path: str
+    by_host: Mapping[str, list[tuple[str, str]]], domains: Sequence[str], path: str
 ) -> tuple[str, str] | None:
-    fitting = []
-    while host:
-        own = by_host.get(host, ())
-        fitting += [(host + start, verdict) for start, verdict in own if path.startswith(start)]
-        host = host.partition(".")[2]
+    fitting = [
+        (domain + start, verdict)
+        for domain in domains
+        for start, verdict in by_host.get(domain, ())
+        if path.startswith(start)
+    ]
     return max(fitting, key=lambda found: len(found[0]), default=None)

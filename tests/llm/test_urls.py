@@ -71,6 +71,13 @@ def test_equally_long_rules_go_by_the_longer_host(spark):
     assert (row.rule, row.verdict) == ("a.org/", "allow")
 
 
+def test_a_host_of_very_many_labels(spark):
+    subdomains = "a." * 1_000_000
+    urls = [f"http://{subdomains}{domain}/en/" for domain in ("example.com", "www.example.com", "org")]
+    rules = [row.rule for row in judged(spark, urls, SITE_RULES)]
+    assert rules == ["example.com/en/", "www.example.com/en/", None]
+
+
 def test_repeated_rows_clashing_names_and_empty_tables(spark):
     pages = documents(spark, [(None, "x://a", 1, 2)] * 2, "page_id long, url string, Host int, row int")
     found = with_url_verdict(pages)
