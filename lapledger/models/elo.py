@@ -66,26 +66,28 @@ def race_gains(rated: DataFrame, largest_field: int) -> DataFrame:
     """
     size, field = max_paired_rows(rated.sparkSession), F.col("field")
     blocks = F.ceil(field / size)
-    each_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    entries = rated.withColumn("block", F.pmod(F.hash("driver_id"), blocks))
-    key = ["session_id", "block", "rival_block"]
-    rivals = (
-        entries.groupBy("session_id", "field", F.col("block").alias("rival_block"))
-        .agg(F.collect_list("rating").alias("rivals"))
-        .select("session_id", "rival_block", "rivals", each_block.alias("block"))
+    pair = ["block", "rival_block"]
+    entries = (
+        rated.withColumn("block", F.pmod(F.hash("driver_id"), blocks))
+        .withColumn("rival_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"low": F.least(*pair), "high": F.greatest(*pair)})
     )
-    entries = entries.withColumn("rival_block", each_block)
+    meeting = ["session_id", "low", "high"]
     if largest_field > size:
-        entries = entries.repartition(min((largest_field // size + 1) ** 2, MAX_TASKS), *key)
-        rivals = rivals.hint("merge")
+        entries = entries.repartition(min((largest_field // size + 1) ** 2, MAX_TASKS), *meeting)
+
+    def ratings_in(side: str) -> Column:
+        own = F.when(F.col("block") == F.col(side), F.col("rating"))
+        return F.collect_list(own).over(Window.partitionBy(*meeting))
 
     def add_chance_against(total: Column, rival: Column) -> Column:
         return total + 1 / (1 + F.pow(10, (rival - F.col("rating")) / RATING_SCALE))
 
+    rivals = F.when(F.col("rival_block") == F.col("low"), ratings_in("low")).otherwise(ratings_in("high"))
     expected = F.aggregate("rivals", F.lit(0.0), add_chance_against)
     score = (field + F.col("beat") - F.col("lost_to")) / 2
     gain = K_FACTOR * (score * F.size("rivals") / field - expected) / (field - 1)
-    return entries.join(rivals, key).withColumn("gain", gain)
+    return entries.withColumn("rivals", rivals).withColumn("gain", gain)
 
 
 def _entries(results: DataFrame) -> DataFrame:
