@@ -20,7 +20,7 @@ MARK = "▁"
 
 
 def read_model(path: str | None = None) -> bytes:
-    """The contents of a ``.model`` file, by default ``DEFAULT_MODEL`` in ``$TOKENIZER_DIR``."""
+    """The contents of a tokenizer file, by default ``DEFAULT_MODEL`` in ``$TOKENIZER_DIR``."""
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
 
 

@@ -6,58 +6,52 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from sentencepiece import SentencePieceProcessor
 
 from lapledger.llm.arrays import sums
 from lapledger.llm.blocks import utf8, with_computed
-from lapledger.llm.pieces import WordCutter, read_model, text_pieces
-
-# A serialized normalizer setting: no character map, no dummy prefix, white space kept. Appended to
-# a model it overrides the model's own, so that words which are already normalized pass unchanged.
-_NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
+from lapledger.llm.pieces import read_model
+from lapledger.llm.word_models import word_model
 
 # A word is merged once per block, so larger blocks than usual pay off.
 _BLOCK_BYTES = 4 * 1024**2
 
 
-def whole_tokens(proto: bytes) -> list[str]:
-    """The vocabulary strings that, encoded alone, come out as exactly their own token.
+def whole_tokens(definition: bytes) -> list[str]:
+    """The vocabulary strings of a tokenizer file that, encoded alone, come out as one token.
 
     Being in the vocabulary is not enough, because the merges may take another course. Each string
     is therefore put through the model.
     """
-    merger = SentencePieceProcessor(model_proto=proto + _NO_NORMALIZATION)
-    pieces = text_pieces(merger)
-    encoded = merger.encode(list(pieces), num_threads=1)
-    return [piece for piece, ids in zip(pieces, encoded) if ids == [pieces[piece]]]
+    model = word_model(definition)
+    words = model.vocabulary()
+    return [word for word, tokens in zip(words, model.merged_lengths(words)) if tokens == 1]
 
 
 def with_token_count(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Add ``n_tokens``: how many tokens a SentencePiece model makes of the whole ``text``.
+    """Add ``n_tokens``: how many tokens a tokenizer makes of the whole ``text``.
 
+    ``model_path`` names a SentencePiece ``.model`` or a ``.json`` file of the tokenizers library.
     No token reaches from one word into the next, so a text's count is the sum over its words. A
     word among the ``whole_tokens``, which are proved once before the job, counts one. Only the
     distinct other words of a block are merged. Nothing is shuffled, and what is broadcast is
     bounded by the vocabulary.
 
-    No begin or end token is counted, and a string like ``<s>`` is ordinary text. A null or empty
-    text has 0 tokens, a long one is never cut short, and repeated rows are each counted.
+    No begin or end token is counted. A special string inside a text counts as it does by default
+    in the file's own library: as ordinary text for a ``.model``, as one token for a ``.json``. A
+    null or empty text has 0 tokens, a long one is never cut short, and repeated rows are each counted.
     """
-    proto = read_model(model_path)
-    shared = docs.sparkSession.sparkContext.broadcast((proto, whole_tokens(proto)))
+    definition = read_model(model_path)
+    shared = docs.sparkSession.sparkContext.broadcast((definition, whole_tokens(definition)))
 
     def start():
-        proto, whole = shared.value
-        cut = WordCutter(SentencePieceProcessor(model_proto=proto))
-        merger = SentencePieceProcessor(model_proto=proto + _NO_NORMALIZATION)
-        whole = pa.array(whole, pa.large_string())
+        definition, whole = shared.value
+        model, whole = word_model(definition), pa.array(whole, pa.large_string())
 
         def count(texts: pa.Array):
-            words = cut(texts.to_pylist())
+            words = model.cut(texts.to_pylist())
             rest = np.flatnonzero(pc.invert(pc.is_in(words.distinct, whole)))
-            merged = merger.encode(words.distinct.take(rest).to_pylist(), num_threads=1)
             tokens = np.ones(len(words.distinct), np.int64)
-            tokens[rest] = [len(ids) for ids in merged]
+            tokens[rest] = model.merged_lengths(words.distinct.take(rest).to_pylist())
             return [sums(tokens[words.index], words.offsets)]
 
         return count

@@ -1,15 +1,20 @@
+import json
+import os
 import struct
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import AddedToken, Tokenizer
 
 from lapledger.llm import queries
 from lapledger.llm.encoding import TrieViterbi, WordEncoder, with_decoded_text, with_token_ids
 from lapledger.llm.pieces import WordCutter, text_pieces
 from lapledger.llm.token_counts import whole_tokens, with_token_count
+from lapledger.llm.word_models import JsonModel
 from tests.llm.corpus import CLASHING_NAMES, documents, multiset, odd_rows
 
 UNIGRAM, BPE = 1, 2
@@ -46,6 +51,19 @@ def viterbi(tokenizer):
     return TrieViterbi(tokenizer)
 
 
+@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
+def json_path(request) -> str:
+    return str(Path(os.environ["TOKENIZER_DIR"], request.param))
+
+
+@pytest.fixture(scope="module")
+def with_added_tokens(json_path) -> tuple[Tokenizer, JsonModel]:
+    """A tokenizer with made-up added tokens that overlap, as its library and as a word model."""
+    library = Tokenizer.from_file(json_path)
+    library.add_tokens([AddedToken("<A>"), AddedToken("<A><A>"), AddedToken("A>x", normalized=False)])
+    return library, JsonModel(library.to_str().encode())
+
+
 def test_counts_equal_the_library_on_odd_rows(odd_docs, tokenizer):
     counted = with_token_count(odd_docs.withColumn("N_Tokens", F.lit("replaced")))
     assert counted.columns == [*odd_docs.columns, "n_tokens"]
@@ -53,6 +71,29 @@ def test_counts_equal_the_library_on_odd_rows(odd_docs, tokenizer):
     assert multiset(counted.collect()) == multiset(expected)
 
 
+def test_json_counts_equal_the_library_on_odd_rows(odd_docs, json_path):
+    library = Tokenizer.from_file(json_path)
+    expected = [(i, len(library.encode(text or "", add_special_tokens=False))) for i, text in odd_rows()]
+    counted = with_token_count(odd_docs, json_path).select("doc_id", "n_tokens")
+    assert multiset(counted.collect()) == multiset(expected)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(max_size=5) | st.sampled_from(["<|endoftext|>", "<A>", "<a>", "x", " ", "'s"])))
+def test_json_words_add_up_to_the_library_count(with_added_tokens, parts):
+    (library, model), text = with_added_tokens, "".join(parts)
+    words = model.cut([text.encode()])
+    lengths = model.merged_lengths(words.distinct.take(words.index).to_pylist())
+    assert sum(lengths) == len(library.encode(text, add_special_tokens=False))
+
+
+def test_added_tokens_that_swallow_spaces_are_refused(json_path):
+    definition = json.loads(Path(json_path).read_bytes())
+    definition["added_tokens"][0]["lstrip"] = True
+    with pytest.raises(ValueError, match="each word by itself"):
+        whole_tokens(json.dumps(definition).encode())
+
+
 def test_token_report(spark, small_dir, sample_rows, tokenizer):
     counts = [(i, len(text.encode()), len(tokenizer.encode(text))) for i, text in sample_rows]
     expected = [(*row, row[2] > 4096) for row in counts]
