@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial, reduce
 from math import log10
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,7 @@ BACKOFF = 0.4
 WAVES = 3
 NGRAMS_PER_SHARD = 1_500_000
 BLOCK_BYTES = 2 * 1024**2
+BLOCKS_PER_GROUP = 500_000
 
 _SCORES = "doc_id long, n_words long, log10_score double, n_matched array<long>"
 
@@ -59,6 +61,7 @@ def backoff_scores(
     backoff: float = BACKOFF,
     waves: int = WAVES,
     block_bytes: int = BLOCK_BYTES,
+    blocks_per_group: int = BLOCKS_PER_GROUP,
 ) -> DataFrame:
     """Score every word of every ``text`` by the n-gram counts of all of ``corpus``.
 
@@ -74,24 +77,28 @@ def backoff_scores(
     ``n_matched``, whose element n counts the words matched by an n-gram, 0 being unknown. A null or
     blank text scores 0 with a null perplexity. Ids are only passed on and other columns ignored.
 
-    The shards are worked off in ``waves``, which divides the shuffle space and changes no result.
+    The shards are worked off in ``waves``, which divides the shuffle space. A shard that more than
+    ``blocks_per_group`` blocks look into, as that of a very common word, is salted for the join.
+    Neither changes a result.
     """
-    if order < 1 or waves < 1:
-        raise ValueError("order and waves must be positive")
+    if min(order, waves, blocks_per_group) < 1:
+        raise ValueError("order, waves and blocks_per_group must be positive")
     spark, is_own = docs.sparkSession, corpus is None
-    scored, scored_words = _word_blocks(docs, block_bytes)
-    counted, total = scored, scored_words
-    if not is_own:
-        counted, total = _word_blocks(corpus.withColumn("doc_id", F.lit(0)), block_bytes)
-    shards = waves * shard_count(spark, order * max(total, scored_words) // waves, NGRAMS_PER_SHARD)
+    scored = _word_blocks(docs, block_bytes)
+    counted = scored if is_own else _word_blocks(corpus.withColumn("doc_id", F.lit(0)), block_bytes)
+    total = counted.n_words
+    shards = waves * shard_count(spark, order * max(total, scored.n_words) // waves, NGRAMS_PER_SHARD)
 
     def looked_up(wave: int) -> DataFrame:
         explode = partial(_exploded_ngrams, order=order, shards=range(wave, shards, waves))
-        ngrams = explode(scored)
+        ngrams, key = explode(scored.table), ["shard"]
         # In its own corpus an n-gram occurs at least once, so only higher counts need a row.
         least = int(is_own)
-        counts = _count_table(ngrams if is_own else explode(counted), above=least)
-        joined = ngrams.groupBy("shard").cogroup(counts.groupBy("shard"))
+        counts = _count_table(ngrams if is_own else explode(counted.table), above=least)
+        if scored.n_blocks > blocks_per_group:
+            ngrams, counts = _salted(ngrams, counts, blocks_per_group)
+            key.append("salt")
+        joined = ngrams.groupBy(*key).cogroup(counts.groupBy(*key))
         found = joined.applyInArrow(
             lambda left, right: _join_counts(left, right, least),
             "block long, shard long, counts binary",
@@ -100,15 +107,21 @@ def backoff_scores(
 
     with releasing_shuffles(spark):
         found = reduce(DataFrame.union, map(looked_up, range(waves)))
-    by_block = scored.groupBy("block").cogroup(found.groupBy("block"))
+    by_block = scored.table.groupBy("block").cogroup(found.groupBy("block"))
     scores = by_block.applyInArrow(
         lambda block, counts: _sum_scores(block, counts, order, backoff, total, is_own), _SCORES
     )
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
-def _word_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """Documents as a table of numbered blocks of dictionary-coded words, and how many words."""
+class _WordBlocks(NamedTuple):
+    table: DataFrame
+    n_blocks: int
+    n_words: int
+
+
+def _word_blocks(docs: DataFrame, block_bytes: int) -> _WordBlocks:
+    """Documents as a table of numbered blocks of dictionary-coded words, and its size."""
 
     def pack(batches: Iterator[pa.RecordBatch]):
         for block in (block for batch in batches for block in blocks(batch, block_bytes)):
@@ -124,7 +137,8 @@ def _word_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     packed = map_batches(docs.select(F.col("doc_id").cast("long"), utf8()), schema, pack)
     # The numbers are fixed by being written, so that a retried task later sees the same blocks.
     table = materialize(packed.withColumn("block", F.monotonically_increasing_id()), **_PACKED_ROWS)
-    return table, table.select(F.sum("n_words")).first()[0] or 0
+    n_blocks, n_words = table.select(F.count("*"), F.sum("n_words")).first()
+    return _WordBlocks(table, n_blocks, n_words or 0)
 
 
 def _ngrams_of(block: pa.RecordBatch | pa.Table, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -161,18 +175,40 @@ def _exploded_ngrams(word_blocks: DataFrame, order: int, shards: range) -> DataF
 
 
 def _count_table(ngrams: DataFrame, above: int) -> DataFrame:
-    """The ``shard``, ``ngram`` and ``count`` of each n-gram that occurs more often than ``above``."""
+    """The ``shard``, ``ngram`` and ``count`` of each n-gram that occurs more often than ``above``.
+
+    A shard is added up batch by batch, so a task holds its distinct n-grams and never all its rows.
+    """
 
-    def add_up(rows: pa.Table) -> pa.Table:
-        columns = {"ngram": _unpacked(rows["ngrams"], np.int64), "n": _unpacked(rows["counts"], np.int32)}
-        totals = pa.table(columns).group_by("ngram", use_threads=False).aggregate([("n", "sum")])
-        totals = totals.filter(totals["n_sum"].to_numpy() > above)
-        shard = pa.repeat(rows["shard"][0], len(totals))
-        return pa.table({"shard": shard, "ngram": totals["ngram"], "count": totals["n_sum"]})
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[pa.Table] = []
+        for rows in batches:
+            counts = _unpacked(rows["counts"], np.int32).astype(np.int64)
+            parts.append(pa.table({"ngram": _unpacked(rows["ngrams"], np.int64), "count": counts}))
+            if sum(map(len, parts)) > 2 * len(parts[0]):
+                parts = [_totals(parts)]
+        totals = _totals(parts)
+        totals = totals.filter(totals["count"].to_numpy() > above)
+        yield from totals.add_column(0, "shard", pa.repeat(rows["shard"][0], len(totals))).to_batches()
 
     return ngrams.groupBy("shard").applyInArrow(add_up, "shard long, ngram long, count long")
 
 
+def _totals(parts: list[pa.Table]) -> pa.Table:
+    summed = pa.concat_tables(parts).group_by("ngram", use_threads=False).aggregate([("count", "sum")])
+    return pa.table({"ngram": summed["ngram"], "count": summed["count_sum"]})
+
+
+def _salted(ngrams: DataFrame, counts: DataFrame, blocks_per_group: int) -> tuple[DataFrame, DataFrame]:
+    """Give a ``salt`` that divides a crowded shard's blocks, and a copy of its counts to each part."""
+    sizes = materialize(ngrams.groupBy("shard").agg(F.ceil(F.count("*") / blocks_per_group).alias("salts")))
+    own = F.pmod(F.xxhash64("block"), F.col("salts"))
+    every = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    # Written down, the join is a query of its own, in which Spark is free to split a skewed shard.
+    divided = materialize(ngrams.join(sizes, "shard").withColumn("salt", own), **_PACKED_ROWS)
+    return divided, counts.join(sizes, "shard").withColumn("salt", every)
+
+
 def _join_counts(ngrams: pa.Table, counts: pa.Table, missing: int) -> pa.Table:
     """Left-join one shard's exploded n-grams to its count table, keeping their order."""
     data, offsets = laid_out(ngrams["ngrams"].combine_chunks())
@@ -183,8 +219,8 @@ def _join_counts(ngrams: pa.Table, counts: pa.Table, missing: int) -> pa.Table:
     return ngrams.select(["block", "shard"]).append_column("counts", pa.array(packed, pa.binary()))
 
 
-def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return laid_out(column.combine_chunks())[0].view(dtype)
+def _unpacked(column: pa.Array, dtype: type) -> np.ndarray:
+    return laid_out(column)[0].view(dtype)
 
 
 def _sum_scores(

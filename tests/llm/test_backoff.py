@@ -3,9 +3,10 @@ from math import log10
 
 import pytest
 
-from lapledger.llm import queries
+from lapledger.llm import backoff, queries
 from lapledger.llm.backoff import backoff_scores
-from tests.llm.corpus import documents, odd_rows
+from lapledger.runtime.session import session_settings
+from tests.llm.corpus import documents, odd_rows, prose
 
 
 def words_of(text: str | None) -> tuple[bytes, ...]:
@@ -65,6 +66,21 @@ def test_odd_rows_in_many_blocks(odd_docs):
     assert {row.perplexity for row in found.where("n_words = 0").collect()} == {None}
 
 
+def test_a_word_of_every_block_is_counted_in_batches_and_joined_in_parts(spark, monkeypatch):
+    join_counts = backoff._join_counts
+
+    def join_small_groups_only(ngrams, counts, missing):
+        if len(ngrams) > 30:
+            raise MemoryError(f"a group of {len(ngrams)} blocks")
+        return join_counts(ngrams, counts, missing)
+
+    monkeypatch.setattr(backoff, "_join_counts", join_small_groups_only)
+    rows = [(i, f"the {prose(i, 6)}") for i in range(90)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        found = backoff_scores(documents(spark, rows), waves=1, block_bytes=1, blocks_per_group=10)
+        assert_scores(found, by_brute_force(rows))
+
+
 def test_empty_tables(spark, no_docs):
     assert backoff_scores(no_docs, waves=1).collect() == []
     rows = [(1, "never seen")]
