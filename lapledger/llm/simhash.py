@@ -6,13 +6,14 @@ from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lapledger.llm.blocks import utf8, with_computed
 from lapledger.llm.documents import document_key, growing, keyed_rows
 from lapledger.operators.components import component_labels
+from lapledger.operators.keyed import top_per_key
 from lapledger.runtime.scratch import materialize
 
 BITS = 64
@@ -71,13 +72,14 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each of the ``near_duplicate_groups``.
 
     The smallest id stays and null ids come last. Ties, repeated rows among them, are settled by
-    the rows' contents, so that a rerun keeps the same ones.
+    the rows' contents, so that a rerun keeps the same ones. However often a row is repeated, each
+    task shuffles it only once.
     """
     firsts = _first_of_group(_keyed_fingerprints(docs, shingle_words), max_distance, bucket_limit)
     stays = firsts.where("is_first").select(F.col("first").alias("key"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("row"))))
-    kept = keyed_rows(docs).join(growing(stays), "key", "left_semi").withColumn("copy", copy)
-    return kept.where(F.col("copy") == 1).select("row.*")
+    other_columns = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
+    unrepeated = top_per_key(keyed_rows(docs), ["key"], [other_columns], 1, "copy")
+    return unrepeated.join(growing(stays), "key", "left_semi").select("row.*")
 
 
 def fingerprint_links(

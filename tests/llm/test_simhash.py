@@ -8,6 +8,7 @@ from xxhash import xxh64
 
 from lapledger.llm import queries
 from lapledger.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
+from lapledger.runtime.scratch import materialize
 from tests.llm.corpus import CLASHING_NAMES, multiset, odd_rows
 
 
@@ -67,6 +68,13 @@ def test_one_row_of_each_group_stays(odd_docs):
     assert [row.doc_id for row in kept] == [first_of[value] for value in prints]
 
 
+def test_repeats_of_a_row_shrink_before_the_shuffle(spark):
+    same = spark.range(300).select(F.lit(7).alias("doc_id"), F.lit("one text").alias("text"), "id")
+    kept = drop_near_duplicates(materialize(same))
+    assert [row.doc_id for row in kept.collect()] == [7]
+    assert re.search(r"WindowGroupLimit .*, Partial", kept._jdf.queryExecution().executedPlan().toString())
+
+
 @pytest.mark.parametrize("distance, bucket_limit", [(0, 64), (1, 2), (2, 1000), (2, 2), (3, 3)])
 def test_links_connect_what_all_close_pairs_connect(spark, distance, bucket_limit):
     rng, prints = random.Random(distance), {0, 1 << 63, 1 << 63 | 1 << 31, 2**64 - 1}
