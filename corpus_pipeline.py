@@ -3,10 +3,15 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder with the
 ``labels`` and ``benchmark`` tables. All but the last return exactly the columns they were given,
 whatever those are named. An empty table passes through every stage as an empty table.
+
+Run it as ``python corpus_pipeline.py SOURCE OUTPUT``, or likewise with ``spark-submit``.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +21,8 @@ from lapledger.llm.encoding import with_token_ids
 from lapledger.llm.line_chunks import without_repeated_chunks
 from lapledger.llm.quality import fit_log_ratios, trusted_documents, with_quality
 from lapledger.llm.simhash import drop_near_duplicates
-from lapledger.runtime.scratch import materialize
+from lapledger.runtime.scratch import scratch_dir, scratch_scope
+from lapledger.runtime.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,9 +71,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages, each written as Parquet to the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Take ``documents`` through all stages, and return the result of the last.
+
+    Each stage is written as Parquet to a new folder of its name under ``output``, by default in the
+    shared scratch space; an existing one raises an error. Its working tables are freed as it ends.
+    """
+    output = output or scratch_dir(spark, "corpus")
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(f"{output}/{name}")
+        docs = spark.read.schema(kept.schema).parquet(f"{output}/{name}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many documents each stage kept."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="the folder that gets one table per stage")
+    folders = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    run(spark, folders.source, folders.output)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{folders.output}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()

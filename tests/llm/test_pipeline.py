@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -42,6 +43,20 @@ def test_each_stage_removes_its_own_case_and_no_clean_document(spark, folder, to
     assert texts == clean
 
 
+def test_the_command_keeps_and_counts_each_stage_and_overwrites_none(spark, tmp_path, capsys, monkeypatch):
+    def drop_first(spark, docs, sf_dir):
+        return materialize(docs).where("doc_id > 1")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop", drop_first), corpus_pipeline.STAGES[-1]])
+    documents(spark, [(1, "a"), (2, "b")]).write.parquet(f"{tmp_path}/documents.parquet")
+    arguments = [str(tmp_path), f"{tmp_path}/out"]
+    corpus_pipeline.main(arguments)
+    assert capsys.readouterr().out == "drop 1\nsentencepiece_encoding 1\n"
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        corpus_pipeline.main(arguments)
+    assert multiset(spark.read.parquet(f"{tmp_path}/out/drop").collect()) == [(2, "b")]
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_filtering_stages_keep_the_columns_of_odd_and_empty_tables(spark, folder, odd_docs, no_docs, stage):
     assert stage(spark, no_docs, folder).collect() == []
