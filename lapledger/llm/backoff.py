@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from lapledger.llm.arrays import (
     Words,
-    codes,
     ngram_hashes,
     offsets_of,
     owners,
@@ -223,30 +222,48 @@ def _unpacked(column: pa.Array, dtype: type) -> np.ndarray:
     return laid_out(column)[0].view(dtype)
 
 
+def _stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort``. Positions ride in the low bits of a plain sort, which is much faster."""
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    nearly = (np.sort(tagged) & low_bits).view(np.int64)
+    return nearly[np.argsort(hashes[nearly], kind="stable")]
+
+
+def _occurrence_counts(
+    ngrams: list[tuple[np.ndarray, np.ndarray]], found: pa.Table, is_own: bool
+) -> list[np.ndarray]:
+    """For each n, the count of every n-gram of a block; if ``is_own``, less that in its document."""
+    # Shards are ranges of hashes, so in their order the counts follow the sorted distinct n-grams.
+    unpacker = zstandard.ZstdDecompressor()
+    packed = found.sort_by("shard")["counts"].to_pylist()
+    distinct = np.frombuffer(b"".join(map(unpacker.decompress, packed)), np.int64)
+    hashes = np.concatenate([hashes for hashes, _ in ngrams])
+    order = _stable_order(hashes)
+    hashes = hashes[order]
+    in_order = np.repeat(distinct, np.diff(run_offsets(hashes)))
+    if is_own:
+        documents = np.concatenate([owners(offsets) for _, offsets in ngrams])
+        own = np.diff(run_offsets(hashes, documents[order]))
+        in_order -= np.repeat(own, own)
+    counts = np.empty_like(in_order)
+    counts[order] = in_order
+    return np.split(counts, offsets_of([len(hashes) for hashes, _ in ngrams])[1:-1])
+
+
 def _sum_scores(
     block: pa.Table, found: pa.Table, order: int, backoff: float, total: int, is_own: bool
 ) -> pa.Table:
     """Give each word of a block the counts that were found for it, and sum per document."""
     ngrams = _ngrams_of(block, order)
-    # Shards are ranges of hashes, so in their order the counts follow the sorted distinct n-grams.
-    unpacker = zstandard.ZstdDecompressor()
-    packed = found.sort_by("shard")["counts"].to_pylist()
-    counts = np.frombuffer(b"".join(map(unpacker.decompress, packed)), np.int64)
-    ranks = np.unique(np.concatenate([hashes for hashes, _ in ngrams]), return_inverse=True)[1]
-    ranks = np.split(ranks, offsets_of([len(hashes) for hashes, _ in ngrams])[1:-1])
-
     offsets = ngrams[0][1]
     sizes, document = np.diff(offsets), owners(offsets)
     longest = np.minimum(np.arange(len(document)) - offsets[document] + 1, order)
     context = total - sizes[document] * is_own
     matched, ratio = np.zeros(len(document), np.int64), 1 / (context + 1)
-    for n, rank in enumerate(ranks, 1):
-        ends = np.flatnonzero(longest >= n)
+    for n, counts in enumerate(_occurrence_counts(ngrams, found, is_own), 1):
         count = np.zeros(len(document), np.int64)
-        count[ends] = counts[rank]
-        if is_own:
-            in_document = codes(rank * len(sizes) + document[ends])
-            count[ends] -= np.bincount(in_document)[in_document]
+        count[longest >= n] = counts
         known = np.flatnonzero((count > 0) & (context > 0))
         matched[known], ratio[known] = n, count[known] / context[known]
         context = np.roll(count, 1)

@@ -1,7 +1,10 @@
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from lapledger.llm import backoff, queries
 from lapledger.llm.backoff import backoff_scores
@@ -47,6 +50,13 @@ def assert_scores(found, expected):
     assert [score for _, score in found] == pytest.approx([score for _, score in expected])
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1)))
+def test_hashes_that_tie_or_differ_in_low_bits_only_are_ordered_stably(values):
+    order = backoff._stable_order(np.array(values, np.uint64))
+    assert order.tolist() == sorted(range(len(values)), key=values.__getitem__)
+
+
 def test_scores_by_hand(spark):
     corpus = documents(spark, [(1, "a b c"), (2, "a b d"), (3, "c a")])
     (row,) = backoff_scores(documents(spark, [(9, "A b c a d z")]), corpus, waves=1).collect()
