@@ -35,7 +35,6 @@ from lapledger.plans.reports import REPORT_SEASONS, SeasonRange
 from lapledger.plans.results import by_natural_key
 from lapledger.plans.warehouse import PUBLISHED, Warehouse, publish_models
 from lapledger.runtime.scratch import scratch_dir
-from lapledger.runtime.session import run_together
 from lapledger.sources.catalog import open_source
 from lapledger.sources.schemas import LAYERS
 from lapledger.sources.store import Snapshot, Store, open_store
@@ -374,17 +373,18 @@ def publish_live_warehouse(
     writer.publish()
     Warehouse(reader, root).attach()
 
-    def row_count(name: str) -> int:
-        return reader.sql(f"SELECT count(*) FROM {name}").first()[0]
+    def row_counts() -> dict[str, int]:
+        """One name at a time, since the driver builds the broadcasts of all running queries."""
+        return {name: reader.sql(f"SELECT count(*) FROM {name}").first()[0] for name in PUBLISHED}
 
-    counts = {"rows_at_start": run_together(reader, row_count, PUBLISHED)}
+    counts = {"rows_at_start": row_counts()}
     draft = writer.raw.begin()
     draft.append(RAW_TABLE, source[RAW_TABLE])
     draft.commit()
     writer.load_raw_table()
-    counts["rows_after_load"] = run_together(reader, row_count, PUBLISHED)
+    counts["rows_after_load"] = row_counts()
     star.build_star(writer.olap, writer.oltp.snapshot())
-    counts["rows_after_rebuild"] = run_together(reader, row_count, PUBLISHED)
+    counts["rows_after_rebuild"] = row_counts()
     rows = [(name, *kind, *(seen[name] for seen in counts.values())) for name, kind in PUBLISHED.items()]
     figures = ", ".join(f"{moment} bigint" for moment in counts)
     return spark.createDataFrame(rows, f"object_name string, layer string, materialized string, {figures}")
