@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lapledger.functions.dates import calendar_names, calendar_parts, date_key, is_weekend, utc_time
 from lapledger.functions.racing import disqualified, position_delta, retired, session_type
 from lapledger.functions.text import driver_name
+from lapledger.operators.joins import join_parent
 from lapledger.operators.keyed import content_hash, distinct_values, latest_per_key
 from lapledger.plans.reports import of_seasons
 from lapledger.plans.results import dated_sessions
@@ -158,7 +159,7 @@ def _measures(results: DataFrame) -> DataFrame:
 def _fact_rows(tables: Tables) -> DataFrame:
     """The fact, with the season by which it is stored."""
     measures = _measures(tables["session_results"])
-    return measures.join(_session_keys(tables), "session_key").select(
+    return join_parent(measures, _session_keys(tables), ["session_key"]).select(
         *_RESULT_KEYS, *_PLACE_KEYS, *measures.drop(*_RESULT_KEYS).columns, "season_year"
     )
 

@@ -17,7 +17,6 @@ from lapledger.plans.reports import REPORT_SEASONS, SeasonRange
 from lapledger.plans.staging import STAGING_VIEW, stage_session_results
 from lapledger.plans.star import STAR_TABLES, read_model, update_star
 from lapledger.runtime.scratch import scratch_scope
-from lapledger.runtime.session import run_together
 from lapledger.sources.lookups import default_lookups
 from lapledger.sources.schemas import LAYERS
 from lapledger.sources.store import Snapshot, Store
@@ -78,7 +77,8 @@ def write_reports(
     draft, datasets = store.begin(), report_datasets(normalized, seasons, driver_names)
     draft.notes[_REPORT_CHOICES] = {"seasons": seasons, "driver_names": driver_names}
     with scratch_scope(store.spark):
-        run_together(store.spark, lambda name: draft.replace(name, datasets[name]()), datasets)
+        for name, build in datasets.items():
+            draft.replace(name, build())
     return draft.commit()
 
 
@@ -141,14 +141,12 @@ class Warehouse:
     ) -> None:
         """Rewrite the star and the report datasets from one snapshot of the normalized tables.
 
-        If ``incremental``, only the seasons of the fact that have changed are rewritten.
+        If ``incremental``, only the seasons of the fact that have changed are rewritten. The star and
+        the reports take turns, so that their broadcasts don't add up on the driver.
         """
         normalized = self.oltp.snapshot()
-        stages = [
-            partial(update_star, self.olap, normalized, incremental),
-            partial(write_reports, self.reports, normalized, seasons, driver_names),
-        ]
-        run_together(self.spark, lambda stage: stage(), stages)
+        update_star(self.olap, normalized, incremental)
+        write_reports(self.reports, normalized, seasons, driver_names)
 
     def publish(self) -> None:
         """Share the ``PUBLISHED`` names among all sessions of the application, and ``attach``.

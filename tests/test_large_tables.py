@@ -1,12 +1,13 @@
 """What large tables cost: broadcasts, shuffled rows and the size of tasks. All rows are made up."""
 
+import threading
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from lapledger.operators.joins import absent_rows
-from lapledger.plans import entities
+from lapledger.plans import entities, star, warehouse
 from lapledger.plans.results import race_results
 from lapledger.runtime.session import session_settings
 from lapledger.sources.schemas import SCHEMAS
@@ -95,3 +96,12 @@ def test_many_results_are_not_broadcast_however_small_their_files(source):
     assert "Broadcast" not in plan_of(race_results(source))
     assert "Broadcast" not in plan_of(absent_rows(results, results, entities.RESULT_KEY))
     assert race_results(source).count() == 201
+
+
+def test_a_rebuild_neither_broadcasts_the_fact_nor_overlaps_its_stages(spark, source, tmp_path, monkeypatch):
+    assert "BroadcastHashJoin [session_key" not in plan_of(star.fact_session_result(source))
+    threads = []
+    for stage in ("update_star", "write_reports"):
+        monkeypatch.setattr(warehouse, stage, lambda *args: threads.append(threading.get_ident()))
+    warehouse.Warehouse(spark, str(tmp_path / "warehouse")).rebuild()
+    assert threads == [threading.get_ident()] * 2
