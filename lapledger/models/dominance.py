@@ -4,6 +4,8 @@ A driver passes an equal share of their score to everyone who beat them, once pe
 driver receives in a race is then a running sum over the places behind them, so the pairs of a
 race are never listed. The scores of unbeaten drivers are spread over everyone, which is the same
 as leaving them out and scaling the result to an average of 1.
+
+The races are bundled once, so a step shuffles a row per driver and bundle, not one per result.
 """
 
 from __future__ import annotations
@@ -12,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.racing import finished
+from lapledger.models.bundles import bundle_members, bundle_races, received_from_behind
 from lapledger.models.fields import PLACE, total_behind, with_field_counts
 from lapledger.operators.fixed_point import solve_fixed_point
 from lapledger.operators.joins import join_summary
 from lapledger.runtime.scratch import materialize
-from lapledger.runtime.sizing import groups_fit
+from lapledger.runtime.sizing import bounded_tasks, groups_fit, max_task_rows
 
 DAMPING = 0.85
 
@@ -24,26 +27,42 @@ DAMPING = 0.85
 def driver_dominance_scores(results: DataFrame) -> DataFrame:
     """Each finisher's ``times_ahead`` of and ``times_behind`` another, and their ``score``."""
     finishers = results.where(finished() & F.col("finish_position").isNotNull())
-    finishers = materialize(finishers.select(*PLACE, "driver_id"))
-    drivers = materialize(
-        with_field_counts(finishers)
-        .groupBy("driver_id")
-        .agg(F.sum("beat").alias("times_ahead"), F.sum("lost_to").alias("times_behind"))
-    )
-    races_fit = groups_fit(finishers.select("session_id"))
+    with bounded_tasks(results):
+        ordinary, crowded = _by_size_of_race(materialize(finishers.select(*PLACE, "driver_id")))
+        bundles = bundle_races(ordinary)
+        members = bundle_members(bundles)
+        counts = members.select("driver_id", "beat", "lost_to")
+        if crowded is not None:
+            counts = counts.union(with_field_counts(crowded).select(counts.columns))
+        totals = F.sum("beat").alias("times_ahead"), F.sum("lost_to").alias("times_behind")
+        drivers = materialize(counts.groupBy("driver_id").agg(*totals))
 
     def inflow(scores: DataFrame) -> DataFrame:
         share = F.try_divide("value", "times_behind").alias("share")
         shares = scores.join(drivers, "driver_id").select("driver_id", share)
-        entries = join_summary(finishers, shares, ["driver_id"])
-        if races_fit:
-            received = entries.withColumn("received", total_behind("share"))
-        else:
-            places = entries.groupBy(*PLACE).agg(F.sum("share").alias("share"))
-            received = finishers.join(places.withColumn("received", total_behind("share")), PLACE)
+        received = received_from_behind(bundles, members.join(shares, "driver_id"))
+        if crowded is not None:
+            received = received.union(_received_in_crowds(crowded, shares))
         return received.groupBy("driver_id").agg((DAMPING * F.sum("received")).alias("value"))
 
     constants = drivers.select("driver_id", F.lit(1 - DAMPING).alias("constant"))
     scores = solve_fixed_point(constants, "driver_id", inflow)
     score = (F.col("value") / scores.agg(F.avg("value")).scalar()).alias("score")
     return drivers.join(scores.select("driver_id", score), "driver_id")
+
+
+def _by_size_of_race(finishers: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The finishers of races that fit into a task, and those of larger ones if there are any."""
+    if groups_fit(finishers.select("session_id")):
+        return finishers, None
+    sizes = finishers.groupBy("session_id").count()
+    large = materialize(sizes.where(F.col("count") > max_task_rows(finishers.sparkSession)))
+    crowded = materialize(finishers.join(large, "session_id", "left_semi"))
+    return finishers.join(large, "session_id", "left_anti"), crowded
+
+
+def _received_in_crowds(finishers: DataFrame, shares: DataFrame) -> DataFrame:
+    entries = join_summary(finishers, shares, ["driver_id"])
+    places = entries.groupBy(*PLACE).agg(F.sum("share").alias("share"))
+    received = finishers.join(places.withColumn("received", total_behind("share")), PLACE)
+    return received.select("driver_id", "received")

@@ -6,13 +6,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from lapledger.models.dominance import driver_dominance_scores
 from lapledger.operators.joins import absent_rows
 from lapledger.plans import entities, star, warehouse
 from lapledger.plans.results import race_results
 from lapledger.runtime.session import session_settings
 from lapledger.sources.schemas import SCHEMAS
 from lapledger.sources.tables import SourceFolder
-from tests.support import LOOKUPS, write_tables
+from tests.support import LOOKUPS, assert_rows, write_tables
 
 ROUNDS = range(1, 201)
 TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -105,3 +106,14 @@ def test_a_rebuild_neither_broadcasts_the_fact_nor_overlaps_its_stages(spark, so
         monkeypatch.setattr(warehouse, stage, lambda *args: threads.append(threading.get_ident()))
     warehouse.Warehouse(spark, str(tmp_path / "warehouse")).rebuild()
     assert threads == [threading.get_ident()] * 2
+
+
+def test_dominance_does_not_shuffle_the_results_in_every_step(spark, shuffled):
+    results = spark.range(9_000).selectExpr(
+        "id div 3 AS session_id",
+        "id % 3 AS driver_id",
+        "(id + id div 3) % 3 AS finish_position",
+        "'finished' AS outcome_status",
+    )
+    assert_rows(driver_dominance_scores(results), [(n, 3_000, 3_000, 1.0) for n in range(3)])
+    assert rows_with("driver_id", shuffled) < 13_000
