@@ -9,19 +9,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.domain import DRIVER_NAME, SESSION_KEY
+from lapledger.domain import DRIVER_NAME, RACE, SESSION_KEY, SPRINT
+from lapledger.functions.numbers import or_zero
 from lapledger.functions.racing import session_type
-from lapledger.functions.text import is_present, match_name
-from lapledger.operators.keyed import union_all
-from lapledger.operators.measures import row_number
+from lapledger.functions.text import has_driver_name, is_present, match_name
+from lapledger.operators.joins import join_parent
+from lapledger.operators.keyed import content_hash, union_all
+from lapledger.operators.measures import running_total
 from lapledger.operators.ordered import scan
+from lapledger.operators.sieves import join_few, split_by_keys
 from lapledger.plans.extract import RAW_TABLE
 from lapledger.plans.load import NORMALIZED_TABLES, load
-from lapledger.plans.results import scoring_results
-from lapledger.runtime.scratch import materialize, scratch_scope
+from lapledger.plans.results import dated_sessions
+from lapledger.runtime.scratch import materialize, materialize_if_large, scratch_scope
+from lapledger.runtime.sizing import bounded_tasks
 from lapledger.sources.lookups import country_lookup
 from lapledger.sources.schemas import conform
 from lapledger.sources.store import Snapshot, Store
@@ -32,13 +36,27 @@ ARCHIVE_TABLE = "historical_results"
 # Archive rows are numbered from here on, after any row of the live feed.
 FIRST_ARCHIVE_SEQ = 2**62
 
+_ENTRY = [*SESSION_KEY, "match"]
+# Nested sheets compress about this much better than the raw rows that they become.
+_SHEET_FAN_OUT = 3
+
 
 def as_raw_rows(archive: DataFrame) -> DataFrame:
     """One raw row per line of each distinct sheet, numbered by issue and then by line."""
-    lines = archive.select("*", F.posexplode("results").alias("line", "result")).drop("results")
-    lines = lines.select("*", "result.*").drop("result").distinct()
-    numbered = scan(lines, [], ["archive_seq", "line"], number=row_number())
-    return conform(numbered.withColumn("ingest_seq", F.col("number") + FIRST_ARCHIVE_SEQ), RAW_TABLE)
+    issue = ["is_numbered", "issue", "digest"]
+    sheets = archive.where(F.size("results") > 0).withColumns(
+        {
+            "is_numbered": F.col("archive_seq").isNotNull(),
+            "issue": or_zero(F.col("archive_seq")),
+            "digest": content_hash(archive.columns),
+        }
+    )
+    sizes = materialize_if_large(sheets.select(*issue, F.size("results").alias("lines")).distinct())
+    counted = scan(sizes, [], issue, lines_so_far=running_total("lines"))
+    numbered = join_parent(sheets, counted, issue).distinct()
+    lines = numbered.select("*", F.posexplode("results").alias("line", "result"))
+    number = FIRST_ARCHIVE_SEQ + F.col("lines_so_far") - F.col("lines") + F.col("line") + 1
+    return conform(lines.select("*", "result.*", number.alias("ingest_seq")), RAW_TABLE)
 
 
 def load_with_archive(
@@ -54,44 +72,81 @@ def load_with_archive(
         for table in NORMALIZED_TABLES
     }
     with scratch_scope(store.spark):
-        rows = materialize(as_raw_rows(archive))
-        teams = _spellings(
-            ["team_name"],
-            stored["constructors"].select("constructor_name", "constructor_id"),
-            *(feed.select("team_name", "ingest_seq") for feed in (raw, rows)),
-        )
-        rows = _with_known_drivers(rows, raw, lookups, stored)
-        rows = _respelled(rows.join(teams, "team_name", "left"), ["team_name"], "preferred")
-        return load(store, raw.unionByName(materialize(rows)), lookups)
-
-
-def _with_known_drivers(
-    rows: DataFrame, raw: DataFrame, lookups: DataFrame, stored: Tables
-) -> DataFrame:
+        with bounded_tasks(archive, _SHEET_FAN_OUT), bounded_tasks(raw):
+            rows = _as_known(as_raw_rows(archive), raw, lookups, stored)
+        return load(store, raw.unionByName(rows), lookups)
+
+
+def _as_known(rows: DataFrame, raw: DataFrame, lookups: DataFrame, stored: Tables) -> DataFrame:
     """Archive rows under known spellings, less those whose result is stored under any spelling.
 
     A result that the live feed has too takes its spelling there, so that the load sees a repeat.
+    Only the rows that may be dropped or respelled are shuffled.
     """
-    mapped = raw.join(country_lookup(lookups), "country_code", "left_semi")
+    name = F.when(has_driver_name(), F.concat_ws(" ", *DRIVER_NAME))
+    rows = materialize(rows.withColumn("match", match_name(name)))
+    entrant = [*DRIVER_NAME, "team_name"]
+    archived = materialize(rows.groupBy(*entrant).agg(F.min("ingest_seq").alias("ingest_seq")))
+    live = materialize(raw.groupBy(*entrant, "country_code").agg(_lowest("ingest_seq")))
+    teams = _spellings(
+        ["team_name"],
+        stored["constructors"].select("constructor_name", "constructor_id"),
+        *(feed.select("team_name", "ingest_seq") for feed in (live, archived)),
+    )
+    mapped = live.join(country_lookup(lookups), "country_code", "left_semi")
     names = _spellings(
         DRIVER_NAME,
         stored["drivers"].select(*DRIVER_NAME, "driver_id"),
-        *(feed.select(*DRIVER_NAME, "ingest_seq") for feed in (mapped, raw, rows)),
+        *(feed.select(*DRIVER_NAME, "ingest_seq") for feed in (mapped, live, archived)),
+    )
+    renames = materialize(
+        archived.select(*entrant)
+        .join(_unpreferred(names, DRIVER_NAME, "driver"), DRIVER_NAME, "left")
+        .join(_unpreferred(teams, ["team_name"], "team"), "team_name", "left")
+        .dropna("all", subset=["driver", "team"])
     )
     # The names of the first two sources are drivers after the load, with or without the archive.
-    drivers, entry = names.where(F.col("source") < 2), [*SESSION_KEY, "match"]
-    in_feed = (
-        raw.join(drivers, DRIVER_NAME)
-        .groupBy(*entry)
-        .agg(F.min(F.struct("ingest_seq", *DRIVER_NAME)).alias("in_feed"))
+    drivers = names.where(F.col("source") < 2).select(*DRIVER_NAME, "match")
+    known = materialize(_known_results(rows, drivers, raw, stored))
+    new = materialize_if_large(join_few(rows, known, _ENTRY).where("is_stored IS NOT TRUE").drop("match"))
+    new = _respelled(join_few(new, renames, entrant), DRIVER_NAME, "in_feed", "driver")
+    return materialize(conform(_respelled(new, ["team_name"], "team"), RAW_TABLE))
+
+
+def _known_results(rows: DataFrame, drivers: DataFrame, raw: DataFrame, stored: Tables) -> DataFrame:
+    """For the archive's sessions, whether a driver's result ``is_stored``, and its name ``in_feed``.
+
+    The feed is asked only about drivers with several spellings; any other has the preferred one.
+    """
+    sheets = materialize(rows.select(*SESSION_KEY).distinct())
+    code = session_type("session_type_id", "id", "feed_code")
+    sessions = dated_sessions(stored, SPRINT, RACE).withColumn("session_type_code", code)
+    sessions = materialize(sessions.join(sheets, SESSION_KEY).select("session_id", *SESSION_KEY))
+    results = split_by_keys(stored["session_results"], sessions, ["session_id"])[0]
+    in_store = join_parent(results, sessions, ["session_id"]).join(
+        stored["drivers"].join(drivers, DRIVER_NAME), "driver_id"
     )
-    in_store = (
-        scoring_results(stored)
-        .join(stored["drivers"].join(drivers, DRIVER_NAME), "driver_id")
-        .withColumn("session_type_code", session_type("session_type_id", "id", "feed_code"))
+
+    ambiguous = drivers.groupBy("match").count().where(F.col("count") > 1)
+    rivals = materialize(drivers.join(ambiguous, "match", "left_semi"))
+    fed = split_by_keys(split_by_keys(raw, rivals, DRIVER_NAME)[0], sheets, SESSION_KEY)[0]
+    spelling = F.struct("ingest_seq", *DRIVER_NAME).alias("in_feed")
+    in_feed = fed.join(rivals, DRIVER_NAME).select(*_ENTRY, spelling).dropna(subset=SESSION_KEY)
+    return (
+        in_feed.unionByName(in_store.select(*_ENTRY), allowMissingColumns=True)
+        .groupBy(*_ENTRY)
+        .agg(F.bool_or(F.col("in_feed").isNull()).alias("is_stored"), F.min("in_feed").alias("in_feed"))
     )
-    new = rows.join(names, DRIVER_NAME, "left").join(in_store.select(*entry), entry, "left_anti")
-    return _respelled(new.join(in_feed, entry, "left"), DRIVER_NAME, "in_feed", "preferred")
+
+
+def _lowest(number: str) -> Column:
+    """Aggregate: the lowest number, where a missing one comes before all others."""
+    return F.min(F.coalesce(number, F.lit(-(2**63)))).alias(number)
+
+
+def _unpreferred(spellings: DataFrame, name: Sequence[str], column: str) -> DataFrame:
+    differs = F.struct(*name) != F.col("preferred").dropFields("rank")
+    return spellings.where(differs).select(*name, F.col("preferred").dropFields("rank").alias(column))
 
 
 def _spellings(name: Sequence[str], *sources: DataFrame) -> DataFrame:
@@ -116,4 +171,4 @@ def _spellings(name: Sequence[str], *sources: DataFrame) -> DataFrame:
 
 def _respelled(rows: DataFrame, name: Sequence[str], *spellings: str) -> DataFrame:
     parts = {part: F.coalesce(*(f"{known}.{part}" for known in spellings), part) for part in name}
-    return conform(rows.withColumns(parts), RAW_TABLE)
+    return rows.withColumns(parts)

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrameWriter
 
 from lapledger.models.dominance import driver_dominance_scores
 from lapledger.operators.joins import absent_rows
-from lapledger.plans import entities, star, warehouse
+from lapledger.plans import archive, entities, star, warehouse
 from lapledger.plans.results import race_results
+from lapledger.runtime.scratch import materialize
 from lapledger.runtime.session import session_settings
 from lapledger.sources.schemas import SCHEMAS
 from lapledger.sources.tables import SourceFolder
-from tests.support import LOOKUPS, assert_rows, write_tables
+from tests.support import LOOKUPS, assert_rows, frame, write_tables
 
 ROUNDS = range(1, 201)
 TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -117,3 +118,12 @@ def test_dominance_does_not_shuffle_the_results_in_every_step(spark, shuffled):
     )
     assert_rows(driver_dominance_scores(results), [(n, 3_000, 3_000, 1.0) for n in range(3)])
     assert rows_with("driver_id", shuffled) < 13_000
+
+
+def test_an_archive_is_numbered_by_sheet_and_not_line_by_line(spark, shuffled):
+    lines = [{"first_name": "Ana", "laps": line} for line in range(100)]
+    sheets = [{"archive_seq": issue, "round_number": issue, "results": lines} for issue in (7, 3, 7)]
+    rows = materialize(archive.as_raw_rows(frame(spark, archive.ARCHIVE_TABLE, sheets)))
+    expected = [(archive.FIRST_ARCHIVE_SEQ + 1 + n, (3, 7)[n // 100], n % 100) for n in range(200)]
+    assert_rows(rows.select("ingest_seq", "round_number", "laps"), expected)
+    assert max(count for _, count in shuffled) <= 3
