@@ -12,6 +12,7 @@ from lapledger.plans import archive, entities, star, warehouse
 from lapledger.plans.results import race_results
 from lapledger.runtime.scratch import materialize
 from lapledger.runtime.session import session_settings
+from lapledger.sources.landing import read_landed
 from lapledger.sources.schemas import SCHEMAS
 from lapledger.sources.tables import SourceFolder
 from tests.support import LOOKUPS, assert_rows, frame, write_tables
@@ -127,3 +128,10 @@ def test_an_archive_is_numbered_by_sheet_and_not_line_by_line(spark, shuffled):
     expected = [(archive.FIRST_ARCHIVE_SEQ + 1 + n, (3, 7)[n // 100], n % 100) for n in range(200)]
     assert_rows(rows.select("ingest_seq", "round_number", "laps"), expected)
     assert max(count for _, count in shuffled) <= 3
+
+
+def test_tiny_deliveries_share_tasks(spark, tmp_path):
+    for number in range(400):
+        (tmp_path / f"{number}.csv").write_text("first_name\nAna\n")
+    rows = read_landed(spark, str(tmp_path)).rows
+    assert rows.count() == 400 and len(rows.inputFiles()) < 10
