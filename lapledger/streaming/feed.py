@@ -15,16 +15,18 @@ from lapledger.analytics.weekends import DRIVER_WEEKEND, first_delivered
 from lapledger.domain import DRIVER_NAME, FORM_RACES, QUALIFYING, RACE, SCORING_CODES
 from lapledger.functions.numbers import or_zero, rounded_mean
 from lapledger.functions.racing import places_between
-from lapledger.operators.joins import narrowed
+from lapledger.operators.joins import keys_of, narrowed
 from lapledger.operators.keyed import last_per_key, top_per_key
 from lapledger.operators.measures import previous
 from lapledger.operators.ordered import scan
+from lapledger.operators.sieves import distinct_rows, split_by_keys
 from lapledger.plans.corrections import OUTCOME_COLUMNS, side_by_side
 from lapledger.plans.extract import RAW_TABLE
 from lapledger.plans.load import write_load
 from lapledger.plans.staging import FEED_RESULT_KEY, named_results, stage_session_results
 from lapledger.plans.warehouse import Warehouse
-from lapledger.runtime.scratch import materialize
+from lapledger.runtime.scratch import materialize, materialize_if_large
+from lapledger.runtime.sizing import bounded_tasks, is_small
 from lapledger.sources.store import Draft
 from lapledger.streaming.job import StreamJob
 from lapledger.streaming.upserts import KeyedTable
@@ -39,17 +41,25 @@ _RACE_POINTS = KeyedTable("newest_race_points", DRIVER_WEEKEND, DRIVER_NAME)
 _OUTCOMES = KeyedTable("newest_outcomes", FEED_RESULT_KEY, ["round_number"])
 
 
-def _append_unseen(draft: Draft, table: str, rows: DataFrame, key: list[str]) -> None:
+def _unseen(draft: Draft, table: str, rows: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose key a table lacks. Of a large batch, little more than the keys is shuffled."""
     if table in draft:
-        rows = rows.join(narrowed(draft[table].select(key), rows, key), key, "left_anti")
-    draft.append(table, rows)
+        seen = narrowed(draft[table].select(key), rows, key)
+        if not is_small(seen):
+            seen = materialize(seen.join(keys_of(rows, key), key, "left_semi"))
+        doubtful, unseen = split_by_keys(rows, seen, key)
+        rows = doubtful.join(seen, key, "left_anti").unionByName(unseen)
+    return rows
 
 
 def stage_results(raw: DataFrame) -> StreamJob:
     """Append staged rows to ``STAGED_TABLE``, each ``ingest_seq`` once."""
 
     def write(draft: Draft, batch: DataFrame) -> None:
-        _append_unseen(draft, STAGED_TABLE, stage_session_results(batch.distinct()), ["ingest_seq"])
+        with bounded_tasks(batch):
+            rows = materialize_if_large(distinct_rows(batch))
+            rows = _unseen(draft, STAGED_TABLE, rows, ["ingest_seq"])
+            draft.append(STAGED_TABLE, stage_session_results(rows))
 
     return StreamJob(raw, write)
 
@@ -159,6 +169,6 @@ def qualifying_race_pairs(raw: DataFrame) -> StreamJob:
 
     def write(draft: Draft, batch: DataFrame) -> None:
         # Writing the batch down updates the state once, however often the lookup reads it.
-        _append_unseen(draft, PAIRS_TABLE, materialize(batch), DRIVER_WEEKEND)
+        draft.append(PAIRS_TABLE, _unseen(draft, PAIRS_TABLE, materialize(batch), DRIVER_WEEKEND))
 
     return StreamJob(pairs, write, "update")

@@ -15,7 +15,8 @@ from lapledger.runtime.session import session_settings
 from lapledger.sources.landing import read_landed
 from lapledger.sources.schemas import SCHEMAS
 from lapledger.sources.tables import SourceFolder
-from tests.support import LOOKUPS, assert_rows, frame, write_tables
+from lapledger.streaming import feed as streams
+from tests.support import LOOKUPS, assert_rows, feed_row, frame, write_tables
 
 ROUNDS = range(1, 201)
 TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -135,3 +136,12 @@ def test_tiny_deliveries_share_tasks(spark, tmp_path):
         (tmp_path / f"{number}.csv").write_text("first_name\nAna\n")
     rows = read_landed(spark, str(tmp_path)).rows
     assert rows.count() == 400 and len(rows.inputFiles()) < 10
+
+
+def test_staging_shuffles_only_redelivered_rows(store, feed, shuffled):
+    for numbers in ([*range(0, 400, 2), 8], [*range(1, 400, 2), 8]):
+        batch, draft = feed(*map(feed_row, numbers)), store.begin()
+        streams.stage_results(batch).write(draft, batch)
+        draft.commit()
+    assert_rows(store[streams.STAGED_TABLE].select("ingest_seq"), [(n,) for n in range(400)])
+    assert rows_with("full_name", shuffled) < 10
