@@ -12,7 +12,7 @@ from lapledger.plans import archive, entities, star, warehouse
 from lapledger.plans.results import race_results
 from lapledger.runtime.scratch import materialize
 from lapledger.runtime.session import session_settings
-from lapledger.sources.landing import read_landed
+from lapledger.sources.landing import land_results, read_landed
 from lapledger.sources.schemas import SCHEMAS
 from lapledger.sources.tables import SourceFolder
 from lapledger.streaming import feed as streams
@@ -138,6 +138,17 @@ def test_tiny_deliveries_share_tasks(spark, tmp_path):
     assert rows.count() == 400 and len(rows.inputFiles()) < 10
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_text_exports_may_be_compressed(spark, feed, tmp_path, file_format):
+    land_results(feed(feed_row(1, last_name=" Vé\nlo")), str(tmp_path), file_format, gzip_text=True)
+    (written,) = tmp_path.rglob(f"part-*.{file_format}.gz")
+    # This copy is deliberately cut short for the test.
+    (tmp_path / f"cut.{file_format}.gz").write_bytes(written.read_bytes()[:40])
+    rows, problems = read_landed(spark, str(tmp_path))
+    assert_rows(rows.select("ingest_seq", "last_name"), [(1, " Vé\nlo")])
+    assert_rows(problems.select("problem"), [("unreadable_file",)])
+
+
 def test_staging_shuffles_only_redelivered_rows(store, feed, shuffled):
     for numbers in ([*range(0, 400, 2), 8], [*range(1, 400, 2), 8]):
         batch, draft = feed(*map(feed_row, numbers)), store.begin()
