@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import DRIVER_NAME, WEEKEND_KEY
 from lapledger.functions.racing import StatusRules
-from lapledger.operators.joins import absent_rows, narrowed
+from lapledger.operators.joins import absent_rows, keys_of, narrowed
 from lapledger.operators.keyed import assign_ids, content_hash, union_all
 from lapledger.plans import entities
 from lapledger.plans.entities import Feed
@@ -26,7 +26,7 @@ from lapledger.plans.filing import RESULTS, append_results
 from lapledger.plans.quarantine import QUARANTINE, release_all, release_awaited
 from lapledger.runtime.scratch import materialize, scratch_scope
 from lapledger.runtime.session import run_together
-from lapledger.runtime.sizing import is_small
+from lapledger.runtime.sizing import bounded_tasks, is_small
 from lapledger.sources.schemas import FOREIGN_KEYS, ID_COLUMNS, NATURAL_KEYS, SCHEMAS, conform
 from lapledger.sources.store import Draft, Snapshot, Store
 from lapledger.sources.tables import Tables
@@ -143,7 +143,7 @@ def write_load(
         retried = release_awaited(draft, raw, lookups) if incremental else release_all(draft)
         raw = raw.unionByName(retried)
 
-    with scratch_scope(spark):
+    with scratch_scope(spark), bounded_tasks(raw):
         feed, used_ids = _prepare(draft, Feed.of(raw, lookups, rules), tables)
         excerpts = _excerpts(feed, draft, tables) if incremental else {}
         stored = ChainMap(excerpts, draft)
@@ -180,7 +180,10 @@ def _prepare(draft: Draft, feed: Feed, tables: Collection[str]) -> tuple[Feed, d
 
 def _new_rows(table: str, feed: Feed, stored: Mapping[str, DataFrame], used_id: int) -> DataFrame:
     rows = STEPS[table].offered(feed, stored)
-    if table in stored:
+    if table == RESULTS and table in stored:
+        # Ids are never null, and plain equality keeps the rows in the partitions that they are in.
+        rows = rows.join(keys_of(stored[table], _KEYS[table]), _KEYS[table], "left_anti")
+    elif table in stored:
         rows = absent_rows(rows, stored[table], _KEYS[table])
     if table in ID_COLUMNS:
         rows = assign_ids(rows, _KEYS[table], ID_COLUMNS[table], used_id)

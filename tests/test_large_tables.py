@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from lapledger.models.dominance import driver_dominance_scores
 from lapledger.operators.joins import absent_rows
+from lapledger.operators.keyed import last_per_key
 from lapledger.plans import archive, entities, star, warehouse
 from lapledger.plans.results import race_results
 from lapledger.runtime.scratch import materialize
@@ -122,6 +123,18 @@ def test_dominance_does_not_shuffle_the_results_in_every_step(spark, shuffled):
     assert rows_with("driver_id", shuffled) < 13_000
 
 
+def test_a_load_shuffles_names_once_and_whole_rows_only_if_rejected(source, feed, shuffled):
+    rows = [feed_row(n, round_number=n) for n in ROUNDS]
+    odd = [feed_row(301, round_number=999), feed_row(302, last_name=None), feed_row(303, first_name="nan")]
+    batch = entities.Feed.of(feed(*rows, *odd), source["feed_lookups"])
+    chosen = materialize(entities.chosen_results(batch.typed, source, last_per_key))
+    assert chosen.count() == 200 and rows_with("first_name", shuffled) < 300
+
+    rejects = materialize(entities.rejected_results(batch, source)).select("ingest_seq", "reason")
+    assert_rows(rejects, [(301, "unknown_weekend"), (302, "unknown_driver"), (303, "no_first_name")])
+    assert rows_with("full_name", shuffled) < 20
+
+
 def test_an_archive_is_numbered_by_sheet_and_not_line_by_line(spark, shuffled):
     lines = [{"first_name": "Ana", "laps": line} for line in range(100)]
     sheets = [{"archive_seq": issue, "round_number": issue, "results": lines} for issue in (7, 3, 7)]
