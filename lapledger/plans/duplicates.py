@@ -11,15 +11,19 @@ from lapledger.functions.text import driver_name, match_name, one_edit_patterns
 from lapledger.operators.components import with_component
 from lapledger.operators.joins import join_summary
 from lapledger.operators.keyed import union_all
+from lapledger.operators.sieves import join_few, split_by_keys, split_repeats
 from lapledger.plans.filing import RESULTS, replace_results
 from lapledger.runtime.scratch import materialize, scratch_scope
 from lapledger.runtime.session import run_together
+from lapledger.runtime.sizing import bounded_tasks
 from lapledger.sources.store import Snapshot, Store
 
 MERGE_MAP = "merged_drivers"
 SET_ASIDE = "results_set_aside"
 PRICES = "driver_price_changes"
 
+_PATTERNS_PER_NAME = 30
+
 
 def merge_duplicate_drivers(store: Store, established: DataFrame | None = None) -> Snapshot:
     """Merge drivers of one nationality whom a chain of nearly equal names connects, in one commit.
@@ -32,11 +36,12 @@ def merge_duplicate_drivers(store: Store, established: DataFrame | None = None)
     """
     draft = store.begin()
     drivers, results, prices = draft["drivers"], draft[RESULTS], draft[PRICES]
-    with scratch_scope(store.spark):
+    with scratch_scope(store.spark), bounded_tasks(results):
         members = _members(drivers, results, drivers if established is None else established)
         merged = members.where(F.col("driver_id") != F.col("survivor_id")).drop("rank")
         entry = ["session_id", "survivor_id"]
-        contested = materialize(results.join(members, "driver_id"))
+        affected, unaffected = split_by_keys(results, members, ["driver_id"])
+        contested = materialize(affected.join(members, "driver_id"))
         firsts = contested.groupBy(*entry).agg(F.min("rank").alias("first"))
         contested, stays = join_summary(contested, firsts, entry), F.col("rank") == F.col("first")
 
@@ -44,13 +49,13 @@ def merge_duplicate_drivers(store: Store, established: DataFrame | None = None)
             survivor = F.coalesce("survivor_id", "driver_id")
             return rows.withColumn("driver_id", survivor).select(like.columns)
 
-        untouched = results.join(members, "driver_id", "left_anti")
+        untouched = affected.join(members, "driver_id", "left_anti").unionByName(unaffected)
         kept = moved(contested.where(stays), results).unionByName(untouched)
         set_aside = contested.where(~stays).select(*results.columns, "survivor_id")
         writes = [
             lambda: draft.replace("drivers", drivers.join(merged, "driver_id", "left_anti")),
             lambda: replace_results(draft, kept),
-            lambda: draft.replace(PRICES, moved(prices.join(merged, "driver_id", "left"), prices)),
+            lambda: draft.replace(PRICES, moved(join_few(prices, merged, ["driver_id"]), prices)),
             lambda: draft.append(SET_ASIDE, set_aside),
             lambda: draft.append(MERGE_MAP, merged),
         ]
@@ -91,13 +96,15 @@ def _members(drivers: DataFrame, results: DataFrame, established: DataFrame) ->
     """The ``driver_id``, ``rank`` and ``survivor_id`` of everyone in a group of two or more.
 
     Names that share a wildcard pattern are all within one edit of each other, so no pairs are
-    listed, however many namesakes there are.
+    listed, however many namesakes there are. Patterns that only one name has are dropped early.
     """
     alike = ["nationality_country_id", "pattern"]
     named = drivers.dropna(subset=["last_name", "nationality_country_id"])
     named = named.withColumn("name", match_name(driver_name()))
     patterns = named.withColumn("pattern", F.explode(one_edit_patterns(F.col("name"))))
-    groups = with_component(materialize(patterns.select("driver_id", *alike)), alike, "driver_id")
+    with bounded_tasks(drivers, _PATTERNS_PER_NAME):
+        shared = materialize(split_repeats(materialize(patterns.select("driver_id", *alike)), alike)[0])
+    groups = with_component(shared, alike, "driver_id")
     seniority = established.select("driver_id", F.col("driver_id").alias("seniority"))
     order = [F.col("seniority").isNull(), "seniority", -or_zero(F.col("count")), *DRIVER_NAME]
     ranked = materialize(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.operators.joins import join_parent
 from lapledger.plans.results import dated_sessions
 from lapledger.sources.store import FILED_UNDER, Draft, Snapshot
 from lapledger.sources.tables import Tables
@@ -27,7 +28,7 @@ def filing_is_current(stored: Snapshot) -> bool:
 def with_season(results: DataFrame, tables: Tables) -> DataFrame:
     """Results with the partition they belong in; null if their weekend is unknown."""
     seasons = dated_sessions(tables).select("session_id", F.col("season_year").alias(FILED_UNDER))
-    return results.join(seasons, "session_id", "left")
+    return join_parent(results, seasons, ["session_id"], "left")
 
 
 def replace_results(draft: Draft, results: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from lapledger.models.dominance import driver_dominance_scores
 from lapledger.operators.joins import absent_rows
 from lapledger.operators.keyed import last_per_key
 from lapledger.plans import archive, entities, star, warehouse
+from lapledger.plans.duplicates import merge_duplicate_drivers
 from lapledger.plans.results import race_results
 from lapledger.runtime.scratch import materialize
 from lapledger.runtime.session import session_settings
 from lapledger.sources.landing import land_results, read_landed
-from lapledger.sources.schemas import SCHEMAS
+from lapledger.sources.schemas import LAYERS, SCHEMAS
 from lapledger.sources.tables import SourceFolder
 from lapledger.streaming import feed as streams
 from tests.support import LOOKUPS, assert_rows, feed_row, frame, write_tables
@@ -169,3 +170,10 @@ def test_staging_shuffles_only_redelivered_rows(store, feed, shuffled):
         draft.commit()
     assert_rows(store[streams.STAGED_TABLE].select("ingest_seq"), [(n,) for n in range(400)])
     assert rows_with("full_name", shuffled) < 10
+
+
+def test_merging_drivers_shuffles_other_results_only_to_file_them(source, store, shuffled):
+    store.copy_from(source, LAYERS["oltp"])
+    results = merge_duplicate_drivers(store)["session_results"]
+    assert_rows(results.groupBy("driver_id").count(), [(1, 200), (2, 1)])
+    assert rows_with("points_scored", shuffled) < 250
