@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.operators.sieves import split_repeats
+from lapledger.runtime.scratch import scratch_scope
+from lapledger.runtime.sizing import bounded_tasks
 from lapledger.sources.schemas import RAW_RESULTS
 from lapledger.sources.store import Store
 
@@ -15,21 +18,24 @@ def distinct_versions(raw: DataFrame) -> DataFrame:
     """One row per group of raw rows that differ in nothing but ``ingest_seq``.
 
     The row keeps the group's lowest ``ingest_seq``, which is the one a load would pick, and adds
-    ``last_ingest_seq`` and ``copies``.
+    ``last_ingest_seq`` and ``copies``. Rows that surely have no copy are not shuffled.
     """
     content = [column for column in RAW_RESULTS if column != "ingest_seq"]
-    versions = raw.groupBy(*content).agg(
+    repeats, singles = split_repeats(raw, content)
+    versions = repeats.groupBy(*content).agg(
         F.min("ingest_seq").alias("ingest_seq"),
         F.max("ingest_seq").alias("last_ingest_seq"),
         F.count("*").alias("copies"),
     )
-    return versions.select(*RAW_RESULTS, "last_ingest_seq", "copies")
+    alone = singles.select(*RAW_RESULTS, F.col("ingest_seq").alias("last_ingest_seq"), F.lit(1))
+    return versions.select(*RAW_RESULTS, "last_ingest_seq", "copies").union(alone)
 
 
 def compact_raw(store: Store, raw: DataFrame) -> DataFrame:
     """Write the distinct versions, and commit them only if they account for every raw row."""
     draft = store.begin()
-    compacted = draft.replace(COMPACTED_TABLE, distinct_versions(raw), partition_by="season_year")
+    with scratch_scope(store.spark), bounded_tasks(raw):
+        compacted = draft.replace(COMPACTED_TABLE, distinct_versions(raw), partition_by="season_year")
     accounted, expected = compacted.agg(F.sum("copies")).first()[0] or 0, raw.count()
     if accounted != expected:
         raise RuntimeError(f"the compacted table accounts for {accounted} of {expected} raw rows")

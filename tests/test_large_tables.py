@@ -10,6 +10,7 @@ from lapledger.models.dominance import driver_dominance_scores
 from lapledger.operators.joins import absent_rows
 from lapledger.operators.keyed import last_per_key
 from lapledger.plans import archive, entities, star, warehouse
+from lapledger.plans.compaction import compact_raw
 from lapledger.plans.duplicates import merge_duplicate_drivers
 from lapledger.plans.results import race_results
 from lapledger.runtime.scratch import materialize
@@ -177,3 +178,12 @@ def test_merging_drivers_shuffles_other_results_only_to_file_them(source, store,
     results = merge_duplicate_drivers(store)["session_results"]
     assert_rows(results.groupBy("driver_id").count(), [(1, 200), (2, 1)])
     assert rows_with("points_scored", shuffled) < 250
+
+
+def test_compaction_shuffles_only_the_copies(spark, store, feed, shuffled):
+    copies = [feed_row(n, points=float("nan")) for n in (301, 302, 302)]
+    compacted = compact_raw(store, feed(*(feed_row(n, round_number=n) for n in ROUNDS), *copies))
+    versions = compacted.select("ingest_seq", "last_ingest_seq", "copies")
+    assert_rows(versions, [*((n, n, 1) for n in ROUNDS), (301, 302, 3)])
+    assert rows_with("full_name", shuffled) < 10
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
