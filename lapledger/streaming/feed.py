@@ -70,7 +70,12 @@ def load_results(raw: DataFrame, lookups: DataFrame) -> StreamJob:
     A result whose weekend or driver is still unknown waits in the quarantine for the batch that
     brings it. It keeps its ``ingest_seq``, so it still wins over its later versions.
     """
-    return StreamJob(raw, lambda draft, batch: write_load(draft, batch, lookups, incremental=True))
+
+    def write(draft: Draft, batch: DataFrame) -> None:
+        # Each pass over a stream's own batch decodes all its columns, and a load makes many.
+        write_load(draft, materialize_if_large(batch), lookups, incremental=True)
+
+    return StreamJob(raw, write)
 
 
 def follow_feed(raw: DataFrame, warehouse: Warehouse) -> StreamJob:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from lapledger.runtime.files import SharedFolder
 from lapledger.runtime.scratch import scratch_dir, scratch_scope
-from lapledger.runtime.session import run_together
 from lapledger.runtime.sizing import task_count
+from lapledger.runtime.writing import write_parquet
 from lapledger.sources.store import Snapshot, Store
 from lapledger.sources.tables import Tables
 from lapledger.streaming.job import StreamJob, read_arrivals
@@ -40,14 +40,12 @@ def replay(
     delivery = _delivery_number(rows, deliveries)
     with scratch_scope(spark):
         folder = SharedFolder(spark, scratch_dir(spark, "replay"))
-        run_together(
-            spark,
-            lambda n: rows.where(delivery == n).write.parquet(f"{folder.path}/waiting/{n}"),
-            range(deliveries),
-        )
+        write_parquet(rows.withColumn("delivery", delivery), f"{folder.path}/waiting", "delivery")
         folder.create("arrived")
         for number in range(deliveries):
-            folder.move(f"waiting/{number}", f"arrived/{number}")
+            if not folder.exists(waiting := f"waiting/delivery={number}"):
+                write_parquet(rows.limit(0), f"{folder.path}/{waiting}")
+            folder.move(waiting, f"arrived/{number}")
             resumed = job(read_arrivals(spark, table, f"{folder.path}/arrived"))
             where = store, f"{folder.path}/checkpoint", None, task_count(rows)
             if number == interrupted:

@@ -187,3 +187,10 @@ def test_compaction_shuffles_only_the_copies(spark, store, feed, shuffled):
     assert_rows(versions, [*((n, n, 1) for n in ROUNDS), (301, 302, 3)])
     assert rows_with("full_name", shuffled) < 10
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_a_large_batch_is_loaded_from_columnar_files(source, store, feed, monkeypatch):
+    batch, loaded = feed(*map(feed_row, ROUNDS)), []
+    monkeypatch.setattr(streams, "write_load", lambda draft, rows, lookups, incremental: loaded.append(rows))
+    streams.load_results(batch, source["feed_lookups"]).write(store.begin(), batch)
+    assert loaded[0].inputFiles() and loaded[0].count() == 200
