@@ -7,10 +7,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.domain import DRIVER_NAME, SCORING_CODES, WEEKEND_KEY
+from lapledger.domain import DRIVER_NAME, RACE, SCORING_CODES, SPRINT, WEEKEND_KEY
 from lapledger.functions.racing import session_type
 from lapledger.functions.text import is_present
-from lapledger.operators.keyed import count_rows, first_per_key, union_all
+from lapledger.operators.joins import join_parent
+from lapledger.operators.keyed import count_rows, first_per_key
+from lapledger.operators.sieves import with_sieve_flag
 from lapledger.plans import entities, results, views
 from lapledger.plans.corrections import OUTCOME_COLUMNS
 from lapledger.plans.entities import RESULT_KEY, RESULT_VALUES, Feed
@@ -18,6 +20,7 @@ from lapledger.plans.extract import RAW_TABLE
 from lapledger.plans.load import NORMALIZED_TABLES, STEPS, load
 from lapledger.plans.staging import FEED_RESULT_KEY, named_results, typed_feed
 from lapledger.runtime.scratch import materialize
+from lapledger.runtime.sizing import bounded_tasks
 from lapledger.sources.catalog import open_source
 from lapledger.sources.schemas import NATURAL_KEYS
 from lapledger.sources.store import Snapshot, open_store
@@ -68,14 +71,18 @@ def load_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None
     before = store.copy_from(source, NORMALIZED_TABLES)
     feed = Feed.of(source[RAW_TABLE], source["feed_lookups"])
     after = load(store, feed.raw, feed.lookups)
-    feed = replace(feed, entrants=materialize(feed.entrants), sessions=materialize(feed.sessions))
+    with bounded_tasks(feed.raw):
+        feed = replace(feed, entrants=materialize(feed.entrants), sessions=materialize(feed.sessions))
+        return materialize(_key_counts(feed, before, after))
+
+
+def _key_counts(feed: Feed, before: Snapshot, after: Snapshot) -> DataFrame:
+    """A load only adds rows, so one pass over the later snapshot tells about both."""
 
     def sightings(table: str, keys: DataFrame) -> DataFrame:
-        places = [keys, _stored_keys(before, table), _stored_keys(after, table)]
-        seen = union_all(
-            rows.select(*keys.columns, F.lit(1 << place).alias("place"))
-            for place, rows in enumerate(places)
-        )
+        stored = _stored_keys(feed, before, after, table)
+        places = F.when(F.col("is_new"), 0b100).otherwise(0b110)
+        seen = keys.withColumn("place", F.lit(0b001)).union(stored.select(*keys.columns, places))
         return seen.groupBy(*keys.columns).agg(F.bit_or("place").alias("places"))
 
     offered, earlier, later = (F.bit_get("places", F.lit(place)) == 1 for place in range(3))
@@ -105,8 +112,17 @@ def _offered_keys(feed: Feed, stored: Snapshot) -> dict[str, DataFrame]:
     }
 
 
-def _stored_keys(stored: Snapshot, table: str) -> DataFrame:
-    """A stored table with the columns by which the feed knows its rows."""
-    if table == "session_results":
-        return results.scoring_results(stored).join(stored["drivers"], "driver_id")
-    return results.dated_sessions(stored) if table == "race_sessions" else stored[table]
+def _stored_keys(feed: Feed, before: Snapshot, after: Snapshot, table: str) -> DataFrame:
+    """A stored table with ``is_new`` and the columns by which the feed knows its rows.
+
+    Old results of weekends that the feed doesn't name count nowhere, and may be left out.
+    """
+    rows = after.with_new_flag(before, table)
+    if table == "race_sessions":
+        return join_parent(rows, after["race_weekends"], ["race_weekend_id"])
+    if table != "session_results":
+        return rows
+    sessions = results.dated_sessions(after, SPRINT, RACE)
+    named = sessions.join(feed.sessions, WEEKEND_KEY, "left_semi")
+    rows = with_sieve_flag(rows, named, ["session_id"], "is_named").where("is_new OR is_named")
+    return join_parent(rows, sessions, ["session_id"]).join(after["drivers"], "driver_id")

@@ -13,6 +13,7 @@ from lapledger.plans import archive, entities, star, warehouse
 from lapledger.plans.compaction import compact_raw
 from lapledger.plans.duplicates import merge_duplicate_drivers
 from lapledger.plans.results import race_results
+from lapledger.quality import tracing
 from lapledger.runtime.scratch import materialize
 from lapledger.runtime.session import session_settings
 from lapledger.sources.landing import land_results, read_landed
@@ -194,3 +195,11 @@ def test_a_large_batch_is_loaded_from_columnar_files(source, store, feed, monkey
     monkeypatch.setattr(streams, "write_load", lambda draft, rows, lookups, incremental: loaded.append(rows))
     streams.load_results(batch, source["feed_lookups"]).write(store.begin(), batch)
     assert loaded[0].inputFiles() and loaded[0].count() == 200
+
+
+def test_the_audit_spells_out_only_results_of_weekends_in_the_feed(source, store, feed, shuffled):
+    stored = store.copy_from(source, LAYERS["oltp"])
+    batch = entities.Feed.of(feed(feed_row(1), feed_row(2, first_name="Cy")), source["feed_lookups"])
+    counts = tracing._key_counts(batch, stored, stored).where("table_name = 'session_results'")
+    assert_rows(materialize(counts), [("session_results", 2, 0, 1, 1)])
+    assert rows_with("first_name", shuffled) < 50
