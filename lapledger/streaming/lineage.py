@@ -12,6 +12,7 @@ from lapledger.plans.entities import RESULT_KEY
 from lapledger.plans.quarantine import QUARANTINE
 from lapledger.plans.staging import typed_feed
 from lapledger.runtime.scratch import materialize
+from lapledger.runtime.sizing import bounded_tasks
 from lapledger.sources.store import Snapshot
 
 
@@ -21,23 +22,26 @@ def feed_lineage(raw: DataFrame, before: Snapshot, after: Snapshot) -> DataFrame
     The fate is ``not_a_result``, ``rejected`` with a ``reason``, ``already_stored``, ``loaded``, or
     a ``later_version`` of a row that was. The last three show the result's ``stored_points``.
     """
-    deliveries = entities.with_constructor_id(entities.result_deliveries(typed_feed(raw)), after)
-    resolved = entities.with_result_key(deliveries, after).select("ingest_seq", *RESULT_KEY)
-    resolved = materialize(resolved.distinct())
+    resolved = entities.with_parent_ids(entities.result_deliveries(typed_feed(raw)), after)
+    with bounded_tasks(raw):
+        resolved = materialize(resolved.select("ingest_seq", *RESULT_KEY).distinct())
     results = (
         resolved.groupBy(*RESULT_KEY)
         .agg(F.min("ingest_seq").alias("first_seq"))
         .join(after.with_new_flag(before, "session_results"), RESULT_KEY)
     )
     fate = (
-        F.when(~F.col("session_type_code").isin(SCORING_CODES), "not_a_result")
-        .when(F.col("reason").isNotNull(), "rejected")
+        F.when(F.col("reason").isNotNull(), "rejected")
         .when(~F.col("is_new"), "already_stored")
         .when(F.col("ingest_seq") == F.col("first_seq"), "loaded")
         .otherwise("later_version")
     )
     rows = raw.groupBy("ingest_seq", *SESSION_KEY).agg(F.count("*").alias("copies"))
-    traced = rows.join(after[QUARANTINE].select("ingest_seq", "reason"), "ingest_seq", "left")
+    is_other = F.coalesce(~F.col("session_type_code").isin(SCORING_CODES), F.lit(False))
+    others = rows.where(is_other).withColumn("fate", F.lit("not_a_result"))
+    reasons = after[QUARANTINE].select("ingest_seq", "reason")
+    traced = rows.where(~is_other).join(reasons, "ingest_seq", "left")
     traced = traced.join(join_summary(resolved, results, RESULT_KEY), "ingest_seq", "left")
     points = F.col("points_scored").alias("stored_points")
-    return traced.select(*rows.columns, fate.alias("fate"), "reason", points)
+    traced = traced.select(*rows.columns, fate.alias("fate"), "reason", points)
+    return traced.unionByName(others, allowMissingColumns=True)

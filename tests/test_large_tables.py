@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from lapledger.models.dominance import driver_dominance_scores
 from lapledger.operators.joins import absent_rows
@@ -12,6 +13,7 @@ from lapledger.operators.keyed import last_per_key
 from lapledger.plans import archive, entities, star, warehouse
 from lapledger.plans.compaction import compact_raw
 from lapledger.plans.duplicates import merge_duplicate_drivers
+from lapledger.plans.quarantine import QUARANTINE
 from lapledger.plans.results import race_results
 from lapledger.quality import tracing
 from lapledger.runtime.scratch import materialize
@@ -20,6 +22,7 @@ from lapledger.sources.landing import land_results, read_landed
 from lapledger.sources.schemas import LAYERS, SCHEMAS
 from lapledger.sources.tables import SourceFolder
 from lapledger.streaming import feed as streams
+from lapledger.streaming.lineage import feed_lineage
 from tests.support import LOOKUPS, assert_rows, feed_row, frame, write_tables
 
 ROUNDS = range(1, 201)
@@ -203,3 +206,12 @@ def test_the_audit_spells_out_only_results_of_weekends_in_the_feed(source, store
     counts = tracing._key_counts(batch, stored, stored).where("table_name = 'session_results'")
     assert_rows(materialize(counts), [("session_results", 2, 0, 1, 1)])
     assert rows_with("first_name", shuffled) < 50
+
+
+def test_lineage_joins_no_practice_rows(source, store, feed, shuffled):
+    raw = feed(feed_row(0), *(feed_row(n, session_type_code="FP1") for n in ROUNDS))
+    tables = source.layer("oltp") | {QUARANTINE: feed(feed_row(999)).withColumn("reason", F.lit("any"))}
+    stored = store.copy_from(tables, tables)
+    fates = materialize(feed_lineage(raw, stored, stored)).groupBy("fate", "stored_points").count()
+    assert_rows(fates, [("already_stored", 25, 1), ("not_a_result", None, 200)])
+    assert rows_with("session_type_code", shuffled) < 250
