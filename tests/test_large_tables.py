@@ -13,6 +13,7 @@ from lapledger.operators.keyed import last_per_key
 from lapledger.plans import archive, entities, star, warehouse
 from lapledger.plans.compaction import compact_raw
 from lapledger.plans.duplicates import merge_duplicate_drivers
+from lapledger.plans.extract import RAW_TABLE
 from lapledger.plans.quarantine import QUARANTINE
 from lapledger.plans.results import race_results
 from lapledger.quality import tracing
@@ -150,6 +151,15 @@ def test_an_archive_is_numbered_by_sheet_and_not_line_by_line(spark, shuffled):
     assert max(count for _, count in shuffled) <= 3
 
 
+def test_rows_reach_their_landing_files_in_parcels(spark, awkward_dir, tmp_path, shuffled):
+    raw = SourceFolder(spark, awkward_dir)[RAW_TABLE]
+    land_results(raw, str(tmp_path), rounds_per_file=100)
+    assert rows_with("full_name", shuffled) == 0
+    assert {len(list(folder.glob("*.parquet"))) for folder in tmp_path.glob("*/rounds=*")} == {1}
+    landed = read_landed(spark, str(tmp_path)).rows.drop("file", "line")
+    assert landed.count() == raw.count() and landed.exceptAll(raw).isEmpty()
+
+
 def test_tiny_deliveries_share_tasks(spark, tmp_path):
     for number in range(400):
         (tmp_path / f"{number}.csv").write_text("first_name\nAna\n")
