@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lapledger.models.fields import with_field_counts
 from lapledger.operators.joins import join_summary
 from lapledger.runtime.scratch import materialize, scratch_dir
-from lapledger.runtime.sizing import MAX_TASKS, max_paired_rows
+from lapledger.runtime.sizing import MAX_TASKS, bounded_tasks, max_paired_rows
 
 START_RATING = 1500.0
 K_FACTOR = 32
@@ -30,7 +30,12 @@ _RATINGS = "driver_id bigint, races bigint, rating double, peak_rating double"
 
 def driver_elo_ratings(results: DataFrame) -> DataFrame:
     """Each driver's rated ``races``, final ``rating`` and highest month-end ``peak_rating``."""
-    spark, entries = results.sparkSession, _entries(results)
+    with bounded_tasks(results):
+        return _rate_by_month(_entries(results))
+
+
+def _rate_by_month(entries: DataFrame) -> DataFrame:
+    spark = entries.sparkSession
     folder = scratch_dir(spark, "ratings")
 
     def file(ratings: DataFrame) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lapledger.models.dominance import driver_dominance_scores
+from lapledger.models.elo import driver_elo_ratings
 from lapledger.operators.joins import absent_rows
 from lapledger.operators.keyed import last_per_key
 from lapledger.plans import archive, entities, star, warehouse
@@ -225,3 +226,14 @@ def test_lineage_joins_no_practice_rows(source, store, feed, shuffled):
     fates = materialize(feed_lineage(raw, stored, stored)).groupBy("fate", "stored_points").count()
     assert_rows(fates, [("already_stored", 25, 1), ("not_a_result", None, 200)])
     assert rows_with("session_type_code", shuffled) < 250
+
+
+def test_elo_runs_in_bounded_tasks_and_leaves_the_session_as_it_was(spark, task_sizes):
+    results = spark.range(40).selectExpr(
+        "id div 2 AS session_id",
+        "id % 2 AS driver_id",
+        "id % 2 AS finish_position",
+        "TIMESTAMP_NTZ '2026-01-01' AS start_datetime",
+    )
+    assert_rows(driver_elo_ratings(results), [(0, 20, 1820.0, 1820.0), (1, 20, 1180.0, 1500.0)])
+    assert task_sizes == {"1048576"} and spark.conf.get(TASK_SIZE, None) is None
