@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.keyed import top_per_key
 from lapledger.runtime.scratch import materialize
-from lapledger.runtime.sizing import task_count
+from lapledger.runtime.sizing import bounded_tasks, max_task_rows, task_count
 
 # A cell of level n is 2**n finest cells wide. The last level is one cell that holds everything.
 _EVERYTHING = 10
 _ALL_LEVELS = range(_EVERYTHING + 1)
 _PROBED_LEVELS = (1, 3, 4, 5, 7, _EVERYTHING)
+# About how many cells a point searches or is listed in.
+_CELLS_PER_POINT = 64
 
 
 def nearest_cheaper(
@@ -39,7 +41,9 @@ def nearest_cheaper(
     3. The point then meets only the stand-ins in the few cells that this radius reaches.
     """
     grid = _Grid(coordinates, tolerance / math.sqrt(len(coordinates)))
-    points = _with_cost_tiers(materialize(points.select(*key, item, cost, *coordinates)), key, cost)
+    with bounded_tasks(points):
+        written = materialize(points.select(*key, item, cost, *coordinates))
+    points = _with_cost_tiers(written, key, cost)
     tasks = task_count(points)
 
     def join_cells(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
@@ -79,7 +83,11 @@ def nearest_cheaper(
         )
     )
     order = ["distance", "match_cost", "match_item"]
-    return top_per_key(matches, [*key, item], order, count, "match_rank")
+    nearest = top_per_key(matches, [*key, item], order, count, "match_rank")
+    if written.count() * _CELLS_PER_POINT <= max_task_rows(written.sparkSession):
+        return nearest
+    with bounded_tasks(written, _CELLS_PER_POINT):
+        return materialize(nearest)
 
 
 def _with_cost_tiers(points: DataFrame, key: Sequence[str], cost: str) -> DataFrame:

@@ -11,6 +11,7 @@ from lapledger.models.dominance import driver_dominance_scores
 from lapledger.models.elo import driver_elo_ratings
 from lapledger.operators.joins import absent_rows
 from lapledger.operators.keyed import last_per_key
+from lapledger.operators.neighbours import nearest_cheaper
 from lapledger.plans import archive, entities, star, warehouse
 from lapledger.plans.compaction import compact_raw
 from lapledger.plans.duplicates import merge_duplicate_drivers
@@ -237,3 +238,10 @@ def test_elo_runs_in_bounded_tasks_and_leaves_the_session_as_it_was(spark, task_
     )
     assert_rows(driver_elo_ratings(results), [(0, 20, 1820.0, 1820.0), (1, 20, 1180.0, 1500.0)])
     assert task_sizes == {"1048576"} and spark.conf.get(TASK_SIZE, None) is None
+
+
+def test_neighbours_are_searched_in_bounded_tasks(spark, task_sizes):
+    points = spark.range(30).selectExpr("0 AS k", "id", "id AS price", "id / 100 AS x")
+    nearest = nearest_cheaper(points, ["k"], "id", "price", ["x"], 1, 0.001)
+    assert_rows(nearest.select("id", "match_item"), [(n, n - 1) for n in range(1, 30)])
+    assert task_sizes == {"1048576"} and "Join" not in plan_of(nearest)
