@@ -50,21 +50,23 @@ def driver_circuit_affinity(
     for _ in range(SWEEPS):
         traits = state.write(_fit(visits, "circuit_id", _fit(visits, "driver_id", traits)))
     run.save_table("circuit_traits", traits)
-    affinities = _expected_gains(visits, circuits, traits)
+    tastes = materialize(_fit(visits, "driver_id", traits).toDF("driver_id", "taste"))
+    every_circuit = materialize(circuits.select("circuit_id").join(traits, "circuit_id", "left"))
 
     def correlation(estimate):
         spreads = F.regr_sxx("gain", estimate) * F.regr_syy("gain", estimate)
         return F.try_divide(F.regr_sxy("gain", estimate), F.sqrt(spreads))
 
     estimate = F.col("expected_gain")
-    held_out = gains.where(~is_training).join(affinities, ["driver_id", "circuit_id"])
+    held_out = gains.where(~is_training).join(every_circuit, "circuit_id").join(tastes, "driver_id")
+    held_out = held_out.join(visits.drop("gain"), _VISIT, "left").select("gain", *_estimates(F.col("races")))
     quality = held_out.agg(
         F.count("*").alias("rows"),
         correlation(estimate).alias("correlation"),
         correlation(F.when(F.col("training_races") == 0, estimate)).alias("unvisited_correlation"),
     )
     run.report("circuit affinity", quality.first().asDict())
-    return affinities
+    return _expected_gains(visits, tastes, every_circuit)
 
 
 def _gains(results: DataFrame) -> DataFrame:
@@ -77,38 +79,46 @@ def _gains(results: DataFrame) -> DataFrame:
 
 def _fit(visits: DataFrame, side: str, known: DataFrame) -> DataFrame:
     """The ``factors`` of each driver or circuit that best explain its gains, given the other side's."""
-
-    def total(term: Column) -> Column:
-        # Decimal sums don't depend on the order of the rows, so a rerun gives the same model.
-        return F.sum(term.cast(f"decimal(28,{PARAMETER_PLACES})")).cast("double")
-
     factors = [F.col("known")[trait] for trait in range(TRAITS)]
-    products = [total(F.col("races") * one * other) for one in factors for other in factors]
-    equations = F.array(*products, *(total(F.col("gain") * factor) for factor in factors))
+    products = [_exact_total(F.col("races") * one * other) for one in factors for other in factors]
+    equations = F.array(*products, *(_exact_total(F.col("gain") * factor) for factor in factors))
     key = known.columns[0]
     summed = join_summary(visits, known.toDF(key, "known"), [key]).groupBy(side)
     solution = F.pandas_udf(_solve_ridge, "array<double>")("equations")
     return summed.agg(equations.alias("equations")).select(side, solution.alias("factors"))
 
 
+def _exact_total(term: Column) -> Column:
+    """Aggregate: a sum of whole units, which ignores row order, so a rerun gives the same model."""
+    return F.sum(_in_units(term)) / 10.0**PARAMETER_PLACES
+
+
+def _in_units(number: Column) -> Column:
+    """A double in units of its last kept place. Only one near a tie takes the slow way of decimals."""
+    scaled = number * 10.0**PARAMETER_PLACES
+    is_clear = (F.abs(scaled - F.rint(scaled)) < 0.499) & (F.abs(scaled) < 1e12)
+    exact = number.cast(f"decimal(28,{PARAMETER_PLACES})") * 10**PARAMETER_PLACES
+    return F.when(is_clear, F.rint(scaled).cast("bigint")).otherwise(exact.cast("bigint"))
+
+
 def _solve_ridge(equations: pd.Series) -> pd.Series:
     rows = np.stack(equations.to_list()).reshape(-1, TRAITS + 1, TRAITS)
     solved = np.linalg.solve(rows[:, :-1] + _RACE_NOISE * np.eye(TRAITS), rows[:, -1, :, None])
     return pd.Series(list(solved[..., 0].round(PARAMETER_PLACES)))
 
 
-def _expected_gains(visits: DataFrame, circuits: DataFrame, traits: DataFrame) -> DataFrame:
-    """Every driver at every circuit, which is the report itself. An unraced circuit suits no one."""
-    tastes = _fit(visits, "driver_id", traits).toDF("driver_id", "taste")
-    every_circuit = circuits.select("circuit_id").join(traits, "circuit_id", "left")
-    sides = (materialize(rows.withColumn("model", F.lit(0))) for rows in (tastes, every_circuit))
+def _estimates(races: Column) -> list[Column]:
+    """What is said of a driver's ``taste`` at a circuit. An unraced circuit suits no one."""
     gain = or_zero(sum(F.col("taste")[n] * F.col("factors")[n] for n in range(TRAITS)))
-    return (
-        join_many(*sides, ["model"])
-        .join(visits, _VISIT, "left")
-        .select(
-            *_VISIT,
-            or_zero(F.col("races")).alias("training_races"),
-            F.round(gain, PARAMETER_PLACES).alias("expected_gain"),
-        )
-    )
+    rounded = _in_units(gain) / 10.0**PARAMETER_PLACES
+    return [or_zero(races).alias("training_races"), rounded.alias("expected_gain")]
+
+
+def _expected_gains(visits: DataFrame, tastes: DataFrame, circuits: DataFrame) -> DataFrame:
+    """Every driver at every circuit. Each brings their visits along, so the pairs are never shuffled."""
+    visited = F.collect_list(F.struct("circuit_id", "races")).alias("visited")
+    drivers = tastes.join(visits.groupBy("driver_id").agg(visited), "driver_id", "left")
+    drivers = drivers.select(*tastes.columns, F.col("visited.circuit_id").alias("visited"), "visited.races")
+    sides = (materialize(rows.withColumn("model", F.lit(0))) for rows in (drivers, circuits))
+    races = F.get("races", F.array_position("visited", F.col("circuit_id")).cast("int") - 1)
+    return join_many(*sides, ["model"]).select(*_VISIT, *_estimates(races))

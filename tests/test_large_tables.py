@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from lapledger.models import affinity
+from lapledger.models.artifacts import ModelRun
 from lapledger.models.dominance import driver_dominance_scores
 from lapledger.models.elo import driver_elo_ratings
 from lapledger.operators.joins import absent_rows
@@ -245,3 +247,24 @@ def test_neighbours_are_searched_in_bounded_tasks(spark, task_sizes):
     nearest = nearest_cheaper(points, ["k"], "id", "price", ["x"], 1, 0.001)
     assert_rows(nearest.select("id", "match_item"), [(n, n - 1) for n in range(1, 30)])
     assert task_sizes == {"1048576"} and "Join" not in plan_of(nearest)
+
+
+def test_the_pairs_of_drivers_and_circuits_are_never_shuffled(spark):
+    results = spark.range(80).selectExpr(
+        "id div 2 AS driver_id",
+        "id % 3 AS circuit_id",
+        "2024 AS season_year",
+        "id % 7 AS finish_position",
+        "'finished' AS outcome_status",
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        circuits = spark.range(3).toDF("circuit_id")
+        pairs = affinity.driver_circuit_affinity(results, circuits, ModelRun(spark, None))
+        assert not any({"driver_id", "circuit_id"} <= columns for columns, _ in shuffles_of(pairs))
+    assert_rows(pairs.agg(F.count("*"), F.sum("training_races")), [(120, 80)])
+
+
+def test_whole_units_round_like_decimals(spark):
+    number = F.col("id") / 4e6
+    rounded = affinity._in_units(number) / 1e6
+    assert spark.range(-20_000, 20_000).where(rounded != F.round(number, 6)).isEmpty()
