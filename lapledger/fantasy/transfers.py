@@ -22,6 +22,7 @@ from lapledger.operators.knapsack import best_two_subsets, contenders
 from lapledger.plans.results import race_results
 from lapledger.runtime.scratch import materialize
 from lapledger.runtime.session import ship_with_tasks
+from lapledger.runtime.sizing import bounded_tasks
 from lapledger.sources.tables import Tables
 
 ship_with_tasks(__name__)
@@ -33,6 +34,8 @@ _ASSET = ["asset_kind", "asset_id"]
 _AMOUNTS = ["price", "expected_points", "actual_points"]
 _KINDS = ["driver", "constructor"]
 _MONTH = ["season_year", "month_start"]
+# Months, kinds and prices repeat so much that a market takes far more room in a sort than on disk.
+_MARKET_FAN_OUT = 4
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,8 @@ def monthly_market(tables: Tables) -> DataFrame:
     )
     changes = union_all(as_assets(tables[f"{kind}_price_changes"], kind) for kind in _KINDS).dropna()
     opening = F.col("month_start").cast("timestamp_ntz")
-    quoted = as_of_join(materialize(scores), changes, _ASSET, opening, "effective_from", "quote")
+    with bounded_tasks(scores):
+        quoted = as_of_join(materialize(scores), changes, _ASSET, opening, "effective_from", "quote")
     assets = quoted.select(*scores.columns, "quote.price")
     earlier = Window.partitionBy(*_ASSET).orderBy(*_MONTH).rowsBetween(-FORM_MONTHS, -1)
     expected = or_zero(F.avg("actual_points").over(earlier)).cast("decimal(15,2)")
@@ -79,7 +83,8 @@ def season_transfer_plan(market: DataFrame, rules: GameRules = GameRules()) -> D
     swaps, one by one, for all seasons at once. An asset is never bought if more than a team's worth
     of others are as cheap and as good, so a swap joins the holdings with only the rest.
     """
-    market = materialize(market.withColumns({c: to_hundredths(F.col(c)) for c in _AMOUNTS}))
+    with bounded_tasks(market, _MARKET_FAN_OUT):
+        market = materialize(market.withColumns({c: to_hundredths(F.col(c)) for c in _AMOUNTS}))
     worth_buying = contenders(
         market.where(F.col("price") > 0),
         key=[*_MONTH, "asset_kind"],
@@ -88,11 +93,12 @@ def season_transfer_plan(market: DataFrame, rules: GameRules = GameRules()) -> D
         cost="price",
         size=max(rules.drivers, rules.constructors) + 1,
     )
-    offers = materialize(worth_buying.select(*_MONTH, "asset_kind", _holding().alias("offer")))
-    ever_offered = offers.select("season_year", "offer.*")
-    followed = materialize(market.join(ever_offered, ["season_year", *_ASSET], "left_semi"))
-    following = F.lead("month_start").over(Window.partitionBy("season_year").orderBy("month_start"))
-    months = materialize(market.select(*_MONTH).distinct().withColumn("next_month", following))
+    with bounded_tasks(market, _MARKET_FAN_OUT):
+        offers = materialize(worth_buying.select(*_MONTH, "asset_kind", _holding().alias("offer")))
+        ever_offered = offers.select("season_year", "offer.*")
+        followed = materialize(market.join(ever_offered, ["season_year", *_ASSET], "left_semi"))
+        following = F.lead("month_start").over(Window.partitionBy("season_year").orderBy("month_start"))
+        months = materialize(market.select(*_MONTH).distinct().withColumn("next_month", following))
 
     held = materialize(_opening_teams(offers, rules))
     at_start, at_end = [held.limit(0)], [held]

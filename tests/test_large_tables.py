@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from lapledger.fantasy.transfers import monthly_market
 from lapledger.models import affinity
 from lapledger.models.artifacts import ModelRun
 from lapledger.models.dominance import driver_dominance_scores
@@ -268,3 +269,8 @@ def test_whole_units_round_like_decimals(spark):
     number = F.col("id") / 4e6
     rounded = affinity._in_units(number) / 1e6
     assert spark.range(-20_000, 20_000).where(rounded != F.round(number, 6)).isEmpty()
+
+
+def test_the_market_is_scored_in_bounded_tasks(source, task_sizes):
+    monthly_market(source)
+    assert task_sizes == {"1048576"}
