@@ -17,6 +17,7 @@ from lapledger.operators.keyed import last_per_key
 from lapledger.operators.neighbours import nearest_cheaper
 from lapledger.plans import archive, entities, star, warehouse
 from lapledger.plans.compaction import compact_raw
+from lapledger.plans.corrections import apply_corrections
 from lapledger.plans.duplicates import merge_duplicate_drivers
 from lapledger.plans.extract import RAW_TABLE
 from lapledger.plans.quarantine import QUARANTINE
@@ -274,3 +275,11 @@ def test_whole_units_round_like_decimals(spark):
 def test_the_market_is_scored_in_bounded_tasks(source, task_sizes):
     monthly_market(source)
     assert task_sizes == {"1048576"}
+
+
+def test_corrections_are_merged_in_bounded_tasks(source, store, feed, task_sizes):
+    store.copy_from(source, LAYERS["oltp"])
+    task_sizes.clear()
+    changes = apply_corrections(store, feed(feed_row(1, points=10.0), feed_row(2, points=18.0)))
+    assert_rows(changes.select("points_scored", "merge_action"), [(18, "updated")])
+    assert task_sizes == {"1048576"}
